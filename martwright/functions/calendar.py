@@ -61,5 +61,13 @@ def date_key(moment: ColumnOrName) -> Column:
 
 
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
-    """Whole seconds from ``start`` to ``end``, cut toward zero and negative if ``end`` is earlier."""
-    return F.timestamp_diff("SECOND", as_column(start), as_column(end))
+    """Whole seconds from ``start`` to ``end``, cut toward zero and negative if ``end`` is earlier.
+
+    Subtracting keeps the times zoneless; ``timestampdiff`` would first move them into the session's zone.
+    """
+    return (as_column(end) - as_column(start)).cast("long")
+
+
+def epoch_micros(moment: ColumnOrName) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a zoneless timestamp."""
+    return ((as_column(moment) - instant("1970-01-01")).cast("decimal(20, 6)") * 1_000_000).cast("long")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, DataType, DateType, TimestampNTZType, TimestampType
 
-from martwright.functions.calendar import instant
+from martwright.functions.calendar import epoch_micros
 from martwright.functions.columns import ColumnOrName, Names, as_column, as_list, other_columns, union_all
 from martwright.operators.ordered import following, in_order, last_known, previous
 from martwright.operators.skew import with_totals
@@ -198,5 +198,5 @@ def _ticks(moment: Column, time_type: DataType) -> Column:
     if isinstance(time_type, DateType):
         return F.unix_date(moment).cast("long")
     if isinstance(time_type, TimestampNTZType):
-        return F.timestamp_diff("MICROSECOND", instant("1970-01-01"), moment)
+        return epoch_micros(moment)
     return F.unix_micros(moment) if isinstance(time_type, TimestampType) else moment.cast("long")

@@ -7,6 +7,7 @@ what the slices before or after it carry over, so the result is exactly that of
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -17,6 +18,9 @@ from martwright.functions.columns import ColumnOrName, Names, as_column, as_list
 from martwright.operators.skew import hot_key_totals, lookup, split_hot, window_totals
 from martwright.storage.scratch import checkpoint
 
+Windowed = Callable[[Column, WindowSpec], Column]
+Combine = Callable[[Column, Column], Column]
+
 _SLICE = "_slice"
 # monotonically_increasing_id() is the partition number followed by 33 bits of row position.
 _POSITION_BITS = 33
@@ -24,34 +28,32 @@ _POSITION_BITS = 33
 
 @dataclass(frozen=True)
 class Scan:
-    """A window function, described so that it can be computed slice by slice.
+    """A window function of ``value``, described so that it can be computed slice by slice.
 
     ``over`` applies it to ordered values. ``condense`` reduces a slice, given its values and their
-    order, to the one value that other slices need; ``over`` on those values yields each slice's
+    order, to the one value that other slices need, and ``across`` turns those into each slice's
     carry. ``merge`` combines the result within a slice with that carry.
     """
 
     value: Column
-    over: Callable[[Column, WindowSpec], Column]
-    condense: Callable[[Column, Column], Column]
-    merge: Callable[[Column, Column], Column]
+    over: Windowed
+    condense: Combine
+    across: Windowed
+    merge: Combine
 
 
 def previous(value: ColumnOrName) -> Scan:
     """The value in the row before. It must not be null; wrap a nullable one in a struct."""
-    return Scan(as_column(value), lambda v, rows: F.lag(v).over(rows), F.max_by, F.coalesce)
+    return _neighbour(value, F.lag, F.max_by)
 
 
 def following(value: ColumnOrName) -> Scan:
     """The value in the row after. It must not be null; wrap a nullable one in a struct."""
-    return Scan(as_column(value), lambda v, rows: F.lead(v).over(rows), F.min_by, F.coalesce)
+    return _neighbour(value, F.lead, F.min_by)
 
 
 def running_sum(value: ColumnOrName) -> Scan:
-    def add(own: Column, carry: Column) -> Column:
-        return F.coalesce(own + carry, own, carry)
-
-    return Scan(as_column(value), _so_far(F.sum), lambda v, _: F.sum(v), add)
+    return _running(value, F.sum, merge=lambda own, carry: F.coalesce(own + carry, own, carry))
 
 
 def running_count() -> Scan:
@@ -59,26 +61,33 @@ def running_count() -> Scan:
     return running_sum(F.lit(1))
 
 
-def running_min(value: ColumnOrName, include_own: bool = True) -> Scan:
-    return Scan(as_column(value), _so_far(F.min, include_own), lambda v, _: F.min(v), F.least)
+def running_min(value: ColumnOrName) -> Scan:
+    return _running(value, F.min, merge=F.least)
 
 
 def running_max(value: ColumnOrName, include_own: bool = True) -> Scan:
-    return Scan(as_column(value), _so_far(F.max, include_own), lambda v, _: F.max(v), F.greatest)
+    scan = _running(value, F.max, merge=F.greatest)
+    return scan if include_own else replace(scan, over=scan.across)
 
 
 def last_known(value: ColumnOrName) -> Scan:
     """The latest non-null value up to and including the row."""
+    scan = _running(value, partial(F.last, ignorenulls=True), merge=F.coalesce)
+    return replace(scan, condense=lambda values, order: F.max_by(values, F.when(values.isNotNull(), order)))
+
+
+def _neighbour(value: ColumnOrName, shift: Callable[[Column], Column], at_edge: Combine) -> Scan:
+    def over(values: Column, rows: WindowSpec) -> Column:
+        return shift(values).over(rows)
 
-    def latest(values: Column, order: Column) -> Column:
-        return F.max_by(values, F.when(values.isNotNull(), order))
+    return Scan(as_column(value), over, condense=at_edge, across=over, merge=F.coalesce)
 
-    return Scan(as_column(value), _so_far(lambda v: F.last(v, ignorenulls=True)), latest, F.coalesce)
 
+def _running(value: ColumnOrName, aggregate: Callable[[Column], Column], merge: Combine) -> Scan:
+    def up_to(last_row: int) -> Windowed:
+        return lambda values, rows: aggregate(values).over(rows.rowsBetween(Window.unboundedPreceding, last_row))
 
-def _so_far(aggregate: Callable[[Column], Column], include_own: bool = True):
-    last_row = Window.currentRow if include_own else -1
-    return lambda values, rows: aggregate(values).over(rows.rowsBetween(Window.unboundedPreceding, last_row))
+    return Scan(as_column(value), up_to(0), lambda values, _: aggregate(values), across=up_to(-1), merge=merge)
 
 
 @dataclass(frozen=True)
@@ -119,7 +128,7 @@ class OrderedRows:
         carried = (
             self.sliced.groupBy(*self.key, _SLICE)
             .agg(*(scan.condense(scan.value, order).alias(carry) for carry, scan in carries.items()))
-            .withColumns({carry: scan.over(F.col(carry), across_slices) for carry, scan in carries.items()})
+            .withColumns({carry: scan.across(F.col(carry), across_slices) for carry, scan in carries.items()})
         )
         within_slice = Window.partitionBy(*self.key, _SLICE).orderBy(*self.order)
         merged = {
@@ -166,7 +175,7 @@ def number_rows(
     added = {name: offsets("size", after + 1)[F.col(_SLICE)] + F.col(name)}
     if running:
         sums = offsets("sum", 0)
-        within_range = _so_far(F.sum)(F.col(running), Window.partitionBy(_SLICE).orderBy(name))
+        within_range = F.sum(running).over(Window.partitionBy(_SLICE).orderBy(name))
         added[f"running_{running}"] = sums[F.col(_SLICE)] + within_range
         added[f"total_{running}"] = F.element_at(sums, -1)
     return placed.withColumns(added).drop(_SLICE)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martwright.functions.calendar import day_of, month_of
+from martwright.functions.calendar import day_of, month_of, period_number
 from martwright.operators.learning import behavior_clusters
 from martwright.plans.job import job
 from martwright.plans.order_star import order_revenue
@@ -21,12 +21,13 @@ def account_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     Both windows run on rows already totalled by month, so the calendar bounds their size.
     """
     orders = Sources(spark, source_dir).distinct("order_headers", "account_id", "ordered_at")
+    months_since = period_number("month_start", "month") - period_number("cohort_month", "month")
     return (
         orders.dropna(subset="account_id")
         .groupBy("account_id", month_of("ordered_at").alias("month_start"))
         .agg(F.count("*").alias("orders"))
         .withColumn("cohort_month", F.min("month_start").over(Window.partitionBy("account_id")))
-        .groupBy("cohort_month", F.expr("timestampdiff(MONTH, cohort_month, month_start) AS months_since"))
+        .groupBy("cohort_month", months_since.alias("months_since"))
         .agg(F.sum("orders").alias("order_count"), F.count("*").alias("active_accounts"))
         .withColumn("cohort_size", F.max("active_accounts").over(Window.partitionBy("cohort_month")))
         .withColumn("retention", F.col("active_accounts") / F.col("cohort_size"))

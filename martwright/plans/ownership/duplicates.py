@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions.text import lower_ascii
+from martwright.functions.text import lower_ascii, stripped
 from martwright.operators.identity import connected_components, link_by_shared_values, within_two_edits
 from martwright.operators.load import latest_per_key
 from martwright.operators.skew import with_totals
@@ -20,8 +20,8 @@ def match_similar_accounts(spark: SparkSession, source_dir: str, system: str = "
     ASCII case, spaces and tabs are ignored in both the name and the city.
     """
     extracts = Sources(spark, source_dir).read("account_extracts").where(F.col("source_system") == system)
-    latest = latest_per_key(extracts.select("account_id", "extract_date", "account_name", "city"), "account_id", "extract_date")
-    accounts = latest.withColumns({name: lower_ascii(F.translate(name, " \t", "")) for name in ("account_name", "city")})
+    squeezed = [stripped(lower_ascii(F.translate(name, " \t", ""))).alias(name) for name in ("account_name", "city")]
+    accounts = latest_per_key(extracts.select("account_id", "extract_date", *squeezed), "account_id", "extract_date")
     return within_two_edits(accounts, "account_id", group="city", text="account_name")
 
 

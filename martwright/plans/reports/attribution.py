@@ -79,12 +79,16 @@ def revenue_by_tag(spark: SparkSession, source_dir: str, warehouse: str | None =
         .groupBy("product_id")
         .agg(F.count("*").alias("lines"), F.sum("amount").alias("revenue"))
     )
+    # Amounts of equal weight are added up exactly before they meet the weight, which is a double.
     return (
         per_product.join(bridge, "product_id", "left")
+        .fillna(1.0, "weight")
+        .groupBy("tag", "weight")
+        .agg(F.sum("lines").alias("lines"), F.sum("revenue").alias("revenue"))
         .groupBy("tag")
         .agg(
             F.sum("lines").alias("line_count"),
             F.sum("revenue").alias("impact_revenue"),
-            F.expr("sum(revenue * coalesce(weight, 1)) AS weighted_revenue"),
+            F.expr("sum(revenue * weight) AS weighted_revenue"),
         )
     )

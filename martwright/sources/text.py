@@ -42,10 +42,11 @@ def parse_csv_lines(lines: DataFrame, text: str, schema: T.StructType) -> Screen
     """
     line = F.col(text)
     records = lines.where((line != "") & ~line.startswith("#") & (line != ",".join(schema.names)))
-    as_text = ", ".join(f"`{name}` string" for name in schema.names)
     well_formed = matches(line, ",".join([_CSV_FIELD] * len(schema)))
-    fields = F.when(well_formed, F.from_csv(line, as_text, {"escape": '"'}))
-    return _screen(records.withColumn("_fields", fields), text, schema)
+    cells = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CSV_FIELD}),"))
+    split = records.withColumn("_fields", F.when(well_formed, cells))
+    fields = F.struct(*(_unquoted(F.col("_fields")[place]).alias(name) for place, name in enumerate(schema.names)))
+    return _screen(split.withColumn("_fields", F.when(F.col("_fields").isNotNull(), fields)), text, schema)
 
 
 def parse_json_lines(lines: DataFrame, text: str, schema: T.StructType) -> Screened:
@@ -78,6 +79,11 @@ def _screen(records: DataFrame, text: str, schema: T.StructType) -> Screened:
     return Screened(judged.where(accepted).drop(RAW_RECORD), judged.where(~accepted).select(*context, RAW_RECORD))
 
 
+def _unquoted(cell: Column) -> Column:
+    inner = F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
+    return F.nullif(F.when(cell.startswith('"'), inner).otherwise(cell), F.lit(""))
+
+
 def _from_text(text: Column, field: T.StructField) -> Column:
     pattern = field.metadata.get("pattern") or _pattern_of(field.dataType)
     return parse_as(text, pattern, field.dataType.simpleString()) if pattern else text

@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from martwright.operators.load import extract_window
 from martwright.sources.schemas import SOURCE_TABLES
@@ -30,19 +31,20 @@ class Feed:
         rows.write.mode("append").parquet(self.path)
 
     def stream(self) -> DataFrame:
-        return self.spark.readStream.schema(self.columns).option("maxBytesPerTrigger", _MAX_BATCH_BYTES).parquet(self.path)
+        reader = self.spark.readStream.schema(self.columns).option("maxBytesPerTrigger", _MAX_BATCH_BYTES)
+        return reader.parquet(self.path)
+
+    def drain(self, sink: Sink, progress: str) -> None:
+        """Pass each new batch to ``sink``. After a failure it gets the unfinished batch a second time."""
+        catch_up(self.stream().writeStream.foreachBatch(lambda batch, _: sink(batch)), progress)
 
     def landed(self) -> DataFrame:
         """Everything delivered so far, as a batch table."""
         return self.spark.read.schema(self.columns).parquet(self.path)
 
 
-def catch_up(stream: DataFrame, sink: Sink, progress: str) -> None:
-    """Pass what has arrived since the position stored under ``progress`` to ``sink``, then stop.
-
-    After a failure the unfinished batch is passed again, so the sink must tolerate seeing it twice.
-    """
-    writer = stream.writeStream.foreachBatch(lambda batch, _: sink(batch))
+def catch_up(writer: DataStreamWriter, progress: str) -> None:
+    """Process what has arrived since the position stored under ``progress``, then stop."""
     writer.option("checkpointLocation", progress).trigger(availableNow=True).start().awaitTermination()
 
 
@@ -56,4 +58,4 @@ def backfill(sources: Sources, table: str, store: Warehouse, sink: Sink, cuts: S
     feed = Feed(store.spark, table, store.folder("landing"))
     for delivery in deliveries(sources.read(table), cuts):
         feed.deliver(delivery)
-        catch_up(feed.stream(), sink, store.folder("progress"))
+        feed.drain(sink, store.folder("progress"))

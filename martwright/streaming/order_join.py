@@ -9,16 +9,26 @@ from martwright.functions.columns import union_all
 from martwright.operators.skew import bucket_count
 from martwright.plans.facts.sales import LINE_GRAIN
 from martwright.plans.job import job
-from martwright.session import overridden
+from martwright.session import session_with
 from martwright.sources.tables import Sources
 from martwright.storage.warehouse import Warehouse, side_by_side
 from martwright.streaming.feed import BACKFILL_CUTS, Feed, catch_up, deliveries
-from martwright.streaming.sinks import FirstArrivals
 
 _LINE_COLUMNS = [*LINE_GRAIN, "product_id", "amount", "logged_at"]
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-# Watermarks need a zoned timestamp; counting from the epoch keeps the session's time zone out of it.
-_EVENT_TIME = "timestamp_micros(timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', logged_at))"
+_MOST_SPREAD = 16
+_JOIN_SETTINGS = {
+    # Watermarks need zoned timestamps, and only in a zone without daylight saving is a day 24 hours.
+    "spark.sql.session.timeZone": "UTC",
+    # Keep waiting rows on disk rather than in the heap, and all of a partition's in one store.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+    # Lines that have waited long enough leave with the next delivery; ``settle`` reports them meanwhile.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
 
 
 def join_lines_to_headers(lines: DataFrame, headers: DataFrame, within: str, lateness: str, spread: int) -> DataFrame:
@@ -30,8 +40,8 @@ def join_lines_to_headers(lines: DataFrame, headers: DataFrame, within: str, lat
     """
 
     def each_once(stream: DataFrame, key: list[str], event_time: str) -> DataFrame:
-        timed = stream.withColumn(event_time, F.expr(_EVENT_TIME)).withWatermark(event_time, lateness)
-        return timed.dropDuplicates([*key, event_time])
+        timed = stream.withColumn(event_time, F.col("logged_at").cast("timestamp"))
+        return timed.withWatermark(event_time, lateness).dropDuplicates([*key, event_time])
 
     lines = each_once(lines.select(*_LINE_COLUMNS), LINE_GRAIN, "line_time")
     headers = headers.selectExpr("order_id AS header_id", "account_id", "branch_id", "ordered_at", "logged_at")
@@ -49,31 +59,27 @@ def join_lines_to_headers(lines: DataFrame, headers: DataFrame, within: str, lat
 
 
 class LineMatcher:
-    """Two feeds under ``store``, joined into the table ``joined_lines``.
-
-    A line whose header does not come in time is stored there too, unmatched, once the wait is over.
-    """
+    """Two feeds under ``store``, joined into the folder ``joined_lines``, which is partitioned by ``matched``."""
 
     def __init__(self, store: Warehouse, state_partitions: int, within: str = "24 hours", lateness: str = "1 hour"):
         self.store = store
-        self.lines = Feed(store.spark, "order_lines", store.folder("landing_lines"))
-        self.headers = Feed(store.spark, "order_headers", store.folder("landing_headers"))
-        self.joined = FirstArrivals(store, "joined_lines", LINE_GRAIN)
-        self.state_partitions, self.within, self.lateness = state_partitions, within, lateness
+        session = session_with(store.spark, {**_JOIN_SETTINGS, "spark.sql.shuffle.partitions": state_partitions})
+        self.lines = Feed(session, "order_lines", store.folder("landing_lines"))
+        self.headers = Feed(session, "order_headers", store.folder("landing_headers"))
+        spread = min(max(state_partitions // 4, 2), _MOST_SPREAD)
+        self.join = partial(join_lines_to_headers, within=within, lateness=lateness, spread=spread)
 
     def catch_up(self) -> None:
-        spread = min(self.state_partitions // 2, 16) or 1
-        joined = join_lines_to_headers(self.lines.stream(), self.headers.stream(), self.within, self.lateness, spread)
-        state = {"spark.sql.shuffle.partitions": self.state_partitions, "spark.sql.streaming.stateStore.providerClass": _ROCKSDB}
-        with overridden(self.store.spark, state):
-            catch_up(joined, self.joined.add, self.store.folder("progress"))
+        writer = self.join(self.lines.stream(), self.headers.stream()).writeStream.partitionBy("matched")
+        catch_up(writer.format("parquet").option("path", self.store.folder("joined_lines")), self.store.folder("progress"))
 
     def settle(self) -> DataFrame:
         """Every delivered line once. Those without a header are also stored in ``lines_to_repair``.
 
         That includes the lines still waiting for a header, and any that came too late for the join.
         """
-        joined = self.joined.read()
+        schema = self.join(self.lines.stream(), self.headers.stream()).schema
+        joined = self.store.spark.read.schema(schema).parquet(self.store.folder("joined_lines"))
         undecided = self.lines.landed().select(*_LINE_COLUMNS).join(joined, LINE_GRAIN, "left_anti").distinct()
         unmatched = union_all([joined.where("NOT matched"), undecided.withColumn("matched", F.lit(False))])
         return joined.where("matched").unionByName(self.store.store("lines_to_repair", unmatched))
