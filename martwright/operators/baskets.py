@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from martwright.operators.ordered import in_order, running_count
 from martwright.operators.skew import lookup
-from martwright.storage.scratch import checkpoint
+from martwright.storage.scratch import materialize
 
 # No more items than about this are ever gathered into one row.
 LARGE_BASKET = 256
@@ -20,7 +20,7 @@ def pair_affinity(
     ``other_item_baskets`` and ``lift``. Items too rare to reach the minimum are dropped before any
     pair is formed, and large baskets are kept from forming most of theirs.
     """
-    contents = checkpoint(df.selectExpr(f"`{basket}` AS basket", f"`{item}` AS item").dropna().distinct())
+    contents = materialize(df.selectExpr(f"`{basket}` AS basket", f"`{item}` AS item").dropna().distinct())
     sizes = contents.groupBy("basket").agg(F.count("*").alias("size"))
     basket_count, largest = sizes.agg(F.count("*"), F.max("size")).first()
     support = contents.groupBy("item").agg(F.count("*").alias("item_baskets"))
@@ -58,10 +58,10 @@ def _count_with_large(contents: DataFrame, large_sizes: DataFrame, min_baskets:
     baskets form no pairs at all. The baskets sat out are then looked up for the pairs that did meet.
     """
     in_large = lookup(contents, large_sizes, "basket", "inner").withColumn("_largest_first", -F.col("size"))
-    ranked = checkpoint(in_order(in_large, "item", ["_largest_first", "basket"]).scan(rank=running_count()).rows())
+    ranked = materialize(in_order(in_large, "item", ["_largest_first", "basket"]).scan(rank=running_count()).rows())
     in_small = lookup(contents, large_sizes, "basket", "left_anti")
     taking_part = ranked.where(F.col("rank") >= min_baskets)
-    met = checkpoint(_count(_pairs_in_small(in_small).unionByName(_pairs_by_tile(taking_part, tile))))
+    met = materialize(_count(_pairs_in_small(in_small).unionByName(_pairs_by_tile(taking_part, tile))))
 
     sat_out = ranked.where(F.col("rank") < min_baskets).groupBy("item").agg(F.collect_list("basket").alias("own"))
     unchecked = F.expr("array_union(coalesce(own, array()), coalesce(others, array()))")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from martwright.functions.calendar import date_key, day_of, start_of
 from martwright.functions.columns import Names, aliased, as_list, other_columns, union_all
 from martwright.operators.history import historize, winning_changes
-from martwright.operators.intervals import VALID_FROM
+from martwright.operators.intervals import IS_CURRENT, VALID_FROM
 from martwright.operators.load import DELETE, OP, latest_per_key
 from martwright.operators.model import Dimension, Star
 from martwright.operators.ordered import following, in_order, number_rows, previous
@@ -27,7 +27,9 @@ class JunkDimension(NamedTuple):
 
 
 def highest_key(dimension: DataFrame | None, surrogate: str) -> int:
-    return 0 if dimension is None else dimension.agg(F.max(surrogate)).first()[0] or 0
+    """The highest surrogate key in use, or 0 if there is none."""
+    top = None if dimension is None else dimension.select(surrogate).orderBy(F.desc(surrogate)).first()
+    return top[0] if top else 0
 
 
 def assign_keys(
@@ -159,6 +161,22 @@ def scd3(log: DataFrame, key: Names, attribute: str, ts: str, seq: str) -> DataF
     )
 
 
+def scd6(history: DataFrame, key: Names, attribute: str) -> DataFrame:
+    """Type 6: give each version of a history the ``previous_`` version's value and the ``current_`` one.
+
+    Facts keyed to a version can then be grouped by either the value then or the value now, without
+    another join. A member with no open version has no current value.
+    """
+    value = F.struct(F.col(attribute).alias("value"))
+    return (
+        in_order(history, key, VALID_FROM)
+        .scan(_before=previous(value))
+        .totals(_now=F.max(F.when(F.col(IS_CURRENT), F.col(attribute))))
+        .rows()
+        .selectExpr(*history.columns, f"_before.value AS `previous_{attribute}`", f"_now AS `current_{attribute}`")
+    )
+
+
 def junk_dimension(
     df: DataFrame, attributes: Names, surrogate: str, existing: DataFrame | None = None
 ) -> JunkDimension:

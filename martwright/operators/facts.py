@@ -1,6 +1,6 @@
 """Building fact tables: transactions, snapshots, coverage and allocated amounts."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from martwright.functions.calendar import (
     Moment,
     Period,
     date_key,
+    day_of,
     instant,
     period_number,
     period_start,
@@ -126,6 +127,26 @@ def periodic_snapshot(
     )
 
 
+def balance_spells(df: DataFrame, keys: Names, ts: str, change: str, holds: Callable[[Column], Column]) -> DataFrame:
+    """The maximal runs of days on which an entity's closing balance met a condition, as validity intervals.
+
+    This is a daily snapshot kept only where something changes. Rows are totalled by day first, so
+    the calendar bounds each window.
+    """
+    keys = as_list(keys)
+    timeline = Window.partitionBy(*keys).orderBy(VALID_FROM)
+    return (
+        df.groupBy(*keys, day_of(ts).alias(VALID_FROM))
+        .agg(F.sum(change).alias("_change"))
+        .withColumn("_holds", holds(F.sum("_change").over(timeline)))
+        .withColumn("_held", F.lag("_holds").over(timeline))
+        .where("NOT _holds <=> _held")
+        .withColumn(VALID_TO, F.lead(VALID_FROM).over(timeline))
+        .where("_holds")
+        .select(*keys, VALID_FROM, VALID_TO)
+    )
+
+
 def accumulating_snapshot(
     events: DataFrame,
     key: Names,

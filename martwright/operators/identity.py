@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.columns import Names, as_list, union_all
 from martwright.operators.skew import lookup
-from martwright.storage.scratch import checkpoint, measured_scratch_table, scratch_table
+from martwright.storage.scratch import materialize, scratch_table
 
 # A signature shared by more texts than this is not compared through; its texts get finer signatures.
 _CROWDED = 100
@@ -40,10 +40,10 @@ def connected_components(links: DataFrame, one_end: str, other_end: str) -> Data
     """
     edges = links.select(F.greatest(one_end, other_end).alias("high"), F.least(one_end, other_end).alias("low"))
     edges = scratch_table(edges.where("high > low").distinct())
-    moved = True
-    while moved:
-        edges, moved = measured_scratch_table(_tighten(edges.select("high", "low")), F.count_if("moved"))
-    return edges.selectExpr("high AS node", "low AS component")
+    while True:
+        edges = scratch_table(_tighten(edges.select("high", "low")))
+        if edges.where("moved").isEmpty():
+            return edges.selectExpr("high AS node", "low AS component")
 
 
 def within_two_edits(records: DataFrame, key: str, group: str, text: str) -> DataFrame:
@@ -58,8 +58,8 @@ def within_two_edits(records: DataFrame, key: str, group: str, text: str) -> Dat
     compared pair by pair.
     """
     records = records.selectExpr(f"`{key}` AS id", f"`{group}` AS scope", f"`{text}` AS text")
-    records = checkpoint(records.where("scope IS NOT NULL AND text != ''"))
-    spellings = checkpoint(
+    records = materialize(records.where("scope IS NOT NULL AND text != ''"))
+    spellings = materialize(
         records.groupBy("scope", "text").agg(
             F.min("id").alias("spelling"), F.ceil(F.count("*") / _CHUNK).alias("chunks")
         )
@@ -101,7 +101,7 @@ def _close_spellings(spellings: DataFrame) -> DataFrame:
         own = _signatures(spellings, parts, length_changes=[(0, 0)])
         # With a part per character, all texts under one signature are true matches; nothing is finer.
         refinable = own.where(F.length("text") > parts)
-        crowded = checkpoint(refinable.groupBy("signature").count().where(F.col("count") > _CROWDED).drop("count"))
+        crowded = materialize(refinable.groupBy("signature").count().where(F.col("count") > _CROWDED).drop("count"))
         partners = own.join(crowded, "signature", "left_anti").selectExpr(
             "signature", "scope", "spelling AS other", "text AS other_text", "chunks"
         )

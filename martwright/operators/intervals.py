@@ -16,7 +16,7 @@ from martwright.functions.calendar import epoch_micros
 from martwright.functions.columns import ColumnOrName, Names, as_column, as_list, other_columns, union_all
 from martwright.operators.ordered import following, in_order, last_known, previous
 from martwright.operators.skew import with_totals
-from martwright.storage.scratch import checkpoint
+from martwright.storage.scratch import materialize
 
 VALID_FROM = "valid_from"
 VALID_TO = "valid_to"
@@ -153,7 +153,7 @@ def _on_grid(periods: DataFrame, key: Sequence[str]) -> DataFrame:
         _last=F.max(_ticks(F.coalesce(VALID_TO, VALID_FROM), time_type)),
     ).withColumn("_span", F.expr("_last - _origin + 1"))
     top_level = F.when(F.col("_periods") > _FEW_PERIODS, F.length(F.bin("_span")) - 1)
-    return checkpoint(measured.withColumn("_top_level", top_level).drop("_periods", "_last"))
+    return materialize(measured.withColumn("_top_level", top_level).drop("_periods", "_last"))
 
 
 def _blocks_holding(points: DataFrame, at: str) -> DataFrame:

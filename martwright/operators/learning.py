@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.calendar import Moment, instant, period_number, period_start
 from martwright.functions.columns import Names, as_list
-from martwright.storage.scratch import checkpoint
+from martwright.storage.scratch import materialize
 
 _HASHED_FEATURES = 2**12
 
@@ -62,7 +62,7 @@ def behavior_clusters(df: DataFrame, measures: Sequence[str], clusters: int, see
     Each measure becomes ln(1 + max(value, 0)), standardized. Clusters are numbered by ascending
     centre in the last measure, so a number keeps its meaning from run to run.
     """
-    df = checkpoint(df)
+    df = materialize(df)
     logs = [F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in measures]
     means, spreads = df.agg(F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))).first()
     if not any(spreads):
@@ -89,7 +89,7 @@ def score_probability(
     The model is a logistic regression on hashed features, so null and unseen values need no care.
     Training rows with fewer than two different labels teach only their share.
     """
-    training = checkpoint(training.dropna(subset=label).select(F.col(label).cast("double"), *categories, *numbers))
+    training = materialize(training.dropna(subset=label).select(F.col(label).cast("double"), *categories, *numbers))
     share = training.agg(F.avg(label)).first()[0]
     if share in (None, 0.0, 1.0):
         return scored.withColumn(name, F.lit(0.5 if share is None else share))

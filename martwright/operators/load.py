@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from martwright.functions.columns import Names, as_list, names_where, other_columns, union_all
 from martwright.functions.text import stripped
 from martwright.operators.skew import broadcast_if_fits, lookup
-from martwright.storage.scratch import checkpoint
+from martwright.storage.scratch import materialize
 
 OP = "op"
 INSERT, UPDATE, DELETE = "I", "U", "D"
@@ -73,7 +73,7 @@ def standardize(df: DataFrame, rules: Mapping[str, Cleaning], padding: str = " \
         fits = rule.fits(text) if rule.fits else F.col(name).isNotNull()
         failures[name] = F.when(text.isNull(), rule.required).otherwise(~fits)
     cleaned = df.withColumns({**texts, "raw": F.struct(*sources)}).drop(*sources).withColumns(values)
-    judged = checkpoint(cleaned.withColumn(FAILED_RULES, names_where(failures)).drop(*texts))
+    judged = materialize(cleaned.withColumn(FAILED_RULES, names_where(failures)).drop(*texts))
     passed = F.size(FAILED_RULES) == 0
     return Screened(judged.where(passed).drop("raw", FAILED_RULES), judged.where(~passed))
 

@@ -16,7 +16,7 @@ from pyspark.sql.types import ArrayType
 
 from martwright.functions.columns import ColumnOrName, Names, as_column, as_list
 from martwright.operators.skew import hot_key_totals, lookup, split_hot, window_totals
-from martwright.storage.scratch import checkpoint
+from martwright.storage.scratch import materialize
 
 Windowed = Callable[[Column, WindowSpec], Column]
 Combine = Callable[[Column, Column], Column]
@@ -147,7 +147,7 @@ def in_order(df: DataFrame, key: Names, order: Names) -> OrderedRows:
     if hot is not None:
         slices = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         # Range bounds are sampled, so the slices are fixed before more than one step reads them.
-        hot = checkpoint(hot.repartitionByRange(slices, *key, *order).withColumn(_SLICE, F.spark_partition_id()))
+        hot = materialize(hot.repartitionByRange(slices, *key, *order).withColumn(_SLICE, F.spark_partition_id()))
     return OrderedRows(key, order, ordinary, hot)
 
 
@@ -162,7 +162,7 @@ def number_rows(
     """
     ranges = df.repartitionByRange(*order).sortWithinPartitions(*order)
     position = F.monotonically_increasing_id().bitwiseAND(2**_POSITION_BITS - 1)
-    placed = checkpoint(ranges.withColumns({_SLICE: F.spark_partition_id(), name: position}))
+    placed = materialize(ranges.withColumns({_SLICE: F.spark_partition_id(), name: position}))
     per_range = placed.groupBy(_SLICE).agg(F.count("*").alias("size"), F.sum(running or F.lit(0)).alias("sum"))
     summaries = {row[_SLICE]: row for row in per_range.collect()}
 

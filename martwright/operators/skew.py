@@ -1,41 +1,19 @@
-"""Measuring inputs, and joins and totals that hold up when one key has a large share of the rows."""
-
-import math
+"""Joins and totals that hold up when one key has a large share of the rows."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from martwright.functions.columns import Names, aliased, as_list
-from martwright.settings import BROADCAST_BYTES, BUCKET_BYTES, HOT_KEY_ROWS, SMALL_INPUT_BYTES
-from martwright.storage.scratch import checkpoint
+from martwright.settings import BROADCAST_BYTES, HOT_KEY_ROWS
+from martwright.storage.scratch import checkpoint, scratch_table
+from martwright.storage.sizes import is_small
 
 # Any key outside the heaviest thousand holds under a thousandth of the rows, and needs no slicing.
 _MOST_HOT_KEYS = 1000
 # How often a key of just the hot size is expected in the sample that looks for hot keys.
 _SAMPLE_HITS = 100
 _WORD_BYTES = 8
-_FEWEST_BUCKETS = 4
-_MOST_BUCKETS = 2**15
-
-
-def input_bytes(df: DataFrame) -> int:
-    """The size of everything that ``df`` reads, from file sizes and without running a job.
-
-    Spark reports an input of unknown size as huge.
-    """
-    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
-
-
-def is_small(df: DataFrame) -> bool:
-    return input_bytes(df) <= SMALL_INPUT_BYTES.of(df.sparkSession)
-
-
-def bucket_count(df: DataFrame) -> int:
-    """Into how many buckets a table of this size should be divided."""
-    wanted = math.ceil(input_bytes(df) / BUCKET_BYTES.of(df.sparkSession))
-    return min(max(wanted, _FEWEST_BUCKETS), _MOST_BUCKETS)
 
 
 def broadcast_if_fits(side: DataFrame, beside: DataFrame) -> DataFrame:
@@ -46,7 +24,7 @@ def broadcast_if_fits(side: DataFrame, beside: DataFrame) -> DataFrame:
     """
     if is_small(beside):
         return side
-    side = checkpoint(side)
+    side = scratch_table(side)
     row_bytes = F.lit(_WORD_BYTES * (len(side.columns) + 1))
     for column in side.schema:
         if isinstance(column.dataType, StringType | BinaryType) or not isinstance(column.dataType, AtomicType):
@@ -73,6 +51,9 @@ def split_hot(df: DataFrame, key: Names) -> tuple[DataFrame, DataFrame | None]:
     Hot keys are recognized from a sample. That decides only how a key is processed; every row is
     in exactly one of the two parts.
     """
+    if not is_small(df):
+        # The rows are about to be read up to three times, and once stored their true size is known.
+        df = scratch_table(df)
     if is_small(df):
         return df, None
     key = as_list(key)

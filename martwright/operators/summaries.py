@@ -13,7 +13,7 @@ from martwright.functions.columns import Names, aliased, as_list, union_all
 from martwright.functions.sketches import combination_sketch, distinct_estimate, value_hash
 from martwright.operators.model import Measure
 from martwright.operators.skew import broadcast_if_fits, lookup
-from martwright.storage.scratch import checkpoint
+from martwright.storage.scratch import materialize
 
 ROW_COUNT = "row_count"
 
@@ -67,7 +67,7 @@ def refresh_aggregate(
     removals = build_aggregate(deleted, grain, measures).withColumnsRenamed(extremes)
     parts.append(removals.withColumns({name: -F.col(name) for name in additive}))
     lost_extreme = reduce(or_, (F.max(gone) == merged[kept] for kept, gone in extremes.items()))
-    folded = checkpoint(
+    folded = materialize(
         union_all(parts)
         .groupBy(*grain)
         .agg(*aliased(merged), lost_extreme.eqNullSafe(True).alias("_lost_extreme"))

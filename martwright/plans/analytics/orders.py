@@ -66,5 +66,5 @@ def predict_late_delivery(spark: SparkSession, source_dir: str, cutoff: str = "2
 )
 def sample_whole_orders(spark: SparkSession, source_dir: str, one_in: int = 10) -> DataFrame:
     """A repeatable sample of the orders, each with all its lines; multiply by ``weight`` to estimate totals."""
-    lines = Sources(spark, source_dir).distinct("order_lines", "product_id", "quantity", "amount", "booked_at", "voided_at")
-    return sample_groups(lines, "order_id", one_in)
+    columns = ["product_id", "quantity", "amount", "booked_at", "voided_at"]
+    return sample_groups(Sources(spark, source_dir).distinct("order_lines", *columns), "order_id", one_in)

@@ -23,9 +23,8 @@ class AccountDimension:
     tracked = ("segment", "city")
 
     def __init__(self, store: Warehouse, buckets: int):
-        self.versions = store.keyed_table("dim_account", "account_id", buckets)
-        self.changes = store.keyed_table("account_changes", "account_id", self.versions.buckets)
-        self.versions.buckets = self.changes.buckets
+        self.changes = store.keyed_table("account_changes", "account_id", buckets)
+        self.versions = store.keyed_table("dim_account", "account_id", self.changes.buckets)
 
     def dimension(self) -> Dimension:
         return Dimension(self.versions.read(), "account_key", natural_key="account_id")
@@ -58,7 +57,8 @@ class AccountDimension:
         """Start a placeholder when its account's first version will, so that this version inherits its key."""
         placeholders = stored.where(IS_INFERRED)
         their_changes = lookup(batch, placeholders.select("account_id"), "account_id", "left_semi")
-        starts = account_history(their_changes, self.tracked).groupBy("account_id").agg(F.min(VALID_FROM).alias(VALID_FROM))
+        their_versions = account_history(their_changes, self.tracked)
+        starts = their_versions.groupBy("account_id").agg(F.min(VALID_FROM).alias(VALID_FROM))
         dated = placeholders.drop(VALID_FROM).join(starts, "account_id", "left")
         return stored.where(~F.col(IS_INFERRED)).unionByName(dated)
 

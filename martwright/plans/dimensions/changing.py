@@ -8,10 +8,10 @@ from martwright.functions.columns import union_all
 from martwright.operators.dimensions import IS_INFERRED, infer_members, scd1, scd3
 from martwright.operators.facts import lookup_keys, stale_facts
 from martwright.operators.load import DELETE, OP, apply_changes, extract_window
-from martwright.operators.skew import bucket_count
 from martwright.plans.dimensions.account_dimension import AccountDimension
 from martwright.plans.job import job
 from martwright.sources.tables import Sources
+from martwright.storage.sizes import bucket_count
 from martwright.storage.tables import StoredTable
 from martwright.storage.warehouse import Warehouse
 
@@ -105,17 +105,18 @@ def rekey_facts_after_late_changes(
     store = Warehouse(spark, warehouse).area("rekeying")
     accounts = AccountDimension(store, bucket_count(log))
     fact, record = store.table("fact_order", "month_start"), store.table("rekeyed_orders")
+    version = ["valid_from", "segment"]
     if not fact.exists:
         accounts.load(extract_window(log, "logged_at", before=cutoff))
         headers = extract_window(sources.read("order_headers"), "logged_at", before=cutoff)
         orders = headers.select("order_id", "account_id", "ordered_at", month_of("ordered_at").alias("month_start"))
-        fact.write(lookup_keys(orders.distinct(), accounts.dimension(), ts="ordered_at", carry=["valid_from", "segment"]))
+        fact.write(lookup_keys(orders.distinct(), accounts.dimension(), ts="ordered_at", carry=version))
 
     late_changes = extract_window(log, "logged_at", since=cutoff)
     accounts.load(late_changes)
-    record.write(stale_facts(fact.read(), accounts.dimension(), late_changes, "ordered_at", ["valid_from", "segment"]))
+    record.write(stale_facts(fact.read(), accounts.dimension(), late_changes, ts="ordered_at", carry=version))
     stale = record.read()
-    corrected = stale.withColumns({name: F.col(f"new_{name}") for name in ("account_key", "valid_from", "segment")})
+    corrected = stale.withColumns({name: F.col(f"new_{name}") for name in ("account_key", *version)})
     months = fact.partitions_of(stale)
     fact.replace(apply_changes(fact.read(months), corrected, "order_id"), months)
     return stale.withColumnsRenamed({"valid_from": "old_valid_from", "segment": "old_segment"})

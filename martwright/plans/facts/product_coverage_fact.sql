@@ -1,4 +1,6 @@
-WITH months AS (SELECT unnest(generate_series(DATE '2022-01-01', DATE '2024-12-01', INTERVAL 1 MONTH))::DATE AS month_start),
+WITH months AS (
+    SELECT unnest(generate_series(DATE '2022-01-01', DATE '2024-12-01', INTERVAL 1 MONTH))::DATE AS month_start
+),
 on_offer AS (
     SELECT DISTINCT product_id, month_start
     FROM product_prices

@@ -24,7 +24,8 @@ def lookup_account_roles(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     sources = Sources(spark, source_dir)
     versions = account_history(sources.read("account_log"), _TRACKED).select("account_id", "valid_from", "valid_to")
-    accounts = Dimension(assign_keys(versions, ["account_id", "valid_from"], "account_key"), "account_key", "account_id")
+    keyed = assign_keys(versions, ["account_id", "valid_from"], "account_key")
+    accounts = Dimension(keyed, "account_key", natural_key="account_id")
     orders = sources.distinct("order_headers", "account_id", "ship_account_id", "ordered_at")
     for role, column in (("bill", "account_id"), ("ship", "ship_account_id")):
         orders = lookup_keys(orders, accounts, on=column, ts="ordered_at", role=role, carry="valid_from")

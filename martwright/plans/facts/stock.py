@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.calendar import day_of
-from martwright.operators.facts import PERIOD_START, age_on_hand, periodic_snapshot
+from martwright.operators.facts import PERIOD_START, age_on_hand, balance_spells, periodic_snapshot
 from martwright.plans.job import job
 from martwright.sources.tables import Sources
 
@@ -47,3 +47,19 @@ def stock_age_bands(spark: SparkSession, source_dir: str, on: str = "2024-12-31"
     age = F.date_diff(day_of(F.lit(on)), day_of("moved_at"))
     moves = Sources(spark, source_dir).read("stock_moves").where(age >= 0)
     return age_on_hand(moves, ["branch_id", "product_id"], "quantity", age, AGE_BANDS)
+
+
+@job(
+    "branch_id bigint, product_id bigint, out_from date, back_on date, days_out int",
+    key="branch_id, product_id, out_from",
+)
+def stockout_spells(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each run of days on which a branch closed with none of a product; ``back_on`` is null while it lasts.
+
+    Days before the branch first moved the product do not count.
+    """
+    moves = Sources(spark, source_dir).read("stock_moves")
+    spells = balance_spells(moves, ["branch_id", "product_id"], "moved_at", "quantity", lambda balance: balance <= 0)
+    return spells.selectExpr(
+        "*", "valid_from AS out_from", "valid_to AS back_on", "date_diff(valid_to, valid_from) AS days_out"
+    )

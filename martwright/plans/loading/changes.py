@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martwright.operators.load import DELETE, OP, extract_window, latest_per_key, merge_changes, snapshot_diff
-from martwright.operators.skew import broadcast_if_fits, bucket_count
+from martwright.operators.skew import broadcast_if_fits
 from martwright.plans.job import job
 from martwright.sources.tables import Sources
 from martwright.storage.keyed import KeyedTable
+from martwright.storage.sizes import bucket_count
 from martwright.storage.warehouse import Warehouse
 
 

@@ -11,6 +11,8 @@ from martwright.storage.files import Folder
 from martwright.storage.tables import StoredTable
 from martwright.storage.warehouse import Warehouse
 
+_FIRST_LOAD_DONE = "_first_load_done"
+
 
 class IncrementalLoad:
     """Copies a source into a table partitioned by ``batch_id``, from a high-water mark on ``ts``.
@@ -101,9 +103,9 @@ def reload_late_partitions(
     lines = Sources(spark, source_dir).read("order_lines").withColumn("month_start", month_of("booked_at"))
     path = Warehouse(spark, warehouse).folder("order_lines_by_month")
     first_load = extract_window(lines, "logged_at", before=cutoff).distinct().withColumn("load_id", F.lit(1))
-    if not Folder(spark, path).has("_SUCCESS"):
+    if not Folder(spark, path).has(_FIRST_LOAD_DONE):
         load_partitions(first_load, path, "month_start")
-        Folder(spark, path).create_text("_SUCCESS", "")
+        Folder(spark, path).create_text(_FIRST_LOAD_DONE, "")
 
     late = extract_window(lines, "logged_at", since=cutoff)
     touched_months = [row.month_start for row in late.select("month_start").distinct().collect()]

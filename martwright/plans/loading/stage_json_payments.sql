@@ -8,7 +8,8 @@ WITH records AS (
 ),
 typed AS (
     SELECT *,
-        if(json_type(doc, '$.payment_id') LIKE '%BIGINT', try_cast(doc ->> '$.payment_id' AS BIGINT), NULL) AS payment_id,
+        if(json_type(doc, '$.payment_id') LIKE '%BIGINT',
+            try_cast(doc ->> '$.payment_id' AS BIGINT), NULL) AS payment_id,
         if(json_type(doc, '$.order_id') LIKE '%BIGINT', try_cast(doc ->> '$.order_id' AS BIGINT), NULL) AS order_id,
         if(regexp_full_match(doc ->> '$.paid_at', '[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')
             AND (doc ->> '$.paid_at') >= '0001', try_cast(doc ->> '$.paid_at' AS TIMESTAMP), NULL) AS paid_at,

@@ -1,7 +1,6 @@
 """The ragged hierarchy of which account owns which."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from martwright.operators.hierarchy import hierarchy_bridge, subtree_totals, trace_roots
 from martwright.operators.model import Measure

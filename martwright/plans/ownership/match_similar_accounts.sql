@@ -1,7 +1,8 @@
 -- DuckDB's levenshtein counts bytes, so the characters of each pair are first recoded to single bytes.
 WITH accounts AS (
     SELECT account_id,
-        translate(COLUMNS(['account_name', 'city']), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ ' || chr(9), 'abcdefghijklmnopqrstuvwxyz')
+        translate(COLUMNS(['account_name', 'city']),
+            'ABCDEFGHIJKLMNOPQRSTUVWXYZ ' || chr(9), 'abcdefghijklmnopqrstuvwxyz')
     FROM account_extracts
     WHERE source_system = 'crm'
     QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY extract_date DESC) = 1

@@ -1,6 +1,8 @@
 WITH RECURSIVE lines AS (SELECT DISTINCT * FROM order_lines WHERE voided_at IS NULL),
 headers AS (SELECT DISTINCT * FROM order_headers),
-revenue AS (SELECT account_id AS member_id, sum(amount) AS amount FROM lines JOIN headers USING (order_id) GROUP BY ALL),
+revenue AS (
+    SELECT account_id AS member_id, sum(amount) AS amount FROM lines JOIN headers USING (order_id) GROUP BY ALL
+),
 members AS (
     SELECT account_id, account_id AS member_id FROM account_owners
     UNION

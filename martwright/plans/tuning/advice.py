@@ -1,7 +1,6 @@
 """Measurements to take before choosing summaries and table layouts."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from martwright.functions.columns import union_all
 from martwright.operators.profile import heavy_values
@@ -55,11 +54,12 @@ def choose_summaries(
 def find_skewed_keys(spark: SparkSession, source_dir: str, share: float = 0.015) -> DataFrame:
     """The values of the order tables' join keys that hold at least ``share`` of their table's rows."""
     sources = Sources(spark, source_dir)
-    heavy = union_all(
-        heavy_values(sources.read(table), keys, share).withColumn("key_column", F.concat(F.lit(f"{table}."), "key_column"))
+    return union_all(
+        heavy_values(sources.read(table), keys, share).selectExpr(
+            f"'{table}.' || key_column AS key_column", "key_value", "table_rows", "value_rows AS estimated_rows"
+        )
         for table, keys in _JOIN_KEYS.items()
     )
-    return heavy.withColumnRenamed("value_rows", "estimated_rows")
 
 
 def _sizes(sources: Sources, dimensions: tuple[str, ...], exact: bool) -> DataFrame:

@@ -1,7 +1,8 @@
 WITH RECURSIVE lines AS (SELECT DISTINCT * FROM order_lines WHERE voided_at IS NULL),
 headers AS (SELECT DISTINCT * FROM order_headers),
 facts AS (
-    SELECT account_id AS account, branch_id AS branch, channel, date_trunc('month', booked_at) AS month, product_id AS product
+    SELECT account_id AS account, branch_id AS branch, channel, date_trunc('month', booked_at) AS month,
+        product_id AS product
     FROM lines LEFT JOIN headers USING (order_id)
 ),
 combinations AS (

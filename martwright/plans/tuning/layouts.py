@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from martwright.operators.layout import bucket_table, cluster_table
 from martwright.operators.model import Dimension, Measure, Star
 from martwright.operators.olap import star_query
-from martwright.operators.skew import bucket_count
 from martwright.operators.workload import measure_query
 from martwright.plans.job import job, small_result
 from martwright.plans.order_star import branch_dimension, product_dimension
 from martwright.sources.schemas import SOURCE_TABLES
 from martwright.sources.tables import Sources
+from martwright.storage.sizes import bucket_count
 from martwright.storage.warehouse import Warehouse, side_by_side
 
 ROWS_PER_FILE = 250_000
@@ -63,7 +63,8 @@ def measure_tuning_gains(spark: SparkSession, source_dir: str, warehouse: str |
     """
     sources = Sources(spark, source_dir)
     store = Warehouse(spark, warehouse).area("tuning_trial")
-    headers, lines = store.store_all({name: sources.distinct(name) for name in ("order_headers", "order_lines")}).values()
+    plain_tables = {name: sources.distinct(name) for name in ("order_headers", "order_lines")}
+    headers, lines = store.store_all(plain_tables).values()
     dated_lines = lines.withColumn("booked_year", F.year("booked_at"))
     revenue = {"amount": Measure("sum", "amount")}
     by_order = {"order_id": Dimension(headers, "order_id")}
@@ -104,7 +105,10 @@ def _colocated(
 ) -> list[DataFrame]:
     tables = {f"{prefix}_headers": headers, f"{prefix}_lines": lines}
     buckets = buckets or bucket_count(lines)
-    writes = [partial(bucket_table, df, name, store.unused_folder(name), "order_id", buckets) for name, df in tables.items()]
+    writes = [
+        partial(bucket_table, rows, name, store.unused_folder(name), "order_id", buckets)
+        for name, rows in tables.items()
+    ]
     # A merge join pairs the buckets where they lie; a broadcast would move one of the tables.
     return [table.hint("merge") for table in side_by_side(*writes)]
 
@@ -112,7 +116,8 @@ def _colocated(
 def _order_totals(headers: DataFrame, lines: DataFrame) -> DataFrame:
     standing = lines.where("voided_at IS NULL")
     totals = standing.groupBy("order_id").agg(F.count("*").alias("line_count"), F.sum("amount").alias("revenue"))
-    return headers.select("order_id", "account_id", "ordered_at").join(totals, "order_id", "left").fillna(0, "line_count")
+    orders = headers.select("order_id", "account_id", "ordered_at")
+    return orders.join(totals, "order_id", "left").fillna(0, "line_count")
 
 
 def _trial(

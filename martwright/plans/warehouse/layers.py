@@ -1,6 +1,5 @@
 """The whole order warehouse in layers, each built from the one before."""
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +26,7 @@ from martwright.storage.warehouse import Warehouse, side_by_side
 STAGED_TABLES = ("order_lines", "order_headers", "account_log", "product_catalog", "branches")
 LAYERS = ("staging", "core", "mart", "summary")
 
+_NATURAL_KEYS = {"date": "calendar_date", "account": "account_id", "product": "product_id", "branch": "branch_id"}
 _PRODUCT_ENTITIES = CATALOG_ENTITIES | {"product": Entity("product_id", ("product_name", "brand", "category_id"))}
 
 
@@ -41,9 +41,7 @@ class OrderWarehouse:
 
     def build(self, through: str = LAYERS[-1]) -> None:
         """Build, in order, the unfinished layers up to and including ``through``."""
-        steps: dict[str, Callable[[], None]] = dict(
-            zip(LAYERS, (self._build_staging, self._build_core, self._build_mart, self._build_summary))
-        )
+        steps = dict(zip(LAYERS, (self._build_staging, self._build_core, self._build_mart, self._build_summary)))
         for layer in LAYERS[: LAYERS.index(through) + 1]:
             if not self.finished.has(layer):
                 steps[layer]()
@@ -97,10 +95,11 @@ class OrderWarehouse:
     def _build_mart(self) -> None:
         lines = self.core.read("order_lines").where("voided_at IS NULL")
         parents = {f"{name}_id": Dimension(self.core.read(name), f"{name}_id") for name in ("category", "department")}
+        products = flatten_dimension(self.core.read("product"), parents)
         side_by_side(
             partial(self.mart.store, "dim_date", calendar_of(lines, "booked_at", FISCAL_START_MONTH)),
             partial(self._store_dimension, "account", self.core.read("account_history"), ["account_id", "valid_from"]),
-            partial(self._store_dimension, "product", flatten_dimension(self.core.read("product"), parents), ["product_id"]),
+            partial(self._store_dimension, "product", products, ["product_id"]),
             partial(self._store_dimension, "branch", self.core.read("branch"), ["branch_id"]),
         )
 
@@ -127,18 +126,22 @@ class OrderWarehouse:
         self.mart.table(f"dim_{name}").write(assign_keys(members, natural_key, f"{name}_key"))
 
     def _dimensions(self) -> dict[str, Dimension]:
-        natural_keys = {"date": "calendar_date", "account": "account_id", "product": "product_id", "branch": "branch_id"}
         return {
             f"{name}_key": Dimension(self.mart.read(f"dim_{name}"), f"{name}_key", natural_key)
-            for name, natural_key in natural_keys.items()
+            for name, natural_key in _NATURAL_KEYS.items()
         }
 
     def _dated_facts(self) -> DataFrame:
         return self.star().select("calendar_date", "branch_key", "quantity", "amount")
 
 
-@job("layer string, month_start date, line_count bigint, quantity bigint, amount decimal(38,2)", key="layer, month_start")
-def build_warehouse(spark: SparkSession, source_dir: str, warehouse: str | None = None, build: str = "build") -> DataFrame:
+@job(
+    "layer string, month_start date, line_count bigint, quantity bigint, amount decimal(38,2)",
+    key="layer, month_start",
+)
+def build_warehouse(
+    spark: SparkSession, source_dir: str, warehouse: str | None = None, build: str = "build"
+) -> DataFrame:
     """Build staging, the normalized core, the star and its summary, and return control totals per layer.
 
     Lines without a header go to quarantine. Running the same ``build`` again resumes after its last

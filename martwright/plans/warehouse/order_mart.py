@@ -12,12 +12,13 @@ from martwright.operators.dimensions import scd1
 from martwright.operators.facts import lookup_keys
 from martwright.operators.load import apply_changes, extract_window
 from martwright.operators.model import UNKNOWN_KEY, Dimension, Star
-from martwright.operators.skew import broadcast_if_fits, bucket_count, lookup
+from martwright.operators.skew import broadcast_if_fits, lookup
 from martwright.operators.validate import require_unique
 from martwright.plans.dimensions.account_dimension import AccountDimension
 from martwright.plans.job import job
 from martwright.sources.tables import Sources
-from martwright.storage.scratch import checkpoint
+from martwright.storage.scratch import materialize
+from martwright.storage.sizes import bucket_count
 from martwright.storage.warehouse import Warehouse, side_by_side
 
 _ORDER_COLUMNS = ("order_id", "account_id", "branch_id", "ordered_at", "freight")
@@ -77,7 +78,7 @@ class OrderMart:
         keys = F.struct("account_key", "branch_key")
         suspects = self._open_to_rekeying(since=reached).select(*new_orders.columns, keys.alias("stored_keys"))
         keyed = self._keyed(union_all([new_orders, suspects]))
-        changed = checkpoint(keyed.where(~keys.eqNullSafe(F.col("stored_keys"))).drop("stored_keys"))
+        changed = materialize(keyed.where(~keys.eqNullSafe(F.col("stored_keys"))).drop("stored_keys"))
         months = self.fact.partitions_of(changed)
         orders = apply_changes(self.fact.read(months), changed, "order_id")
         self.fact.replace(orders, months, one_row_per_order, cutoff=str(cutoff))

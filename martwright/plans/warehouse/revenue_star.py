@@ -40,7 +40,8 @@ def build_sales_star(sources: Sources, store: Warehouse) -> Star:
 
     table = store.table("fact_sales")
     table.write(fact, audit=require_every_line_once)
-    return Star(table.read(), {"order_date_key": Dimension(dates, "date_key").playing("order"), "customer_key": customer})
+    order_date = Dimension(dates, "date_key").playing("order")
+    return Star(table.read(), {"order_date_key": order_date, "customer_key": customer})
 
 
 @job("region string, order_year int, line_count bigint, net_revenue decimal(38,4)", key="region, order_year")

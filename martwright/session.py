@@ -11,6 +11,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join partition even when the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The rows of one key compress unusually well, so a hot partition looks smaller than it is.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Loads repeat the same steps batch after batch; keep their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site per expression makes building a plan several times slower.
@@ -35,7 +38,8 @@ def is_local(spark: SparkSession) -> bool:
 def session_with(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
     """A sibling of ``spark`` with some settings changed, leaving the caller's own session as it is."""
     sibling = spark.newSession()
-    inherited = {name: value for name, value in spark.conf.getAll.items() if spark.conf.isModifiable(name)}
-    for name, value in {**inherited, **settings}.items():
-        sibling.conf.set(name, str(value))
+    starts_with = sibling.conf.getAll
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        if starts_with.get(name) != str(value):
+            sibling.conf.set(name, str(value))
     return sibling

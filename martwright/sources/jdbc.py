@@ -2,11 +2,12 @@
 
 import math
 import tempfile
-import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
 from itertools import pairwise
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from martwright.errors import ConfigurationError, DataQualityError
@@ -57,21 +58,22 @@ class Database:
         return self.spark.read.jdbc(self.url, f"({sql}) answer", properties=dict(self.options)).collect()
 
 
-def open_database(spark: SparkSession, url: str | None = None) -> Database:
+@contextmanager
+def open_database(spark: SparkSession, url: str | None = None) -> Iterator[Database]:
     """The database at ``url`` or, without one, at the URL in ``spark.martwright.jdbcUrl``.
 
-    With neither, a single-process session gets a new embedded Derby database, which needs no server.
-    Executors on other machines could not see one, so a cluster must name its database.
+    With neither, a single-process session gets an embedded Derby database for the length of the
+    block, which needs no server. Executors on other machines could not see one, so a cluster must
+    name its database.
     """
     url = url or spark.conf.get(URL_SETTING, None)
     if url:
-        return Database(spark, url)
-    if not is_local(spark):
+        yield Database(spark, url)
+    elif is_local(spark):
+        with _embedded_derby(spark) as embedded_url:
+            yield Database(spark, embedded_url)
+    else:
         raise ConfigurationError(f"Set {URL_SETTING} to a database that all executors can reach.")
-    # Derby would otherwise leave its log in the working directory.
-    log_file = f"{tempfile.mkdtemp(prefix='martwright-derby-')}/derby.log"
-    spark._jvm.java.lang.System.getProperties().putIfAbsent("derby.stream.error.file", log_file)
-    return Database(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
 
 
 def transfer_jdbc(
@@ -89,6 +91,21 @@ def transfer_jdbc(
     return extracted
 
 
+@contextmanager
+def _embedded_derby(spark: SparkSession) -> Iterator[str]:
+    # The database does not outlive the block, so it need not sync to disk or keep a log.
+    properties = spark._jvm.java.lang.System.getProperties()
+    properties.putIfAbsent("derby.system.durability", "test")
+    properties.putIfAbsent("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    with tempfile.TemporaryDirectory(prefix="martwright-derby-") as folder:
+        try:
+            yield f"jdbc:derby:{folder}/database;create=true"
+        finally:
+            # Derby reports even a clean shutdown as an exception.
+            with suppress(Py4JJavaError):
+                spark._jvm.java.sql.DriverManager.getConnection(f"jdbc:derby:{folder}/database;shutdown=true")
+
+
 def _ranges(column: str, low: int | None, high: int | None, count: int) -> list[str]:
     """Conditions that divide all values of an integer column, and null, into about ``count`` ranges."""
     if low is None or low == high or count < 2:

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from martwright.functions.columns import other_columns
 from martwright.functions.text import ISO_DATE, ISO_TIMESTAMP, matches, parse_as, parse_json_object
 from martwright.operators.load import Screened
-from martwright.storage.scratch import checkpoint
+from martwright.storage.scratch import materialize
 
 RAW_RECORD = "raw_record"
 
@@ -70,7 +70,7 @@ def _screen(records: DataFrame, text: str, schema: T.StructType) -> Screened:
         is_filled = F.col(field.name).isNotNull()
         checks.append(is_filled | given.isNull() if field.nullable else is_filled)
     context = other_columns(records, [text, "_fields"])
-    judged = checkpoint(
+    judged = materialize(
         records.select(*context, F.col(text).alias(RAW_RECORD), "_fields", *values)
         .withColumn(RAW_RECORD, F.when(~reduce(and_, checks), F.col(RAW_RECORD)))
         .drop("_fields")

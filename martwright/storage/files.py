@@ -44,5 +44,9 @@ class Folder:
             stream.close()
         return self._files.rename(draft, self._child(name))
 
+    def remove_at_exit(self) -> None:
+        """Only for a folder that this very run has made."""
+        self._files.deleteOnExit(self._path)
+
     def _child(self, name: str):
         return self._path_class(self._path, name)

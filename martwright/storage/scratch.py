@@ -3,10 +3,12 @@
 import tempfile
 import uuid
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from martwright.errors import ConfigurationError
 from martwright.session import is_local
+from martwright.storage.files import Folder
+from martwright.storage.sizes import is_small
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -33,28 +35,28 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage, for a result that several steps read.
+
+    A checkpoint costs less to set up, and a Parquet table less per row.
+    """
+    return checkpoint(df) if is_small(df) else scratch_table(df)
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage, for a result that several steps read."""
+    """A reliable checkpoint in the shared folder."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
 
 
 def scratch_table(df: DataFrame) -> DataFrame:
-    """Cut lineage through a Parquet table.
+    """A Parquet copy of ``df`` in a new folder, which is removed when the application ends.
 
-    Unlike a checkpoint, the table has a true size and can be read by column. Loops need that:
-    a checkpoint keeps its plan's size estimate, which multiplies with every self-join.
+    Unlike a checkpoint, it has a true size and can be read by column. Loops need that: a checkpoint
+    keeps its plan's size estimate, which multiplies with every self-join.
     """
-    path = new_folder(df.sparkSession, "scratch")
+    spark = df.sparkSession
+    path = new_folder(spark, "scratch")
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def measured_scratch_table(df: DataFrame, aggregate: Column) -> tuple[DataFrame, int]:
-    """A scratch table, and an aggregate taken while it is written, such as a loop's remaining work.
-
-    A retried task may be counted twice, so rely on a count only for whether it is zero.
-    """
-    observation = Observation()
-    table = scratch_table(df.observe(observation, aggregate.alias("value")))
-    return table, observation.get.get("value", 0)
+    Folder(spark, path).remove_at_exit()
+    return spark.read.schema(df.schema).parquet(path)

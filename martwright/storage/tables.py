@@ -9,6 +9,7 @@ what it holds never disagree. Nothing is deleted, and a table has one writer at
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field
 from typing import Any
@@ -51,8 +52,7 @@ class StoredTable:
         self.spark = spark
         self.path = path
         self._commits = Folder(spark, f"{path}/_commits")
-        numbers = [int(name[:-5]) for name in self._commits.names() if name.endswith(".json")]
-        self._current = self._load(max(numbers, default=0))
+        self._current = self._load(self._latest_version())
         self.partition_by = self._current.partition_by if self.exists else partition_by
 
     @property
@@ -130,6 +130,12 @@ class StoredTable:
         folders = [folder for listed in self._current.folders.values() for folder in listed]
         return sum(Folder(self.spark, f"{self.path}/{folder}").total_bytes() for folder in folders)
 
+    def superseded_folders(self) -> list[str]:
+        """The written folders that the current version does not use. They can go once no job needs them."""
+        in_use = {folder.split("/")[0] for listed in self._current.folders.values() for folder in listed}
+        written = [name for name in Folder(self.spark, self.path).names() if name.startswith(_WRITE_ID)]
+        return [f"{self.path}/{name}" for name in written if name not in in_use]
+
     def compact(self, max_folders: int = 1) -> None:
         """Rewrite the partitions that appends have scattered over more than ``max_folders`` folders."""
         scattered = [label for label, listed in self._current.folders.items() if len(listed) > max_folders]
@@ -154,6 +160,13 @@ class StoredTable:
             raise LoadOrderError(f"Another writer committed version {state.number} of {self.path} first.")
         self._current = state
 
+    def _latest_version(self) -> int:
+        """Versions have no gaps, so a binary search finds the last without listing years of commits."""
+        beyond = 1
+        while self._commits.has(_commit_name(beyond)):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=lambda number: not self._commits.has(_commit_name(number)))
+
     def _load(self, number: int) -> Version:
         return Version(**json.loads(self._commits.read_text(_commit_name(number)))) if number else Version()
 

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.operators.load import DELETE, OP
-from martwright.operators.skew import broadcast_if_fits, bucket_count, lookup
+from martwright.operators.skew import broadcast_if_fits, lookup
 from martwright.plans.core.accounts import ACCOUNT_ATTRIBUTES, account_history
 from martwright.plans.job import job
 from martwright.plans.loading.changes import merge_account_batch
 from martwright.sources.tables import Sources
+from martwright.storage.sizes import bucket_count
 from martwright.storage.warehouse import Warehouse
 from martwright.streaming.feed import BACKFILL_CUTS, backfill
 

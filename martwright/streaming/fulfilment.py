@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.operators.skew import bucket_count
 from martwright.plans.job import job
 from martwright.sources.tables import Sources
+from martwright.storage.sizes import bucket_count
 from martwright.storage.warehouse import Warehouse
 from martwright.streaming.feed import BACKFILL_CUTS, backfill
 from martwright.streaming.sinks import FirstArrivals
@@ -32,14 +32,7 @@ class FulfilmentState:
             *(f"IF(milestone = '{name}', occurred_at, NULL) AS {name}_at" for name in _TRACKED_MILESTONES),
             "struct(occurred_at, event_id, milestone) AS last_event",
         )
-        merged = [
-            F.sum("event_count").alias("event_count"),
-            *(F.min(f"{name}_at").alias(f"{name}_at") for name in _TRACKED_MILESTONES),
-            F.max("last_event").alias("last_event"),
-        ]
-        self.snapshot.update(
-            news, lambda stored: stored.unionByName(news).groupBy("order_id").agg(*merged), load_no=self.events.last_load
-        )
+        self.snapshot.update(news, lambda stored: _merged(stored.unionByName(news)), load_no=self.events.last_load)
 
     def read(self) -> DataFrame:
         return self.snapshot.read().withColumn("status", F.col("last_event.milestone")).drop("last_event")
@@ -58,3 +51,11 @@ def stream_fulfilment_state(
     state = FulfilmentState(store, bucket_count(sources.read("order_milestones")))
     backfill(sources, "order_milestones", store, state.add, cuts)
     return state.read()
+
+
+def _merged(partial_rows: DataFrame) -> DataFrame:
+    return partial_rows.groupBy("order_id").agg(
+        F.sum("event_count").alias("event_count"),
+        *(F.min(f"{name}_at").alias(f"{name}_at") for name in _TRACKED_MILESTONES),
+        F.max("last_event").alias("last_event"),
+    )

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.columns import union_all
-from martwright.operators.skew import bucket_count
 from martwright.plans.facts.sales import LINE_GRAIN
 from martwright.plans.job import job
 from martwright.session import session_with
 from martwright.sources.tables import Sources
+from martwright.storage.sizes import bucket_count
 from martwright.storage.warehouse import Warehouse, side_by_side
 from martwright.streaming.feed import BACKFILL_CUTS, Feed, catch_up, deliveries
 
@@ -70,8 +70,9 @@ class LineMatcher:
         self.join = partial(join_lines_to_headers, within=within, lateness=lateness, spread=spread)
 
     def catch_up(self) -> None:
-        writer = self.join(self.lines.stream(), self.headers.stream()).writeStream.partitionBy("matched")
-        catch_up(writer.format("parquet").option("path", self.store.folder("joined_lines")), self.store.folder("progress"))
+        joined = self.join(self.lines.stream(), self.headers.stream())
+        writer = joined.writeStream.format("parquet").option("path", self.store.folder("joined_lines"))
+        catch_up(writer.partitionBy("matched"), self.store.folder("progress"))
 
     def settle(self) -> DataFrame:
         """Every delivered line once. Those without a header are also stored in ``lines_to_repair``.
