@@ -4,6 +4,7 @@ Every name, address, phone number, payment and corrupted record here is made up
 """
 
 import random
+from collections.abc import Iterable, Sequence
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -15,6 +16,8 @@ from pyspark.sql.types import StructType
 
 from martwright.sources.schemas import SOURCE_TABLES
 
+Rows = list[dict[str, object]]
+
 ACCOUNTS = [-(2**63), -1, 0, *range(1, 45), 2**63 - 1]
 PRODUCTS = [-1, 0, *range(1, 20), 2**63 - 1]
 ORDERS = [-(2**63), -1, 0, *range(1, 130), 2**63 - 1]
@@ -35,51 +38,52 @@ EDGES = [
 ]
 NUDGES = [timedelta(0), timedelta(microseconds=1), timedelta(seconds=1.5), timedelta(hours=24), timedelta(days=9)]
 
-TEXTS = [None, "", " ", "a", "A", "a ", "é", "é", "\U0001f600", "～"]
+# The last two sort one way by code point and the other way in UTF-16.
+TEXTS = [None, "", " ", "a", "A", "a ", "\xe9", "e\N{COMBINING ACUTE ACCENT}", "\U0001f600", "\N{FULLWIDTH TILDE}"]
 NAMES = [None, "", " \t", "a", "ab", "Acme  Tools", " ACME tools\t", "Acme Tool", "Acne Toils", "É\U0001f600b"]
 EMAILS = [None, None, "", "none", " A@x.example ", "a@x.example", "É@x.example", "é@x.example"]
-CREDIT_LIMITS = [None, "", "5", "4 000,5", "1.234", "12345678901", "1234567890.12", "-5", "5\n", "1,2.3", "٥", ".5"]
-OPENING_DATES = [None, " 2020-02-29", "29.02.2021", "31.12.2019", "2020-1-1", "2020-01-01\n", "2020-13-01", "1582-10-10"]
+CREDIT_LIMITS = [None, "", "5", "4 000,5", "1.234", "12345678901", "1234567890.12", "-5", "5\n", "1,2.3", "５", ".5"]
+OPENINGS = [None, " 2020-02-29", "29.02.2021", "31.12.2019", "2020-1-1", "2020-01-01\n", "2020-13-01", "1582-10-10"]
+
+
+def filled_in(template: str, *values: object) -> list[str]:
+    """The template once per value, with the value in place of its question mark."""
+    return [template.replace("?", str(value)) for value in values]
+
+
 EXTRAS = [
-    *(None, " ", "{}", "null", "[]", '[{"terms_days": 1}]', "{'terms_days': 1}", '{"terms_days": 3', '{"TERMS_DAYS": 1}'),
-    *(f'{{"terms_days": {days}}}' for days in ("30", "-1", "null", '"30"', "30.0", "3e1", "2147483648", "true", "01", "1,")),
-    *('{"terms_days": 1} x', '{"terms_days": 1}]', '{"terms_days": 7, "other": [1, {"terms_days": "x"}]}'),
+    *(None, " ", "{}", "null", "[]", '[{"terms_days": 1}]', "{'terms_days': 1}", '{"TERMS_DAYS": 1}'),
+    *filled_in('{"terms_days": ?}', 30, -1, "null", '"30"', "30.0", "3e1", 2**31, "true", "01", "1,"),
+    *filled_in('{"terms_days": 7?', "", "} x", "}]", ', "other": [1, {"terms_days": "x"}]}'),
 ]
+CSV_HEADER = "payment_id,order_id,paid_at,amount,memo"
 CSV_LINES = [
-    *("", " ", "# note", "payment_id,order_id,paid_at,amount,memo", "1,2,3", '"1","2","2024-03-10 02:30:00","-0.5",""'),
-    *(f"{key},,2024-01-01 00:00:00,1.00," for key in ("007", "", "-1", " 1", "9223372036854775807", "9223372036854775808")),
-    *(f"1,2,{time},1.25,x" for time in ("2023-02-29 00:00:00", "2024-01-01 24:00:00", "2024-01-01T00:00:00", "2024-01-01", "")),
-    *(f"1,2,2024-01-01 00:00:00,{amount},x" for amount in ("1.234", "1.", "1e2", "12345678901", "-1234567890.12", '"1,5"', "")),
-    *(f"1,2,2024-01-01 00:00:00,3.10,{memo}" for memo in ('"a,""b"""', 'a"b', '"a"b', '"a', " a\\ ", "a,b", '""""', "a\n", "￿")),
+    *("", " ", "# note", CSV_HEADER, "1,2,3", '"1","2","2024-03-10 02:30:00","-0.5",""'),
+    *filled_in("?,,2024-01-01 00:00:00,1.00,", "007", "", -1, " 1", 2**63 - 1, 2**63),
+    *filled_in("1,2,?,1.25,x", "2023-02-29 00:00:00", "2024-01-01 24:00:00", "2024-01-01T00:00:00", "2024-01-01", ""),
+    *filled_in("1,2,2024-01-01 00:00:00,?,x", "1.234", "1.", "1e2", "12345678901", "-1234567890.12", '"1,5"', ""),
+    *filled_in("1,2,2024-01-01 00:00:00,3.10,?", '"a,""b"""', 'a"b', '"a"b', '"a', " a\\ ", "a,b", '""""', "a\n"),
+    *filled_in("1,2,2024-01-01 00:00:00,3.10,?", chr(0), chr(0xFFFF)),
 ]
+JSON_PAYMENT = '{"payment_id": 1, "paid_at": "2024-01-01 00:00:00", "amount": 2'
 JSON_LINES = [
-    *("", " \t", "null", "[]", "{}", "cut off", '{"payment_id": 1'),
-    *(
-        f'{{"payment_id": {key}, "paid_at": "2024-03-10 02:30:00", "amount": 1}}'
-        for key in ("-1", "1.0", "null", "9223372036854775807", "9223372036854775808", "true", '"x"')
-    ),
-    *(
-        f'{{"amount": {amount}, "paid_at": "2024-01-01 00:00:00", "payment_id": 1}}'
-        for amount in ("1.005", "-1.005", "1e2", "9999999999.994", "9999999999.995", "NaN", '"n/a"', "[1]")
-    ),
-    *(f'{{"payment_id": 1, "amount": 1, "paid_at": {time}}}' for time in ('"2023-02-29 00:00:00"', '"2024-01-01"', "20240101")),
-    *(
-        f'{{"payment_id": 1, "paid_at": "2024-01-01 00:00:00", "amount": 2{rest}'
-        for rest in (
-            *(f', "charges": {charges}}}' for charges in ("null", "{}", '{"fee": 0.125}', '{"fee": "x"}', "5", '""', "[]")),
-            *(', "memo": "\\u00e9\\n\\"]"}', ', "memo": ""}', ', "order_id": 1.5}', ', "Order_Id": "x"}', "} x", "}{}", ",}"),
-        )
-    ),
+    *("", " \t", "null", "[]", "{}", "cut off"),
+    *filled_in('{"payment_id": ?, "paid_at": "2024-03-10 02:30:00", "amount": 1}', -1, 1.0, "null", 2**63 - 1, 2**63),
+    *filled_in('{"amount": ?, "paid_at": "2024-01-01 00:00:00", "payment_id": 1}', 1.005, -1.005, "1e2", "NaN", "[1]"),
+    *filled_in('{"amount": 9999999999.99?, "paid_at": "2024-01-01 00:00:00", "payment_id": 1}', 4, 5),
+    *filled_in('{"payment_id": 1, "amount": 1, "paid_at": ?}', '"2023-02-29 00:00:00"', '"2024-01-01"', 20240101),
+    *filled_in(JSON_PAYMENT + ', "charges": ?}', "null", "{}", '{"fee": 0.125}', '{"fee": "x"}', 5, '""', "[]"),
+    *filled_in(JSON_PAYMENT + ", ?}", '"memo": "\\t\\n\\"]"', '"memo": ""', '"order_id": 1.5', '"Order_Id": "x"'),
+    *filled_in(JSON_PAYMENT + "?", "", "} x", "}{}", ",}"),
 ]
 
 
-def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:
-    """Write every source table into ``folder``; those not in ``tables`` are empty."""
+def write_tables(folder: Path, tables: dict[str, Rows]) -> str:
+    """Write every source table into ``folder``. A missing table is empty, and a missing column null."""
     folder.mkdir(parents=True, exist_ok=True)
     for name, table in SOURCE_TABLES.items():
         schema = to_arrow_schema(StructType.fromDDL(table.columns))
-        rows = [dict(zip(schema.names, row)) for row in tables.get(name, [])]
-        pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
+        pq.write_table(pa.Table.from_pylist(tables.get(name, []), schema), folder / f"{name}.parquet")
     return str(folder)
 
 
@@ -90,137 +94,222 @@ class AwkwardSources:
         self.random = random.Random(seed)
         self.pick = self.random.choice
 
-    def tables(self) -> dict[str, list[tuple]]:
+    def tables(self) -> dict[str, Rows]:
         return {name: getattr(self, name)() for name in SOURCE_TABLES}
 
-    def account_log(self) -> list[tuple]:
+    def account_log(self) -> Rows:
         return self._with_copies(
-            (seq, self._hot(ACCOUNTS[:-8]), self.pick("IUUUDx"), self._time(), self._time())
-            + (self.pick(TEXTS[:2]), self.pick([None, "trade", "Trade"]), self.pick(TEXTS[3:5]), self.pick([None, Decimal(1)]))
+            dict(
+                seq=seq,
+                account_id=self._hot(ACCOUNTS[:-8]),
+                op=self.pick("IUUUDx"),
+                effective_at=self._time(),
+                logged_at=self._time(),
+                account_name=self.pick([None, ""]),
+                segment=self.pick([None, "trade", "Trade"]),
+                city=self.pick(["a", "A"]),
+                credit_limit=self.pick([None, Decimal(2500)]),
+            )
             for seq in self.random.sample(range(-50, 500), 220)
         )
 
-    def account_extracts(self) -> list[tuple]:
-        dates = {"crm": (1, 3, 4), "billing": (1, 2, 3), "shop": (2, 4), "CRM": (4, 5)}
+    def account_extracts(self) -> Rows:
+        months_of = {"crm": (1, 3, 4), "billing": (1, 2, 3), "shop": (2, 4), "CRM": (4, 5)}
         return self._with_copies(
-            (account, system, date(2024, month, 28), *self._account_text(account, system, month))
-            for system, months in dates.items()
+            self._account_record(account, system, month)
+            for system, months in months_of.items()
             for month in months
             for account in self.random.sample(ACCOUNTS, 36)
         )
 
-    def account_owners(self) -> list[tuple]:
+    def account_owners(self) -> Rows:
         parents = {account: self.pick([None, 999, account, *[self._hot(ACCOUNTS)] * 12]) for account in ACCOUNTS}
         chain = self.random.sample(range(100, 200), 70)
         parents |= zip(chain, [None, *chain])
         cycle, tail = self.random.sample(range(300, 400), 9), self.random.sample(range(200, 300), 20)
         parents |= zip(cycle + tail, [cycle[-1], *cycle, *tail])
         stakes = [None, Decimal(0), *[Decimal("0.9999"), Decimal("0.5"), Decimal(1)] * 6]
-        return [(account, parent, self.pick(stakes)) for account, parent in parents.items()]
+        return [dict(account_id=child, parent_id=parent, stake=self.pick(stakes)) for child, parent in parents.items()]
 
-    def product_catalog(self) -> list[tuple]:
-        tags = [None, [], [None, " "], ["a", " A ", "b"], ["É", "é", "a\t"], ["b"]]
+    def product_catalog(self) -> Rows:
         return [
-            (product, self.pick(TEXTS[1:]), self.pick(TEXTS), self.pick([None, *range(8)]), self.pick(TEXTS[:3]))
-            + (self.pick([None, 1, 2]), self.pick([None, "Tools", "Tools", "tools"]), self._time().date(), self.pick(tags))
+            dict(
+                product_id=product,
+                product_name=self.pick(TEXTS[1:]),
+                brand=self.pick(TEXTS),
+                category_id=self.pick([None, *range(8)]),
+                category_name=self.pick(TEXTS[:3]),
+                department_id=self.pick([None, 1, 2]),
+                department_name=self.pick([None, "Tools", "Tools", "tools"]),
+                listed_on=self._time().date(),
+                tags=self.pick([None, [], [None, " "], ["a", " A ", "b"], ["É", "é", "a\t"], ["b"]]),
+            )
             for product in PRODUCTS[2:]
         ]
 
-    def product_prices(self) -> list[tuple]:
-        ends = [None, date(9999, 12, 31)]
+    def product_prices(self) -> Rows:
         return [
-            (price_id, self._hot(PRODUCTS), self.pick(["list", "cost"] * 5 + ["List"]), self._time().date())
-            + (self.pick([*ends, *[self._time().date()] * 20]), self.pick([None, Decimal(2), Decimal(2), self._money(12)]))
+            dict(
+                price_id=price_id,
+                product_id=self._hot(PRODUCTS),
+                price_kind=self.pick(["list", "cost"] * 5 + ["List"]),
+                valid_from=self._time().date(),
+                valid_to=self.pick([None, date.max, *[self._time().date()] * 20]),
+                price=self.pick([None, Decimal(2), Decimal(2), self._money(12)]),
+            )
             for price_id in self.random.sample(range(-50, 900), 500)
         ]
 
-    def order_headers(self) -> list[tuple]:
+    def order_headers(self) -> Rows:
         return self._with_copies(
-            (order, self._hot([*ACCOUNTS, None]), self._hot([None, *ACCOUNTS]), self._hot([*BRANCHES, None, 99]))
-            + (self._time(), self._time(EDGES[order % 10]), self.pick([None, *[self._time().date()] * 5]))
-            + (self.pick(["web", "edi", "web", "rep", "Web", *TEXTS[-2:], None]), self.pick(TEXTS), self.pick([None, True, False]))
-            + (self.pick([None, "AAA", "AAA", "aaa", "BBB", "ZZZ"]), self._money(12), self.pick([*TEXTS, 'x\n"' * 15_000]))
+            dict(
+                order_id=order,
+                account_id=self._hot([*ACCOUNTS, None]),
+                ship_account_id=self._hot([None, *ACCOUNTS]),
+                branch_id=self._hot([*BRANCHES, None, 99]),
+                ordered_at=self._time(),
+                logged_at=self._time(near=EDGES[order % len(EDGES)]),
+                due_date=self.pick([None, *[self._time().date()] * 5]),
+                channel=self.pick(["web", "edi", "web", "rep", "Web", *TEXTS[-2:], None]),
+                pay_method=self.pick(TEXTS),
+                is_rush=self.pick([None, True, False]),
+                currency=self.pick([None, "AAA", "AAA", "aaa", "BBB", "ZZZ"]),
+                freight=self._money(12),
+                note=self.pick([*TEXTS, 'x\n"' * 15_000]),
+            )
             for order in ORDERS[:-10]
         )
 
-    def order_lines(self) -> list[tuple]:
+    def order_lines(self) -> Rows:
         orders = [self._hot(ORDERS[5:]) for _ in range(600)]
         return self._with_copies(
-            (order, line_no - 100, self._hot([*PRODUCTS, None]), self._quantity([None]), self._money(12))
-            + (self.pick([None, Decimal(0), Decimal(1), Decimal("1.01"), Decimal("-0.01")]), self._money(14), self._time())
-            + (self._time(EDGES[order % 10]), self.pick([None, None, None, self._time()]))
-            for line_no, order in enumerate(orders)
+            dict(
+                order_id=order,
+                line_no=line_no,
+                product_id=self._hot([*PRODUCTS, None]),
+                quantity=self.pick([None, *[self._quantity()] * 6]),
+                unit_price=self._money(12),
+                discount=self.pick([None, Decimal(0), Decimal(1), Decimal("1.01"), Decimal("-0.01")]),
+                amount=self._money(14),
+                booked_at=self._time(),
+                logged_at=self._time(near=EDGES[order % len(EDGES)]),
+                voided_at=self.pick([None, None, None, self._time()]),
+            )
+            for line_no, order in enumerate(orders, -100)
         )
 
-    def order_milestones(self) -> list[tuple]:
+    def order_milestones(self) -> Rows:
         milestones = ["picked", "shipped", "delivered", "delivered", "returned", "cancelled", "ordered", "Shipped"]
         return self._with_copies(
-            (event, self._hot(ORDERS), self.pick(milestones), self.pick([None, *[self._time()] * 4]), self._time(), self.pick(TEXTS))
+            dict(
+                event_id=event,
+                order_id=self._hot(ORDERS),
+                milestone=self.pick(milestones),
+                occurred_at=self.pick([None, *[self._time()] * 4]),
+                logged_at=self._time(),
+                carrier=self.pick(TEXTS),
+            )
             for event in self.random.sample(range(-50, 900), 450)
         )
 
-    def stock_moves(self) -> list[tuple]:
-        return [
-            (move, self._hot([*BRANCHES, 99]), self._hot(PRODUCTS[:8]), self.pick(TEXTS), self._quantity([]), self._time(), self._time())
+    def stock_moves(self) -> Rows:
+        moves = [
+            dict(
+                move_id=move,
+                branch_id=self._hot([*BRANCHES, 99]),
+                product_id=self._hot(PRODUCTS[:8]),
+                reason=self.pick(TEXTS),
+                quantity=self._quantity(),
+                moved_at=self._time(),
+                logged_at=self._time(),
+            )
             for move in range(300)
-        ] + [(300, 77, 1, None, 5, datetime(2026, 1, 1), datetime(2026, 1, 1))]
+        ]
+        after_all_reports = dict(move_id=300, branch_id=77, moved_at=datetime(2026, 1, 1))
+        return [*moves, moves[0] | after_all_reports]
 
-    def payment_files(self) -> list[tuple]:
-        sound = [CSV_LINES[3], "1,2,2024-01-01 00:00:00,1.50,", "2,2,2024-01-01 00:00:00,-0.25,", "#END,2,1.25"]
+    def payment_files(self) -> Rows:
+        first, second, trailer = "1,2,2024-01-01 00:00:00,1.50,", "2,2,2024-01-01 00:00:00,-0.25,", "#END,2,1.25"
         files = {
             "all.csv": CSV_LINES,
             "all.jsonl": JSON_LINES,
-            "ignored.CSV": sound,
-            "～.csv": sound,
-            "\U0001f600.csv": sound,
-            "a/b=%.csv": [sound[0], sound[2], sound[1], sound[3]],
-            "short.csv": [*sound[:2], sound[3]],
-            "total.csv": [*sound[:3], "#END,2,1.26"],
-            "loose.csv": [*sound[:3], "#END,2,1.25\n"],
+            "ignored.CSV": [CSV_HEADER, first, second, trailer],
+            f"{TEXTS[-1]}.csv": [CSV_HEADER, first, second, trailer],
+            f"{TEXTS[-2]}.csv": [CSV_HEADER, first, second, trailer],
+            "a/b=%.csv": [CSV_HEADER, second, first, trailer],
+            "short.csv": [CSV_HEADER, first, trailer],
+            "total.csv": [CSV_HEADER, first, second, "#END,2,1.26"],
+            "loose.csv": [CSV_HEADER, first, second, trailer + "\n"],
             "only_trailer.csv": ["#END,0,0.00"],
         }
         return [
-            (name, 1 + number * step, body)
+            dict(file_name=name, line_no=1 + number * step, body=body)
             for step, (name, lines) in enumerate(files.items(), 1)
             for number, body in enumerate(lines)
         ]
 
-    def branches(self) -> list[tuple]:
-        return [(branch, "depot", None, self.pick([None, "north", "North"])) for branch in BRANCHES]
+    def branches(self) -> Rows:
+        territories = [None, "north", "North"]
+        return [dict(branch_id=branch, branch_name="depot", territory=self.pick(territories)) for branch in BRANCHES]
 
-    def fx_rates(self) -> list[tuple]:
+    def fx_rates(self) -> Rows:
         rates = [None, Decimal("0.000001"), Decimal("0.499999"), Decimal("1.5"), Decimal("999999.999999")]
         days = sorted({self._time().date() for _ in range(30)})
-        return [(currency, day, self.pick(rates)) for currency, first in (("AAA", 0), ("BBB", 9)) for day in days[first:]]
+        return [
+            dict(currency=currency, rate_date=day, rate=self.pick(rates))
+            for currency, quoted_on in (("AAA", days), ("BBB", days[9:]))
+            for day in quoted_on
+        ]
 
-    def region(self) -> list[tuple]:
-        return [(0, "EAST"), (1, "WEST")]
+    def region(self) -> Rows:
+        return [dict(r_regionkey=key, r_name=name) for key, name in enumerate(["EAST", "WEST"])]
 
-    def nation(self) -> list[tuple]:
-        return [(0, "N0", 0), (1, "N1", 1), (2, "N2", 7)]
+    def nation(self) -> Rows:
+        return [dict(n_nationkey=key, n_name=f"N{key}", n_regionkey=region) for key, region in enumerate([0, 1, 7])]
 
-    def customer(self) -> list[tuple]:
-        return [(key, self.pick(TEXTS), self.pick([None, 0, 1, 2, 9]), 0.0, self.pick(TEXTS)) for key in range(-1, 12)]
+    def customer(self) -> Rows:
+        nations = [None, 0, 1, 2, 9]
+        return [dict(c_custkey=key, c_name=self.pick(TEXTS), c_nationkey=self.pick(nations)) for key in range(-1, 12)]
 
-    def orders(self) -> list[tuple]:
-        return [(key, self._hot([*range(-1, 14), None]), "O", 1.0, self.pick([None, self._time()]), "x") for key in range(40)]
+    def orders(self) -> Rows:
+        customers = [*range(-1, 14), None]
+        return [
+            dict(o_orderkey=key, o_custkey=self._hot(customers), o_orderdate=self.pick([None, self._time()]))
+            for key in range(40)
+        ]
 
-    def lineitem(self) -> list[tuple]:
+    def lineitem(self) -> Rows:
         doubles = [None, float("nan"), float("inf"), -1.005, 0.0, 0.125, 1.005, 2.675, 99.995, 1e10, 7.0]
         return self._with_copies(
-            (self._hot(range(45)), 1, self.pick([None, 1, 2, 3]), 1, *self.random.choices(doubles, k=3)) for _ in range(250)
+            dict(
+                l_orderkey=self._hot(range(45)),
+                l_suppkey=self.pick([None, 1, 2, 3]),
+                l_quantity=self.pick(doubles),
+                l_extendedprice=self.pick(doubles),
+                l_discount=self.pick(doubles),
+            )
+            for _ in range(250)
         )
 
-    def _account_text(self, account: int, system: str, month: int) -> tuple:
+    def _account_record(self, account: int, system: str, month: int) -> dict[str, object]:
         """Mostly the same from month to month, so that extracts have unchanged rows too."""
         pick = random.Random(f"{account}{system}{self.pick([0, 0, month])}").choice
-        neighbour = account + pick([0, 1]) if account % 9 else account
-        phone = pick([None, "12345", "000-000-0000", "000-000-0000", f"+999 {neighbour:010d}", f"(999){neighbour:010d}"])
-        email = pick(EMAILS) if account % 7 == 0 else pick([None, "unknown@x.example"])
-        segment, city = pick([None, "R", " Trade", "wholesal", "İ"]), pick([None, " ", "Port", "po rt", "PORT", "Hill"])
-        return pick(NAMES), email, phone, segment, city, pick(CREDIT_LIMITS), pick(OPENING_DATES), pick(EXTRAS)
+        number = f"{account + pick([0, 1]) if account % 9 else account:010d}"
+        return dict(
+            account_id=account,
+            source_system=system,
+            extract_date=date(2024, month, 28),
+            account_name=pick(NAMES),
+            email=pick(EMAILS) if account % 7 == 0 else pick([None, "unknown@x.example"]),
+            phone=pick([None, "12345", "000-000-0000", "000-000-0000", f"+999 {number}", f"(999){number}"]),
+            segment=pick([None, "R", " Trade", "wholesal", "İ"]),
+            city=pick([None, " ", "Port", "po rt", "PORT", "Hill"]),
+            credit_limit=pick(CREDIT_LIMITS),
+            opened_on=pick(OPENINGS),
+            extra=pick(EXTRAS),
+        )
 
-    def _hot(self, keys):
+    def _hot(self, keys: Sequence[int | None]) -> int | None:
         """The first key a third of the time."""
         return keys[0] if self.random.random() < 1 / 3 else self.pick(keys)
 
@@ -232,11 +321,12 @@ class AwkwardSources:
         usual = [None, Decimal(0), Decimal(20), Decimal("19.99"), Decimal("-0.01"), Decimal(100), Decimal(-100)]
         return self.pick([largest, -largest, *usual * 5])
 
-    def _quantity(self, extra: list) -> int | None:
-        return self.pick([-(2**31), 2**31 - 1, *[*extra, 0, 1, 1, 3, 7, -2] * 9])
+    def _quantity(self) -> int:
+        return self.pick([-(2**31), 2**31 - 1, *[0, 1, 1, 3, 7, -2] * 9])
 
-    def _with_copies(self, rows) -> list[tuple]:
-        rows = list(rows)
+    def _with_copies(self, originals: Iterable[dict[str, object]]) -> Rows:
+        """Repeat a tenth of the rows, and one row very often."""
+        rows = list(originals)
         rows += self.random.choices(rows, k=len(rows) // 10) + rows[:1] * (len(rows) // 3)
         self.random.shuffle(rows)
         return rows

@@ -27,6 +27,11 @@ def ask(folder: str | Path, sql: str) -> list[tuple]:
         return connection.execute(sql).fetchall()
 
 
+def plan_of(df: DataFrame) -> str:
+    """The physical plan; after ``df.collect()``, the one that adaptive execution settled on."""
+    return df._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
 def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple]) -> None:
     """Both hold the same rows equally often, in any order; doubles may differ by rounding."""
     actual, expected = _sorted_rows(actual), _sorted_rows(expected)
