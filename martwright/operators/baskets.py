@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from martwright.operators.ordered import in_order, running_count
 from martwright.operators.skew import lookup
-from martwright.storage.scratch import materialize
+from martwright.session import shuffle_partitions
+from martwright.storage.scratch import materialize, scratch_table
 
 # No more items than about this are ever gathered into one row.
 LARGE_BASKET = 256
@@ -61,7 +62,7 @@ def _count_with_large(contents: DataFrame, large_sizes: DataFrame, min_baskets:
     ranked = materialize(in_order(in_large, "item", ["_largest_first", "basket"]).scan(rank=running_count()).rows())
     in_small = lookup(contents, large_sizes, "basket", "left_anti")
     taking_part = ranked.where(F.col("rank") >= min_baskets)
-    met = materialize(_count(_pairs_in_small(in_small).unionByName(_pairs_by_tile(taking_part, tile))))
+    met = scratch_table(_count(_pairs_in_small(in_small).unionByName(_pairs_by_tile(taking_part, tile))))
 
     sat_out = ranked.where(F.col("rank") < min_baskets).groupBy("item").agg(F.collect_list("basket").alias("own"))
     unchecked = F.expr("array_union(coalesce(own, array()), coalesce(others, array()))")
@@ -88,6 +89,7 @@ def _pairs_by_tile(contents: DataFrame, tile: int) -> DataFrame:
     return (
         chunks.withColumn("other_chunk", F.expr("explode(sequence(chunk, chunks - 1))"))
         .join(chunks.selectExpr("basket", "chunk AS other_chunk", "items AS others"), ["basket", "other_chunk"])
+        .repartition(shuffle_partitions(contents.sparkSession), "basket", "chunk", "other_chunk")
         .withColumn("one", F.explode("items"))
         .withColumn("other", F.explode("others"))
         .where("chunk < other_chunk OR one < other")

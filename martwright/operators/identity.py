@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.columns import Names, as_list, union_all
-from martwright.operators.skew import lookup
+from martwright.operators.skew import by_shuffle, lookup
 from martwright.storage.scratch import materialize, scratch_table
 
 # A signature shared by more texts than this is not compared through; its texts get finer signatures.
@@ -71,7 +71,7 @@ def within_two_edits(records: DataFrame, key: str, group: str, text: str) -> Dat
         identical.unionByName(_close_spellings(spellings))
         .join(members.select("spelling", "id"), "spelling")
         .withColumn("chunk", F.expr("explode(sequence(0, chunks - 1))"))
-        .join(other_members, ["other", "chunk"])
+        .join(by_shuffle(other_members), ["other", "chunk"])
         .where("distance > 0 OR id < other_id")
         .selectExpr(f"least(id, other_id) AS `{key}`", f"greatest(id, other_id) AS `other_{key}`", "distance")
     )
@@ -107,7 +107,7 @@ def _close_spellings(spellings: DataFrame) -> DataFrame:
         )
         found.append(
             probes.drop("chunks")
-            .join(partners, ["signature", "scope"])
+            .join(by_shuffle(partners), ["signature", "scope"])
             .where("length(text) > length(other_text) OR spelling < other")
             .selectExpr("spelling", "other", "chunks", "levenshtein(text, other_text, 2) AS distance")
             .where("distance > 0")

@@ -15,7 +15,8 @@ from pyspark.sql.types import AtomicType, DataType, DateType, TimestampNTZType,
 from martwright.functions.calendar import epoch_micros
 from martwright.functions.columns import ColumnOrName, Names, as_column, as_list, other_columns, union_all
 from martwright.operators.ordered import following, in_order, last_known, previous
-from martwright.operators.skew import with_totals
+from martwright.operators.skew import by_shuffle, with_totals
+from martwright.session import shuffle_partitions
 from martwright.storage.scratch import materialize
 
 VALID_FROM = "valid_from"
@@ -25,6 +26,7 @@ IS_NOT_EMPTY = "valid_to IS NULL OR valid_to > valid_from"
 
 # A key with at most this many periods is matched directly, as a single block.
 _FEW_PERIODS = 32
+_STARTS_PER_SHARE = 100
 
 
 def covers(moment: Column) -> Column:
@@ -79,9 +81,14 @@ def temporal_join(left: DataFrame, right: DataFrame, key: Names) -> DataFrame:
     periods = _on_grid(union_all([side(left, "_left"), side(right, "_right")]), key)
     # Two periods overlap if one starts within the other; equal starts count for the left side only.
     starts = _blocks_holding(periods, VALID_FROM).withColumn("_is_left", ~F.col("_is_left"))
+    # A wide block of a crowded key yields very many pairs, so its starts are dealt out in shares.
+    starts_in_block = "_periods * pow(2, _level - coalesce(_top_level, 0))"
+    shares = f"least(ceil({starts_in_block} / {_STARTS_PER_SHARE}), {shuffle_partitions(left.sparkSession)})"
+    running = _blocks_covered(periods).withColumn("_share", F.expr(f"explode(sequence(0, {shares} - 1))"))
     pairs = (
-        starts.alias("starting")
-        .join(_blocks_covered(periods).alias("running"), [*key, "_is_left", "_level", "_block"])
+        starts.withColumn("_share", F.expr(f"pmod(xxhash64(valid_from, _left, _right), {shares})"))
+        .alias("starting")
+        .join(by_shuffle(running).alias("running"), [*key, "_is_left", "_level", "_block", "_share"])
         .where("running.valid_to IS NULL OR starting.valid_from < running.valid_to")
         .where(
             "starting.valid_from > running.valid_from"
@@ -122,7 +129,7 @@ def resolve_overlaps(periods: DataFrame, key: Names, values: Names, precedence:
     winners = (
         _blocks_holding(boundaries, "_at")
         .alias("point")
-        .join(stretches.alias("stretch"), [*same_block, inside], "left")
+        .join(by_shuffle(stretches).alias("stretch"), [*same_block, inside], "left")
         .groupBy(*(f"point.{name}" for name in key), "_at")
         .agg(F.struct(F.max("_claim")["state"].alias("state")).alias("_winner"))
     )
@@ -142,7 +149,7 @@ def _on_grid(periods: DataFrame, key: Sequence[str]) -> DataFrame:
 
     ``_origin`` is the key's first tick and ``_span`` the number of ticks through its last boundary.
     ``_top_level`` says that its largest block has ``2 ** _top_level`` ticks; it is null for a key
-    with so few periods that blocks would not pay.
+    with so few ``_periods`` that blocks would not pay.
     """
     time_type = periods.schema[VALID_FROM].dataType
     measured = with_totals(
@@ -153,7 +160,7 @@ def _on_grid(periods: DataFrame, key: Sequence[str]) -> DataFrame:
         _last=F.max(_ticks(F.coalesce(VALID_TO, VALID_FROM), time_type)),
     ).withColumn("_span", F.expr("_last - _origin + 1"))
     top_level = F.when(F.col("_periods") > _FEW_PERIODS, F.length(F.bin("_span")) - 1)
-    return materialize(measured.withColumn("_top_level", top_level).drop("_periods", "_last"))
+    return materialize(measured.withColumn("_top_level", top_level).drop("_last"))
 
 
 def _blocks_holding(points: DataFrame, at: str) -> DataFrame:

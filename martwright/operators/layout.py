@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.columns import Names, as_list
+from martwright.storage.files import Folder
 
 
 def cluster_table(
@@ -27,6 +28,8 @@ def bucket_table(df: DataFrame, name: str, path: str, key: Names, buckets: int)
     Tables bucketed alike join and group by the key without a shuffle. An earlier table of that name
     is replaced in the catalog. Returns the stored table.
     """
+    if Folder(df.sparkSession, path).names():
+        raise FileExistsError(f"{path} is not empty.")
     key = as_list(key)
     # This is Spark's own bucket number. Rebalancing on it gives an ordinary bucket one file, and
     # lets several tasks write a hot one.

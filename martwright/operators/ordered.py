@@ -16,6 +16,7 @@ from pyspark.sql.types import ArrayType
 
 from martwright.functions.columns import ColumnOrName, Names, as_column, as_list
 from martwright.operators.skew import hot_key_totals, lookup, split_hot, window_totals
+from martwright.session import shuffle_partitions
 from martwright.storage.scratch import materialize
 
 Windowed = Callable[[Column, WindowSpec], Column]
@@ -145,9 +146,9 @@ def in_order(df: DataFrame, key: Names, order: Names) -> OrderedRows:
     key, order = as_list(key), as_list(order)
     ordinary, hot = split_hot(df, key)
     if hot is not None:
-        slices = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        ranges = hot.repartitionByRange(shuffle_partitions(df.sparkSession), *key, *order)
         # Range bounds are sampled, so the slices are fixed before more than one step reads them.
-        hot = materialize(hot.repartitionByRange(slices, *key, *order).withColumn(_SLICE, F.spark_partition_id()))
+        hot = materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
     return OrderedRows(key, order, ordinary, hot)
 
 

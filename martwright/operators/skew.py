@@ -33,6 +33,11 @@ def broadcast_if_fits(side: DataFrame, beside: DataFrame) -> DataFrame:
     return F.broadcast(side) if measured <= BROADCAST_BYTES.of(side.sparkSession) else side
 
 
+def by_shuffle(side: DataFrame) -> DataFrame:
+    """Keep an exploded side of a join from being broadcast; Spark would judge it by its size before."""
+    return side.hint("merge")
+
+
 def lookup(rows: DataFrame, per_key: DataFrame, on: Names, how: str = "left") -> DataFrame:
     """Join detail rows to a table with one row per key. A null key matches a null key.
 

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.sketches import value_hash
+from martwright.functions.sketches import checksum
 
 # For each kind of plan node, its counters of interest and the totals they add to.
 _COUNTERS = {
@@ -32,17 +32,16 @@ class QueryCost(NamedTuple):
 
 def measure_query(df: DataFrame) -> QueryCost:
     """Compute all of ``df`` and report the cost, with a checksum for comparing answers in any order."""
-    row_hash = F.xxhash64(*(value_hash(F.col(name).cast("string")) for name in df.columns))
-    digest = df.agg(F.count("*"), F.sum(row_hash.cast("decimal(20, 0)")))
+    digest = df.agg(F.count("*"), checksum(df.columns))
     started = time.perf_counter()
-    result_rows, checksum = digest.collect()[0]
+    result_rows, result_checksum = digest.collect()[0]
     seconds = time.perf_counter() - started
 
     totals = Counter({total: 0 for counters in _COUNTERS.values() for total in counters.values()})
     for kind, node in _nodes(digest._jdf.queryExecution().executedPlan()):
         for counter, total in _COUNTERS.get(kind, {}).items():
             totals[total] += node.metrics().apply(counter).value()
-    return QueryCost(seconds=seconds, result_rows=result_rows, checksum=int(checksum or 0), **totals)
+    return QueryCost(seconds=seconds, result_rows=result_rows, checksum=int(result_checksum), **totals)
 
 
 def _nodes(node) -> Iterator[tuple[str, object]]:

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.dimensions import IS_INFERRED, highest_key, infer_members, scd2
+from martwright.operators.history import winning_changes
 from martwright.operators.intervals import IS_CURRENT, VALID_FROM
+from martwright.operators.load import DELETE, OP
 from martwright.operators.model import Dimension
 from martwright.operators.skew import lookup
-from martwright.plans.core.accounts import account_history
 from martwright.storage.warehouse import Warehouse
 
 
@@ -31,7 +32,7 @@ class AccountDimension:
 
     def load(self, batch: DataFrame, **notes: Any) -> None:
         """Take in rows of the account log, in any order of time."""
-        batch = batch.select("account_id", "effective_at", "seq", "op", *self.tracked)
+        batch = batch.select("account_id", "effective_at", "seq", OP, *self.tracked)
         touched, stored, log = [], None, None
         if self.versions.exists:
             touched = self.versions.buckets_of(batch)
@@ -55,12 +56,10 @@ class AccountDimension:
 
     def _date_placeholders(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
         """Start a placeholder when its account's first version will, so that this version inherits its key."""
-        placeholders = stored.where(IS_INFERRED)
-        their_changes = lookup(batch, placeholders.select("account_id"), "account_id", "left_semi")
-        their_versions = account_history(their_changes, self.tracked)
-        starts = their_versions.groupBy("account_id").agg(F.min(VALID_FROM).alias(VALID_FROM))
-        dated = placeholders.drop(VALID_FROM).join(starts, "account_id", "left")
-        return stored.where(~F.col(IS_INFERRED)).unionByName(dated)
+        openings = winning_changes(batch, "account_id", (), "effective_at", "seq").where(F.col(OP) != DELETE)
+        starts = openings.groupBy("account_id").agg(F.min("effective_at").alias("first_start"))
+        dated = lookup(stored, starts, "account_id").withColumn(VALID_FROM, F.coalesce(VALID_FROM, "first_start"))
+        return dated.drop("first_start")
 
     def _last_issued(self) -> int:
         """The highest key ever given out, even if its version has since been removed."""

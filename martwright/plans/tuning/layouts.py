@@ -123,7 +123,8 @@ def _order_totals(headers: DataFrame, lines: DataFrame) -> DataFrame:
 def _trial(
     name: str, technique: str, report: Callable[..., DataFrame], plain: list[DataFrame], tuned: list[DataFrame]
 ) -> dict[str, object]:
-    before, after = measure_query(report(*plain)), measure_query(report(*tuned))
+    # The faster of two runs leaves out the time taken to compile the report.
+    before, after = (min(measure_query(report(*tables)) for _ in range(2)) for tables in (plain, tuned))
     outcome = {
         "report": name,
         "technique": technique,

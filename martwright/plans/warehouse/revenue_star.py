@@ -1,9 +1,12 @@
 """From normalized sales tables, through a stored star, to the main revenue report."""
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.errors import DataQualityError
+from martwright.functions.money import hundredths
 from martwright.operators.dimensions import assign_keys, calendar_of
 from martwright.operators.facts import transaction_fact
 from martwright.operators.model import Dimension, Measure, Star
@@ -23,8 +26,7 @@ def build_sales_star(sources: Sources, store: Warehouse) -> Star:
         lines.count,
     )
     customer = Dimension(customers, "customer_key", natural_key="customer_id")
-    # The source holds money as doubles; a value that is not finite or too large adds nothing.
-    net_revenue = F.expr("try_cast(l_extendedprice AS DECIMAL(12, 2)) * (1 - try_cast(l_discount AS DECIMAL(4, 2)))")
+    net_revenue = hundredths("l_extendedprice", 12) * (100 - hundredths("l_discount", 4)) * Decimal("0.0001")
     sales = lines.join(orders, F.col("l_orderkey") == F.col("o_orderkey"), "left")
     fact = transaction_fact(
         sales.withColumnsRenamed({"l_orderkey": "order_id", "l_linenumber": "line_no", "o_custkey": "customer_id"}),

@@ -1,5 +1,6 @@
 """A Spark session with the settings that the jobs are tuned for."""
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -20,19 +21,32 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# One machine works on megabytes, which Spark's defaults would leave to a single core.
+LOCAL_SETTINGS = {
+    "spark.sql.shuffle.partitions": str(os.cpu_count()),
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.buffer.pageSize": "4m",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("martwright")
+    builder = SparkSession.builder.appName("martwright").config(map=RECOMMENDED_SETTINGS)
     if master:
-        builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+        builder = builder.master(master).config(map=LOCAL_SETTINGS if _is_local_master(master) else {})
+    return builder.config(map=dict(settings or {})).getOrCreate()
 
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside this one process."""
-    master = spark.sparkContext.master
-    return master == "local" or master.startswith("local[")
+    return _is_local_master(spark.sparkContext.master)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def session_with(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
@@ -43,3 +57,7 @@ def session_with(spark: SparkSession, settings: Mapping[str, object]) -> SparkSe
         if starts_with.get(name) != str(value):
             sibling.conf.set(name, str(value))
     return sibling
+
+
+def _is_local_master(master: str) -> bool:
+    return master == "local" or master.startswith("local[")

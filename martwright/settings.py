@@ -19,10 +19,10 @@ class Setting:
 
 
 # Inputs up to this size fit one task however their keys fall, so no job is spent measuring them.
-SMALL_INPUT_BYTES = Setting("spark.martwright.smallInputBytes", 16 * MEBIBYTE)
+SMALL_INPUT_BYTES = Setting("spark.martwright.smallInputBytes", 8 * MEBIBYTE)
 
 # A key with more rows than this is hot: ordered work on it is cut into slices.
-HOT_KEY_ROWS = Setting("spark.martwright.hotKeyRows", 250_000)
+HOT_KEY_ROWS = Setting("spark.martwright.hotKeyRows", 100_000)
 
 # A side of a join is broadcast only if it was measured to be no larger than this.
 BROADCAST_BYTES = Setting("spark.martwright.broadcastBytes", 32 * MEBIBYTE)

@@ -9,8 +9,10 @@ from itertools import pairwise
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from martwright.errors import ConfigurationError, DataQualityError
+from martwright.functions.sketches import checksum
 from martwright.session import is_local
 from martwright.storage.scratch import scratch_table
 
@@ -79,15 +81,16 @@ def open_database(spark: SparkSession, url: str | None = None) -> Iterator[Datab
 def transfer_jdbc(
     df: DataFrame, database: Database, table: str, split_by: str, ranges: int, tie_break: str | None = None
 ) -> DataFrame:
-    """Export ``df`` to a database table and extract it again; raises unless the row counts agree.
+    """Export ``df`` to a database table and extract it again; raises unless row counts and checksums agree.
 
     At most ``ranges`` connections write. The extract is stored, so the database is read only once.
     """
     database.write(df.repartition(ranges), table)
     extracted = scratch_table(database.read(table, split_by, ranges, tie_break))
-    sent, received = df.count(), extracted.count()
+    totals = [F.count("*").alias("rows"), checksum(df.columns).alias("checksum")]
+    sent, received = (rows.agg(*totals).first().asDict() for rows in (df, extracted))
     if sent != received:
-        raise DataQualityError(f"{sent} rows were sent to {table}, but {received} came back.")
+        raise DataQualityError(f"{sent} went to {table}, but {received} came back.")
     return extracted
 
 

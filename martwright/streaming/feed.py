@@ -16,23 +16,26 @@ Sink = Callable[[DataFrame], None]
 # The logging times at which a backfill is divided into deliveries.
 BACKFILL_CUTS = ("2023-01-01", "2024-01-01")
 
-_MAX_BATCH_BYTES = 64 * 2**30
+_BATCH_BYTES = 64 * 2**30
 
 
 class Feed:
-    """A folder in which Parquet files with rows of one source table keep arriving."""
+    """A folder in which Parquet files with rows of one source table keep arriving.
 
-    def __init__(self, spark: SparkSession, table: str, path: str):
+    A backlog is read in batches of about ``batch_bytes``, or with None all at once.
+    """
+
+    def __init__(self, spark: SparkSession, table: str, path: str, batch_bytes: int | None = _BATCH_BYTES):
         self.spark = spark
         self.columns = SOURCE_TABLES[table].columns
         self.path = path
+        self.options = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
 
     def deliver(self, rows: DataFrame) -> None:
         rows.write.mode("append").parquet(self.path)
 
     def stream(self) -> DataFrame:
-        reader = self.spark.readStream.schema(self.columns).option("maxBytesPerTrigger", _MAX_BATCH_BYTES)
-        return reader.parquet(self.path)
+        return self.spark.readStream.schema(self.columns).options(**self.options).parquet(self.path)
 
     def drain(self, sink: Sink, progress: str) -> None:
         """Pass each new batch to ``sink``. After a failure it gets the unfinished batch a second time."""

@@ -10,7 +10,7 @@ from martwright.plans.facts.sales import LINE_GRAIN
 from martwright.plans.job import job
 from martwright.session import session_with
 from martwright.sources.tables import Sources
-from martwright.storage.sizes import bucket_count
+from martwright.storage.sizes import bucket_count, is_small
 from martwright.storage.warehouse import Warehouse, side_by_side
 from martwright.streaming.feed import BACKFILL_CUTS, Feed, catch_up, deliveries
 
@@ -19,15 +19,15 @@ _MOST_SPREAD = 16
 _JOIN_SETTINGS = {
     # Watermarks need zoned timestamps, and only in a zone without daylight saving is a day 24 hours.
     "spark.sql.session.timeZone": "UTC",
-    # Keep waiting rows on disk rather than in the heap, and all of a partition's in one store.
+    # Lines that have waited long enough leave with the next delivery; ``settle`` reports them meanwhile.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
+_STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.join.stateFormatVersion": "3",
-    # Lines that have waited long enough leave with the next delivery; ``settle`` reports them meanwhile.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 
@@ -59,13 +59,26 @@ def join_lines_to_headers(lines: DataFrame, headers: DataFrame, within: str, lat
 
 
 class LineMatcher:
-    """Two feeds under ``store``, joined into the folder ``joined_lines``, which is partitioned by ``matched``."""
+    """Two feeds under ``store``, joined into the folder ``joined_lines``, which is partitioned by ``matched``.
+
+    How the waiting rows are partitioned, and whether they are kept on disk or in the executors'
+    memory, is fixed when the stream first starts.
+    """
 
-    def __init__(self, store: Warehouse, state_partitions: int, within: str = "24 hours", lateness: str = "1 hour"):
+    def __init__(
+        self,
+        store: Warehouse,
+        state_partitions: int,
+        state_on_disk: bool = True,
+        within: str = "24 hours",
+        lateness: str = "1 hour",
+    ):
         self.store = store
-        session = session_with(store.spark, {**_JOIN_SETTINGS, "spark.sql.shuffle.partitions": state_partitions})
-        self.lines = Feed(session, "order_lines", store.folder("landing_lines"))
-        self.headers = Feed(session, "order_headers", store.folder("landing_headers"))
+        settings = _JOIN_SETTINGS | (_STATE_ON_DISK if state_on_disk else {})
+        session = session_with(store.spark, settings | {"spark.sql.shuffle.partitions": state_partitions})
+        # The files of one delivery are in no order, so splitting it into batches would make rows late.
+        self.lines = Feed(session, "order_lines", store.folder("landing_lines"), batch_bytes=None)
+        self.headers = Feed(session, "order_headers", store.folder("landing_headers"), batch_bytes=None)
         spread = min(max(state_partitions // 4, 2), _MOST_SPREAD)
         self.join = partial(join_lines_to_headers, within=within, lateness=lateness, spread=spread)
 
@@ -97,7 +110,11 @@ def stream_join_lines_to_orders(
     """Join lines to headers as both arrive, holding back lines whose header is not logged within a day."""
     sources = Sources(spark, source_dir)
     lines, headers = sources.read("order_lines"), sources.read("order_headers")
-    matcher = LineMatcher(Warehouse(spark, warehouse).area("order_join_stream"), bucket_count(lines))
+    matcher = LineMatcher(
+        Warehouse(spark, warehouse).area("order_join_stream"),
+        state_partitions=max(bucket_count(lines), spark.sparkContext.defaultParallelism),
+        state_on_disk=not is_small(lines),
+    )
     for some_lines, some_headers in zip(deliveries(lines, cuts), deliveries(headers, cuts)):
         side_by_side(partial(matcher.lines.deliver, some_lines), partial(matcher.headers.deliver, some_headers))
         matcher.catch_up()

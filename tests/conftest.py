@@ -35,9 +35,7 @@ def spark(tmp_path_factory) -> SparkSession:
         {
             "spark.driver.memory": "8g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
-            "spark.buffer.pageSize": "2m",
             "spark.sql.shuffle.partitions": "8",
-            "spark.sql.ui.explainMode": "simple",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         },
