@@ -2,6 +2,7 @@
 
 import re
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -41,5 +42,6 @@ def test_job_matches_its_definition(checks, case, name):
     checks[case, name].result()
 
 
-def test_every_job_says_what_it_does():
-    assert all(job.__doc__ for job in JOBS.values())
+def test_the_documentation_lists_every_job():
+    listing = (Path(__file__).parent.parent / "docs" / "jobs.md").read_text()
+    assert sorted(re.findall(r"^\| `(\w+)` \|", listing, re.MULTILINE)) == list(JOBS)
