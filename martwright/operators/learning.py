@@ -90,7 +90,7 @@ def score_probability(
     Training rows with fewer than two different labels teach only their share.
     """
     training = materialize(training.dropna(subset=label).select(F.col(label).cast("double"), *categories, *numbers))
-    share = training.agg(F.avg(label)).first()[0]
+    examples, share = training.agg(F.count("*"), F.avg(label)).first()
     if share in (None, 0.0, 1.0):
         return scored.withColumn(name, F.lit(0.5 if share is None else share))
     hasher = FeatureHasher(
@@ -99,8 +99,9 @@ def score_probability(
         numFeatures=_HASHED_FEATURES,
         outputCol="_features",
     )
+    # This penalty is a fixed prior on each weight, so it restrains rare values and fades as rows accrue.
     regression = LogisticRegression(
-        featuresCol="_features", labelCol=label, probabilityCol="_chances", regParam=0.001, maxIter=30, tol=1e-4
+        featuresCol="_features", labelCol=label, regParam=1 / examples, standardization=False, maxIter=30, tol=1e-4
     )
     model = regression.fit(hasher.transform(training))
     # Scoring by the coefficients keeps the model out of the tasks. It holds on to the session, which

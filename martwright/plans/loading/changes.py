@@ -12,12 +12,9 @@ from martwright.storage.sizes import bucket_count
 from martwright.storage.warehouse import Warehouse
 
 
-def merge_account_batch(accounts: KeyedTable, batch: DataFrame, **notes: object) -> None:
+def merge_account_batch(accounts: KeyedTable, batch: DataFrame) -> None:
     """Merge account log rows into the stored table of each account's winning change."""
-    changes = batch.drop("logged_at")
-    accounts.update(
-        changes, lambda stored: merge_changes(stored, changes, "account_id", ["effective_at", "seq"]), **notes
-    )
+    accounts.update(batch, lambda stored: merge_changes(stored, batch, "account_id", ["effective_at", "seq"]))
 
 
 @job("order_id bigint, event_id bigint, milestone string, occurred_at timestamp_ntz, carrier string", key="order_id")

@@ -52,10 +52,6 @@ class IncrementalLoad:
             batch = {"batch_id": self.next_batch, "mark": str(upto or latest), "row_count": row_count}
             self.table.note(batches=[*self.batches, batch])
 
-    def load(self, upto: Moment | None = None) -> None:
-        self.stage(upto)
-        self.record(upto)
-
 
 @job(
     """move_id bigint, batch_id int, branch_id bigint, product_id bigint, reason string, quantity int,

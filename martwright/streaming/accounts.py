@@ -5,15 +5,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.operators.load import DELETE, OP
+from martwright.operators.load import DELETE, OP, latest_per_key
 from martwright.operators.skew import broadcast_if_fits, lookup
 from martwright.plans.core.accounts import ACCOUNT_ATTRIBUTES, account_history
 from martwright.plans.job import job
-from martwright.plans.loading.changes import merge_account_batch
 from martwright.sources.tables import Sources
 from martwright.storage.sizes import bucket_count
 from martwright.storage.warehouse import Warehouse
 from martwright.streaming.feed import BACKFILL_CUTS, backfill
+from martwright.streaming.sinks import MergedRows
 
 
 class SegmentHistory:
@@ -49,8 +49,9 @@ def stream_merge_accounts(
 ) -> DataFrame:
     """Keep a table of current accounts in step with the change stream, marking the deleted ones."""
     sources, store = Sources(spark, source_dir), Warehouse(spark, warehouse).area("account_stream")
-    accounts = store.keyed_table("current_accounts", "account_id", bucket_count(sources.read("account_log")))
-    backfill(sources, "account_log", store, partial(merge_account_batch, accounts), cuts)
+    winning_change = partial(latest_per_key, key="account_id", order=["effective_at", "seq"])
+    accounts = MergedRows(store, "current_accounts", "account_id", winning_change)
+    backfill(sources, "account_log", store, accounts.add, cuts)
     is_deleted = F.col(OP) == DELETE
     values = {name: F.when(~is_deleted, F.col(name)) for name in ACCOUNT_ATTRIBUTES}
     return accounts.read().withColumns({"is_deleted": is_deleted, **values})

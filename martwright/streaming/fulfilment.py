@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from martwright.plans.job import job
 from martwright.sources.tables import Sources
-from martwright.storage.sizes import bucket_count
 from martwright.storage.warehouse import Warehouse
 from martwright.streaming.feed import BACKFILL_CUTS, backfill
-from martwright.streaming.sinks import FirstArrivals
+from martwright.streaming.sinks import FirstArrivals, MergedRows
 
 _TRACKED_MILESTONES = ("picked", "shipped", "delivered")
 
@@ -20,9 +19,9 @@ class FulfilmentState:
     the order's earlier events being read again.
     """
 
-    def __init__(self, store: Warehouse, buckets: int):
+    def __init__(self, store: Warehouse):
         self.events = FirstArrivals(store, "counted_events", "event_id")
-        self.snapshot = store.keyed_table("fulfilment_state", "order_id", buckets)
+        self.snapshot = MergedRows(store, "fulfilment_state", "order_id", _merged)
 
     def add(self, batch: DataFrame) -> None:
         self.events.add(batch.drop("carrier"))
@@ -32,7 +31,7 @@ class FulfilmentState:
             *(f"IF(milestone = '{name}', occurred_at, NULL) AS {name}_at" for name in _TRACKED_MILESTONES),
             "struct(occurred_at, event_id, milestone) AS last_event",
         )
-        self.snapshot.update(news, lambda stored: _merged(stored.unionByName(news)), load_no=self.events.last_load)
+        self.snapshot.add(news, load_no=self.events.last_load)
 
     def read(self) -> DataFrame:
         return self.snapshot.read().withColumn("status", F.col("last_event.milestone")).drop("last_event")
@@ -48,7 +47,7 @@ def stream_fulfilment_state(
 ) -> DataFrame:
     """Keep each order's milestones and status up to date as its events arrive, in whatever order."""
     sources, store = Sources(spark, source_dir), Warehouse(spark, warehouse).area("fulfilment_stream")
-    state = FulfilmentState(store, bucket_count(sources.read("order_milestones")))
+    state = FulfilmentState(store)
     backfill(sources, "order_milestones", store, state.add, cuts)
     return state.read()
 

@@ -62,15 +62,17 @@ def test_running_again_changes_nothing(spark, awkward_sources, tmp_path, name):
 
 
 def test_a_build_resumes_after_its_finished_layers(spark, awkward_sources, tmp_path, crashing):
+    layers = OrderWarehouse(Sources(spark, awkward_sources), Warehouse(spark, str(tmp_path / "first")))
+    layers.build(through="core")
+    core_files = files_in(tmp_path / "first" / "core")
     crashing.add("fact_order_line")
     with pytest.raises(Crash):
         build_warehouse(spark, awkward_sources, str(tmp_path), build="first")
-    core_files = files_in(tmp_path / "first" / "core")
     totals = build_warehouse(spark, awkward_sources, str(tmp_path), build="first")
     assert_matches_definition(build_warehouse, totals, awkward_sources)
     assert files_in(tmp_path / "first" / "core") == core_files
 
-    star = OrderWarehouse(Sources(spark, awkward_sources), Warehouse(spark, str(tmp_path / "first"))).star()
+    star = layers.star()
     for member in ("account", "product", "branch"):
         keys = star.select(f"{member}_key", f"{member}_id").selectExpr(f"{member}_key = -1", f"{member}_id IS NULL")
         assert_same_rows(keys.distinct(), [(True, True), (False, False)])

@@ -1,16 +1,19 @@
 """Streams give the batch answer whatever the order of arrival, with redelivery and failed batches."""
 
+from collections import Counter
 from datetime import datetime, timedelta
 from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from martwright.plans.job import all_jobs
 from martwright.sources.schemas import SOURCE_TABLES
 from martwright.storage.warehouse import Warehouse
 from martwright.streaming.feed import Feed
 from martwright.streaming.order_join import LineMatcher
+from martwright.streaming.sinks import MergedRows
 from tests.comparison import assert_matches_definition, assert_same_rows
 
 
@@ -48,6 +51,19 @@ def test_order_redelivery_and_replay_do_not_matter(spark, awkward_sources, monke
     assert_matches_definition(job, job(spark, awkward_sources), awkward_sources)
 
 
+def test_small_batches_do_not_rewrite_a_large_table(spark, tmp_path):
+    def counts():
+        store = Warehouse(spark, str(tmp_path))
+        return MergedRows(store, "counts", "id", lambda rows: rows.groupBy("id").agg(F.sum("seen").alias("seen")))
+
+    seen = Counter()
+    for batch, (size, versions) in enumerate([(20_000, 1), (3, 1), (5, 1), (30_000, 2), (2, 2)]):
+        counts().add(spark.range(size).withColumn("seen", F.lit(1)), batch=batch)
+        seen.update(range(size))
+        assert (counts().table.version, counts().notes["batch"]) == (versions, batch)
+        assert dict(counts().read().collect()) == seen
+
+
 def test_a_line_waits_across_a_restart_and_none_is_lost(spark, table, tmp_path):
     def logged(hours):
         return datetime(2024, 1, 1) + timedelta(hours=hours)
