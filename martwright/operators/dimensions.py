@@ -14,7 +14,7 @@ from martwright.operators.intervals import IS_CURRENT, VALID_FROM
 from martwright.operators.load import DELETE, OP, latest_per_key
 from martwright.operators.model import Dimension, Star
 from martwright.operators.ordered import following, in_order, number_rows, previous
-from martwright.operators.skew import broadcast_if_fits, lookup
+from martwright.operators.skew import broadcast_if_fits, lookup, missing_keys
 
 IS_INFERRED = "is_inferred"
 
@@ -199,7 +199,7 @@ def infer_members(
     key = as_list(key)
     if last_issued is None:
         last_issued = highest_key(dimension, surrogate)
-    missing = facts.select(*key).dropna().distinct().join(dimension.select(*key).distinct(), key, "left_anti")
+    missing = missing_keys(facts, dimension, key)
     placeholders = number_rows(missing, key, surrogate, last_issued).withColumn(IS_INFERRED, F.lit(True))
     return union_all([dimension.limit(0), placeholders])
 

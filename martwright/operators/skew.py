@@ -50,6 +50,18 @@ def lookup(rows: DataFrame, per_key: DataFrame, on: Names, how: str = "left") ->
     return rows.join(per_key.withColumnsRenamed(twins), F.expr(condition), how).drop(*twins.values())
 
 
+def missing_keys(rows: DataFrame, known: DataFrame, key: Names) -> DataFrame:
+    """The distinct non-null keys of ``rows`` that ``known`` lacks.
+
+    This is one aggregation, because Spark may move an anti join ahead of the step that removes
+    repeats, and then shuffle every row of a hot key.
+    """
+    key = as_list(key)
+    mentions = rows.select(*key, F.lit(False).alias("_is_known")).union(known.select(*key, F.lit(True)))
+    keys = mentions.dropna().groupBy(*key).agg(F.max("_is_known").alias("_is_known"))
+    return keys.where("NOT _is_known").select(*key)
+
+
 def split_hot(df: DataFrame, key: Names) -> tuple[DataFrame, DataFrame | None]:
     """Divide rows into those of ordinary keys and those of hot keys, the latter None if there are none.
 

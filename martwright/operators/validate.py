@@ -12,7 +12,7 @@ from martwright.functions.columns import Names, as_list, names_where, union_all
 from martwright.operators.intervals import IS_NOT_EMPTY, VALID_FROM, VALID_TO
 from martwright.operators.load import FAILED_RULES
 from martwright.operators.ordered import in_order, running_max
-from martwright.operators.skew import broadcast_if_fits, lookup
+from martwright.operators.skew import broadcast_if_fits, lookup, missing_keys
 
 
 @dataclass(frozen=True)
@@ -53,9 +53,7 @@ class References:
     parent: DataFrame
 
     def flag(self, rows: DataFrame, table: DataFrame, name: str) -> DataFrame:
-        key = as_list(self.key)
-        used = table.select(*key).dropna().distinct()
-        return _flag_keys(rows, used.join(self.parent.select(*key).distinct(), key, "left_anti"), name)
+        return _flag_keys(rows, missing_keys(table, self.parent, self.key), name)
 
 
 Constraint = NotNull | Holds | Unique | References

@@ -10,7 +10,7 @@ from martwright.operators.history import winning_changes
 from martwright.operators.intervals import IS_CURRENT, VALID_FROM
 from martwright.operators.load import DELETE, OP
 from martwright.operators.model import Dimension
-from martwright.operators.skew import lookup
+from martwright.operators.skew import lookup, missing_keys
 from martwright.storage.warehouse import Warehouse
 
 
@@ -49,8 +49,7 @@ class AccountDimension:
 
     def add_placeholders(self, facts: DataFrame) -> None:
         """Give each account that ``facts`` name and no change has mentioned a member valid at all times."""
-        named = facts.select("account_id").distinct()
-        unheard_of = named.join(self.changes.read().select("account_id").distinct(), "account_id", "left_anti")
+        unheard_of = missing_keys(facts, self.changes.read(), "account_id")
         placeholders = infer_members(self.versions.read(), unheard_of, "account_id", "account_key", self._last_issued())
         self.versions.append(placeholders.withColumn(IS_CURRENT, F.lit(True)), has_placeholders=True)
 

@@ -12,7 +12,7 @@ from martwright.plans.job import job
 from martwright.sources.tables import Sources
 from martwright.storage.sizes import bucket_count
 from martwright.storage.warehouse import Warehouse
-from martwright.streaming.feed import BACKFILL_CUTS, backfill
+from martwright.streaming.feed import BACKFILL_CUTS, Feed
 from martwright.streaming.sinks import MergedRows
 
 
@@ -51,7 +51,7 @@ def stream_merge_accounts(
     sources, store = Sources(spark, source_dir), Warehouse(spark, warehouse).area("account_stream")
     winning_change = partial(latest_per_key, key="account_id", order=["effective_at", "seq"])
     accounts = MergedRows(store, "current_accounts", "account_id", winning_change)
-    backfill(sources, "account_log", store, accounts.add, cuts)
+    Feed(store, "account_log").backfill(sources, accounts.add, cuts)
     is_deleted = F.col(OP) == DELETE
     values = {name: F.when(~is_deleted, F.col(name)) for name in ACCOUNT_ATTRIBUTES}
     return accounts.read().withColumns({"is_deleted": is_deleted, **values})
@@ -67,5 +67,5 @@ def stream_account_history(
     """Keep the accounts' segment history up to date from the change stream, backdated changes included."""
     sources, store = Sources(spark, source_dir), Warehouse(spark, warehouse).area("segment_history_stream")
     segments = SegmentHistory(store, bucket_count(sources.read("account_log")))
-    backfill(sources, "account_log", store, segments.add, cuts)
+    Feed(store, "account_log").backfill(sources, segments.add, cuts)
     return segments.history.read()

@@ -1,64 +1,64 @@
-"""Landing folders that are read as streams, and running a stream until it has caught up."""
+"""Landing folders that are read as streams, and sending whole source tables through them."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from martwright.functions.columns import Names, as_list, union_all
 from martwright.operators.load import extract_window
 from martwright.sources.schemas import SOURCE_TABLES
 from martwright.sources.tables import Sources
-from martwright.storage.warehouse import Warehouse
+from martwright.storage.warehouse import Warehouse, side_by_side
 
 Sink = Callable[[DataFrame], None]
 
+SOURCE_TABLE = "source_table"
+
 # The logging times at which a backfill is divided into deliveries.
 BACKFILL_CUTS = ("2023-01-01", "2024-01-01")
 
-_BATCH_BYTES = 64 * 2**30
-
 
 class Feed:
-    """A folder in which Parquet files with rows of one source table keep arriving.
+    """One stream of the Parquet files that arrive in ``landing/<table>`` under ``store``.
 
-    A backlog is read in batches of about ``batch_bytes``, or with None all at once.
+    With several tables, each is read against its own schema, and ``source_table`` tells their rows
+    apart. ``transform`` is applied to the stream before its batches reach a sink.
     """
 
-    def __init__(self, spark: SparkSession, table: str, path: str, batch_bytes: int | None = _BATCH_BYTES):
-        self.spark = spark
-        self.columns = SOURCE_TABLES[table].columns
-        self.path = path
-        self.options = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
-
-    def deliver(self, rows: DataFrame) -> None:
-        rows.write.mode("append").parquet(self.path)
-
-    def stream(self) -> DataFrame:
-        return self.spark.readStream.schema(self.columns).options(**self.options).parquet(self.path)
-
-    def drain(self, sink: Sink, progress: str) -> None:
-        """Pass each new batch to ``sink``. After a failure it gets the unfinished batch a second time."""
-        catch_up(self.stream().writeStream.foreachBatch(lambda batch, _: sink(batch)), progress)
-
-    def landed(self) -> DataFrame:
-        """Everything delivered so far, as a batch table."""
-        return self.spark.read.schema(self.columns).parquet(self.path)
-
-
-def catch_up(writer: DataStreamWriter, progress: str) -> None:
-    """Process what has arrived since the position stored under ``progress``, then stop."""
-    writer.option("checkpointLocation", progress).trigger(availableNow=True).start().awaitTermination()
-
-
-def deliveries(rows: DataFrame, cuts: Sequence[str]) -> Iterator[DataFrame]:
-    """All of a table's rows, divided at the ``cuts`` into parts in the order in which they were logged."""
-    return (extract_window(rows, "logged_at", since, before) for since, before in pairwise([None, *cuts, None]))
-
-
-def backfill(sources: Sources, table: str, store: Warehouse, sink: Sink, cuts: Sequence[str]) -> None:
-    """Send a source table through the feed under ``store``, stopping and restarting after each delivery."""
-    feed = Feed(store.spark, table, store.folder("landing"))
-    for delivery in deliveries(sources.read(table), cuts):
-        feed.deliver(delivery)
-        feed.drain(sink, store.folder("progress"))
+    def __init__(self, store: Warehouse, tables: Names, transform: Callable[[DataFrame], DataFrame] | None = None):
+        self.store = store
+        self.tables = as_list(tables)
+        self.transform = transform
+
+    def deliver(self, table: str, rows: DataFrame) -> None:
+        rows.write.mode("append").parquet(self._landing(table))
+
+    def drain(self, sink: Sink) -> None:
+        """Pass what has arrived since the stored position to ``sink``, then stop.
+
+        After a failure the unfinished batch is passed again, so a sink must tolerate seeing it twice.
+        """
+        writer = self._stream().writeStream.outputMode("update").foreachBatch(lambda batch, _: sink(batch))
+        query = writer.option("checkpointLocation", self.store.folder("progress")).trigger(availableNow=True).start()
+        query.awaitTermination()
+
+    def backfill(self, sources: Sources, sink: Sink, cuts: Sequence[str]) -> None:
+        """Deliver the whole tables in logging order, divided at ``cuts``, restarting the stream for each part."""
+        rows = {table: sources.read(table) for table in self.tables}
+        for since, before in pairwise([None, *cuts, None]):
+            parts = {table: extract_window(rows[table], "logged_at", since, before) for table in self.tables}
+            side_by_side(*(partial(self.deliver, table, part) for table, part in parts.items()))
+            self.drain(sink)
+
+    def _stream(self) -> DataFrame:
+        streams = []
+        for table in self.tables:
+            rows = self.store.spark.readStream.schema(SOURCE_TABLES[table].columns).parquet(self._landing(table))
+            streams.append(rows.withColumn(SOURCE_TABLE, F.lit(table)) if len(self.tables) > 1 else rows)
+        return self.transform(union_all(streams)) if self.transform else union_all(streams)
+
+    def _landing(self, table: str) -> str:
+        return self.store.folder(f"landing/{table}")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from martwright.plans.job import job
 from martwright.sources.tables import Sources
 from martwright.storage.warehouse import Warehouse
-from martwright.streaming.feed import BACKFILL_CUTS, backfill
+from martwright.streaming.feed import BACKFILL_CUTS, Feed
 from martwright.streaming.sinks import FirstArrivals, MergedRows
 
 _TRACKED_MILESTONES = ("picked", "shipped", "delivered")
@@ -48,7 +48,7 @@ def stream_fulfilment_state(
     """Keep each order's milestones and status up to date as its events arrive, in whatever order."""
     sources, store = Sources(spark, source_dir), Warehouse(spark, warehouse).area("fulfilment_stream")
     state = FulfilmentState(store)
-    backfill(sources, "order_milestones", store, state.add, cuts)
+    Feed(store, "order_milestones").backfill(sources, state.add, cuts)
     return state.read()
 
 

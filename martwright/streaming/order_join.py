@@ -1,102 +1,74 @@
 """Joining the stream of order lines to the stream of their headers."""
 
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.functions.calendar import instant
 from martwright.functions.columns import union_all
 from martwright.plans.facts.sales import LINE_GRAIN
 from martwright.plans.job import job
-from martwright.session import session_with
 from martwright.sources.tables import Sources
-from martwright.storage.sizes import bucket_count, is_small
+from martwright.storage.scratch import materialize
 from martwright.storage.warehouse import Warehouse, side_by_side
-from martwright.streaming.feed import BACKFILL_CUTS, Feed, catch_up, deliveries
+from martwright.streaming.feed import BACKFILL_CUTS, SOURCE_TABLE, Feed
+from martwright.streaming.sinks import FirstArrivals
 
 _LINE_COLUMNS = [*LINE_GRAIN, "product_id", "amount", "logged_at"]
-_MOST_SPREAD = 16
-_JOIN_SETTINGS = {
-    # Watermarks need zoned timestamps, and only in a zone without daylight saving is a day 24 hours.
-    "spark.sql.session.timeZone": "UTC",
-    # Lines that have waited long enough leave with the next delivery; ``settle`` reports them meanwhile.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
-
-def join_lines_to_headers(lines: DataFrame, headers: DataFrame, within: str, lateness: str, spread: int) -> DataFrame:
-    """Left-join two streams, matching a line to its header if they were logged ``within`` an interval.
-
-    Rows may come up to ``lateness`` out of logging order; state is kept no longer than both allow. An
-    order's lines are divided ``spread`` ways, each with a copy of the header, so that a huge order
-    does not land in a single state partition.
+_HEADER_COLUMNS = ["account_id", "branch_id", "ordered_at"]
+
+
+class LineMatcher:
+    """A sink for both streams that appends each line to ``matched_lines`` once its header is there.
+
+    A header counts if it was logged ``within`` that long before or after the line. Until then the line
+    waits in ``held_lines``, and when the headers have moved past its time it stays there for repair.
+
+    Spark's own stream-to-stream join would send all rows of an order, copies included, to one task.
+    Joining batch by batch removes copies before they move, and lets a huge order be split.
     """
 
-    def each_once(stream: DataFrame, key: list[str], event_time: str) -> DataFrame:
-        timed = stream.withColumn(event_time, F.col("logged_at").cast("timestamp"))
-        return timed.withWatermark(event_time, lateness).dropDuplicates([*key, event_time])
-
-    lines = each_once(lines.select(*_LINE_COLUMNS), LINE_GRAIN, "line_time")
-    headers = headers.selectExpr("order_id AS header_id", "account_id", "branch_id", "ordered_at", "logged_at")
-    headers = each_once(headers, ["header_id"], "header_time").drop("logged_at")
-    in_time = f"header_time BETWEEN line_time - INTERVAL {within} AND line_time + INTERVAL {within}"
-    return (
-        lines.withColumn("line_share", F.pmod(F.xxhash64("line_no"), F.lit(spread)))
-        .join(
-            headers.withColumn("header_share", F.expr(f"explode(sequence(0L, {spread - 1}))")),
-            F.expr(f"order_id = header_id AND line_share = header_share AND {in_time}"),
-            "left",
+    def __init__(self, store: Warehouse, within: timedelta = timedelta(hours=24)):
+        self.headers = FirstArrivals(store, "arrived_headers", "order_id")
+        self.matched = FirstArrivals(store, "matched_lines", LINE_GRAIN)
+        self.held = store.table("held_lines", partition_by="is_waiting")
+        self.within = within
+
+    def add(self, batch: DataFrame) -> None:
+        lines, headers = (batch.where(F.col(SOURCE_TABLE) == table) for table in ("order_lines", "order_headers"))
+        lines = lines.select(*_LINE_COLUMNS)
+        if self.held.exists:
+            lines = lines.unionByName(self.held.read([True]).drop("is_waiting"))
+        _, headers_upto = side_by_side(
+            partial(self.headers.add, headers.select("order_id", "logged_at", *_HEADER_COLUMNS)),
+            partial(self._latest_logged, headers),
         )
-        .selectExpr(*_LINE_COLUMNS, "header_id IS NOT NULL AS matched", "account_id", "branch_id", "ordered_at")
-    )
 
+        joined = materialize(self._with_headers(lines))
+        has_header = F.col("header_id").isNotNull()
+        is_waiting = F.col("logged_at") + self.within >= instant(headers_upto)
+        unmatched = joined.where(~has_header).select(*_LINE_COLUMNS, is_waiting.alias("is_waiting"))
+        # A line stops waiting only after it is safe in the fact.
+        self.matched.add(joined.where(has_header).select(*_LINE_COLUMNS, *_HEADER_COLUMNS))
+        self.held.replace(unmatched, [True], headers_upto=str(headers_upto))
 
-class LineMatcher:
-    """Two feeds under ``store``, joined into the folder ``joined_lines``, which is partitioned by ``matched``.
+    def read(self) -> DataFrame:
+        """Every line received, once, and whether it is ``matched``; one that is still waiting is not."""
+        matched = self.matched.read()
+        unmatched = self.held.read().drop("is_waiting").distinct().join(matched, LINE_GRAIN, "left_anti")
+        return union_all([matched.withColumn("matched", F.lit(True)), unmatched.withColumn("matched", F.lit(False))])
 
-    How the waiting rows are partitioned, and whether they are kept on disk or in the executors'
-    memory, is fixed when the stream first starts.
-    """
+    def _with_headers(self, lines: DataFrame) -> DataFrame:
+        headers = self.headers.logged_near(lines, self.within)
+        headers = headers.selectExpr("order_id AS header_id", "logged_at AS header_logged_at", *_HEADER_COLUMNS)
+        in_time = F.abs(F.col("header_logged_at") - F.col("logged_at")) <= self.within
+        return lines.distinct().join(headers, (F.col("order_id") == F.col("header_id")) & in_time, "left")
 
-    def __init__(
-        self,
-        store: Warehouse,
-        state_partitions: int,
-        state_on_disk: bool = True,
-        within: str = "24 hours",
-        lateness: str = "1 hour",
-    ):
-        self.store = store
-        settings = _JOIN_SETTINGS | (_STATE_ON_DISK if state_on_disk else {})
-        session = session_with(store.spark, settings | {"spark.sql.shuffle.partitions": state_partitions})
-        # The files of one delivery are in no order, so splitting it into batches would make rows late.
-        self.lines = Feed(session, "order_lines", store.folder("landing_lines"), batch_bytes=None)
-        self.headers = Feed(session, "order_headers", store.folder("landing_headers"), batch_bytes=None)
-        spread = min(max(state_partitions // 4, 2), _MOST_SPREAD)
-        self.join = partial(join_lines_to_headers, within=within, lateness=lateness, spread=spread)
-
-    def catch_up(self) -> None:
-        joined = self.join(self.lines.stream(), self.headers.stream())
-        writer = joined.writeStream.format("parquet").option("path", self.store.folder("joined_lines"))
-        catch_up(writer.partitionBy("matched"), self.store.folder("progress"))
-
-    def settle(self) -> DataFrame:
-        """Every delivered line once. Those without a header are also stored in ``lines_to_repair``.
-
-        That includes the lines still waiting for a header, and any that came too late for the join.
-        """
-        schema = self.join(self.lines.stream(), self.headers.stream()).schema
-        joined = self.store.spark.read.schema(schema).parquet(self.store.folder("joined_lines"))
-        undecided = self.lines.landed().select(*_LINE_COLUMNS).join(joined, LINE_GRAIN, "left_anti").distinct()
-        unmatched = union_all([joined.where("NOT matched"), undecided.withColumn("matched", F.lit(False))])
-        return joined.where("matched").unionByName(self.store.store("lines_to_repair", unmatched))
+    def _latest_logged(self, new_headers: DataFrame) -> datetime:
+        so_far = datetime.fromisoformat(self.held.notes.get("headers_upto", str(datetime.min)))
+        return max(so_far, new_headers.agg(F.max("logged_at")).first()[0] or so_far)
 
 
 @job(
@@ -108,14 +80,7 @@ def stream_join_lines_to_orders(
     spark: SparkSession, source_dir: str, warehouse: str | None = None, cuts: tuple[str, ...] = BACKFILL_CUTS
 ) -> DataFrame:
     """Join lines to headers as both arrive, holding back lines whose header is not logged within a day."""
-    sources = Sources(spark, source_dir)
-    lines, headers = sources.read("order_lines"), sources.read("order_headers")
-    matcher = LineMatcher(
-        Warehouse(spark, warehouse).area("order_join_stream"),
-        state_partitions=max(bucket_count(lines), spark.sparkContext.defaultParallelism),
-        state_on_disk=not is_small(lines),
-    )
-    for some_lines, some_headers in zip(deliveries(lines, cuts), deliveries(headers, cuts)):
-        side_by_side(partial(matcher.lines.deliver, some_lines), partial(matcher.headers.deliver, some_headers))
-        matcher.catch_up()
-    return matcher.settle()
+    store = Warehouse(spark, warehouse).area("order_join_stream")
+    matcher = LineMatcher(store)
+    Feed(store, ["order_lines", "order_headers"]).backfill(Sources(spark, source_dir), matcher.add, cuts)
+    return matcher.read()

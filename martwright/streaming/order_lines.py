@@ -11,7 +11,7 @@ from martwright.plans.order_star import product_dimension, with_booking_periods
 from martwright.sources.schemas import SOURCE_TABLES
 from martwright.sources.tables import Sources
 from martwright.storage.warehouse import Warehouse
-from martwright.streaming.feed import BACKFILL_CUTS, backfill
+from martwright.streaming.feed import BACKFILL_CUTS, Feed
 from martwright.streaming.sinks import FirstArrivals
 
 
@@ -45,7 +45,7 @@ def stream_stage_order_lines(
     """Stream the order lines into a staging table that holds each exactly once, despite redelivery."""
     store = Warehouse(spark, warehouse).area("line_staging_stream")
     staged = FirstArrivals(store, "staged_order_lines", LINE_GRAIN)
-    backfill(Sources(spark, source_dir), "order_lines", store, staged.add, cuts)
+    Feed(store, "order_lines").backfill(Sources(spark, source_dir), staged.add, cuts)
     return staged.read()
 
 
@@ -59,7 +59,7 @@ def stream_daily_revenue(
     """Keep revenue by day and department current as lines arrive; a late line updates its own day."""
     sources, store = Sources(spark, source_dir), Warehouse(spark, warehouse).area("daily_revenue_stream")
     revenue = DailyRevenue(sources, store)
-    backfill(sources, "order_lines", store, revenue.add, cuts)
+    Feed(store, "order_lines").backfill(sources, revenue.add, cuts)
     return revenue.summary.read().selectExpr(
         *revenue.grain, "row_count AS line_count", "quantity_sum AS quantity", "amount_sum AS revenue"
     )

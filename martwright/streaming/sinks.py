@@ -1,6 +1,7 @@
 """Stored tables that take in a batch at a cost that follows the batch, not the table."""
 
 from collections.abc import Callable
+from datetime import timedelta
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -34,7 +35,9 @@ class FirstArrivals:
 
     def add(self, batch: DataFrame) -> None:
         rows = batch.withColumns({"logged_month": month_of("logged_at"), "load_no": F.lit(self.last_load + 1)})
-        self.table.append(self._unseen(rows).distinct())
+        if self.table.exists:
+            rows = rows.join(self.logged_near(rows), self.key, "left_anti")
+        self.table.append(rows.distinct())
 
     def since(self, load_no: int) -> DataFrame:
         """The rows brought by the loads after ``load_no``."""
@@ -43,14 +46,13 @@ class FirstArrivals:
     def read(self) -> DataFrame:
         return self.table.read().drop("logged_month", "load_no")
 
-    def _unseen(self, rows: DataFrame) -> DataFrame:
-        if not self.table.exists:
-            return rows
-        months, first, last = rows.agg(F.collect_set("logged_month"), F.min("logged_at"), F.max("logged_at")).first()
-        if not months:
-            return rows
-        known = self.table.read(months).where(F.col("logged_at").between(instant(first), instant(last)))
-        return rows.join(known, self.key, "left_anti")
+    def logged_near(self, rows: DataFrame, margin: timedelta = timedelta(0)) -> DataFrame:
+        """The stored rows that may have been logged within ``margin`` of any of ``rows``, at most 28 days."""
+        bounds = [F.col("logged_at") - margin, F.col("logged_at"), F.col("logged_at") + margin]
+        months = F.concat(*(F.collect_set(month_of(bound)) for bound in bounds))
+        months, first, last = rows.agg(months, F.min(bounds[0]), F.max(bounds[-1])).first()
+        stored = self.table.read(months)
+        return stored.where(F.col("logged_at").between(instant(first), instant(last))) if months else stored
 
 
 class MergedRows:

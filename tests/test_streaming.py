@@ -2,7 +2,6 @@
 
 from collections import Counter
 from datetime import datetime, timedelta
-from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -17,22 +16,21 @@ from martwright.streaming.sinks import MergedRows
 from tests.comparison import assert_matches_definition, assert_same_rows
 
 
-def unruly_backfill(sources, table, store, sink, cuts):
+def unruly_backfill(feed, sources, sink, cuts):
     """Deliver random, overlapping parts, and fail the second batch after the sink has done its work."""
-    feed = Feed(store.spark, table, store.folder("landing"))
+    (table,) = feed.tables
     first, both, second = sources.read(table).randomSplit([1.0, 1.0, 1.0], seed=0)
-    drain = partial(feed.drain, progress=store.folder("progress"))
 
     def fail_afterwards(batch):
         sink(batch)
         raise RuntimeError("stopped before the batch was recorded")
 
-    feed.deliver(first.union(both))
-    drain(sink)
-    feed.deliver(second.union(both))
+    feed.deliver(table, first.union(both))
+    feed.drain(sink)
+    feed.deliver(table, second.union(both))
     with pytest.raises(StreamingQueryException, match="stopped before"):
-        drain(fail_afterwards)
-    drain(sink)
+        feed.drain(fail_afterwards)
+    feed.drain(sink)
 
 
 @pytest.mark.parametrize(
@@ -47,7 +45,7 @@ def unruly_backfill(sources, table, store, sink, cuts):
 )
 def test_order_redelivery_and_replay_do_not_matter(spark, awkward_sources, monkeypatch, name):
     job = all_jobs()[name]
-    monkeypatch.setattr(f"{job.__module__}.backfill", unruly_backfill)
+    monkeypatch.setattr(Feed, "backfill", unruly_backfill)
     assert_matches_definition(job, job(spark, awkward_sources), awkward_sources)
 
 
@@ -68,17 +66,20 @@ def test_a_line_waits_across_a_restart_and_none_is_lost(spark, table, tmp_path):
     def logged(hours):
         return datetime(2024, 1, 1) + timedelta(hours=hours)
 
+    store = Warehouse(spark, str(tmp_path))
+
     def deliver(lines, headers):
-        matcher = LineMatcher(Warehouse(spark, str(tmp_path)), state_partitions=2)
+        feed, matcher = Feed(store, ["order_lines", "order_headers"]), LineMatcher(store)
         line_rows = [(order, 1, *[None] * 6, logged(hours), None) for order, hours in lines.items()]
         header_rows = [(order, *[None] * 4, logged(hours), *[None] * 7) for order, hours in headers.items()]
-        matcher.lines.deliver(table(SOURCE_TABLES["order_lines"].columns, line_rows))
-        matcher.headers.deliver(table(SOURCE_TABLES["order_headers"].columns, header_rows))
-        matcher.catch_up()
-        return matcher.settle().select("order_id", "matched")
+        for name, rows in zip(feed.tables, (line_rows, header_rows)):
+            feed.deliver(name, table(SOURCE_TABLES[name].columns, rows))
+        feed.drain(matcher.add)
+        return matcher.read().select("order_id", "matched")
 
-    assert_same_rows(deliver({1: 0, 2: 0, 3: 0}, {1: 0}), [(1, True), (2, False), (3, False)])
+    assert_same_rows(deliver({1: -1, 2: -1, 3: -1}, {1: -1}), [(1, True), (2, False), (3, False)])
     in_time = [(1, True), (2, True), (3, False), (4, True)]
-    assert_same_rows(deliver({1: 0, 4: 500}, {2: 24, 3: 25, 4: 500}), in_time)
+    assert_same_rows(deliver({1: -1, 4: 500}, {2: 23, 3: 24, 4: 500}), in_time)
     assert_same_rows(deliver({5: 600}, {}), [*in_time, (5, False)])
-    assert_same_rows(deliver({1: 0, 6: 0}, {}), [*in_time, (5, False), (6, False)])
+    assert_same_rows(deliver({1: -1, 3: -1, 6: -1}, {}), [*in_time, (5, False), (6, False)])
+    assert_same_rows(store.read("held_lines").where("is_waiting").select("order_id"), [(5,)])
