@@ -121,9 +121,8 @@ def resolve_overlaps(periods: DataFrame, key: Names, values: Names, precedence:
         .groupBy(*key, "_level", "_block", "_first_tick", "_end_tick")
         .agg(F.max("_claim").alias("_claim"))
     )
-    boundaries = periods.select(
-        *key, "_origin", "_top_level", F.explode(F.array(VALID_FROM, VALID_TO)).alias("_at")
-    ).where("_at IS NOT NULL")
+    ends = F.explode(F.array(VALID_FROM, VALID_TO)).alias("_at")
+    boundaries = periods.select(*key, "_origin", "_top_level", ends).dropna(subset="_at").distinct()
     same_block = [F.col(f"point.{name}") == F.col(f"stretch.{name}") for name in (*key, "_level", "_block")]
     inside = F.expr("_tick >= _first_tick AND _tick < _end_tick")
     winners = (

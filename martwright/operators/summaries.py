@@ -1,5 +1,6 @@
 """Summary tables: building them, keeping them fresh, answering from them and choosing among them."""
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from itertools import combinations
@@ -92,16 +93,18 @@ def grain_name(grain: Sequence[str]) -> str:
     return ",".join(sorted(grain))
 
 
-def aggregate_sizes(df: DataFrame, grains: Sequence[Sequence[str]], exact: bool = True) -> DataFrame:
+def aggregate_sizes(
+    df: DataFrame, grains: Sequence[Sequence[str]], exact: bool = True, large: Names = ()
+) -> DataFrame:
     """Per ``grain``: the ``row_count`` its summary would have, ``fact_rows``, and the ``reduction``.
 
     Null is a value. Without ``exact`` the counts come from sketches, in one scan that shuffles no rows.
+    Exact counts shuffle much less if ``large`` names the dimensions that grow with the data.
     """
-    counted = _exact_sizes(df, grains) if exact else _estimated_sizes(df, grains)
+    counted = _exact_sizes(df, grains, as_list(large)) if exact else _estimated_sizes(df, grains)
     cells = ", ".join(f"'{grain_name(grain)}', _size_{number}" for number, grain in enumerate(grains))
-    return counted.selectExpr(f"stack({len(grains)}, {cells}) AS (grain, row_count)", "fact_rows").withColumn(
-        "reduction", F.try_divide("fact_rows", ROW_COUNT)
-    )
+    sizes = counted.selectExpr(f"stack({len(grains)}, {cells}) AS (grain, row_count)", "fact_rows")
+    return sizes.withColumn("reduction", F.try_divide("fact_rows", ROW_COUNT))
 
 
 def choose_aggregates(sizes: DataFrame, how_many: int) -> list[Pick]:
@@ -135,28 +138,32 @@ def _from_summary(measure: Measure) -> Column:
     raise ValueError(f"{measure.aggregate} of {name} cannot be rolled up; use the detail or a sketch.")
 
 
-def _exact_sizes(df: DataFrame, grains: Sequence[Sequence[str]]) -> DataFrame:
-    """Count each grain from the smallest of a chain of ever coarser distinct tables that covers it.
+def _exact_sizes(df: DataFrame, grains: Sequence[Sequence[str]], large: list[str]) -> DataFrame:
+    """Count the grains in families that have the same large dimensions.
 
-    The chain drops dimensions in the order in which the grains first mention them, so it shrinks
-    fastest if those with the most values come first.
+    A family's distinct rows are partitioned by those once, which brings together the rows that are
+    equal in any of its grains. The small dimensions bound how many distinct rows one such key can have.
     """
-    remaining = list(dict.fromkeys(name for grain in grains for name in grain))
-    parent = df.groupBy(*remaining).agg(F.count("*").alias("_rows"))
-    counts = [parent.agg(F.sum("_rows").alias("fact_rows"))]
-    pending = dict(enumerate(grains))
-    while pending:
-        here = {number: grain for number, grain in pending.items() if remaining[0] in grain}
-        if here:
-            cells = ", ".join(
-                ", ".join([str(number), *(f"`{name}`" if name in grain else "NULL" for name in remaining)])
-                for number, grain in here.items()
-            )
-            groups = parent.selectExpr(f"stack({len(here)}, {cells})").distinct()
-            counts.append(groups.groupBy(F.col("col0").alias("_number")).count())
-        pending = {number: grain for number, grain in pending.items() if number not in here}
-        remaining = remaining[1:]
-        parent = parent.groupBy(*remaining).agg(F.sum("_rows").alias("_rows"))
+    dimensions = list(dict.fromkeys(name for grain in grains for name in grain))
+    small = [name for name in dimensions if name not in large]
+    families = defaultdict(dict)
+    for number, grain in enumerate(grains):
+        families[tuple(name for name in large if name in grain)][number] = grain
+
+    finest = materialize(df.groupBy(*dimensions).agg(F.count("*").alias("_rows")))
+    counts = [finest.agg(F.sum("_rows").alias("fact_rows"))]
+    for shared, family in families.items():
+        rows = finest.select(*shared, *small)
+        if len(rows.columns) < len(dimensions):
+            rows = rows.distinct()
+        if shared:
+            rows = rows.repartition(*shared)
+        cells = ", ".join(
+            ", ".join([str(number), *(f"`{name}`" if name in grain else "NULL" for name in small)])
+            for number, grain in family.items()
+        )
+        groups = rows.selectExpr(*shared, f"stack({len(family)}, {cells})").distinct()
+        counts.append(groups.groupBy(F.col("col0").alias("_number")).count())
     sizes = [F.expr(f"coalesce(max(IF(_number = {n}, count, NULL)), 0) AS _size_{n}") for n in range(len(grains))]
     return union_all(counts).agg(F.expr("coalesce(max(fact_rows), 0) AS fact_rows"), *sizes)
 

@@ -35,9 +35,10 @@ class FirstArrivals:
 
     def add(self, batch: DataFrame) -> None:
         rows = batch.withColumns({"logged_month": month_of("logged_at"), "load_no": F.lit(self.last_load + 1)})
+        new = rows.distinct()
         if self.table.exists:
-            rows = rows.join(self.logged_near(rows), self.key, "left_anti")
-        self.table.append(rows.distinct())
+            new = lookup(new, self.logged_near(rows).select(*self.key), self.key, "left_anti")
+        self.table.append(new)
 
     def since(self, load_no: int) -> DataFrame:
         """The rows brought by the loads after ``load_no``."""
