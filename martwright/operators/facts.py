@@ -196,8 +196,8 @@ def allocate(
         in_order(lines.withColumn("_weight", F.greatest(as_column(weight), F.lit(0))), key, order)
         .scan(_weight_so_far=running_sum("_weight"), _lines_so_far=running_count())
         .totals(_all_weight=F.sum("_weight"), _all_lines=F.count("*"))
+        .join(headers.select(*key, F.col(amount).alias("_amount")))
         .rows()
-        .join(headers.select(*key, F.col(amount).alias("_amount")), key)
         .selectExpr(
             "*",
             "CAST(_amount * 100 AS DECIMAL(18, 0)) AS _cents",

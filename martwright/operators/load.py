@@ -29,14 +29,14 @@ class Cleaning:
     """How one typed column is made from the raw text in ``source``.
 
     ``parse`` is given the stripped text and returns null if it does not fit, which fails the rule.
-    Where a null result can be right, ``fits`` judges the text instead. Missing text passes unless
-    the column is ``required``.
+    Where a null value can be right, ``parse`` returns a struct and the value is its ``field``.
+    Missing text passes unless the column is ``required``.
     """
 
     source: str
     parse: Callable[[Column], Column]
     required: bool = False
-    fits: Callable[[Column], Column] | None = None
+    field: str | None = None
 
 
 def extract_increment(df: DataFrame, column: str, after: object = None, upto: object = None) -> DataFrame:
@@ -67,13 +67,19 @@ def standardize(df: DataFrame, rules: Mapping[str, Cleaning], padding: str = " \
     """
     sources = list(dict.fromkeys(rule.source for rule in rules.values()))
     texts = {f"_text_{name}": stripped(rule.source, padding) for name, rule in rules.items()}
-    values, failures = {}, {}
-    for (name, rule), text in zip(rules.items(), map(F.col, texts)):
-        values[name] = rule.parse(text)
-        fits = rule.fits(text) if rule.fits else F.col(name).isNotNull()
-        failures[name] = F.when(text.isNull(), rule.required).otherwise(~fits)
-    cleaned = df.withColumns({**texts, "raw": F.struct(*sources)}).drop(*sources).withColumns(values)
-    judged = materialize(cleaned.withColumn(FAILED_RULES, names_where(failures)).drop(*texts))
+    values = {name: rule.parse(F.col(f"_text_{name}")) for name, rule in rules.items()}
+    failures = {
+        name: F.col(name).isNull() & (F.col(f"_text_{name}").isNotNull() | rule.required)
+        for name, rule in rules.items()
+    }
+    judged = materialize(
+        df.withColumns({**texts, "raw": F.struct(*sources)})
+        .drop(*sources)
+        .withColumns(values)
+        .withColumn(FAILED_RULES, names_where(failures))
+        .withColumns({name: F.col(name)[rule.field] for name, rule in rules.items() if rule.field})
+        .drop(*texts)
+    )
     passed = F.size(FAILED_RULES) == 0
     return Screened(judged.where(passed).drop("raw", FAILED_RULES), judged.where(~passed))
 
@@ -89,14 +95,17 @@ def latest_per_key(df: DataFrame, key: Names, order: Names) -> DataFrame:
 
 
 def snapshot_diff(old: DataFrame, new: DataFrame, key: Names) -> DataFrame:
-    """The changes that turn one full extract into the next; both must have one row per key.
+    """The changes that turn one full extract into the next. Each has one row per key, or copies of it.
 
-    ``op`` is I, U or D. The other columns hold the new values, null for a delete.
+    ``op`` is I, U or D. The other columns hold the new values, null for a delete. One aggregation
+    both removes the copies and pairs the rows.
     """
     key = as_list(key)
-    values = other_columns(new, key)
-    both = old.select(*key, F.struct(*values).alias("_old")).join(
-        new.select(*key, F.struct(*values).alias("_new")), key, "full"
+    values = F.struct(*other_columns(new, key))
+    both = (
+        union_all([old.select(*key, values.alias("_old")), new.select(*key, values.alias("_new"))])
+        .groupBy(*key)
+        .agg(*(F.first(side, ignorenulls=True).alias(side) for side in ("_old", "_new")))
     )
     op = F.when(F.col("_old").isNull(), INSERT).when(F.col("_new").isNull(), DELETE).otherwise(UPDATE)
     return both.where("NOT _old <=> _new").select(*key, op.alias(OP), "_new.*")

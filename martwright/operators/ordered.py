@@ -112,6 +112,14 @@ class OrderedRows:
         sliced = None if self.sliced is None else hot_key_totals(self.sliced, self.key, totals)
         return replace(self, ordinary=window_totals(self.ordinary, self.key, totals), sliced=sliced)
 
+    def join(self, per_key: DataFrame) -> "OrderedRows":
+        """Inner-join a table with one row per key. The rows stay put: the few hot keys' partners are broadcast."""
+        sliced = self.sliced
+        if sliced is not None:
+            hot_keys = F.broadcast(sliced.select(*self.key).distinct())
+            sliced = sliced.join(F.broadcast(per_key.join(hot_keys, self.key, "left_semi")), self.key)
+        return replace(self, ordinary=self.ordinary.join(per_key, self.key), sliced=sliced)
+
     def where(self, condition: Column | str) -> "OrderedRows":
         """Keep some rows; later scans see only those."""
         sliced = None if self.sliced is None else self.sliced.where(condition)

@@ -33,11 +33,7 @@ ACCOUNT_CLEANING = {
     "segment": Cleaning("segment", lambda text: recode(lower_ascii(text), _SEGMENT_CODES)),
     "credit_limit": Cleaning("credit_limit", _credit_limit),
     "opened_on": Cleaning("opened_on", _opening_date),
-    "terms_days": Cleaning(
-        "extra",
-        lambda text: parse_json_object(text, _EXTRA)["terms_days"],
-        fits=lambda text: parse_json_object(text, _EXTRA).isNotNull(),
-    ),
+    "terms_days": Cleaning("extra", lambda text: parse_json_object(text, _EXTRA), field="terms_days"),
 }
 
 

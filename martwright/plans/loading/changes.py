@@ -32,18 +32,16 @@ def latest_order_status(spark: SparkSession, source_dir: str) -> DataFrame:
 def diff_account_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The inserts, updates and deletes between each system's successive full extracts.
 
-    Each extract is also entered under the date of its successor, so one join compares all the pairs.
+    Each extract is also entered under the date of its successor, so one pass compares all the pairs.
     """
-    sources = Sources(spark, source_dir)
+    accounts = Sources(spark, source_dir).read("account_extracts")
     extract = ["source_system", "extract_date"]
     in_turn = Window.partitionBy("source_system").orderBy("extract_date")
     schedule = (
-        sources.read("account_extracts")
-        .select(*extract)
+        accounts.select(*extract)
         .distinct()
         .withColumns({"earlier": F.lag("extract_date").over(in_turn), "later": F.lead("extract_date").over(in_turn)})
     )
-    accounts = sources.distinct("account_extracts")
     dated = accounts.join(broadcast_if_fits(schedule, beside=accounts), extract)
     old = dated.dropna(subset="later").withColumn("extract_date", F.col("later")).select(*accounts.columns)
     new = dated.dropna(subset="earlier").select(*accounts.columns)

@@ -74,7 +74,7 @@ def incremental_load_with_restart(
     store = Warehouse(spark, warehouse)
 
     def resume(stop_in: int | None) -> StoredTable:
-        load = IncrementalLoad(moves, "logged_at", store.table("staged_stock_moves", "batch_id"))
+        load = IncrementalLoad(moves, "logged_at", store.table("staged_stock_moves", "batch_id", rebalance=False))
         for mark in [*marks[len(load.batches) :], None]:
             load.stage(mark)
             if load.next_batch == stop_in:

@@ -81,7 +81,7 @@ def stage_json_payments(spark: SparkSession, source_dir: str, warehouse: str | N
 
 
 def _stage(area: Warehouse, lines: DataFrame, parsed: Screened) -> DataFrame:
-    staged, quarantine = area.table("staged", "load_id"), area.table("quarantine", "load_id")
+    staged, quarantine = (area.table(name, "load_id", rebalance=False) for name in ("staged", "quarantine"))
     files = lines.select("file_name").distinct()
     side_by_side(
         partial(_replace_files, staged, files, parsed.rows), partial(_replace_files, quarantine, files, parsed.rejects)

@@ -37,9 +37,9 @@ class AccountCore:
 
     def __init__(self, store: Warehouse):
         self.staged, self.quarantine, self.changes = (
-            store.table(name, "extract_date") for name in ("staged", "quarantine", "changes")
+            store.table(name, "extract_date", rebalance=False) for name in ("staged", "quarantine", "changes")
         )
-        self.history = store.table("history", IS_CURRENT)
+        self.history = store.table("history", IS_CURRENT, rebalance=False)
         self.history.declare(HISTORY_COLUMNS)
 
     @property

@@ -14,6 +14,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The rows of one key compress unusually well, so a hot partition looks smaller than it is.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Loads repeat the same steps batch after batch; keep their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",

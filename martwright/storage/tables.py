@@ -10,6 +10,7 @@ what it holds never disagree. Nothing is deleted, and a table has one writer at
 import json
 import uuid
 from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field
 from typing import Any
@@ -20,11 +21,14 @@ from pyspark.sql.types import StructType
 
 from martwright.errors import LoadOrderError
 from martwright.storage.files import Folder
+from martwright.storage.sizes import input_bytes
 
 Audit = Callable[[DataFrame], None]
 
 _COMPACT_AFTER = 64
-_WRITE_ID = "write_id"
+# Spark takes these folders for the values of a partition column, which readers then leave out.
+_WRITTEN = "write_id=w"
+_COMPACTED = "write_id=c"
 _UNPARTITIONED = ""
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -39,18 +43,28 @@ class Version:
     folders: dict[str, list[str]] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
 
+    def folders_of(self, partitions: Iterable[object] | None = None) -> list[str]:
+        """The folders of some partitions, by default of all."""
+        labels = self.folders if partitions is None else sorted({_label(value) for value in partitions})
+        return [folder for label in labels for folder in self.folders.get(label, [])]
+
 
 class StoredTable:
     """A table under ``path``, optionally partitioned by one date, integer, boolean or text column.
 
+    Rows are rebalanced by partition before they are written, which gathers a small partition into one
+    file and spreads a large one over many tasks. Turn ``rebalance`` off if a write only ever fills one
+    or two partitions.
+
     A handle stays on the version it first saw and on those it commits itself. Every way of writing
     takes ``audit``, which is given the written rows and may raise to keep them from being committed,
     and further keywords, which are merged into the table's notes.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None, rebalance: bool = True):
         self.spark = spark
         self.path = path
+        self.rebalance = rebalance
         self._commits = Folder(spark, f"{path}/_commits")
         self._current = self._load(self._latest_version())
         self.partition_by = self._current.partition_by if self.exists else partition_by
@@ -72,13 +86,7 @@ class StoredTable:
         state = self._current if version is None else self._load(version)
         if state.schema is None:
             raise LoadOrderError(f"Nothing has been written to {self.path} yet.")
-        labels = state.folders if partitions is None else sorted({_label(value) for value in partitions})
-        paths = [f"{self.path}/{folder}" for label in labels for folder in state.folders.get(label, [])]
-        schema = StructType.fromJson(state.schema)
-        reader = self.spark.read.schema(schema)
-        if paths:
-            reader = reader.option("basePath", self.path)
-        return reader.parquet(*paths).select(*schema.names)
+        return self._read_folders(state.folders_of(partitions), StructType.fromJson(state.schema))
 
     def read_or(self, like: DataFrame) -> DataFrame:
         """As ``read``, but before the first write, no rows with the columns of ``like``."""
@@ -91,26 +99,16 @@ class StoredTable:
 
     def write(self, df: DataFrame, audit: Audit | None = None, **notes: Any) -> None:
         """Replace all rows."""
-        self.replace(df, self._current.folders, audit, **notes)
+        self._exchange(self._current.folders_of(), df, audit, notes)
 
     def append(self, df: DataFrame, audit: Audit | None = None, **notes: Any) -> None:
-        """Add rows. A partition that many appends have scattered is rewritten in one piece."""
-        self.replace(df, (), audit, **notes)
+        """Add rows. Once many appends have gathered in a partition, they are compacted."""
+        self._exchange([], df, audit, notes)
         self.compact(_COMPACT_AFTER)
 
-    def replace(
-        self, df: DataFrame, partitions: Iterable[object], audit: Audit | None = None, **notes: Any
-    ) -> None:
+    def replace(self, df: DataFrame, partitions: Iterable[object], audit: Audit | None = None, **notes: Any) -> None:
         """Empty ``partitions`` and add the rows of ``df``. All other files stay as they are."""
-        batch = f"{_WRITE_ID}=w{uuid.uuid4().hex}"
-        added = self._write_files(df, batch)
-        if audit:
-            audit(self.spark.read.schema(df.schema).parquet(f"{self.path}/{batch}"))
-        emptied = {_label(value) for value in partitions}
-        folders = {label: kept for label, kept in self._current.folders.items() if label not in emptied}
-        for label, folder in added.items():
-            folders[label] = [*folders.get(label, []), folder]
-        self._commit(df.schema.jsonValue(), folders, notes)
+        self._exchange(self._current.folders_of(partitions), df, audit, notes)
 
     def note(self, **notes: Any) -> None:
         """Commit notes without changing any row."""
@@ -127,20 +125,43 @@ class StoredTable:
 
     def stored_bytes(self) -> int:
         """The size of the current version's files."""
-        folders = [folder for listed in self._current.folders.values() for folder in listed]
-        return sum(Folder(self.spark, f"{self.path}/{folder}").total_bytes() for folder in folders)
+        return input_bytes(self.read())
 
     def superseded_folders(self) -> list[str]:
         """The written folders that the current version does not use. They can go once no job needs them."""
-        in_use = {folder.split("/")[0] for listed in self._current.folders.values() for folder in listed}
-        written = [name for name in Folder(self.spark, self.path).names() if name.startswith(_WRITE_ID)]
+        in_use = {folder.split("/")[0] for folder in self._current.folders_of()}
+        written = [name for name in Folder(self.spark, self.path).names() if name.startswith((_WRITTEN, _COMPACTED))]
         return [f"{self.path}/{name}" for name in written if name not in in_use]
 
     def compact(self, max_folders: int = 1) -> None:
-        """Rewrite the partitions that appends have scattered over more than ``max_folders`` folders."""
-        scattered = [label for label, listed in self._current.folders.items() if len(listed) > max_folders]
+        """Join up the writes to each partition that has more than ``max_folders``; no row is compacted twice."""
+        scattered = []
+        for folders in self._current.folders.values():
+            loose = [folder for folder in folders if folder.startswith(_WRITTEN)]
+            if len(loose) > max_folders:
+                scattered += loose
         if scattered:
-            self.replace(self.read(scattered), scattered)
+            rows = self._read_folders(scattered, StructType.fromJson(self._current.schema))
+            self._exchange(scattered, rows, audit=None, notes={}, prefix=_COMPACTED)
+
+    def _exchange(
+        self, old_folders: list[str], df: DataFrame, audit: Audit | None, notes: dict[str, Any], prefix: str = _WRITTEN
+    ) -> None:
+        """Commit a version in which the rows of ``df`` take the place of ``old_folders``."""
+        added = self._write_files(df, prefix + uuid.uuid4().hex)
+        if audit:
+            audit(self._read_folders(added.values(), df.schema))
+        folders, dropped = defaultdict(list), set(old_folders)
+        held = [(label, folder) for label, listed in self._current.folders.items() for folder in listed]
+        for label, folder in [*held, *added.items()]:
+            if folder not in dropped:
+                folders[label].append(folder)
+        self._commit(df.schema.jsonValue(), dict(folders), notes)
+
+    def _read_folders(self, folders: Iterable[str], schema: StructType) -> DataFrame:
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        options = {"basePath": self.path} if paths else {}
+        return self.spark.read.schema(schema).options(**options).parquet(*paths).select(*schema.names)
 
     def _write_files(self, df: DataFrame, batch: str) -> dict[str, str]:
         """Write ``df`` into the new folder ``batch``; returns the folder made for each partition."""
@@ -148,8 +169,9 @@ class StoredTable:
         if self.partition_by is None:
             df.write.parquet(path)
             return {_UNPARTITIONED: batch}
-        # Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
-        df.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by).parquet(path)
+        if self.rebalance:
+            df = df.hint("rebalance", self.partition_by)
+        df.write.partitionBy(self.partition_by).parquet(path)
         prefix = f"{self.partition_by}="
         names = [name for name in Folder(self.spark, path).names() if name.startswith(prefix)]
         return {unquote(name.removeprefix(prefix)): f"{batch}/{name}" for name in names}

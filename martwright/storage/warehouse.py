@@ -35,8 +35,8 @@ class Warehouse:
         """A subfolder, as a warehouse of its own."""
         return Warehouse(self.spark, self.folder(name))
 
-    def table(self, name: str, partition_by: str | None = None) -> StoredTable:
-        return StoredTable(self.spark, self.folder(name), partition_by)
+    def table(self, name: str, partition_by: str | None = None, rebalance: bool = True) -> StoredTable:
+        return StoredTable(self.spark, self.folder(name), partition_by, rebalance)
 
     def keyed_table(self, name: str, key: Names, buckets: int) -> KeyedTable:
         return KeyedTable(self.spark, self.folder(name), key, buckets)

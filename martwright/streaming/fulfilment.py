@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.functions.calendar import Period
 from martwright.plans.job import job
 from martwright.sources.tables import Sources
+from martwright.storage.sizes import partition_period
 from martwright.storage.warehouse import Warehouse
 from martwright.streaming.feed import BACKFILL_CUTS, Feed
 from martwright.streaming.sinks import FirstArrivals, MergedRows
@@ -19,8 +21,8 @@ class FulfilmentState:
     the order's earlier events being read again.
     """
 
-    def __init__(self, store: Warehouse):
-        self.events = FirstArrivals(store, "counted_events", "event_id")
+    def __init__(self, store: Warehouse, period: Period = "day"):
+        self.events = FirstArrivals(store, "counted_events", "event_id", period)
         self.snapshot = MergedRows(store, "fulfilment_state", "order_id", _merged)
 
     def add(self, batch: DataFrame) -> None:
@@ -47,7 +49,7 @@ def stream_fulfilment_state(
 ) -> DataFrame:
     """Keep each order's milestones and status up to date as its events arrive, in whatever order."""
     sources, store = Sources(spark, source_dir), Warehouse(spark, warehouse).area("fulfilment_stream")
-    state = FulfilmentState(store)
+    state = FulfilmentState(store, partition_period(sources.read("order_milestones")))
     Feed(store, "order_milestones").backfill(sources, state.add, cuts)
     return state.read()
 

@@ -6,12 +6,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions.calendar import instant
+from martwright.functions.calendar import Period, instant
 from martwright.functions.columns import union_all
 from martwright.plans.facts.sales import LINE_GRAIN
 from martwright.plans.job import job
 from martwright.sources.tables import Sources
 from martwright.storage.scratch import materialize
+from martwright.storage.sizes import partition_period
 from martwright.storage.warehouse import Warehouse, side_by_side
 from martwright.streaming.feed import BACKFILL_CUTS, SOURCE_TABLE, Feed
 from martwright.streaming.sinks import FirstArrivals
@@ -30,10 +31,10 @@ class LineMatcher:
     Joining batch by batch removes copies before they move, and lets a huge order be split.
     """
 
-    def __init__(self, store: Warehouse, within: timedelta = timedelta(hours=24)):
-        self.headers = FirstArrivals(store, "arrived_headers", "order_id")
-        self.matched = FirstArrivals(store, "matched_lines", LINE_GRAIN)
-        self.held = store.table("held_lines", partition_by="is_waiting")
+    def __init__(self, store: Warehouse, period: Period = "day", within: timedelta = timedelta(hours=24)):
+        self.headers = FirstArrivals(store, "arrived_headers", "order_id", period)
+        self.matched = FirstArrivals(store, "matched_lines", LINE_GRAIN, period)
+        self.held = store.table("held_lines", partition_by="is_waiting", rebalance=False)
         self.within = within
 
     def add(self, batch: DataFrame) -> None:
@@ -80,7 +81,7 @@ def stream_join_lines_to_orders(
     spark: SparkSession, source_dir: str, warehouse: str | None = None, cuts: tuple[str, ...] = BACKFILL_CUTS
 ) -> DataFrame:
     """Join lines to headers as both arrive, holding back lines whose header is not logged within a day."""
-    store = Warehouse(spark, warehouse).area("order_join_stream")
-    matcher = LineMatcher(store)
-    Feed(store, ["order_lines", "order_headers"]).backfill(Sources(spark, source_dir), matcher.add, cuts)
+    sources, store = Sources(spark, source_dir), Warehouse(spark, warehouse).area("order_join_stream")
+    matcher = LineMatcher(store, partition_period(sources.read("order_lines")))
+    Feed(store, ["order_lines", "order_headers"]).backfill(sources, matcher.add, cuts)
     return matcher.read()

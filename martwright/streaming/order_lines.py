@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.functions.calendar import Period
 from martwright.operators.model import Star
 from martwright.operators.summaries import build_aggregate, refresh_aggregate
 from martwright.plans.facts.sales import LINE_GRAIN
@@ -10,6 +11,7 @@ from martwright.plans.job import job
 from martwright.plans.order_star import product_dimension, with_booking_periods
 from martwright.sources.schemas import SOURCE_TABLES
 from martwright.sources.tables import Sources
+from martwright.storage.sizes import partition_period
 from martwright.storage.warehouse import Warehouse
 from martwright.streaming.feed import BACKFILL_CUTS, Feed
 from martwright.streaming.sinks import FirstArrivals
@@ -21,9 +23,9 @@ class DailyRevenue:
     grain = ("booked_date", "department_id")
     measures = ("quantity", "amount")
 
-    def __init__(self, sources: Sources, store: Warehouse):
+    def __init__(self, sources: Sources, store: Warehouse, period: Period = "day"):
         self.products = product_dimension(sources)
-        self.lines = FirstArrivals(store, "counted_lines", LINE_GRAIN)
+        self.lines = FirstArrivals(store, "counted_lines", LINE_GRAIN, period)
         self.summary = store.table("daily_revenue")
 
     def add(self, batch: DataFrame) -> None:
@@ -43,9 +45,9 @@ def stream_stage_order_lines(
     spark: SparkSession, source_dir: str, warehouse: str | None = None, cuts: tuple[str, ...] = BACKFILL_CUTS
 ) -> DataFrame:
     """Stream the order lines into a staging table that holds each exactly once, despite redelivery."""
-    store = Warehouse(spark, warehouse).area("line_staging_stream")
-    staged = FirstArrivals(store, "staged_order_lines", LINE_GRAIN)
-    Feed(store, "order_lines").backfill(Sources(spark, source_dir), staged.add, cuts)
+    sources, store = Sources(spark, source_dir), Warehouse(spark, warehouse).area("line_staging_stream")
+    staged = FirstArrivals(store, "staged_order_lines", LINE_GRAIN, partition_period(sources.read("order_lines")))
+    Feed(store, "order_lines").backfill(sources, staged.add, cuts)
     return staged.read()
 
 
@@ -58,7 +60,7 @@ def stream_daily_revenue(
 ) -> DataFrame:
     """Keep revenue by day and department current as lines arrive; a late line updates its own day."""
     sources, store = Sources(spark, source_dir), Warehouse(spark, warehouse).area("daily_revenue_stream")
-    revenue = DailyRevenue(sources, store)
+    revenue = DailyRevenue(sources, store, partition_period(sources.read("order_lines")))
     Feed(store, "order_lines").backfill(sources, revenue.add, cuts)
     return revenue.summary.read().selectExpr(
         *revenue.grain, "row_count AS line_count", "quantity_sum AS quantity", "amount_sum AS revenue"

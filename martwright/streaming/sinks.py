@@ -4,11 +4,11 @@ from collections.abc import Callable
 from datetime import timedelta
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.calendar import instant, month_of
-from martwright.functions.columns import Names, as_list
+from martwright.functions.calendar import Period, instant, period_number, period_start, seconds_between, start_of
+from martwright.functions.columns import ColumnOrName, Names, as_list
 from martwright.operators.skew import broadcast_if_fits, lookup
 from martwright.storage.sizes import input_bytes
 from martwright.storage.warehouse import Warehouse
@@ -21,39 +21,52 @@ class FirstArrivals:
     """A table that takes in only the rows it does not hold yet, however late or often they come.
 
     Copies of a row share its ``logged_at``, so a batch is compared only with the stored rows logged
-    within its own span of time. Each row carries the ``load_no`` that brought it, from which a
-    consumer can take the rows it has not seen.
+    within its own span of time. The table is partitioned by logging ``period``, which the first write
+    fixes. Each row carries the ``load_no`` that brought it, by which a consumer finds what is new.
     """
 
-    def __init__(self, store: Warehouse, name: str, key: Names):
-        self.table = store.table(name, partition_by="logged_month")
+    def __init__(self, store: Warehouse, name: str, key: Names, period: Period):
+        self.table = store.table(name, partition_by="logged_period")
         self.key = as_list(key)
+        self.period = self.table.notes.get("period", period)
 
     @property
     def last_load(self) -> int:
         return self.table.version
 
     def add(self, batch: DataFrame) -> None:
-        rows = batch.withColumns({"logged_month": month_of("logged_at"), "load_no": F.lit(self.last_load + 1)})
-        new = rows.distinct()
+        new = batch.distinct()
         if self.table.exists:
-            new = lookup(new, self.logged_near(rows).select(*self.key), self.key, "left_anti")
-        self.table.append(new)
+            new = lookup(new, self.logged_near(batch).select(*self.key), self.key, "left_anti")
+        bookkeeping = {
+            "load_no": F.lit(self.last_load + 1),
+            "logged_period": start_of("logged_at", self.period),
+            # Spark skips Parquet row groups by a range of numbers, but not of zoneless timestamps.
+            "logged_second": _second_of("logged_at"),
+        }
+        self.table.append(new.withColumns(bookkeeping), period=self.period)
+
+    def read(self) -> DataFrame:
+        return self.table.read().drop("load_no", "logged_period", "logged_second")
 
     def since(self, load_no: int) -> DataFrame:
         """The rows brought by the loads after ``load_no``."""
         return self.table.read(self.table.changed_since(load_no)).where(F.col("load_no") > load_no)
 
-    def read(self) -> DataFrame:
-        return self.table.read().drop("logged_month", "load_no")
-
     def logged_near(self, rows: DataFrame, margin: timedelta = timedelta(0)) -> DataFrame:
-        """The stored rows that may have been logged within ``margin`` of any of ``rows``, at most 28 days."""
-        bounds = [F.col("logged_at") - margin, F.col("logged_at"), F.col("logged_at") + margin]
-        months = F.concat(*(F.collect_set(month_of(bound)) for bound in bounds))
-        months, first, last = rows.agg(months, F.min(bounds[0]), F.max(bounds[-1])).first()
-        stored = self.table.read(months)
-        return stored.where(F.col("logged_at").between(instant(first), instant(last))) if months else stored
+        """The stored rows that may have been logged within ``margin`` of any of ``rows``."""
+        earliest, latest = F.col("logged_at") - margin, F.col("logged_at") + margin
+        spanned = F.sequence(period_number(earliest, self.period), period_number(latest, self.period))
+        periods, first, last = (
+            rows.select("logged_at", F.explode(spanned).alias("number"))
+            .agg(
+                F.collect_set(period_start("number", self.period)),
+                _second_of(F.min(earliest)),
+                _second_of(F.max(latest)),
+            )
+            .first()
+        )
+        return self.table.read(periods).where(F.col("logged_second").between(first, last))
 
 
 class MergedRows:
@@ -66,7 +79,7 @@ class MergedRows:
 
     def __init__(self, store: Warehouse, name: str, key: Names, merge: Callable[[DataFrame], DataFrame]):
         self.table = store.table(name)
-        self.pending = store.table(f"{name}_pending", partition_by="table_version")
+        self.pending = store.table(f"{name}_pending", partition_by="table_version", rebalance=False)
         self.key = as_list(key)
         self.merge = merge
 
@@ -102,3 +115,7 @@ class MergedRows:
 
     def _pending_rows(self) -> DataFrame:
         return self.pending.read([self.table.version]).drop("table_version")
+
+
+def _second_of(moment: ColumnOrName) -> Column:
+    return seconds_between(instant("1970-01-01"), moment)

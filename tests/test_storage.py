@@ -72,7 +72,10 @@ def test_compaction_keeps_the_rows_in_fewer_files(store, sales):
         stored.append(sales((JANUARY, amount)))
     stored.compact()
     assert_same_rows(stored.read(), [(JANUARY, amount) for amount in range(3)])
-    assert len(stored.read().inputFiles()) == 1
+    (compacted,) = stored.read().inputFiles()
+    stored.append(sales((JANUARY, 3)))
+    stored.compact()
+    assert compacted in stored.read().inputFiles()
 
 
 def test_an_update_rewrites_only_the_buckets_of_its_keys(spark, store):

@@ -7,12 +7,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from martwright.operators.workload import measure_query
 from martwright.plans.job import all_jobs
 from martwright.sources.schemas import SOURCE_TABLES
 from martwright.storage.warehouse import Warehouse
 from martwright.streaming.feed import Feed
 from martwright.streaming.order_join import LineMatcher
-from martwright.streaming.sinks import MergedRows
+from martwright.streaming.sinks import FirstArrivals, MergedRows
 from tests.comparison import assert_matches_definition, assert_same_rows
 
 
@@ -49,6 +50,18 @@ def test_order_redelivery_and_replay_do_not_matter(spark, awkward_sources, monke
     assert_matches_definition(job, job(spark, awkward_sources), awkward_sources)
 
 
+def test_a_batch_is_compared_only_with_rows_logged_around_its_own(spark, tmp_path):
+    def logged_in_hour(hour):
+        logged_at = f"TIMESTAMP_NTZ '2024-01-01' + make_dt_interval(0, {hour}, id % 60) AS logged_at"
+        return spark.range(hour * 60, hour * 60 + 60).selectExpr("id", logged_at)
+
+    arrivals = FirstArrivals(Warehouse(spark, str(tmp_path)), "arrivals", "id", "day")
+    for hour in (1, 2, 3, 2):
+        arrivals.add(logged_in_hour(hour))
+    assert arrivals.read().count() == 180
+    assert measure_query(arrivals.logged_near(logged_in_hour(2))).rows_read == 60
+
+
 def test_small_batches_do_not_rewrite_a_large_table(spark, tmp_path):
     def counts():
         store = Warehouse(spark, str(tmp_path))
