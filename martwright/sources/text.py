@@ -20,6 +20,7 @@ from martwright.storage.scratch import materialize
 RAW_RECORD = "raw_record"
 
 _CSV_FIELD = '(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_CSV_OUTPUT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 _TIME_TYPES = (T.DateType, T.TimestampNTZType, T.TimestampType)
 
 
@@ -35,6 +36,20 @@ def read_source(spark: SparkSession, path: str, fmt: str, schema: T.StructType)
     return parse(spark.read.text(path).select(file_name, "value"), "value", schema)
 
 
+def write_extract(df: DataFrame, path: str, fmt: str) -> T.StructType:
+    """Write ``df`` to a new folder, and return the schema under which ``read_source`` reads it back.
+
+    CSV is read line by line and has no empty text, so use JSON or Parquet for free text.
+    """
+    times = [field.name for field in df.schema if isinstance(field.dataType, T.TimestampNTZType | T.TimestampType)]
+    rows = df if fmt == "parquet" else df.withColumns({name: F.col(name).cast("string") for name in times})
+    rows.write.save(path, fmt, **(_CSV_OUTPUT if fmt == "csv" else {}))
+    with_fraction = {"pattern": ISO_TIMESTAMP + r"(\.[0-9]{1,6})?"}
+    return T.StructType(
+        [T.StructField(f.name, f.dataType, metadata=with_fraction if f.name in times else None) for f in df.schema]
+    )
+
+
 def parse_csv_lines(lines: DataFrame, text: str, schema: T.StructType) -> Screened:
     """Parse one CSV record per row. Empty lines, lines starting with # and the header are skipped.
 

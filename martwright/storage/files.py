@@ -19,9 +19,6 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
-    def total_bytes(self) -> int:
-        return self._files.getContentSummary(self._path).getLength()
-
     def has(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 

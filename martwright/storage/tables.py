@@ -2,7 +2,7 @@
 
 Plain Parquet has no transactions, and a job cannot overwrite a folder that it is reading. So each
 write goes to a new folder, and a small numbered JSON file then lists the folders that make up the
-table. Readers see the old rows until that file exists, and a job that stops earlier leaves no trace.
+table. Readers see the old rows until that file exists, so a job that stops earlier changes nothing.
 The file also carries the writer's notes, such as a high-water mark, so a table and the record of
 what it holds never disagree. Nothing is deleted, and a table has one writer at a time.
 """

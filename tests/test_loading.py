@@ -14,9 +14,10 @@ from pyspark.sql.types import StructType
 from martwright.errors import ConfigurationError
 from martwright.functions.columns import union_all
 from martwright.operators.load import Cleaning, apply_changes, extract_increment, snapshot_diff, standardize
+from martwright.plans.loading.transfer import export_order_lines
 from martwright.sources import jdbc
 from martwright.sources.text import parse_csv_lines, read_source
-from tests.comparison import assert_same_rows
+from tests.comparison import ask, assert_same_rows
 
 extracts = st.dictionaries(st.integers(0, 40), st.sampled_from([None, "", "a", "A"]), min_size=15)
 csv_cells = st.text(alphabet='a", \\\n\r#é', max_size=5)
@@ -45,6 +46,12 @@ def test_read_source_takes_parquet_as_it_is(spark, small_sources):
     assert rejects.isEmpty()
 
 
+def test_every_export_comes_back_intact(spark, awkward_sources):
+    ((line_count,),) = ask(awkward_sources, "SELECT count(*) FROM (SELECT DISTINCT * FROM order_lines)")
+    exports = export_order_lines(spark, awkward_sources).select("format", "row_count", "is_intact")
+    assert_same_rows(exports, [(fmt, line_count, True) for fmt in ("csv", "json", "parquet")])
+
+
 @given(st.lists(st.tuples(csv_cells, csv_cells), min_size=60))
 def test_csv_text_comes_back_as_written(table, records):
     lines = []
