@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.ordered import in_order, running_count
-from martwright.operators.skew import lookup
+from martwright.operators.skew import broadcast_if_fits, lookup
 from martwright.session import shuffle_partitions
 from martwright.storage.scratch import materialize, scratch_table
 
@@ -25,13 +25,13 @@ def pair_affinity(
     sizes = contents.groupBy("basket").agg(F.count("*").alias("size"))
     basket_count, largest = sizes.agg(F.count("*"), F.max("size")).first()
     support = contents.groupBy("item").agg(F.count("*").alias("item_baskets"))
-    support = support.where(F.col("item_baskets") >= min_baskets)
+    support = broadcast_if_fits(support.where(F.col("item_baskets") >= min_baskets), beside=contents)
     frequent = lookup(contents, support, "item", "left_semi")
 
     if (largest or 0) <= large_basket:
         counts = _count(_pairs_in_small(frequent))
     else:
-        large_sizes = sizes.where(F.col("size") > large_basket)
+        large_sizes = broadcast_if_fits(sizes.where(F.col("size") > large_basket), beside=contents)
         counts = _count_with_large(frequent, large_sizes, min_baskets, large_basket)
     pairs = lookup(counts.where(F.col("pair_baskets") >= min_baskets), support, "item")
     pairs = lookup(pairs, support.toDF("other_item", "other_item_baskets"), "other_item")

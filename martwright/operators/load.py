@@ -72,7 +72,7 @@ def standardize(df: DataFrame, rules: Mapping[str, Cleaning], padding: str = " \
         name: F.col(name).isNull() & (F.col(f"_text_{name}").isNotNull() | rule.required)
         for name, rule in rules.items()
     }
-    judged = materialize(
+    checked = materialize(
         df.withColumns({**texts, "raw": F.struct(*sources)})
         .drop(*sources)
         .withColumns(values)
@@ -81,7 +81,7 @@ def standardize(df: DataFrame, rules: Mapping[str, Cleaning], padding: str = " \
         .drop(*texts)
     )
     passed = F.size(FAILED_RULES) == 0
-    return Screened(judged.where(passed).drop("raw", FAILED_RULES), judged.where(~passed))
+    return Screened(checked.where(passed).drop("raw", FAILED_RULES), checked.where(~passed))
 
 
 def latest_per_key(df: DataFrame, key: Names, order: Names) -> DataFrame:

@@ -73,17 +73,17 @@ class Star:
         """
         wanted = set(columns) - set(self.fact.columns)
         needed = {}
-        for reference, dimension in reversed(self.dimensions.items()):
+        for foreign_key, dimension in reversed(self.dimensions.items()):
             attributes = [name for name in dimension.attributes if name in wanted]
             if attributes:
-                needed[reference] = attributes
-                wanted = (wanted - set(attributes)) | ({reference} - set(self.fact.columns))
+                needed[foreign_key] = attributes
+                wanted = (wanted - set(attributes)) | ({foreign_key} - set(self.fact.columns))
         if wanted:
             raise ValueError(f"Neither the fact nor a dimension has the columns {sorted(wanted)}.")
 
         rows = self.fact
-        for reference, attributes in reversed(needed.items()):
-            dimension = self.dimensions[reference]
-            members = dimension.rows.select(F.col(dimension.key).alias(reference), *attributes)
-            rows = rows.join(members.distinct() if dimension.has_copies else members, reference, "left")
+        for foreign_key, attributes in reversed(needed.items()):
+            dimension = self.dimensions[foreign_key]
+            members = dimension.rows.select(F.col(dimension.key).alias(foreign_key), *attributes)
+            rows = rows.join(members.distinct() if dimension.has_copies else members, foreign_key, "left")
         return rows.select(*dict.fromkeys(columns))

@@ -7,7 +7,7 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType
 from martwright.functions.columns import Names, aliased, as_list
 from martwright.settings import BROADCAST_BYTES, HOT_KEY_ROWS
 from martwright.storage.scratch import checkpoint, scratch_table
-from martwright.storage.sizes import is_small
+from martwright.storage.sizes import is_small, moves_rows
 
 # Any key outside the heaviest thousand holds under a thousandth of the rows, and needs no slicing.
 _MOST_HOT_KEYS = 1000
@@ -34,7 +34,7 @@ def broadcast_if_fits(side: DataFrame, beside: DataFrame) -> DataFrame:
 
 
 def by_shuffle(side: DataFrame) -> DataFrame:
-    """Keep an exploded side of a join from being broadcast; Spark would judge it by its size before."""
+    """Keep an exploded side of a join from being broadcast; Spark knows only its size before exploding."""
     return side.hint("merge")
 
 
@@ -68,7 +68,7 @@ def split_hot(df: DataFrame, key: Names) -> tuple[DataFrame, DataFrame | None]:
     Hot keys are recognized from a sample. That decides only how a key is processed; every row is
     in exactly one of the two parts.
     """
-    if not is_small(df):
+    if not is_small(df) and moves_rows(df):
         # The rows are about to be read up to three times, and once stored their true size is known.
         df = scratch_table(df)
     if is_small(df):

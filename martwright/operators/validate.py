@@ -46,7 +46,7 @@ class Unique:
 
 
 @dataclass(frozen=True)
-class References:
+class ForeignKey:
     """The key occurs in ``parent``, under the same column names. A key with a null in it passes."""
 
     key: Names
@@ -56,7 +56,7 @@ class References:
         return _flag_keys(rows, missing_keys(table, self.parent, self.key), name)
 
 
-Constraint = NotNull | Holds | Unique | References
+Constraint = NotNull | Holds | Unique | ForeignKey
 
 
 class ConstraintReport(NamedTuple):

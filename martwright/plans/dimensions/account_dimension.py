@@ -1,5 +1,6 @@
 """The stored type 2 account dimension."""
 
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -11,7 +12,7 @@ from martwright.operators.intervals import IS_CURRENT, VALID_FROM
 from martwright.operators.load import DELETE, OP
 from martwright.operators.model import Dimension
 from martwright.operators.skew import lookup, missing_keys
-from martwright.storage.warehouse import Warehouse
+from martwright.storage.warehouse import Warehouse, side_by_side
 
 
 class AccountDimension:
@@ -39,10 +40,12 @@ class AccountDimension:
             stored, log = self.versions.read(touched), self.changes.read(touched)
         if self.versions.notes.get("has_placeholders"):
             stored = self._date_placeholders(stored, batch)
-        self.changes.append(batch)
         last_issued = self._last_issued()
-        versions = scd2(
-            stored, log, batch, "account_id", "account_key", self.tracked, "effective_at", "seq", last_issued
+        columns = {"key": "account_id", "surrogate": "account_key", "ts": "effective_at", "seq": "seq"}
+        # The changes are committed before the versions, so no version ever lacks its changes.
+        _, versions = side_by_side(
+            partial(self.changes.append, batch),
+            partial(scd2, stored, log, batch, tracked=self.tracked, last_issued=last_issued, **columns),
         )
         flagged = versions.withColumn(IS_INFERRED, F.col(VALID_FROM).isNull())
         self.versions.replace(flagged, touched, last_issued=last_issued, **notes)

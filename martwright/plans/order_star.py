@@ -24,7 +24,7 @@ def order_star(sources: Sources, line_columns: list[str], *dimensions: Dimension
         "branch": ("branch_id", branch_dimension),
         "product": ("product_id", product_dimension),
     }
-    wanted = {reference: read(sources) for name, (reference, read) in described.items() if name in dimensions}
+    wanted = {foreign_key: read(sources) for name, (foreign_key, read) in described.items() if name in dimensions}
     return Star(with_booking_periods(lines) if "booked_at" in line_columns else lines, wanted)
 
 

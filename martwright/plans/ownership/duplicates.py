@@ -7,10 +7,12 @@ from martwright.functions.text import lower_ascii, stripped
 from martwright.operators.identity import connected_components, link_by_shared_values, within_two_edits
 from martwright.operators.load import latest_per_key
 from martwright.operators.skew import with_totals
+from martwright.plans.core.accounts import SYSTEM_PRIORITY
 from martwright.plans.job import job
 from martwright.sources.tables import Sources
 
 SHORTEST_PHONE = 10
+MOST_HOLDERS = 20
 
 
 @job("account_id bigint, other_account_id bigint, distance int", key="account_id, other_account_id")
@@ -26,12 +28,35 @@ def match_similar_accounts(spark: SparkSession, source_dir: str, system: str = "
 
 
 @job("account_id bigint, master_id bigint, member_count bigint", key="account_id")
-def merge_duplicate_accounts(spark: SparkSession, source_dir: str, most_holders: int = 20) -> DataFrame:
+def merge_duplicate_accounts(spark: SparkSession, source_dir: str, most_holders: int = MOST_HOLDERS) -> DataFrame:
     """One master id for the accounts linked by shared emails or phones, through any chain and system.
 
     A contact held by more than ``most_holders`` accounts is a placeholder and links nothing.
     """
+    masters = master_ids(Sources(spark, source_dir).read("account_extracts"), most_holders)
+    return with_totals(masters, "master_id", member_count=F.count("*"))
+
+
+@job("master_id bigint, account_name string, email string, phone string, city string, last_seen date", key="master_id")
+def golden_account_records(spark: SparkSession, source_dir: str, most_holders: int = MOST_HOLDERS) -> DataFrame:
+    """One surviving record for each business, from all the accounts that were merged into it.
+
+    Each attribute is its newest value that is not blank. Within one extract date the more trusted
+    system wins, and then the smaller account id.
+    """
     extracts = Sources(spark, source_dir).read("account_extracts")
+    trust = F.array_position(F.lit(list(reversed(SYSTEM_PRIORITY))), F.col("source_system"))
+    best_first = F.struct(-F.unix_date("extract_date"), -trust, "account_id", "source_system")
+    survivors = [
+        F.min_by(stripped(name), F.when(stripped(name).isNotNull(), best_first)).alias(name)
+        for name in ("account_name", "email", "phone", "city")
+    ]
+    records = extracts.join(master_ids(extracts, most_holders), "account_id")
+    return records.groupBy("master_id").agg(*survivors, F.max("extract_date").alias("last_seen"))
+
+
+def master_ids(extracts: DataFrame, most_holders: int) -> DataFrame:
+    """Each ``account_id`` with the smallest id linked to it, its own included, as ``master_id``."""
     digits = F.regexp_replace("phone", "[^0-9]+", "")
     contacts = extracts.select(
         "account_id",
@@ -41,5 +66,4 @@ def merge_duplicate_accounts(spark: SparkSession, source_dir: str, most_holders:
     links = link_by_shared_values(contacts, "account_id", ["kind", "contact"], most_holders)
     masters = connected_components(links, "account_id", "first_holder").toDF("account_id", "master_id")
     accounts = extracts.select("account_id").distinct().join(masters, "account_id", "left")
-    mastered = accounts.withColumn("master_id", F.coalesce("master_id", "account_id"))
-    return with_totals(mastered, "master_id", member_count=F.count("*"))
+    return accounts.withColumn("master_id", F.coalesce("master_id", "account_id"))

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from martwright.functions.columns import union_all
 from martwright.functions.text import parse_as
 from martwright.operators.validate import (
+    ForeignKey,
     Holds,
     NotNull,
-    References,
     Unique,
     check_constraints,
     check_history,
@@ -32,14 +32,14 @@ def check_order_constraints(spark: SparkSession, source_dir: str, warehouse: str
     rules = {
         "order_headers": {
             "header_unique": Unique("order_id"),
-            "header_account": References("account_id", sources.read("account_log")),
+            "header_account": ForeignKey("account_id", sources.read("account_log")),
             "header_due": Holds("due_date >= CAST(ordered_at AS DATE)"),
         },
         "order_lines": {
             "line_unique": Unique(["order_id", "line_no"]),
             "line_amount": NotNull("amount"),
-            "line_header": References("order_id", tables["order_headers"]),
-            "line_product": References("product_id", sources.read("product_catalog")),
+            "line_header": ForeignKey("order_id", tables["order_headers"]),
+            "line_product": ForeignKey("product_id", sources.read("product_catalog")),
             "line_discount": Holds("discount BETWEEN 0 AND 1"),
             "line_void": Holds("voided_at >= booked_at"),
         },

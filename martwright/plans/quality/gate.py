@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.calendar import month_of
 from martwright.operators.load import FAILED_RULES
-from martwright.operators.validate import NotNull, References, flag_violations
+from martwright.operators.validate import ForeignKey, NotNull, flag_violations
 from martwright.plans.job import job
 from martwright.sources.tables import Sources
 from martwright.storage.warehouse import Warehouse
@@ -33,8 +33,8 @@ def publish_with_quality_gate(
     rules = {
         "quantity_present": NotNull("quantity"),
         "amount_present": NotNull("amount"),
-        "order_known": References("order_id", sources.read("order_headers")),
-        "product_known": References("product_id", sources.read("product_catalog")),
+        "order_known": ForeignKey("order_id", sources.read("order_headers")),
+        "product_known": ForeignKey("product_id", sources.read("product_catalog")),
     }
     flagged = flag_violations(sources.read("order_lines"), rules).distinct()
     staged = gate.store("staged", flagged.withColumn("month_start", month_of("booked_at")))

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH checked AS (
     SELECT date_trunc('month', booked_at)::DATE AS month_start, amount,
         quantity IS NULL OR amount IS NULL
             OR order_id NOT IN (SELECT order_id FROM order_headers)
@@ -9,5 +9,5 @@ SELECT month_start, count(*) AS line_count, count(*) FILTER (is_bad) AS bad_coun
     bad_count * 20 <= line_count AS passed,
     if(passed, line_count - bad_count, 0) AS published_count,
     if(passed, sum(amount) FILTER (NOT is_bad), 0) AS published_amount
-FROM judged
+FROM checked
 GROUP BY month_start

@@ -85,13 +85,13 @@ def _screen(records: DataFrame, text: str, schema: T.StructType) -> Screened:
         is_filled = F.col(field.name).isNotNull()
         checks.append(is_filled | given.isNull() if field.nullable else is_filled)
     context = other_columns(records, [text, "_fields"])
-    judged = materialize(
+    checked = materialize(
         records.select(*context, F.col(text).alias(RAW_RECORD), "_fields", *values)
         .withColumn(RAW_RECORD, F.when(~reduce(and_, checks), F.col(RAW_RECORD)))
         .drop("_fields")
     )
     accepted = F.col(RAW_RECORD).isNull()
-    return Screened(judged.where(accepted).drop(RAW_RECORD), judged.where(~accepted).select(*context, RAW_RECORD))
+    return Screened(checked.where(accepted).drop(RAW_RECORD), checked.where(~accepted).select(*context, RAW_RECORD))
 
 
 def _unquoted(cell: Column) -> Column:

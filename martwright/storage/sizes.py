@@ -1,4 +1,4 @@
-"""How much data a DataFrame reads, judged from file sizes and without running a job."""
+"""What a DataFrame will cost, estimated from its files and its plan without running a job."""
 
 import math
 
@@ -22,6 +22,11 @@ def is_small(df: DataFrame) -> bool:
     return input_bytes(df) <= SMALL_INPUT_BYTES.of(df.sparkSession)
 
 
+def moves_rows(df: DataFrame) -> bool:
+    """Whether computing ``df`` takes a shuffle or a broadcast, and so much more than a scan."""
+    return "Exchange" in df._jdf.queryExecution().executedPlan().toString()
+
+
 def bucket_count(df: DataFrame) -> int:
     """Into how many buckets a table of this size should be divided."""
     wanted = math.ceil(input_bytes(df) / BUCKET_BYTES.of(df.sparkSession))

@@ -14,7 +14,7 @@ from martwright.operators.dimensions import date_dimension, flatten_dimension, j
 from martwright.operators.facts import allocate, periodic_snapshot
 from martwright.operators.model import Dimension, Measure, Star
 from martwright.operators.summaries import build_aggregate, refresh_aggregate, rollup_aggregate
-from martwright.operators.validate import Holds, NotNull, References, Unique, check_constraints
+from martwright.operators.validate import ForeignKey, Holds, NotNull, Unique, check_constraints
 from martwright.plans.dimensions.static import flat_customers
 from martwright.plans.facts.receivables import receivables_aging
 from martwright.sources.tables import Sources
@@ -154,7 +154,7 @@ def test_a_summary_averages_over_rows_and_refuses_distinct_counts(table):
 
 def test_null_breaks_only_the_not_null_constraint(table):
     rows = table("id int", [(None,), (None,), (1,), (1,), (-2,)])
-    known = References("id", table("id int", [(1,), (1,)]))
+    known = ForeignKey("id", table("id int", [(1,), (1,)]))
     rules = {"filled": NotNull("id"), "unique": Unique("id"), "known": known, "sign": Holds("id > 0")}
     summary, violations = check_constraints(rows, rules)
     counts = {"filled": 2, "unique": 2, "known": 1, "sign": 1}
