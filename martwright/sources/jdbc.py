@@ -3,7 +3,7 @@
 import math
 import tempfile
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager, suppress
+from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field
 from itertools import pairwise
 
@@ -19,6 +19,9 @@ from martwright.storage.scratch import scratch_table
 URL_SETTING = "spark.martwright.jdbcUrl"
 
 _OPTIONS = {"preferTimestampNTZ": "true", "fetchsize": "10000", "batchsize": "10000"}
+# A prime, so that ids issued in regular steps still spread evenly.
+_LOTS = 1009
+_MOST_RESENDS = 5
 
 
 @dataclass(frozen=True)
@@ -29,11 +32,24 @@ class Database:
     url: str
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def write(self, df: DataFrame, table: str) -> None:
-        """Replace ``table`` with the rows of ``df``, over one connection per partition."""
-        column_types = ", ".join(f"`{column.name}` {column.dataType.simpleString()}" for column in df.schema)
-        properties = {**_OPTIONS, "createTableColumnTypes": column_types, **self.options}
-        df.write.jdbc(self.url, table, "overwrite", properties)
+    def write(self, df: DataFrame, table: str, spread_by: str, connections: int) -> None:
+        """Replace ``table`` with the rows of ``df``, divided into lots by the integer column ``spread_by``.
+
+        A task that runs again after its executor was lost may insert its rows a second time. So the
+        lots are counted afterwards, and any that came out wrong are taken out and sent again.
+        """
+        own_lot, stored_lot = (f"MOD(COALESCE({name}, 0), {_LOTS})" for name in (f"`{spread_by}`", f'"{spread_by}"'))
+        lot = F.expr(own_lot)
+        expected = dict(df.groupBy(lot).count().collect())
+        self._insert(df.repartition(connections, lot), table, "overwrite")
+        for _ in range(_MOST_RESENDS):
+            counts = f"SELECT lot, COUNT(*) n FROM (SELECT {stored_lot} lot FROM {table}) lots GROUP BY lot"
+            wrong = sorted({number for number, _ in dict(self._query(counts)).items() ^ expected.items()})
+            if not wrong:
+                return
+            self._execute(f"DELETE FROM {table} WHERE {stored_lot} IN ({', '.join(map(str, wrong))})")
+            self._insert(df.where(lot.isin(wrong)).repartition(connections, lot), table, "append")
+        raise DataQualityError(f"Rows kept being lost or doubled on their way into {table}.")
 
     def read(self, table: str, split_by: str, ranges: int, tie_break: str | None = None) -> DataFrame:
         """Read ``table`` in parallel ranges of the integer column ``split_by``, nulls included.
@@ -56,6 +72,17 @@ class Database:
         predicates += [" AND ".join([part, *others]) for part in _ranges(split, low, high, ranges)]
         return self.spark.read.jdbc(self.url, table, predicates=predicates, properties={**_OPTIONS, **self.options})
 
+    def _insert(self, df: DataFrame, table: str, mode: str) -> None:
+        column_types = ", ".join(f"`{column.name}` {column.dataType.simpleString()}" for column in df.schema)
+        df.write.jdbc(self.url, table, mode, {**_OPTIONS, "createTableColumnTypes": column_types, **self.options})
+
+    def _execute(self, sql: str) -> None:
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        properties.putAll(dict(self.options))
+        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+            connection.createStatement().executeUpdate(sql)
+
     def _query(self, sql: str) -> list[Row]:
         return self.spark.read.jdbc(self.url, f"({sql}) answer", properties=dict(self.options)).collect()
 
@@ -85,7 +112,7 @@ def transfer_jdbc(
 
     At most ``ranges`` connections write. The extract is stored, so the database is read only once.
     """
-    database.write(df.repartition(ranges), table)
+    database.write(df, table, spread_by=tie_break or split_by, connections=ranges)
     extracted = scratch_table(database.read(table, split_by, ranges, tie_break))
     totals = [F.count("*").alias("rows"), checksum(df.columns).alias("checksum")]
     sent, received = (rows.agg(*totals).first().asDict() for rows in (df, extracted))

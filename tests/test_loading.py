@@ -95,14 +95,28 @@ def test_database_ranges_hold_each_row_once_and_divide_a_hot_value(spark, table)
     accounts = [7] * 60 + [None] * 30 + [-(2**63), 2**63 - 1, *range(28)]
     rows = table("account bigint, id bigint", [(7, None), *zip(accounts, range(120))])
     with jdbc.open_database(spark) as database:
-        database.write(rows.limit(3), "orders")
-        database.write(rows, "orders")
+        database.write(rows.where("id < 3"), "orders", "id", connections=1)
+        database.write(rows, "orders", "id", connections=3)
         assert_same_rows(database.read("orders", "account", ranges=1), rows)
         extracted = database.read("orders", "account", ranges=6, tie_break="id")
         assert_same_rows(extracted, rows)
         assert extracted.where("account = 7").select(F.spark_partition_id()).distinct().count() >= 3
 
 
+def test_rows_inserted_twice_by_a_repeated_task_are_put_right(spark, table, monkeypatch):
+    insert = jdbc.Database._insert
+
+    def insert_and_repeat_a_task(database, df, name, mode):
+        insert(database, df, name, mode)
+        if mode == "overwrite":
+            insert(database, df.where(F.spark_partition_id() == 0), name, "append")
+
+    monkeypatch.setattr(jdbc.Database, "_insert", insert_and_repeat_a_task)
+    rows = table("id bigint", [(None,), *((number // 2,) for number in range(-40, 40))])
+    with jdbc.open_database(spark) as database:
+        assert_same_rows(jdbc.transfer_jdbc(rows, database, "orders", "id", ranges=3), rows)
+
+
 def test_a_cluster_must_name_its_database(spark, monkeypatch):
     monkeypatch.setattr(jdbc, "is_local", lambda _: False)
     with pytest.raises(ConfigurationError), jdbc.open_database(spark):
