@@ -27,5 +27,5 @@ HOT_KEY_ROWS = Setting("spark.martwright.hotKeyRows", 100_000)
 # A side of a join is broadcast only if it was measured to be no larger than this.
 BROADCAST_BYTES = Setting("spark.martwright.broadcastBytes", 32 * MEBIBYTE)
 
-# Bucketed tables, database ranges and streaming state get one part per this many input bytes.
+# A new table gets about one bucket, or one partition by time, per this many input bytes.
 BUCKET_BYTES = Setting("spark.martwright.bucketBytes", 32 * MEBIBYTE)

@@ -10,6 +10,8 @@ from martwright.functions.columns import Names, as_list
 from martwright.storage.tables import StoredTable
 
 _BUCKET = "bucket"
+# More buckets would only mean more small files; a large bucket is written and read by many tasks.
+_MOST_BUCKETS = 256
 
 
 class KeyedTable:
@@ -21,7 +23,7 @@ class KeyedTable:
     def __init__(self, spark: SparkSession, path: str, key: Names, buckets: int):
         self.table = StoredTable(spark, path, _BUCKET)
         self.key = as_list(key)
-        self.buckets = self.table.notes.get("buckets", buckets)
+        self.buckets = self.table.notes.get("buckets", min(buckets, _MOST_BUCKETS))
 
     @property
     def exists(self) -> bool:
