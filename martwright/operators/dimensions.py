@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.calendar import date_key, day_of, start_of
 from martwright.functions.columns import Names, aliased, as_list, other_columns, union_all
-from martwright.operators.history import historize, winning_changes
+from martwright.operators.history import changes_in_order, historize
 from martwright.operators.intervals import IS_CURRENT, VALID_FROM
 from martwright.operators.load import DELETE, OP, latest_per_key
 from martwright.operators.model import Dimension, Star
@@ -144,7 +144,7 @@ def scd3(log: DataFrame, key: Names, attribute: str, ts: str, seq: str) -> DataF
     is_delete = F.col(OP) == DELETE
     value = F.struct(F.col(attribute).alias("value"))
     last_change = (
-        in_order(winning_changes(log, key, attribute, ts, seq), key, ts)
+        changes_in_order(log, key, attribute, ts, seq)
         .totals(_is_deleted=F.max_by(is_delete, ts))
         .where(~F.col("_is_deleted") & ~is_delete)
         .scan(_before=previous(value))

@@ -189,11 +189,12 @@ def allocate(
 
     A line gets the difference between the rounded-down shares of the cumulative weight with and
     without it, so the parts always add up. Weights are whole numbers; null and negative ones count
-    as 0, and if all are 0 the lines share equally. Lines without a header give no row.
+    as 0, and if all are 0 the lines share equally. Copies of a line count once, and lines without
+    a header give no row.
     """
     key = as_list(key)
     weighed = (
-        in_order(lines.withColumn("_weight", F.greatest(as_column(weight), F.lit(0))), key, order)
+        in_order(lines.withColumn("_weight", F.greatest(as_column(weight), F.lit(0))), key, order, distinct=True)
         .scan(_weight_so_far=running_sum("_weight"), _lines_so_far=running_count())
         .totals(_all_weight=F.sum("_weight"), _all_lines=F.count("*"))
         .join(headers.select(*key, F.col(amount).alias("_amount")))

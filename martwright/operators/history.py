@@ -10,6 +10,7 @@ from martwright.functions.columns import Names, as_list, union_all
 from martwright.operators.intervals import IS_CURRENT, VALID_FROM, VALID_TO, covers
 from martwright.operators.load import DELETE, OP, latest_per_key
 from martwright.operators.ordered import (
+    OrderedRows,
     following,
     in_order,
     previous,
@@ -26,6 +27,13 @@ def winning_changes(log: DataFrame, key: Names, tracked: Names, ts: str, seq: st
     return latest_per_key(log.select(*key, ts, seq, OP, *as_list(tracked)), [*key, ts], seq)
 
 
+def changes_in_order(log: DataFrame, key: Names, tracked: Names, ts: str, seq: str) -> OrderedRows:
+    """The same changes as ``winning_changes``, ready for further scans within the one shuffle they took."""
+    changes = log.select(*as_list(key), ts, seq, OP, *as_list(tracked))
+    is_last_of_its_time = ~F.col(ts).eqNullSafe(F.col("_next_ts"))
+    return in_order(changes, key, [ts, seq], distinct=True).scan(_next_ts=following(ts)).where(is_last_of_its_time)
+
+
 def historize(log: DataFrame, key: Names, tracked: Names, ts: str, seq: str) -> DataFrame:
     """Turn a change log into one row per version of the ``tracked`` columns.
 
@@ -33,18 +41,16 @@ def historize(log: DataFrame, key: Names, tracked: Names, ts: str, seq: str) ->
     whatever follows it opens a new one.
     """
     key, tracked = as_list(key), as_list(tracked)
-    values = F.when(F.col(OP) != DELETE, F.struct(*tracked)).alias("values")
-    states = winning_changes(log, key, tracked, ts, seq).select(
-        *key, F.col(ts).alias(VALID_FROM), F.struct(values).alias("_state")
-    )
+    is_live = F.col(OP) != DELETE
+    state = F.struct(F.when(is_live, F.struct(*tracked)).alias("values"))
     return (
-        in_order(states, key, VALID_FROM)
-        .scan(_before=previous("_state"))
-        .where("NOT _state <=> _before")
-        .scan(valid_to=following(VALID_FROM))
+        changes_in_order(log, key, tracked, ts, seq)
+        .scan(_before=previous(state))
+        .where(~state.eqNullSafe(F.col("_before")))
+        .scan(valid_to=following(ts))
         .rows()
-        .where("_state.values IS NOT NULL")
-        .select(*key, VALID_FROM, VALID_TO, F.col(VALID_TO).isNull().alias(IS_CURRENT), "_state.values.*")
+        .where(is_live)
+        .select(*key, F.col(ts).alias(VALID_FROM), VALID_TO, F.col(VALID_TO).isNull().alias(IS_CURRENT), *tracked)
     )
 
 

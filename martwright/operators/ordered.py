@@ -149,11 +149,17 @@ class OrderedRows:
         return with_carry.withColumns(merged).drop(*carries)
 
 
-def in_order(df: DataFrame, key: Names, order: Names) -> OrderedRows:
-    """Prepare ``df`` for scans over each ``key`` in ascending ``order``, nulls first."""
+def in_order(df: DataFrame, key: Names, order: Names, distinct: bool = False) -> OrderedRows:
+    """Prepare ``df`` for scans over each ``key`` in ascending ``order``, nulls first.
+
+    With ``distinct``, copies of a row are removed on the way, for ordinary keys in the same shuffle.
+    """
     key, order = as_list(key), as_list(order)
     ordinary, hot = split_hot(df, key)
+    if distinct:
+        ordinary = ordinary.repartition(*key).distinct()
     if hot is not None:
+        hot = hot.distinct() if distinct else hot
         ranges = hot.repartitionByRange(shuffle_partitions(df.sparkSession), *key, *order)
         # Range bounds are sampled, so the slices are fixed before more than one step reads them.
         hot = materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))

@@ -62,29 +62,42 @@ def missing_keys(rows: DataFrame, known: DataFrame, key: Names) -> DataFrame:
     return keys.where("NOT _is_known").select(*key)
 
 
-def split_hot(df: DataFrame, key: Names) -> tuple[DataFrame, DataFrame | None]:
-    """Divide rows into those of ordinary keys and those of hot keys, the latter None if there are none.
+def find_hot_keys(df: DataFrame, key: Names) -> DataFrame | None:
+    """The keys, at most a thousand, that have too many rows for one task; None if there are none.
 
-    Hot keys are recognized from a sample. That decides only how a key is processed; every row is
-    in exactly one of the two parts.
+    They are recognized from a sample. That only ever decides how a key is processed, never whether.
     """
-    if not is_small(df) and moves_rows(df):
-        # The rows are about to be read up to three times, and once stored their true size is known.
-        df = scratch_table(df)
-    if is_small(df):
-        return df, None
     key = as_list(key)
     hot_rows = HOT_KEY_ROWS.of(df.sparkSession)
     fraction = min(1.0, _SAMPLE_HITS / hot_rows)
     hits = df.select(*key).sample(fraction, seed=0).groupBy(*key).agg(F.count("*").alias("_hits"))
     heaviest = hits.where(F.col("_hits") > hot_rows * fraction).orderBy(F.desc("_hits")).limit(_MOST_HOT_KEYS)
     hot_keys = checkpoint(heaviest.select(*key))
-    if hot_keys.isEmpty():
+    return None if hot_keys.isEmpty() else hot_keys
+
+
+def split_hot(df: DataFrame, key: Names) -> tuple[DataFrame, DataFrame | None]:
+    """Divide all rows into those of ordinary keys and those of hot keys, the latter None if there are none."""
+    if not is_small(df) and moves_rows(df):
+        # The rows are about to be read up to three times, and once stored their true size is known.
+        df = scratch_table(df)
+    hot_keys = None if is_small(df) else find_hot_keys(df, key)
+    if hot_keys is None:
         return df, None
     hot_keys = F.broadcast(hot_keys)
     return lookup(df, hot_keys, key, "left_anti"), lookup(df, hot_keys, key, "left_semi")
 
 
+def distinct_for(df: DataFrame, key: Names) -> DataFrame:
+    """The distinct rows, for a join or grouping on ``key`` that follows.
+
+    A large table is partitioned by the key first, so that both steps share one shuffle. If a key is
+    hot, they keep a shuffle each, which lets its rows spread.
+    """
+    can_share = not is_small(df) and find_hot_keys(df, key) is None
+    return (df.repartition(*as_list(key)) if can_share else df).distinct()
+
+
 def with_totals(df: DataFrame, key: Names, **totals: Column) -> DataFrame:
     """Add aggregates over each row's whole key, as ``total.over(partitionBy(key))`` would."""
     ordinary, hot = split_hot(df, key)

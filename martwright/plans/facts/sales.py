@@ -76,7 +76,8 @@ def product_coverage_fact(
 def allocate_freight(spark: SparkSession, source_dir: str) -> DataFrame:
     """Spread each order's freight over its standing lines by quantity, exact to the cent."""
     sources = Sources(spark, source_dir)
-    headers, lines = sources.distinct("order_headers", "freight"), sources.standing_lines("quantity")
+    headers = sources.distinct("order_headers", "freight")
+    lines = sources.read("order_lines").where("voided_at IS NULL").select(*LINE_GRAIN, "quantity")
     return allocate(headers, lines, "order_id", amount="freight", weight="quantity", order="line_no")
 
 

@@ -18,7 +18,7 @@ def order_star(sources: Sources, line_columns: list[str], *dimensions: Dimension
     With ``booked_at`` among the columns, the fact also has ``booked_date``, ``month_start`` and
     ``booked_year``. The order dimension has ``order_year`` and ``quarter_start``.
     """
-    lines = sources.standing_lines(*line_columns)
+    lines = sources.standing_lines(*line_columns, by_order="order" in dimensions)
     described = {
         "order": ("order_id", order_dimension),
         "branch": ("branch_id", branch_dimension),
@@ -49,7 +49,7 @@ def product_dimension(sources: Sources) -> Dimension:
 
 def order_revenue(sources: Sources) -> DataFrame:
     """``revenue`` per ``order_id`` that has standing lines; null if none of them has an amount."""
-    return sources.standing_lines("amount").groupBy("order_id").agg(F.sum("amount").alias("revenue"))
+    return sources.standing_lines("amount", by_order=True).groupBy("order_id").agg(F.sum("amount").alias("revenue"))
 
 
 def first_milestone(sources: Sources, name: str, *milestones: str) -> DataFrame:

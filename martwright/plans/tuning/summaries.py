@@ -10,7 +10,7 @@ from martwright.operators.olap import named_subtotals
 from martwright.operators.summaries import ROW_COUNT, build_aggregate, refresh_aggregate, rollup_aggregate
 from martwright.plans.job import job
 from martwright.plans.order_star import branch_dimension, order_star
-from martwright.sources.tables import Sources, without_copies
+from martwright.sources.tables import Sources
 from martwright.storage.warehouse import Warehouse
 
 
@@ -48,7 +48,7 @@ def refresh_revenue_summary(
     stands, voided_since = F.col("voided_at").isNull(), F.col("voided_at") >= instant(cutoff)
     is_inserted, is_deleted = ~was_logged & stands, was_logged & voided_since
     at_cutoff, inserted, deleted, standing = (
-        without_copies(all_lines.where(condition), "order_lines", *grain, "amount")
+        all_lines.where(condition).select("order_id", "line_no", *grain, "amount").distinct()
         for condition in (was_logged & (stands | voided_since), is_inserted, is_deleted, stands)
     )
 

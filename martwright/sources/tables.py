@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martwright.operators.skew import distinct_for
 from martwright.sources.schemas import SOURCE_TABLES
 
 
@@ -18,14 +19,17 @@ class Sources:
 
     def distinct(self, table: str, *columns: str) -> DataFrame:
         """Each row once. With ``columns``, only those and the table's key are read and shuffled."""
-        return without_copies(self.read(table), table, *columns)
+        rows = self.read(table)
+        return (_key_and(rows, table, columns) if columns else rows).distinct()
 
-    def standing_lines(self, *columns: str) -> DataFrame:
-        """As ``distinct``, for the order lines that have not been voided."""
-        return without_copies(self.read("order_lines").where("voided_at IS NULL"), "order_lines", *columns)
+    def standing_lines(self, *columns: str, by_order: bool = False) -> DataFrame:
+        """Each order line that has not been voided, once, with its key and ``columns``.
 
+        Pass ``by_order`` if the lines are next joined or grouped by order; it can save a shuffle.
+        """
+        lines = _key_and(self.read("order_lines").where("voided_at IS NULL"), "order_lines", columns)
+        return distinct_for(lines, "order_id") if by_order else lines.distinct()
 
-def without_copies(rows: DataFrame, table: str, *columns: str) -> DataFrame:
-    if columns:
-        rows = rows.select(*dict.fromkeys([*SOURCE_TABLES[table].key, *columns]))
-    return rows.distinct()
+
+def _key_and(rows: DataFrame, table: str, columns: tuple[str, ...]) -> DataFrame:
+    return rows.select(*dict.fromkeys([*SOURCE_TABLES[table].key, *columns]))

@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from martwright.operators import ordered
-from martwright.operators.skew import broadcast_if_fits, lookup, split_hot, with_totals
+from martwright.operators.skew import broadcast_if_fits, distinct_for, lookup, split_hot, with_totals
 from martwright.session import session_with
 from martwright.settings import BROADCAST_BYTES, HOT_KEY_ROWS
 from tests.comparison import assert_same_rows, plan_of
@@ -64,6 +64,14 @@ def test_a_sample_finds_the_hot_key_and_no_row_is_lost(strained):
     assert ordinary.count() == 40_000
 
 
+@pytest.mark.parametrize(("keys", "shuffles"), [(50, 1), (2, 2)], ids=["no hot key", "hot keys"])
+def test_removing_copies_shares_its_shuffle_unless_a_key_is_hot(strained, keys, shuffles):
+    rows = strained.range(100).selectExpr(f"id % {keys} AS key", "id % 50 AS line")
+    counts = distinct_for(rows, "key").groupBy("key").count()
+    assert plan_of(counts).count("Exchange") == shuffles
+    assert_same_rows(counts, [(key, 50 // keys) for key in range(keys)])
+
+
 def test_rows_are_numbered_and_summed_across_ranges(spark, table):
     session = session_with(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     amounts = [Decimal(cents) / 100 for cents in random.Random(0).sample(range(-500, 5000), 200)]
