@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from martwright.functions.columns import Names, as_list, union_all
 from martwright.operators.skew import by_shuffle, lookup
+from martwright.session import shuffle_partitions
 from martwright.storage.scratch import materialize, scratch_table
 
-# A signature shared by more texts than this is not compared through; its texts get finer signatures.
+# More texts of the usual length than this under one signature are not compared, but get finer ones.
 _CROWDED = 100
+_USUAL_LENGTH = 20
 # Records with one and the same text are paired in chunks of about this many, so as to use many tasks.
 _CHUNK = 1000
 
@@ -97,11 +99,9 @@ def _close_spellings(spellings: DataFrame) -> DataFrame:
     found = []
     parts = 3
     while True:
-        probes = _signatures(spellings, parts)
+        probes = _signatures(spellings, parts, _LENGTH_CHANGES)
         own = _signatures(spellings, parts, length_changes=[(0, 0)])
-        # With a part per character, all texts under one signature are true matches; nothing is finer.
-        refinable = own.where(F.length("text") > parts)
-        crowded = materialize(refinable.groupBy("signature").count().where(F.col("count") > _CROWDED).drop("count"))
+        crowded = materialize(_crowded_signatures(own, parts))
         partners = own.join(crowded, "signature", "left_anti").selectExpr(
             "signature", "scope", "spelling AS other", "text AS other_text", "chunks"
         )
@@ -114,11 +114,23 @@ def _close_spellings(spellings: DataFrame) -> DataFrame:
         )
         if crowded.isEmpty():
             return union_all(found).distinct()
-        spellings = scratch_table(probes.join(crowded, "signature", "left_semi").drop("signature").distinct())
+        unsettled = scratch_table(probes.join(crowded, "signature", "left_semi").drop("signature").distinct())
+        spellings = unsettled.repartition(shuffle_partitions(unsettled.sparkSession), "spelling")
         parts *= 2
 
 
-def _signatures(spellings: DataFrame, parts: int, length_changes=tuple(_LENGTH_CHANGES)) -> DataFrame:
+def _crowded_signatures(own: DataFrame, parts: int) -> DataFrame:
+    """The signatures whose texts are cheaper to cut finer than to compare.
+
+    Cutting a text finely costs up to the square of its length, so long texts need a larger crowd. With
+    a part per character nothing is finer, and all texts under one signature are true matches.
+    """
+    sharing = own.where(F.length("text") > parts).groupBy("signature", F.length("text").alias("length")).count()
+    crowd = _CROWDED * F.greatest(F.pow(F.col("length") / _USUAL_LENGTH, 2), F.lit(1))
+    return sharing.where(F.col("count") > crowd).select("signature")
+
+
+def _signatures(spellings: DataFrame, parts: int, length_changes: list[tuple[int, int]]) -> DataFrame:
     """Hash what is left of a partner text of ``size`` characters when its parts i and j are blanked."""
     changes = ", ".join(f"({growth}, {shift})" for growth, shift in length_changes)
     return (

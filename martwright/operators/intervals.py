@@ -78,11 +78,14 @@ def temporal_join(left: DataFrame, right: DataFrame, key: Names) -> DataFrame:
         values = F.struct(*other_columns(df, interval)).alias(name)
         return df.select(*interval, values, F.lit(name == "_left").alias("_is_left"))
 
-    periods = _on_grid(union_all([side(left, "_left"), side(right, "_right")]), key)
-    # Two periods overlap if one starts within the other; equal starts count for the left side only.
+    both_sides = union_all([side(left, "_left"), side(right, "_right")])
+    periods = _on_grid(both_sides, key, _left_periods=F.count_if("_is_left"))
+    # Two periods overlap if one starts within the other, so each start looks for periods of the other
+    # side. Equal starts would be found from both sides, and count only within a left period.
     starts = _blocks_holding(periods, VALID_FROM).withColumn("_is_left", ~F.col("_is_left"))
     # A wide block of a crowded key yields very many pairs, so its starts are dealt out in shares.
-    starts_in_block = "_periods * pow(2, _level - coalesce(_top_level, 0))"
+    starts_of_key = "IF(_is_left, _periods - _left_periods, _left_periods)"
+    starts_in_block = f"greatest({starts_of_key} * pow(2, _level - _top_level), 1)"
     shares = f"least(ceil({starts_in_block} / {_STARTS_PER_SHARE}), {shuffle_partitions(left.sparkSession)})"
     running = _blocks_covered(periods).withColumn("_share", F.expr(f"explode(sequence(0, {shares} - 1))"))
     pairs = (
@@ -90,10 +93,7 @@ def temporal_join(left: DataFrame, right: DataFrame, key: Names) -> DataFrame:
         .alias("starting")
         .join(by_shuffle(running).alias("running"), [*key, "_is_left", "_level", "_block", "_share"])
         .where("running.valid_to IS NULL OR starting.valid_from < running.valid_to")
-        .where(
-            "starting.valid_from > running.valid_from"
-            " OR (starting.valid_from = running.valid_from AND _is_left)"
-        )
+        .where("starting.valid_from > running.valid_from OR (starting.valid_from = running.valid_from AND _is_left)")
     )
     return pairs.select(
         *key,
@@ -143,7 +143,7 @@ def resolve_overlaps(periods: DataFrame, key: Names, values: Names, precedence:
     )
 
 
-def _on_grid(periods: DataFrame, key: Sequence[str]) -> DataFrame:
+def _on_grid(periods: DataFrame, key: Sequence[str], **further_totals: Column) -> DataFrame:
     """Keep the non-empty periods, and add the grid of blocks that their key is measured on.
 
     ``_origin`` is the key's first tick and ``_span`` the number of ticks through its last boundary.
@@ -157,6 +157,7 @@ def _on_grid(periods: DataFrame, key: Sequence[str]) -> DataFrame:
         _periods=F.count("*"),
         _origin=F.min(_ticks(F.col(VALID_FROM), time_type)),
         _last=F.max(_ticks(F.coalesce(VALID_TO, VALID_FROM), time_type)),
+        **further_totals,
     ).withColumn("_span", F.expr("_last - _origin + 1"))
     top_level = F.when(F.col("_periods") > _FEW_PERIODS, F.length(F.bin("_span")) - 1)
     return materialize(measured.withColumn("_top_level", top_level).drop("_last"))

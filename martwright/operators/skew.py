@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from martwright.functions.columns import Names, aliased, as_list
+from martwright.session import shuffle_partitions
 from martwright.settings import BROADCAST_BYTES, HOT_KEY_ROWS
 from martwright.storage.scratch import checkpoint, scratch_table
 from martwright.storage.sizes import is_small, moves_rows
 
-# Any key outside the heaviest thousand holds under a thousandth of the rows, and needs no slicing.
+# This many keys can be hot, or one per shuffle partition if that is more. Any further key has fewer
+# rows than an average partition.
 _MOST_HOT_KEYS = 1000
 # How often a key of just the hot size is expected in the sample that looks for hot keys.
 _SAMPLE_HITS = 100
@@ -63,7 +65,7 @@ def missing_keys(rows: DataFrame, known: DataFrame, key: Names) -> DataFrame:
 
 
 def find_hot_keys(df: DataFrame, key: Names) -> DataFrame | None:
-    """The keys, at most a thousand, that have too many rows for one task; None if there are none.
+    """The bounded number of keys that have too many rows for one task; None if there are none.
 
     They are recognized from a sample. That only ever decides how a key is processed, never whether.
     """
@@ -71,8 +73,8 @@ def find_hot_keys(df: DataFrame, key: Names) -> DataFrame | None:
     hot_rows = HOT_KEY_ROWS.of(df.sparkSession)
     fraction = min(1.0, _SAMPLE_HITS / hot_rows)
     hits = df.select(*key).sample(fraction, seed=0).groupBy(*key).agg(F.count("*").alias("_hits"))
-    heaviest = hits.where(F.col("_hits") > hot_rows * fraction).orderBy(F.desc("_hits")).limit(_MOST_HOT_KEYS)
-    hot_keys = checkpoint(heaviest.select(*key))
+    heaviest = hits.where(F.col("_hits") > hot_rows * fraction).orderBy(F.desc("_hits"))
+    hot_keys = checkpoint(heaviest.limit(max(_MOST_HOT_KEYS, shuffle_partitions(df.sparkSession))).select(*key))
     return None if hot_keys.isEmpty() else hot_keys
 
 
@@ -111,5 +113,5 @@ def window_totals(ordinary: DataFrame, key: Names, totals: dict[str, Column]) ->
 
 
 def hot_key_totals(hot: DataFrame, key: Names, totals: dict[str, Column]) -> DataFrame:
-    """Totals for the hot part of ``split_hot``. It has at most a thousand keys, so no row has to move."""
+    """Totals for the hot part of ``split_hot``. Its keys are bounded in number, so no row has to move."""
     return lookup(hot, F.broadcast(hot.groupBy(*as_list(key)).agg(*aliased(totals))), key)

@@ -4,6 +4,8 @@ import random
 from datetime import date, datetime, timedelta
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from martwright.operators.dimensions import scd2, scd3
 from martwright.operators.facts import lookup_keys
@@ -20,7 +22,7 @@ def day(number):
     return number and date(2024, 1, number)
 
 
-@pytest.fixture
+@pytest.fixture(scope="module")
 def log(table):
     """A change log of one key from (day, value) pairs; later pairs have higher sequence numbers."""
 
@@ -75,6 +77,16 @@ def test_a_late_change_revives_a_repeat_and_keeps_the_first_key(log):
     assert_same_rows(merged.select("version", "value", "valid_from", "valid_to"), expected)
 
 
+@given(st.lists(st.tuples(st.integers(1, 12), st.sampled_from(["A", "B", None, DELETED])), min_size=12), st.data())
+def test_loading_in_batches_and_replaying_equals_one_load(log, changes, data):
+    cut = data.draw(st.integers(0, len(changes)))
+    first, second, everything = log(*changes[:cut]), log(*changes[cut:], first_seq=cut + 1), log(*changes)
+    columns = ("key", "version", "value", "ts", "seq")
+    merged = scd2(scd2(None, None, first, *columns), first, second.repartition(3), *columns)
+    assert_same_rows(merged.drop("version"), historize(everything, "key", "value", "ts", "seq"))
+    assert_same_rows(scd2(merged, everything, second, *columns), merged)
+
+
 def test_type_3_ignores_a_delete_and_return(log):
     changes = log((1, None), (2, "A"), (3, DELETED), (4, "A"))
     assert_same_rows(scd3(changes, "key", "value", "ts", "seq"), [(1, "A", None, day(2))])

@@ -11,7 +11,8 @@ from tests.comparison import assert_matches_definition, plan_of
 
 JOBS = all_jobs()
 CASES = ("realistic", "awkward", "empty")
-UNSCALABLE_STEPS = re.compile("CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas|InArrow")
+WINDOW_IN_ONE_TASK = "Window .*\n.*Sort .*\n.*Exchange SinglePartition"
+UNSCALABLE_STEPS = re.compile(f"CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow|{WINDOW_IN_ONE_TASK}")
 
 
 def check(job, session, folder):
@@ -42,6 +43,11 @@ def test_job_matches_its_definition(checks, case, name):
     checks[case, name].result()
 
 
+def test_unscalable_plans_are_recognized(spark):
+    numbers = spark.range(10, numPartitions=2)
+    assert UNSCALABLE_STEPS.search(plan_of(numbers.selectExpr("row_number() OVER (ORDER BY -id)")))
+
+
 def test_the_documentation_lists_every_job():
     listing = (Path(__file__).parent.parent / "docs" / "jobs.md").read_text()
     assert sorted(re.findall(r"^\| `(\w+)` \|", listing, re.MULTILINE)) == list(JOBS)
