@@ -1,5 +1,8 @@
 """Loading growing sources a part at a time."""
 
+from datetime import datetime
+from itertools import filterfalse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,6 +42,9 @@ class IncrementalLoad:
     def next_batch(self) -> int:
         return len(self.batches) + 1
 
+    def has_reached(self, mark: Moment) -> bool:
+        return self.mark is not None and datetime.fromisoformat(self.mark) >= datetime.fromisoformat(str(mark))
+
     def stage(self, upto: Moment | None = None) -> None:
         """Write the rows past the stored mark, up to and including ``upto``, as the next batch."""
         rows = extract_increment(self.source, self.ts, after=self.mark, upto=upto)
@@ -65,7 +71,7 @@ def incremental_load_with_restart(
     marks: tuple[str, ...] = ("2023-01-01", "2024-01-01", "2024-07-01"),
     stop_in_batch: int | None = 3,
 ) -> DataFrame:
-    """Stage the stock ledger in batches by ``logged_at``: one up to each mark, and one for the rest.
+    """Stage the stock ledger in batches by ``logged_at``: one up to each ascending mark, and one for the rest.
 
     As a restart drill, the load is abandoned in ``stop_in_batch`` at the worst moment, with the rows
     written but the mark not recorded, and is then taken up again from storage alone.
@@ -75,7 +81,7 @@ def incremental_load_with_restart(
 
     def resume(stop_in: int | None) -> StoredTable:
         load = IncrementalLoad(moves, "logged_at", store.table("staged_stock_moves", "batch_id", rebalance=False))
-        for mark in [*marks[len(load.batches) :], None]:
+        for mark in [*filterfalse(load.has_reached, marks), None]:
             load.stage(mark)
             if load.next_batch == stop_in:
                 break

@@ -10,7 +10,9 @@ from martwright.errors import DataQualityError
 from martwright.operators import identity
 from martwright.operators.baskets import pair_affinity
 from martwright.operators.hierarchy import hierarchy_bridge, trace_roots
-from tests.comparison import assert_same_rows
+from martwright.plans.ownership.hierarchy import ownership_bridge
+from martwright.storage.warehouse import Warehouse
+from tests.comparison import ask, assert_same_rows
 
 
 def edit_distance(one: str, other: str) -> int:
@@ -29,6 +31,13 @@ def test_a_long_tail_of_rising_ids_is_told_from_its_cycle(table):
     assert_same_rows(trace_roots(links, "child", "parent"), expected)
 
 
+def test_the_accounts_left_out_of_the_bridge_are_reported(spark, awkward_sources, tmp_path):
+    bridged = ownership_bridge(spark, awkward_sources, str(tmp_path)).select("descendant_id").distinct()
+    reported = Warehouse(spark, str(tmp_path)).read("cyclic_ownership").select("account_id")
+    assert not reported.isEmpty()
+    assert_same_rows(bridged.union(reported), ask(awkward_sources, "SELECT account_id FROM account_owners"))
+
+
 def test_a_bridge_can_refuse_an_unexpectedly_deep_hierarchy(table):
     links = table("child int, parent int", [(1, None), (2, 1), (3, 2)])
     with pytest.raises(DataQualityError, match="2 levels deep"):

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from martwright.errors import ConfigurationError
 from martwright.functions.columns import union_all
+from martwright.functions.money import hundredths
 from martwright.operators.load import Cleaning, apply_changes, extract_increment, snapshot_diff, standardize
 from martwright.plans.loading.transfer import export_order_lines
 from martwright.sources import jdbc
@@ -70,6 +71,13 @@ def test_rejects_keep_their_raw_text_and_name_their_failed_rules(table):
     assert_same_rows(rejects.select("raw.name", "raw.size", "failed_rules"), [(" ", "big", ["name", "size"])])
 
 
+def test_doubles_become_hundredths_by_their_shortest_decimal_form(table):
+    cases = [(19.99, 1999), (1.005, 101), (-2.675, -268), (99.994, 9999), (99.995, None), (100.0, None), (1e-9, 0)]
+    cases += [(float("inf"), None), (float("nan"), None), (None, None)]
+    converted = table("value double, expected bigint", cases).select("expected", hundredths("value", 4))
+    assert_same_rows(converted, [(expected, expected) for _, expected in cases])
+
+
 def test_consecutive_increments_cover_each_row_once(table):
     rows = table("at int", [(at,) for at in range(10)])
     parts = [extract_increment(rows, "at", after, upto) for after, upto in ((None, 0), (0, 4), (4, 4), (4, None))]

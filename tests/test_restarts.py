@@ -6,7 +6,9 @@ from pathlib import Path
 import pytest
 
 from martwright.errors import LoadOrderError
+from martwright.operators.facts import lookup_keys
 from martwright.plans.dimensions.account_dimension import AccountDimension
+from martwright.plans.dimensions.changing import rekey_facts_after_late_changes
 from martwright.plans.job import all_jobs
 from martwright.plans.loading.increments import incremental_load_with_restart, reload_late_partitions
 from martwright.plans.loading.payments import stage_csv_payments
@@ -110,6 +112,16 @@ def test_a_refresh_rewrites_only_the_months_that_change(spark, tmp_path):
     assert StoredTable(spark, str(tmp_path / "order_mart" / "fact_order")).changed_since(1) == ["2023-03-01"]
 
 
+def test_after_rekeying_every_stored_order_has_the_key_of_a_fresh_lookup(spark, awkward_sources, tmp_path):
+    rekeyed = {row.order_id for row in rekey_facts_after_late_changes(spark, awkward_sources, str(tmp_path)).collect()}
+    store = Warehouse(spark, str(tmp_path / "rekeying"))
+    fact = store.table("fact_order")
+    fresh = lookup_keys(fact.read(), AccountDimension(store, buckets=1).dimension(), ts="ordered_at", role="fresh")
+    assert fresh.where("account_key != fresh_account_key").isEmpty()
+    before, after = (dict(fact.read(version=number).select("order_id", "account_key").collect()) for number in (1, 2))
+    assert rekeyed and {order for order, _ in before.items() ^ after.items()} == rekeyed
+
+
 def test_the_key_of_a_removed_version_is_never_used_again(spark, table, tmp_path):
     def batch(*changes):
         columns = "account_id bigint, effective_at timestamp_ntz, seq bigint, op string, segment string, city string"
@@ -145,6 +157,16 @@ def test_an_incremental_load_records_its_batches_and_then_adds_nothing(spark, aw
     assert_same_rows(staged.groupBy("batch_id").count(), [(batch["batch_id"], batch["row_count"]) for batch in batches])
 
 
+def test_a_grown_source_adds_a_batch_and_old_marks_cannot_turn_the_load_back(spark, tmp_path):
+    def load(years, marks):
+        moves = [dict(move_id=year, logged_at=datetime(year, 6, 1)) for year in years]
+        sources = write_tables(tmp_path / f"through_{years[-1]}", {"stock_moves": moves})
+        return incremental_load_with_restart(spark, sources, str(tmp_path), marks).select("move_id", "batch_id")
+
+    load([2022, 2023], marks=[])
+    assert_same_rows(load([2022, 2023, 2024], marks=["2020-01-01", "2021-01-01"]), [(2022, 1), (2023, 1), (2024, 2)])
+
+
 def test_reloading_leaves_the_files_of_other_months_alone(spark, small_sources, tmp_path):
     totals = reload_late_partitions(spark, small_sources, str(tmp_path)).collect()
     files = files_in(tmp_path)
