@@ -3,6 +3,7 @@
 import re
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from threading import Lock
 
 import pytest
 
@@ -11,12 +12,15 @@ from tests.comparison import assert_matches_definition, plan_of
 
 JOBS = all_jobs()
 CASES = ("realistic", "awkward", "empty")
+# Two runs of one job could replace each other's catalog tables.
+RUNNING = {job: Lock() for job in JOBS.values()}
 WINDOW_IN_ONE_TASK = "Window .*\n.*Sort .*\n.*Exchange SinglePartition"
 UNSCALABLE_STEPS = re.compile(f"CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow|{WINDOW_IN_ONE_TASK}")
 
 
 def check(job, session, folder):
-    result = job(session, folder)
+    with RUNNING[job]:
+        result = job(session, folder)
     assert not UNSCALABLE_STEPS.search(plan_of(result))
     if definition_in_sql(job):
         assert_matches_definition(job, result, folder)
