@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from martwright.operators.ordered import in_order, running_count
 from martwright.operators.skew import broadcast_if_fits, lookup
 from martwright.session import shuffle_partitions
-from martwright.storage.scratch import materialize, scratch_table
+from martwright.storage.scratch import materialize
 
 # No more items than about this are ever gathered into one row.
 LARGE_BASKET = 256
@@ -25,13 +25,13 @@ def pair_affinity(
     sizes = contents.groupBy("basket").agg(F.count("*").alias("size"))
     basket_count, largest = sizes.agg(F.count("*"), F.max("size")).first()
     support = contents.groupBy("item").agg(F.count("*").alias("item_baskets"))
-    support = broadcast_if_fits(support.where(F.col("item_baskets") >= min_baskets), beside=contents)
+    support = broadcast_if_fits(support.where(F.col("item_baskets") >= min_baskets))
     frequent = lookup(contents, support, "item", "left_semi")
 
     if (largest or 0) <= large_basket:
         counts = _count(_pairs_in_small(frequent))
     else:
-        large_sizes = broadcast_if_fits(sizes.where(F.col("size") > large_basket), beside=contents)
+        large_sizes = broadcast_if_fits(sizes.where(F.col("size") > large_basket))
         counts = _count_with_large(frequent, large_sizes, min_baskets, large_basket)
     pairs = lookup(counts.where(F.col("pair_baskets") >= min_baskets), support, "item")
     pairs = lookup(pairs, support.toDF("other_item", "other_item_baskets"), "other_item")
@@ -62,7 +62,7 @@ def _count_with_large(contents: DataFrame, large_sizes: DataFrame, min_baskets:
     ranked = materialize(in_order(in_large, "item", ["_largest_first", "basket"]).scan(rank=running_count()).rows())
     in_small = lookup(contents, large_sizes, "basket", "left_anti")
     taking_part = ranked.where(F.col("rank") >= min_baskets)
-    met = scratch_table(_count(_pairs_in_small(in_small).unionByName(_pairs_by_tile(taking_part, tile))))
+    met = materialize(_count(_pairs_in_small(in_small).unionByName(_pairs_by_tile(taking_part, tile))))
 
     sat_out = ranked.where(F.col("rank") < min_baskets).groupBy("item").agg(F.collect_list("basket").alias("own"))
     unchecked = F.expr("array_union(coalesce(own, array()), coalesce(others, array()))")

@@ -125,7 +125,7 @@ def scd2(
     if last_issued is None:
         last_issued = highest_key(dimension, surrogate)
 
-    touched = broadcast_if_fits(batch.select(*key).distinct(), beside=log)
+    touched = broadcast_if_fits(batch.select(*key).distinct())
     changes = union_all([lookup(log, touched, key, "left_semi"), batch])
     earlier_keys = lookup(dimension.select(*identity, surrogate), touched, key, "left_semi")
     versions = historize(changes, key, tracked, ts, seq).join(earlier_keys, identity, "left")
@@ -184,7 +184,7 @@ def junk_dimension(
     attributes = as_list(attributes)
     added = assign_keys(df.select(*attributes).distinct(), attributes, surrogate, existing)
     dimension = added if existing is None else existing.unionByName(added)
-    keyed = lookup(df, broadcast_if_fits(dimension, beside=df), attributes)
+    keyed = lookup(df, broadcast_if_fits(dimension), attributes)
     return JunkDimension(dimension, keyed.drop(*attributes))
 
 

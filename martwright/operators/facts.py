@@ -60,7 +60,7 @@ def stale_facts(
     versions of the members named in ``changes`` are compared.
     """
     member = dimension.natural_key
-    touched = broadcast_if_fits(changes.select(member).distinct(), beside=facts)
+    touched = broadcast_if_fits(changes.select(member).distinct())
     versions = Dimension(lookup(dimension.rows, touched, member, "left_semi"), dimension.key, member)
     rekeyed = lookup_keys(lookup(facts, touched, member, "left_semi"), versions, ts=ts, role="new", carry=carry)
     return rekeyed.where(F.col(f"new_{dimension.key}") != F.col(dimension.key))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from martwright.errors import DataQualityError
 from martwright.functions.columns import Names, aliased, as_list, union_all
 from martwright.operators.skew import lookup
-from martwright.storage.scratch import scratch_table
+from martwright.storage.scratch import materialize
 
 ROOTED, ORPHANED, ON_CYCLE, UNDER_CYCLE = "rooted", "orphaned", "on_cycle", "under_cycle"
 
@@ -36,7 +36,7 @@ def trace_roots(df: DataFrame, child: str, parent: str) -> DataFrame:
     links = df.select(F.col(child).alias("node"), F.col(parent).alias("parent"))
     listed = df.select(F.col(child).alias("parent"), F.lit(True).alias("is_listed"))
     # ``top`` is the furthest ancestor seen so far, and ``smallest`` the least node on the way to it.
-    chains = scratch_table(
+    chains = materialize(
         links.join(listed, "parent", "left").selectExpr(
             "node",
             "IF(is_listed, parent, node) AS top",
@@ -66,7 +66,7 @@ def hierarchy_bridge(
     """
     traced = trace_roots(df, child, parent)
     link_weight = F.col(weight).cast("double") if weight else F.lit(1.0)
-    nodes = scratch_table(df.select(child, parent, link_weight.alias("weight")).join(traced, child))
+    nodes = materialize(df.select(child, parent, link_weight.alias("weight")).join(traced, child))
     deepest = nodes.agg(F.max("depth")).first()[0] or 0
     if max_depth is not None and deepest > max_depth:
         raise DataQualityError(f"The hierarchy is {deepest} levels deep; at most {max_depth} were expected.")
@@ -87,7 +87,7 @@ def hierarchy_bridge(
             "jump.depth + rest.depth AS depth",
             "jump.weight * rest.weight AS weight",
         )
-        pairs = pairs.unionByName(scratch_table(further))
+        pairs = pairs.unionByName(materialize(further))
         reach *= 2
     return HierarchyBridge(own.unionByName(pairs), nodes.where("depth IS NULL").select(child, "status", "root_id"))
 
@@ -104,14 +104,14 @@ def subtree_totals(df: DataFrame, child: str, parent: str, measures: Names) -> D
     traced = df.select(child, parent, *totals.values()).join(trace_roots(df, child, parent), child)
     above = F.when((F.col("depth") > 0) | (F.col("status") == UNDER_CYCLE), F.col(parent)).alias("above")
     cycle = F.when(F.col("status") == ON_CYCLE, F.col("root_id")).alias("cycle")
-    nodes = scratch_table(traced.select(F.col(child).alias("node"), above, cycle, *totals.values()))
+    nodes = materialize(traced.select(F.col(child).alias("node"), above, cycle, *totals.values()))
     summed = nodes.select("node", "above", *aliased(totals))
     while not (climbing := summed.where("above IS NOT NULL")).isEmpty():
         handed_up = climbing.select(F.col("above").alias("node"), *totals)
         onward = climbing.selectExpr("node AS via", "above")
         twice_as_far = climbing.selectExpr("node", "above AS via").join(onward, "via").drop("via")
         gathered = union_all([summed.drop("above"), handed_up, twice_as_far]).groupBy("node")
-        summed = scratch_table(gathered.agg(F.max("above").alias("above"), *sums))
+        summed = materialize(gathered.agg(F.max("above").alias("above"), *sums))
 
     result = nodes.drop("above").join(summed.drop("above"), "node")
     on_cycles = result.where("cycle IS NOT NULL")
@@ -133,7 +133,7 @@ def _advance(climbing: DataFrame, chains: DataFrame) -> tuple[DataFrame, bool]:
             "top AS earlier_top",
             "status IS NULL AND (next_status IS NOT NULL OR next_smallest < smallest) AS has_news",
         )
-    advanced = scratch_table(advanced)
+    advanced = materialize(advanced)
     if not advanced.where("has_news").isEmpty():
         return advanced.select(*chains.columns), False
     # A jump merges some tops unless they all lie on cycles already.

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from martwright.functions.columns import Names, as_list, union_all
 from martwright.operators.skew import by_shuffle, lookup
 from martwright.session import shuffle_partitions
-from martwright.storage.scratch import materialize, scratch_table
+from martwright.storage.scratch import materialize, materialize_measured, release
 
 # More texts of the usual length than this under one signature are not compared, but get finer ones.
 _CROWDED = 100
@@ -41,10 +41,12 @@ def connected_components(links: DataFrame, one_end: str, other_end: str) -> Data
     of links never grows, and long chains collapse in a number of passes that is polylogarithmic.
     """
     edges = links.select(F.greatest(one_end, other_end).alias("high"), F.least(one_end, other_end).alias("low"))
-    edges = scratch_table(edges.where("high > low").distinct())
+    edges = materialize(edges.where("high > low").distinct())
     while True:
-        edges = scratch_table(_tighten(edges.select("high", "low")))
-        if edges.where("moved").isEmpty():
+        tightened, changes = materialize_measured(_tighten(edges.select("high", "low")), moved=F.max("moved"))
+        release(edges)
+        edges = tightened
+        if not changes["moved"]:
             return edges.selectExpr("high AS node", "low AS component")
 
 
@@ -114,7 +116,7 @@ def _close_spellings(spellings: DataFrame) -> DataFrame:
         )
         if crowded.isEmpty():
             return union_all(found).distinct()
-        unsettled = scratch_table(probes.join(crowded, "signature", "left_semi").drop("signature").distinct())
+        unsettled = materialize(probes.join(crowded, "signature", "left_semi").drop("signature").distinct())
         spellings = unsettled.repartition(shuffle_partitions(unsettled.sparkSession), "spelling")
         parts *= 2
 

@@ -120,7 +120,7 @@ def apply_changes(target: DataFrame, changes: DataFrame, key: Names, order: Name
     if order:
         changes = latest_per_key(changes, key, order)
     upserts = changes.where(F.col(OP) != DELETE) if OP in changes.columns else changes
-    changed_keys = broadcast_if_fits(changes.select(*as_list(key)), beside=target)
+    changed_keys = broadcast_if_fits(changes.select(*as_list(key)))
     return lookup(target, changed_keys, key, "left_anti").unionByName(upserts.select(*target.columns))
 
 

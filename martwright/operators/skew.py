@@ -7,32 +7,28 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType
 from martwright.functions.columns import Names, aliased, as_list
 from martwright.session import shuffle_partitions
 from martwright.settings import BROADCAST_BYTES, HOT_KEY_ROWS
-from martwright.storage.scratch import checkpoint, scratch_table
-from martwright.storage.sizes import is_small, moves_rows
+from martwright.storage.scratch import materialize, materialize_measured
+from martwright.storage.sizes import moves_rows
 
-# This many keys can be hot, or one per shuffle partition if that is more. Any further key has fewer
-# rows than an average partition.
-_MOST_HOT_KEYS = 1000
+# A hot key holds more than one in this many rows, or one in the number of shuffle partitions if that is more.
+_HOT_SHARE = 1000
 # How often a key of just the hot size is expected in the sample that looks for hot keys.
 _SAMPLE_HITS = 100
 _WORD_BYTES = 8
 
 
-def broadcast_if_fits(side: DataFrame, beside: DataFrame) -> DataFrame:
-    """Measure a derived side of a join, and mark it for broadcast only if it is small enough.
+def broadcast_if_fits(side: DataFrame) -> DataFrame:
+    """Store and measure a derived side of a join, and mark it for broadcast only if it is small enough.
 
     Spark cannot foresee that, say, the keys changed by a batch are few, and would shuffle the whole
-    table ``beside`` before finding out. A side that turns out large is joined by shuffle as usual.
+    other side before finding out. A side that turns out large is joined by shuffle as usual.
     """
-    if is_small(beside):
-        return side
-    side = scratch_table(side)
     row_bytes = F.lit(_WORD_BYTES * (len(side.columns) + 1))
     for column in side.schema:
         if isinstance(column.dataType, StringType | BinaryType) or not isinstance(column.dataType, AtomicType):
             row_bytes += F.coalesce(F.octet_length(F.col(column.name).cast("string")), F.lit(0))
-    measured = side.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(side) if measured <= BROADCAST_BYTES.of(side.sparkSession) else side
+    side, measured = materialize_measured(side, size=F.sum(row_bytes))
+    return F.broadcast(side) if (measured["size"] or 0) <= BROADCAST_BYTES.of(side.sparkSession) else side
 
 
 def by_shuffle(side: DataFrame) -> DataFrame:
@@ -65,27 +61,30 @@ def missing_keys(rows: DataFrame, known: DataFrame, key: Names) -> DataFrame:
 
 
 def find_hot_keys(df: DataFrame, key: Names) -> DataFrame | None:
-    """The bounded number of keys that have too many rows for one task; None if there are none.
+    """The keys that have too many rows for one task; None if there are none.
 
-    They are recognized from a sample. That only ever decides how a key is processed, never whether.
+    A hot key holds a fixed share of all rows, which bounds their number. They are recognized from a
+    sample of the key columns. That only ever decides how a key is processed, never whether.
     """
     key = as_list(key)
     hot_rows = HOT_KEY_ROWS.of(df.sparkSession)
     fraction = min(1.0, _SAMPLE_HITS / hot_rows)
     hits = df.select(*key).sample(fraction, seed=0).groupBy(*key).agg(F.count("*").alias("_hits"))
-    heaviest = hits.where(F.col("_hits") > hot_rows * fraction).orderBy(F.desc("_hits"))
-    hot_keys = checkpoint(heaviest.limit(max(_MOST_HOT_KEYS, shuffle_partitions(df.sparkSession))).select(*key))
-    return None if hot_keys.isEmpty() else hot_keys
+    most, sampled = hits.agg(F.max("_hits"), F.sum("_hits")).first()
+    enough = max(hot_rows * fraction, (sampled or 0) / max(_HOT_SHARE, shuffle_partitions(df.sparkSession)))
+    return materialize(hits.where(F.col("_hits") > enough).select(*key)) if (most or 0) > enough else None
 
 
-def split_hot(df: DataFrame, key: Names) -> tuple[DataFrame, DataFrame | None]:
-    """Divide all rows into those of ordinary keys and those of hot keys, the latter None if there are none."""
-    if not is_small(df) and moves_rows(df):
-        # The rows are about to be read up to three times, and once stored their true size is known.
-        df = scratch_table(df)
-    hot_keys = None if is_small(df) else find_hot_keys(df, key)
+def split_hot(df: DataFrame, key: Names, source: DataFrame | None = None) -> tuple[DataFrame, DataFrame | None]:
+    """Divide all rows into those of ordinary keys and those of hot keys, the latter None if there are none.
+
+    If ``df`` is costly to compute, pass the ``source`` that its keys come from, to be sampled in its place.
+    """
+    hot_keys = find_hot_keys(df if source is None else source, key)
     if hot_keys is None:
         return df, None
+    # Both parts read the rows, so joins and aggregations behind them are computed only once.
+    df = materialize(df) if moves_rows(df) else df
     hot_keys = F.broadcast(hot_keys)
     return lookup(df, hot_keys, key, "left_anti"), lookup(df, hot_keys, key, "left_semi")
 
@@ -93,10 +92,10 @@ def split_hot(df: DataFrame, key: Names) -> tuple[DataFrame, DataFrame | None]:
 def distinct_for(df: DataFrame, key: Names) -> DataFrame:
     """The distinct rows, for a join or grouping on ``key`` that follows.
 
-    A large table is partitioned by the key first, so that both steps share one shuffle. If a key is
-    hot, they keep a shuffle each, which lets its rows spread.
+    The table is partitioned by the key first, so that both steps share one shuffle. If a key is hot,
+    they keep a shuffle each, which lets its rows spread.
     """
-    can_share = not is_small(df) and find_hot_keys(df, key) is None
+    can_share = find_hot_keys(df, key) is None
     return (df.repartition(*as_list(key)) if can_share else df).distinct()
 
 

@@ -74,7 +74,7 @@ def refresh_aggregate(
         .agg(*aliased(merged), lost_extreme.eqNullSafe(True).alias("_lost_extreme"))
         .where(F.col(ROW_COUNT) > 0)
     )
-    stale_groups = broadcast_if_fits(folded.where("_lost_extreme").select(*grain), beside=base)
+    stale_groups = broadcast_if_fits(folded.where("_lost_extreme").select(*grain))
     recomputed = build_aggregate(lookup(base, stale_groups, grain, "left_semi"), grain, measures)
     return folded.where("NOT _lost_extreme").drop("_lost_extreme").unionByName(recomputed)
 

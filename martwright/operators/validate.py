@@ -171,5 +171,5 @@ def _repeated_keys(df: DataFrame, key: Names) -> DataFrame:
 
 def _flag_keys(rows: DataFrame, offending_keys: DataFrame, name: str) -> DataFrame:
     """Offending keys are found on the key columns alone and are usually few, so wide rows rarely move."""
-    flags = broadcast_if_fits(offending_keys.withColumn(name, F.lit(True)), beside=rows)
+    flags = broadcast_if_fits(offending_keys.withColumn(name, F.lit(True)))
     return lookup(rows, flags, offending_keys.columns)

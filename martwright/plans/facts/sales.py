@@ -97,7 +97,7 @@ def billing_currency_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     quotes = sources.read("fx_rates").dropna(subset="rate")
     order_days = headers.select("currency", "ordered_on").distinct()
     rates = as_of_join(order_days, quotes, "currency", "ordered_on", "rate_date", "quote")
-    rates = broadcast_if_fits(rates.select("currency", "ordered_on", "quote.*"), beside=headers)
+    rates = broadcast_if_fits(rates.select("currency", "ordered_on", "quote.*"))
     orders = headers.distinct().join(order_revenue(sources), "order_id", "left")
     return (
         lookup(orders, rates, ["currency", "ordered_on"])

@@ -42,7 +42,7 @@ def diff_account_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
         .distinct()
         .withColumns({"earlier": F.lag("extract_date").over(in_turn), "later": F.lead("extract_date").over(in_turn)})
     )
-    dated = accounts.join(broadcast_if_fits(schedule, beside=accounts), extract)
+    dated = accounts.join(broadcast_if_fits(schedule), extract)
     old = dated.dropna(subset="later").withColumn("extract_date", F.col("later")).select(*accounts.columns)
     new = dated.dropna(subset="earlier").select(*accounts.columns)
     return snapshot_diff(old, new, [*extract, "account_id"])

@@ -107,7 +107,7 @@ def reload_late_partitions(
     first_load = extract_window(lines, "logged_at", before=cutoff).distinct().withColumn("load_id", F.lit(1))
     if not Folder(spark, path).has(_FIRST_LOAD_DONE):
         load_partitions(first_load, path, "month_start")
-        Folder(spark, path).create_text(_FIRST_LOAD_DONE, "")
+        Folder(spark, path).create_file(_FIRST_LOAD_DONE, b"")
 
     late = extract_window(lines, "logged_at", since=cutoff)
     touched_months = [row.month_start for row in late.select("month_start").distinct().collect()]

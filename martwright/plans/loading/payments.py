@@ -95,6 +95,6 @@ def _replace_files(table: StoredTable, files: DataFrame, records: DataFrame) ->
     if not table.exists:
         table.write(records)
         return
-    files = broadcast_if_fits(files, beside=table.read())
+    files = broadcast_if_fits(files)
     loads = table.partitions_of(lookup(table.read(), files, "file_name", "left_semi"))
     table.replace(lookup(table.read(loads), files, "file_name", "left_anti").unionByName(records), loads)

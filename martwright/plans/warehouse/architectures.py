@@ -15,7 +15,7 @@ from martwright.operators.olap import star_query
 from martwright.plans.facts.sales import LINE_GRAIN
 from martwright.plans.job import job
 from martwright.sources.tables import Sources
-from martwright.storage.scratch import scratch_table
+from martwright.storage.scratch import materialize
 from martwright.storage.warehouse import Warehouse, side_by_side
 
 _LINE_MEASURES = ["quantity", "unit_price", "discount", "amount"]
@@ -37,8 +37,8 @@ class OrderDesigns:
     def __init__(self, sources: Sources):
         catalog = sources.read("product_catalog").select("product_id", "product_name", "brand", *_CATEGORY_ATTRIBUTES)
         self.lines, self.orders, self.products, self.branches = side_by_side(
-            partial(scratch_table, sources.standing_lines("product_id", "booked_at", *_LINE_MEASURES)),
-            partial(scratch_table, sources.distinct("order_headers", "branch_id", *_ORDER_ATTRIBUTES)),
+            partial(materialize, sources.standing_lines("product_id", "booked_at", *_LINE_MEASURES)),
+            partial(materialize, sources.distinct("order_headers", "branch_id", *_ORDER_ATTRIBUTES)),
             partial(keyed_dimension, catalog, "product_id", "product_key"),
             partial(keyed_dimension, sources.read("branches"), "branch_id", "branch_key"),
         )

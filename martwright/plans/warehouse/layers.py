@@ -45,7 +45,7 @@ class OrderWarehouse:
         for layer in LAYERS[: LAYERS.index(through) + 1]:
             if not self.finished.has(layer):
                 steps[layer]()
-                self.finished.create_text(layer, "")
+                self.finished.create_file(layer, b"")
 
     def star(self) -> Star:
         return Star(self.mart.read("fact_order_line"), self._dimensions())

@@ -103,7 +103,7 @@ class OrderMart:
         stored = self.fact.read()
         changed = extract_window(self.log, "logged_at", since, self.accounts.versions.notes["cutoff"])
         touched = changed.select("account_id", F.lit(True).alias("account_changed")).distinct()
-        return lookup(stored, broadcast_if_fits(touched, beside=stored), "account_id").where(
+        return lookup(stored, broadcast_if_fits(touched), "account_id").where(
             F.col("account_changed") | (F.col("branch_key") == UNKNOWN_KEY) & F.col("branch_id").isNotNull()
         )
 

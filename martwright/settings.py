@@ -18,10 +18,7 @@ class Setting:
         return int(spark.conf.get(self.name, str(self.default)))
 
 
-# Inputs up to this size fit one task however their keys fall, so no job is spent measuring them.
-SMALL_INPUT_BYTES = Setting("spark.martwright.smallInputBytes", 8 * MEBIBYTE)
-
-# A key with more rows than this is hot: ordered work on it is cut into slices.
+# A key with more rows than this, and more than an even partition's share, is hot: ordered work on it is sliced.
 HOT_KEY_ROWS = Setting("spark.martwright.hotKeyRows", 100_000)
 
 # A side of a join is broadcast only if it was measured to be no larger than this.

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from martwright.errors import ConfigurationError, DataQualityError
 from martwright.functions.sketches import checksum
 from martwright.session import is_local
-from martwright.storage.scratch import scratch_table
+from martwright.storage.scratch import materialize
 
 URL_SETTING = "spark.martwright.jdbcUrl"
 
@@ -113,7 +113,7 @@ def transfer_jdbc(
     At most ``ranges`` connections write. The extract is stored, so the database is read only once.
     """
     database.write(df, table, spread_by=tie_break or split_by, connections=ranges)
-    extracted = scratch_table(database.read(table, split_by, ranges, tie_break))
+    extracted = materialize(database.read(table, split_by, ranges, tie_break))
     totals = [F.count("*").alias("rows"), checksum(df.columns).alias("checksum")]
     sent, received = (rows.agg(*totals).first().asDict() for rows in (df, extracted))
     if sent != received:

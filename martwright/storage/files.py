@@ -13,6 +13,11 @@ class Folder:
         self._path = self._path_class(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The path with its file system spelled out."""
+        return self._files.makeQualified(self._path).toString()
+
     def names(self) -> list[str]:
         """The names directly inside the folder, sorted."""
         if not self._files.exists(self._path):
@@ -29,14 +34,14 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> bool:
+    def create_file(self, name: str, content: bytes) -> bool:
         """Make a file that appears whole or not at all. Returns false if the name is taken."""
         if self.has(name):
             return False
         draft = self._child(f".draft-{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         return self._files.rename(draft, self._child(name))
@@ -45,5 +50,10 @@ class Folder:
         """Only for a folder that this very run has made."""
         self._files.deleteOnExit(self._path)
 
+    def remove(self) -> None:
+        """Only for a folder that this very run has made."""
+        self._files.cancelDeleteOnExit(self._path)
+        self._files.delete(self._path, True)
+
     def _child(self, name: str):
         return self._path_class(self._path, name)

@@ -1,33 +1,46 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
+import atexit
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import cache
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from martwright.errors import ConfigurationError
+from martwright.functions.columns import aliased
 from martwright.session import is_local
 from martwright.storage.files import Folder
-from martwright.storage.sizes import is_small
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Only folders that ``materialize`` has made are entered here, so nothing else can ever be removed.
+_folders: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
+_made_in_scope: ContextVar[list[DataFrame] | None] = ContextVar("made_in_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
 
-    Only a single-process session may go without one; it then gets a temporary folder.
+    Only a single-process session may go without one; it gets a folder that lasts as long as the process.
     """
-    context = spark.sparkContext
-    in_use = context.getCheckpointDir()
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
-    if not folder:
-        if not is_local(spark):
-            raise ConfigurationError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="martwright-")
-    if not in_use:
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if not is_local(spark):
+        raise ConfigurationError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
+    return _process_folder()
+
+
+@cache
+def _process_folder() -> str:
+    folder = tempfile.TemporaryDirectory(prefix="martwright-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    return folder.name
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -35,28 +48,46 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage, for a result that several steps read.
+def materialize(df: DataFrame, compression: str | None = None) -> DataFrame:
+    """Compute ``df`` once into a scratch table and cut its lineage, for a result that several steps read.
 
-    A checkpoint costs less to set up, and a Parquet table less per row.
+    Unlike a checkpoint, the Parquet copy has a true size and can be read by column. It is removed by
+    ``release``, at the end of the enclosing ``scratch_scope``, or else when the application ends.
     """
-    return checkpoint(df) if is_small(df) else scratch_table(df)
+    spark = df.sparkSession
+    path = new_folder(spark, "scratch")
+    df.write.parquet(path, compression=compression)
+    stored = spark.read.schema(df.schema).parquet(path)
+    _folders[stored] = Folder(spark, path)
+    _folders[stored].remove_at_exit()
+    if (scope := _made_in_scope.get()) is not None:
+        scope.append(stored)
+    return stored
 
 
-def checkpoint(df: DataFrame) -> DataFrame:
-    """A reliable checkpoint in the shared folder."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
+def materialize_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+    """``materialize``, and the value of each aggregate over all rows, taken while they are written."""
+    observation = Observation()
+    return materialize(df.observe(observation, *aliased(measures))), observation.get
 
 
-def scratch_table(df: DataFrame) -> DataFrame:
-    """A Parquet copy of ``df`` in a new folder, which is removed when the application ends.
+def release(*tables: DataFrame) -> None:
+    """Remove results of ``materialize`` that nothing will read again. Any other DataFrame is left alone."""
+    for table in tables:
+        if (folder := _folders.pop(table, None)) is not None:
+            folder.remove()
 
-    Unlike a checkpoint, it has a true size and can be read by column. Loops need that: a checkpoint
-    keeps its plan's size estimate, which multiplies with every self-join.
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Release all scratch tables made in a step whose results are stored by the time it ends.
+
+    It serves as a ``with`` block or as a decorator.
     """
-    spark = df.sparkSession
-    path = new_folder(spark, "scratch")
-    df.write.parquet(path)
-    Folder(spark, path).remove_at_exit()
-    return spark.read.schema(df.schema).parquet(path)
+    made: list[DataFrame] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        release(*made)

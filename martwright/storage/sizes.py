@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame
 
 from martwright.functions.calendar import Period
-from martwright.settings import BUCKET_BYTES, SMALL_INPUT_BYTES
+from martwright.settings import BUCKET_BYTES
 
 _FEWEST_BUCKETS = 4
 _MOST_BUCKETS = 2**15
@@ -17,11 +17,6 @@ def input_bytes(df: DataFrame) -> int:
     return sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
 
 
-def is_small(df: DataFrame) -> bool:
-    """Whether all that ``df`` reads would fit one task, so that no key in it can be too large for one."""
-    return input_bytes(df) <= SMALL_INPUT_BYTES.of(df.sparkSession)
-
-
 def moves_rows(df: DataFrame) -> bool:
     """Whether computing ``df`` takes a shuffle or a broadcast, and so much more than a scan."""
     return "Exchange" in df._jdf.queryExecution().executedPlan().toString()

@@ -178,7 +178,7 @@ class StoredTable:
 
     def _commit(self, schema: dict | None, folders: dict[str, list[str]], notes: dict[str, Any]) -> None:
         state = Version(self.version + 1, schema, self.partition_by, folders, {**self.notes, **notes})
-        if not self._commits.create_text(_commit_name(state.number), json.dumps(asdict(state))):
+        if not self._commits.create_file(_commit_name(state.number), json.dumps(asdict(state)).encode()):
             raise LoadOrderError(f"Another writer committed version {state.number} of {self.path} first.")
         self._current = state
 

@@ -32,7 +32,7 @@ class SegmentHistory:
         self.changes.append(batch.select("account_id", "effective_at", "seq", OP, "segment"))
         buckets = self.changes.table.changed_since(before)
         log = self.changes.read(buckets)
-        touched = broadcast_if_fits(batch.select("account_id").distinct(), beside=log)
+        touched = broadcast_if_fits(batch.select("account_id").distinct())
         versions = account_history(lookup(log, touched, "account_id", "left_semi"), ("segment",))
         if self.history.exists:
             versions = versions.unionByName(lookup(self.history.read(buckets), touched, "account_id", "left_anti"))

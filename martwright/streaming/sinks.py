@@ -105,7 +105,7 @@ class MergedRows:
         if not self._has_pending:
             return stored
         pending = self._pending_rows()
-        touched = broadcast_if_fits(pending.select(*self.key).distinct(), beside=stored)
+        touched = broadcast_if_fits(pending.select(*self.key).distinct())
         merged = self.merge(lookup(stored, touched, self.key, "left_semi").unionByName(pending))
         return lookup(stored, touched, self.key, "left_anti").unionByName(merged)
 

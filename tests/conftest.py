@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from martwright.session import build_session, session_with
-from martwright.settings import HOT_KEY_ROWS, SMALL_INPUT_BYTES
+from martwright.settings import HOT_KEY_ROWS
 from tests.awkward_sources import AwkwardSources, write_tables
 
 pytest.register_assert_rewrite("tests.comparison")
@@ -46,8 +46,8 @@ def spark(tmp_path_factory) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def strained(spark) -> SparkSession:
-    """A session in which every input counts as large and six rows make a key hot, in a zone with daylight saving."""
-    limits = {SMALL_INPUT_BYTES.name: 0, HOT_KEY_ROWS.name: 5, "spark.sql.shuffle.partitions": 4}
+    """A session in which six rows make a key hot, in a zone with daylight saving."""
+    limits = {HOT_KEY_ROWS.name: 5, "spark.sql.shuffle.partitions": 4}
     return session_with(spark, {**limits, "spark.sql.session.timeZone": "America/New_York"})
 
 

@@ -12,6 +12,8 @@ from martwright.operators import ordered
 from martwright.operators.skew import broadcast_if_fits, distinct_for, lookup, split_hot, with_totals
 from martwright.session import session_with
 from martwright.settings import BROADCAST_BYTES, HOT_KEY_ROWS
+from martwright.storage.files import Folder
+from martwright.storage.scratch import shared_folder
 from tests.comparison import assert_same_rows, plan_of
 
 
@@ -64,6 +66,19 @@ def test_a_sample_finds_the_hot_key_and_no_row_is_lost(strained):
     assert ordinary.count() == 40_000
 
 
+def test_a_hot_key_is_found_however_well_it_compresses(spark, tmp_path):
+    spark.range(3_000_000).selectExpr("7 AS key").write.parquet(str(tmp_path / "rows"))
+    _, hot = split_hot(spark.read.parquet(str(tmp_path / "rows")), "key")
+    assert hot.count() == 3_000_000
+
+
+def test_looking_for_hot_keys_stores_nothing_if_there_are_none(spark):
+    derived, shared = spark.range(10_000).distinct(), Folder(spark, shared_folder(spark))
+    before = shared.names()
+    assert split_hot(derived, "id") == (derived, None)
+    assert shared.names() == before
+
+
 @pytest.mark.parametrize(("keys", "shuffles"), [(50, 1), (2, 2)], ids=["no hot key", "hot keys"])
 def test_removing_copies_shares_its_shuffle_unless_a_key_is_hot(strained, keys, shuffles):
     rows = strained.range(100).selectExpr(f"id % {keys} AS key", "id % 50 AS line")
@@ -102,4 +117,4 @@ def test_lookup_lets_adaptive_execution_split_a_hot_key(spark):
 def test_a_side_is_broadcast_only_if_its_measured_size_fits(strained, table, limit, is_broadcast):
     session = session_with(strained, {BROADCAST_BYTES.name: limit, "spark.sql.autoBroadcastJoinThreshold": -1})
     rows, side = session.range(10), table("id bigint, text string", [(1, "x" * 1000)], session)
-    assert ("BroadcastHashJoin" in plan_of(lookup(rows, broadcast_if_fits(side, rows), "id"))) == is_broadcast
+    assert ("BroadcastHashJoin" in plan_of(lookup(rows, broadcast_if_fits(side), "id"))) == is_broadcast

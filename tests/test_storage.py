@@ -8,7 +8,7 @@ import pytest
 
 from martwright.errors import ConfigurationError, DataQualityError, LoadOrderError
 from martwright.operators.validate import require_unique
-from martwright.storage.scratch import scratch_table, shared_folder
+from martwright.storage.scratch import materialize, shared_folder
 from martwright.storage.warehouse import Warehouse
 from tests.comparison import assert_same_rows, plan_of
 
@@ -88,9 +88,9 @@ def test_an_update_rewrites_only_the_buckets_of_its_keys(spark, store):
     assert len(files & set(updated.inputFiles())) == 3
 
 
-def test_scratch_tables_and_new_warehouses_lie_in_the_shared_folder(spark):
+def test_materializes_and_new_warehouses_lie_in_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
-    assert all(shared in file for file in scratch_table(spark.range(3)).inputFiles())
+    assert all(shared in file for file in materialize(spark.range(3)).inputFiles())
     assert Warehouse(spark).path.startswith(shared)
 
 
