@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from dataclasses import dataclass, field
 from functools import cache
 from weakref import WeakKeyDictionary
 
@@ -18,9 +19,25 @@ from martwright.storage.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+
+@dataclass
+class Scope:
+    """The scratch tables that one step has made."""
+
+    outer: "Scope | None"
+    tables: set[DataFrame] = field(default_factory=set)
+
+    def keep(self, table: DataFrame) -> DataFrame:
+        """Let a scratch table outlast this step, as its result."""
+        self.tables.remove(table)
+        if self.outer:
+            self.outer.tables.add(table)
+        return table
+
+
 # Only folders that ``materialize`` has made are entered here, so nothing else can ever be removed.
 _folders: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
-_made_in_scope: ContextVar[list[DataFrame] | None] = ContextVar("made_in_scope", default=None)
+_scope: ContextVar[Scope | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -60,8 +77,8 @@ def materialize(df: DataFrame, compression: str | None = None) -> DataFrame:
     stored = spark.read.schema(df.schema).parquet(path)
     _folders[stored] = Folder(spark, path)
     _folders[stored].remove_at_exit()
-    if (scope := _made_in_scope.get()) is not None:
-        scope.append(stored)
+    if scope := _scope.get():
+        scope.tables.add(stored)
     return stored
 
 
@@ -79,15 +96,15 @@ def release(*tables: DataFrame) -> None:
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
+def scratch_scope() -> Iterator[Scope]:
     """Release all scratch tables made in a step whose results are stored by the time it ends.
 
     It serves as a ``with`` block or as a decorator.
     """
-    made: list[DataFrame] = []
-    token = _made_in_scope.set(made)
+    scope = Scope(outer=_scope.get())
+    token = _scope.set(scope)
     try:
-        yield
+        yield scope
     finally:
-        _made_in_scope.reset(token)
-        release(*made)
+        _scope.reset(token)
+        release(*scope.tables)
