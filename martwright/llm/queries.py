@@ -2,17 +2,31 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.llm.bpe import encode_documents, encode_with_library
 from martwright.llm.exact_dedup import find_exact_duplicates
+from martwright.llm.html_text import extract_main_text
+from martwright.llm.licenses import scan_licenses
+from martwright.llm.mixing import mix_sources
+from martwright.llm.near_dedup import find_near_duplicates
+from martwright.llm.neighbours import find_neighbours
 from martwright.llm.token_files import read_token_files, write_token_files
+from martwright.llm.toxicity import TOXIC_FROM, fit_toxicity, score_toxicity
+from martwright.llm.urls import ALLOW, BLOCK, Rule, judge_urls
 from martwright.plans.job import job
 from martwright.storage.scratch import new_folder
 
 TOKENIZER_NAME = "byte_bpe_50k.json"
 END_OF_DOCUMENT_ID = 0
+URL_RULES = (
+    Rule(ALLOW, "org", "/"),
+    Rule(BLOCK, "example.org", "/es/"),
+    Rule(BLOCK, "example.org", "/en/1"),
+    Rule(ALLOW, "com", "/fr/"),
+    Rule(BLOCK, "com", "/de/"),
+)
 
 
 def read_table(spark: SparkSession, source_dir: str, table: str, *columns: str) -> DataFrame:
@@ -25,6 +39,20 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
 
 
+def training_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The labels that models may learn from. The other third is held out to measure them."""
+    return read_table(spark, source_dir, "labels", "doc_id", "toxic").where(~_is_held_out())
+
+
+def rotating_weights(sources: list[str | None]) -> list[int]:
+    """1, 2, 3, 1, 2, 3 and so on."""
+    return [place % 3 + 1 for place in range(len(sources))]
+
+
+def _is_held_out() -> Column:
+    return F.expr("crc32(CAST(doc_id AS STRING)) % 3 <=> 1")
+
+
 def _texts(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "documents", "doc_id", "text")
 
@@ -51,3 +79,55 @@ def token_stream(
     encoded = encode_with_library(_texts(spark, source_dir), tokenizer_file or default_tokenizer())
     write_token_files(encoded, path, END_OF_DOCUMENT_ID)
     return read_token_files(spark, path).withColumn("ids_crc32", F.crc32("ids"))
+
+
+@job("doc_id LONG, licenses STRING, n_licenses INT, containment DOUBLE, first_word INT")
+def license_scan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """List the licenses that each document states, how well the best one matches, and where the first begins."""
+    return scan_licenses(_texts(spark, source_dir)).selectExpr(
+        "doc_id",
+        "array_join(licenses, ',') AS licenses",
+        "size(licenses) AS n_licenses",
+        "array_max(matches.containment) AS containment",
+        "array_min(matches.first_word) AS first_word",
+    )
+
+
+@job("doc_id LONG, held_out BOOLEAN, score DOUBLE, predicted INT, matched_clauses LONG")
+def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Score every document for toxicity, and tell which were held out from training."""
+    docs = _texts(spark, source_dir)
+    scored = score_toxicity(docs, fit_toxicity(docs, training_labels(spark, source_dir)))
+    return scored.withColumns({"held_out": _is_held_out(), "predicted": F.col("score") >= TOXIC_FROM})
+
+
+@job("doc_id LONG, class_id LONG, class_size LONG, kept BOOLEAN")
+def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Name, for every document, its class of near copies by the smallest id in it."""
+    return find_near_duplicates(_texts(spark, source_dir))
+
+
+@job("query_id LONG, rank INT, vec_id LONG, score DOUBLE", key="query_id, rank")
+def nearest_neighbours(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Find the 20 nearest of all embeddings for each one whose id is divisible by 20."""
+    vectors = read_table(spark, source_dir, "embeddings", "vec_id", "embedding")
+    return find_neighbours(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+@job("page_id LONG, url STRING, text STRING, n_chars LONG, repeated_blocks LONG, marked_blocks LONG")
+def main_text(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Extract the article of every web page."""
+    return extract_main_text(read_table(spark, source_dir, "pages")).withColumn("n_chars", F.length("text"))
+
+
+@job("doc_id LONG, size LONG, source_size LONG, target DOUBLE, taken LONG")
+def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mix the sources by rotating weights into as many words as they have, and count those taken per document."""
+    docs = read_table(spark, source_dir, "documents", "doc_id", "text", "source")
+    return mix_sources(docs, rotating_weights).usage()
+
+
+@job("page_id LONG, host STRING, path STRING, rule STRING, verdict STRING, template STRING, purity DOUBLE")
+def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Allow or block every page: by a rule where one fits, else by what the rules teach about its path template."""
+    return judge_urls(read_table(spark, source_dir, "pages"), URL_RULES)
