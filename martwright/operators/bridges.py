@@ -27,6 +27,8 @@ def weighted_bridge(df: DataFrame, group: Names, member: str, weight: ColumnOrNa
 
     value = F.lit(0.0) if weight is None else as_column(weight).cast("double")
     usable = F.when((value > 0) & (value < float("inf")), value).otherwise(0.0)
-    pairs = df.groupBy(*group, member).agg(F.sum(usable).alias("_weight"))
-    totals = with_totals(pairs, group, _total=F.sum("_weight"), _members=F.count("*"))
-    return totals.select(*group, member, F.expr("IF(_total = 0, 1 / _members, _weight / _total) AS weight"))
+    # Sums are also taken at a smaller scale, for groups whose total is beyond the largest double.
+    pairs = df.groupBy(*group, member).agg(F.sum(usable).alias("_weight"), F.sum(usable / 2.0**64).alias("_scaled"))
+    totals = with_totals(pairs, group, _total=F.sum("_weight"), _scaled_total=F.sum("_scaled"), _members=F.count("*"))
+    share = "CASE _total WHEN 0 THEN 1 / _members WHEN double('inf') THEN _scaled / _scaled_total ELSE _weight / _total END"
+    return totals.select(*group, member, F.expr(share).alias("weight"))

@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.errors import DataQualityError
 from martwright.functions.calendar import date_key, day_of, start_of
 from martwright.functions.columns import Names, aliased, as_list, other_columns, union_all
 from martwright.operators.history import changes_in_order, historize
@@ -37,12 +38,13 @@ def assign_keys(
 ) -> DataFrame:
     """The ``members`` that ``existing`` lacks, keyed in natural-key order after its highest key.
 
-    Keys start at 1 and have no gaps. ``members`` must have one row per natural key.
+    Keys start at 1 and have no gaps. ``members`` must have one row per natural key. A null in one
+    raises ``DataQualityError``, since no fact could ever name that member.
     """
-    order = as_list(natural_key)
-    if existing is not None:
-        members = lookup(members, existing.select(*order), order, "left_anti")
-    return number_rows(members, order, surrogate, highest_key(existing, surrogate))
+    keyed = _number_new_members(members, as_list(natural_key), surrogate, existing)
+    if not keyed.where(" OR ".join(f"`{name}` IS NULL" for name in as_list(natural_key))).isEmpty():
+        raise DataQualityError(f"A member has a null in its natural key {natural_key}.")
+    return keyed
 
 
 def keyed_dimension(members: DataFrame, natural_key: str, surrogate: str) -> Dimension:
@@ -119,20 +121,28 @@ def scd2(
     removed versions from being used again. ``dimension`` and ``log`` are None on the first load.
     """
     key = as_list(key)
-    identity = [*key, VALID_FROM]
-    if dimension is None:
-        return number_rows(historize(batch, key, tracked, ts, seq), identity, surrogate, last_issued or 0)
     if last_issued is None:
         last_issued = highest_key(dimension, surrogate)
+    if dimension is None:
+        return key_versions(historize(batch, key, tracked, ts, seq), None, key, surrogate, last_issued)
 
     touched = broadcast_if_fits(batch.select(*key).distinct())
-    changes = union_all([lookup(log, touched, key, "left_semi"), batch])
-    earlier_keys = lookup(dimension.select(*identity, surrogate), touched, key, "left_semi")
-    versions = historize(changes, key, tracked, ts, seq).join(earlier_keys, identity, "left")
+    versions = historize(union_all([lookup(log, touched, key, "left_semi"), batch]), key, tracked, ts, seq)
+    rebuilt = key_versions(versions, lookup(dimension, touched, key, "left_semi"), key, surrogate, last_issued)
+    return union_all([lookup(dimension, touched, key, "left_anti"), rebuilt])
+
+
+def key_versions(
+    versions: DataFrame, stored: DataFrame | None, key: Names, surrogate: str, last_issued: int
+) -> DataFrame:
+    """Give each version the key of the ``stored`` one with the same start, or else the next after ``last_issued``."""
+    identity = [*as_list(key), VALID_FROM]
+    if stored is None:
+        return number_rows(versions, identity, surrogate, last_issued)
+    versions = versions.join(stored.select(*identity, surrogate), identity, "left")
     # Versions without a key sort first, so one pass numbers them and carries the others along.
     numbered = number_rows(versions, [surrogate, *identity], "_number", last_issued)
-    rebuilt = numbered.withColumn(surrogate, F.coalesce(surrogate, "_number")).drop("_number")
-    return union_all([lookup(dimension, touched, key, "left_anti"), rebuilt])
+    return numbered.withColumn(surrogate, F.coalesce(surrogate, "_number")).drop("_number")
 
 
 def scd3(log: DataFrame, key: Names, attribute: str, ts: str, seq: str) -> DataFrame:
@@ -182,7 +192,7 @@ def junk_dimension(
 ) -> JunkDimension:
     """Replace flags or banded values with one key per combination that occurs; null is a value."""
     attributes = as_list(attributes)
-    added = assign_keys(df.select(*attributes).distinct(), attributes, surrogate, existing)
+    added = _number_new_members(df.select(*attributes).distinct(), attributes, surrogate, existing)
     dimension = added if existing is None else existing.unionByName(added)
     keyed = lookup(df, broadcast_if_fits(dimension), attributes)
     return JunkDimension(dimension, keyed.drop(*attributes))
@@ -204,6 +214,12 @@ def infer_members(
     return union_all([dimension.limit(0), placeholders])
 
 
+def _number_new_members(members: DataFrame, order: list[str], surrogate: str, existing: DataFrame | None) -> DataFrame:
+    if existing is not None:
+        members = lookup(members, existing.select(*order), order, "left_anti")
+    return number_rows(members, order, surrogate, highest_key(existing, surrogate))
+
+
 def _describe_days(days: DataFrame, day: Column, fiscal_start: int) -> DataFrame:
     # A fiscal year is named for the year it ends in, so shift its first month onto that January.
     fiscal_day = F.add_months(day, (13 - fiscal_start) % 12)

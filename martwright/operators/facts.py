@@ -51,19 +51,44 @@ def lookup_keys(
     return found.withColumns({prefix + name: value for name, value in added.items()}).drop("_member")
 
 
+def lookup_roles(
+    facts: DataFrame, dimension: Dimension, grain: Names, roles: Mapping[str, str], ts: str, carry: Names = ()
+) -> DataFrame:
+    """One row per ``grain``, with what ``lookup_keys`` adds for each role. ``roles`` maps them to their columns.
+
+    All roles are stacked into one lookup, which also removes copies of a fact.
+    """
+    grain, member, brought = as_list(grain), dimension.natural_key, [dimension.key, *as_list(carry)]
+    stacked = facts.unpivot([*grain, ts], aliased(roles), "_role", member)
+    versions = dimension.rows.select(member, *dict.fromkeys([*brought, VALID_FROM, VALID_TO]))
+    found = version_at(stacked, versions, member, ts, "_member", distinct=True)
+    added = {
+        f"{role}_{name}": F.max(F.when(F.col("_role") == role, F.col("_member")[name]))
+        for role in roles
+        for name in brought
+    }
+    return found.groupBy(*grain).agg(*aliased(added)).fillna(UNKNOWN_KEY, [f"{role}_{dimension.key}" for role in roles])
+
+
+def earliest_changes(changes: DataFrame, member: str, ts: str) -> DataFrame:
+    """Each changed ``member`` with ``changed_from``, for a join. Facts before that time keep their version."""
+    return broadcast_if_fits(changes.groupBy(member).agg(F.min(ts).alias("changed_from")))
+
+
 def stale_facts(
-    facts: DataFrame, dimension: Dimension, changes: DataFrame, ts: str, carry: Names = ()
+    facts: DataFrame, dimension: Dimension, changes: DataFrame, ts: str, changed_at: str, carry: Names = ()
 ) -> DataFrame:
-    """The facts that point at the wrong version since ``changes`` were loaded into a type 2 dimension.
+    """The facts whose key or ``carry`` columns are wrong since ``changes`` were loaded into a type 2 dimension.
 
-    Their right key and the ``carry`` columns are added with the prefix ``new_``. Only the facts and
-    versions of the members named in ``changes`` are compared.
+    The right values are added with the prefix ``new_``. Only the changed members are compared, and only
+    their facts from the earliest ``changed_at`` on.
     """
-    member = dimension.natural_key
-    touched = broadcast_if_fits(changes.select(member).distinct())
-    versions = Dimension(lookup(dimension.rows, touched, member, "left_semi"), dimension.key, member)
-    rekeyed = lookup_keys(lookup(facts, touched, member, "left_semi"), versions, ts=ts, role="new", carry=carry)
-    return rekeyed.where(F.col(f"new_{dimension.key}") != F.col(dimension.key))
+    member, compared = dimension.natural_key, [dimension.key, *as_list(carry)]
+    touched = earliest_changes(changes, member, changed_at)
+    versions = Dimension(dimension.rows.join(touched, member, "left_semi"), dimension.key, member)
+    suspects = facts.join(touched, member).where(F.col(ts) >= F.col("changed_from")).select(*facts.columns)
+    rekeyed = lookup_keys(suspects, versions, ts=ts, role="new", carry=carry)
+    return rekeyed.where(" OR ".join(f"NOT `new_{name}` <=> `{name}`" for name in compared))
 
 
 def transaction_fact(

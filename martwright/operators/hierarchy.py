@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from martwright.errors import DataQualityError
 from martwright.functions.columns import Names, aliased, as_list, union_all
 from martwright.operators.skew import lookup
-from martwright.storage.scratch import materialize
+from martwright.storage.scratch import materialize, release
 
 ROOTED, ORPHANED, ON_CYCLE, UNDER_CYCLE = "rooted", "orphaned", "on_cycle", "under_cycle"
 
@@ -111,7 +111,8 @@ def subtree_totals(df: DataFrame, child: str, parent: str, measures: Names) -> D
         onward = climbing.selectExpr("node AS via", "above")
         twice_as_far = climbing.selectExpr("node", "above AS via").join(onward, "via").drop("via")
         gathered = union_all([summed.drop("above"), handed_up, twice_as_far]).groupBy("node")
-        summed = materialize(gathered.agg(F.max("above").alias("above"), *sums))
+        earlier, summed = summed, materialize(gathered.agg(F.max("above").alias("above"), *sums))
+        release(earlier)
 
     result = nodes.drop("above").join(summed.drop("above"), "node")
     on_cycles = result.where("cycle IS NOT NULL")

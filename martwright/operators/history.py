@@ -28,10 +28,16 @@ def winning_changes(log: DataFrame, key: Names, tracked: Names, ts: str, seq: st
 
 
 def changes_in_order(log: DataFrame, key: Names, tracked: Names, ts: str, seq: str) -> OrderedRows:
-    """The same changes as ``winning_changes``, ready for further scans within the one shuffle they took."""
-    changes = log.select(*as_list(key), ts, seq, OP, *as_list(tracked))
-    is_last_of_its_time = ~F.col(ts).eqNullSafe(F.col("_next_ts"))
-    return in_order(changes, key, [ts, seq], distinct=True).scan(_next_ts=following(ts)).where(is_last_of_its_time)
+    """The same changes as ``winning_changes``, ready for further scans within the one shuffle they took.
+
+    Reading them fails if two different changes share their key, time and ``seq``, as neither could win.
+    """
+    changes, place = log.select(*as_list(key), ts, seq, OP, *as_list(tracked)), F.struct(ts, seq)
+    tie = F.concat(F.lit("Different changes share the key, time and number "), F.struct(*as_list(key), ts, seq).cast("string"))
+    is_last_of_its_time = F.when(place == F.col("_next"), F.raise_error(tie)).otherwise(
+        ~F.col(ts).eqNullSafe(F.col("_next")[ts])
+    )
+    return in_order(changes, key, [ts, seq], distinct=True).scan(_next=following(place)).where(is_last_of_its_time)
 
 
 def historize(log: DataFrame, key: Names, tracked: Names, ts: str, seq: str) -> DataFrame:

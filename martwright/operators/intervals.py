@@ -35,12 +35,12 @@ def covers(moment: Column) -> Column:
 
 
 def as_of_join(
-    rows: DataFrame, timeline: DataFrame, on: Names, at: ColumnOrName, since: str, name: str
+    rows: DataFrame, timeline: DataFrame, on: Names, at: ColumnOrName, since: str, name: str, distinct: bool = False
 ) -> DataFrame:
     """Add the struct ``name``: the key's latest ``timeline`` row with ``since`` at or before ``at``.
 
     It is null if there is none, or if the row's key or time is null. The timeline has one row per
-    key and ``since``; a null ``since`` means "always".
+    key and ``since``; a null ``since`` means "always". With ``distinct``, copies of a row are removed.
     """
     on = as_list(on)
     entries = timeline.dropna(subset=on).select(
@@ -50,7 +50,7 @@ def as_of_join(
     plain_columns = [column.name for column in rows.schema if isinstance(column.dataType, AtomicType)]
     probes = rows.withColumns({"_at": as_column(at), "_tie": F.xxhash64(*plain_columns)})
     return (
-        in_order(union_all([probes, entries]), on, ["_at", "_tie"])
+        in_order(union_all([probes, entries]), on, ["_at", "_tie"], distinct)
         .scan(**{name: last_known(name)})
         .rows()
         .where("_tie IS NOT NULL")
@@ -58,10 +58,12 @@ def as_of_join(
     )
 
 
-def version_at(rows: DataFrame, history: DataFrame, on: Names, at: ColumnOrName, name: str) -> DataFrame:
+def version_at(
+    rows: DataFrame, history: DataFrame, on: Names, at: ColumnOrName, name: str, distinct: bool = False
+) -> DataFrame:
     """Add the struct ``name``: the version in a non-overlapping ``history`` that covers ``at``, or null."""
     end = F.col(name)[VALID_TO]
-    latest = as_of_join(rows, history, on, at, VALID_FROM, name)
+    latest = as_of_join(rows, history, on, at, VALID_FROM, name, distinct)
     return latest.withColumn(name, F.when(end.isNull() | (as_column(at) < end), F.col(name)))
 
 

@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.columns import Names, as_list, names_where, other_columns, union_all
+from martwright.functions.columns import Names, aliased, as_list, names_where, other_columns, union_all
 from martwright.functions.text import stripped
 from martwright.operators.skew import broadcast_if_fits, lookup
 from martwright.storage.scratch import materialize
@@ -15,6 +15,8 @@ from martwright.storage.scratch import materialize
 OP = "op"
 INSERT, UPDATE, DELETE = "I", "U", "D"
 FAILED_RULES = "failed_rules"
+# The high-water mark of a source from which nothing has been loaded.
+NO_MARK = "0000-01-01 00:00:00"
 
 
 class Screened(NamedTuple):
@@ -39,16 +41,38 @@ class Cleaning:
     field: str | None = None
 
 
-def extract_increment(df: DataFrame, column: str, after: object = None, upto: object = None) -> DataFrame:
-    """Keep ``after < column <= upto``. A missing bound is open, so consecutive marks cover each row once."""
+def extract_increment(
+    df: DataFrame, column: str, after: object = None, upto: object = None, day_column: str | None = None
+) -> DataFrame:
+    """Keep ``after < column <= upto``. A missing bound is open, so consecutive marks cover each row once.
+
+    Spark skips no Parquet data by a zoneless timestamp. If the source is partitioned or sorted by the
+    date of ``column``, name that as ``day_column``, and other days are not read.
+    """
     data_type = df.schema[column].dataType
     if after is not None:
         df = df.where(F.col(column) > F.lit(str(after)).cast(data_type))
+        df = df.where(F.col(day_column) >= F.lit(str(after)).cast("date")) if day_column else df
     if upto is not None:
         df = df.where(F.col(column) <= F.lit(str(upto)).cast(data_type))
+        df = df.where(F.col(day_column) <= F.lit(str(upto)).cast("date")) if day_column else df
     return df
 
 
+def advance_marks(df: DataFrame, marks: Mapping[str, str], before: object = None) -> dict[str, str]:
+    """Move the mark of each time column to its latest value before a cutoff, and never back.
+
+    A mark is a value that the source has really shown, not the cutoff, so a source that lags loses nothing.
+    """
+    advanced = {}
+    for column, mark in marks.items():
+        data_type, value = df.schema[column].dataType, F.col(column)
+        if before is not None:
+            value = F.when(value < F.lit(str(before)).cast(data_type), value)
+        advanced[column] = F.greatest(F.max(value), F.lit(mark).cast(data_type)).cast("string")
+    return df.agg(*aliased(advanced)).first().asDict()
+
+
 def extract_window(df: DataFrame, column: str, since: object = None, before: object = None) -> DataFrame:
     """Keep ``since <= column < before``, for loads that run to a cutoff rather than to a mark."""
     data_type = df.schema[column].dataType

@@ -58,6 +58,25 @@ def named_subtotals(df: DataFrame, levels: Mapping[str, Names], measures: Mappin
     return totals.select(F.coalesce(*names).alias("level_name"), *columns, *measures)
 
 
+def subtotals_with_distinct(
+    df: DataFrame, levels: Mapping[str, Names], sums: Names, distinct: str, count_name: str
+) -> DataFrame:
+    """As ``named_subtotals``, for the columns in ``sums`` and the number of distinct values of ``distinct``.
+
+    Each value is first totalled at every level by itself. If ``df`` is partitioned by ``distinct``, that
+    needs no shuffle, whereas grouping sets would shuffle every row once per level.
+    """
+    columns = list(dict.fromkeys(name for level in levels.values() for name in as_list(level)))
+    cells = [
+        F.struct(F.lit(name).alias("level_name"), *(F.when(F.lit(c in as_list(level)), df[c]).alias(c) for c in columns))
+        for name, level in levels.items()
+    ]
+    totals = [F.sum(name).alias(name) for name in as_list(sums)]
+    spread = df.select(distinct, *as_list(sums), F.inline(F.array(*cells)))
+    per_value = spread.groupBy(distinct, "level_name", *columns).agg(*totals)
+    return per_value.groupBy("level_name", *columns).agg(*totals, F.count(distinct).alias(count_name))
+
+
 def crosstab(
     df: DataFrame, rows: Names, column: str, values: Sequence[str], measure: str, total: str | None = None
 ) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
-from martwright.functions.columns import Names, aliased, as_list
+from martwright.functions.columns import Names, aliased, as_list, union_all
 from martwright.session import shuffle_partitions
 from martwright.settings import BROADCAST_BYTES, HOT_KEY_ROWS
 from martwright.storage.scratch import materialize, materialize_measured
@@ -75,12 +75,9 @@ def find_hot_keys(df: DataFrame, key: Names) -> DataFrame | None:
     return materialize(hits.where(F.col("_hits") > enough).select(*key)) if (most or 0) > enough else None
 
 
-def split_hot(df: DataFrame, key: Names, source: DataFrame | None = None) -> tuple[DataFrame, DataFrame | None]:
-    """Divide all rows into those of ordinary keys and those of hot keys, the latter None if there are none.
-
-    If ``df`` is costly to compute, pass the ``source`` that its keys come from, to be sampled in its place.
-    """
-    hot_keys = find_hot_keys(df if source is None else source, key)
+def split_hot(df: DataFrame, key: Names) -> tuple[DataFrame, DataFrame | None]:
+    """Divide all rows into those of ordinary keys and those of hot keys, the latter None if there are none."""
+    hot_keys = find_hot_keys(df, key)
     if hot_keys is None:
         return df, None
     # Both parts read the rows, so joins and aggregations behind them are computed only once.
@@ -89,14 +86,19 @@ def split_hot(df: DataFrame, key: Names, source: DataFrame | None = None) -> tup
     return lookup(df, hot_keys, key, "left_anti"), lookup(df, hot_keys, key, "left_semi")
 
 
-def distinct_for(df: DataFrame, key: Names) -> DataFrame:
-    """The distinct rows, for a join or grouping on ``key`` that follows.
+def partitioned_for(key: Names, *tables: DataFrame) -> list[DataFrame]:
+    """Partition tables by ``key``, so that removing copies and then joining or grouping on it share one shuffle.
 
-    The table is partitioned by the key first, so that both steps share one shuffle. If a key is hot,
-    they keep a shuffle each, which lets its rows spread.
+    If a key is hot, the tables stay as they are. Each step then has its own shuffle, which lets its rows spread.
     """
-    can_share = find_hot_keys(df, key) is None
-    return (df.repartition(*as_list(key)) if can_share else df).distinct()
+    key = as_list(key)
+    can_share = find_hot_keys(union_all(table.select(*key) for table in tables), key) is None
+    return [table.repartition(*key) if can_share else table for table in tables]
+
+
+def distinct_for(df: DataFrame, key: Names) -> DataFrame:
+    """The distinct rows, for a join or grouping on ``key`` that follows."""
+    return partitioned_for(key, df)[0].distinct()
 
 
 def with_totals(df: DataFrame, key: Names, **totals: Column) -> DataFrame:

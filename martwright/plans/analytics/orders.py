@@ -43,8 +43,8 @@ def predict_late_delivery(spark: SparkSession, source_dir: str, cutoff: str = "2
         .selectExpr(
             "*",
             "date(delivered_at) > due_date AS was_late",
-            "greatest(least(date_diff(due_date, date(ordered_at)), 30), -1) AS days_promised",
-            "log(days_promised + 2) AS log_days_promised",
+            "date_diff(due_date, date(ordered_at)) AS days_promised",
+            "coalesce(sign(days_promised) * log1p(abs(days_promised)), 0) AS log_days_promised",
             "weekday(date(ordered_at)) AS weekday",
             "month(ordered_at) AS month",
         )

@@ -6,12 +6,14 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.operators.dimensions import IS_INFERRED, highest_key, infer_members, scd2
+from martwright.operators.dimensions import IS_INFERRED, highest_key, infer_members, key_versions
 from martwright.operators.history import winning_changes
 from martwright.operators.intervals import IS_CURRENT, VALID_FROM
 from martwright.operators.load import DELETE, OP
 from martwright.operators.model import Dimension
 from martwright.operators.skew import lookup, missing_keys
+from martwright.plans.core.accounts import account_history
+from martwright.storage.scratch import scratch_scope
 from martwright.storage.warehouse import Warehouse, side_by_side
 
 
@@ -26,35 +28,45 @@ class AccountDimension:
 
     def __init__(self, store: Warehouse, buckets: int):
         self.changes = store.keyed_table("account_changes", "account_id", buckets)
-        self.versions = store.keyed_table("dim_account", "account_id", self.changes.buckets)
+        self.versions = store.history_table("dim_account", "account_id", self.changes.buckets)
 
     def dimension(self) -> Dimension:
         return Dimension(self.versions.read(), "account_key", natural_key="account_id")
 
+    @scratch_scope()
     def load(self, batch: DataFrame, **notes: Any) -> None:
         """Take in rows of the account log, in any order of time."""
         batch = batch.select("account_id", "effective_at", "seq", OP, *self.tracked)
-        touched, stored, log = [], None, None
+        touched, log, stored = None, batch, None
         if self.versions.exists:
-            touched = self.versions.buckets_of(batch)
-            stored, log = self.versions.read(touched), self.changes.read(touched)
+            touched = self.versions.touched_by(batch)
+            log, stored = self.changes.rows_of(touched).unionByName(batch), self.versions.rows_of(touched)
         if self.versions.notes.get("has_placeholders"):
             stored = self._date_placeholders(stored, batch)
-        last_issued = self._last_issued()
-        columns = {"key": "account_id", "surrogate": "account_key", "ts": "effective_at", "seq": "seq"}
         # The changes are committed before the versions, so no version ever lacks its changes.
-        _, versions = side_by_side(
-            partial(self.changes.append, batch),
-            partial(scd2, stored, log, batch, tracked=self.tracked, last_issued=last_issued, **columns),
-        )
-        flagged = versions.withColumn(IS_INFERRED, F.col(VALID_FROM).isNull())
-        self.versions.replace(flagged, touched, last_issued=last_issued, **notes)
+        _, versions = side_by_side(partial(self.changes.append, batch), partial(self._rebuilt, log, stored))
+        self.versions.revise(touched, versions, last_issued=self._last_issued_after(versions), **notes)
 
+    @scratch_scope()
     def add_placeholders(self, facts: DataFrame) -> None:
         """Give each account that ``facts`` name and no change has mentioned a member valid at all times."""
         unheard_of = missing_keys(facts, self.changes.read(), "account_id")
-        placeholders = infer_members(self.versions.read(), unheard_of, "account_id", "account_key", self._last_issued())
-        self.versions.append(placeholders.withColumn(IS_CURRENT, F.lit(True)), has_placeholders=True)
+        added = infer_members(self.versions.read(), unheard_of, "account_id", "account_key", self._last_issued)
+        notes = {"has_placeholders": True, "last_issued": self._last_issued_after(added)}
+        self.versions.append(added.withColumn(IS_CURRENT, F.lit(True)), **notes)
+
+    @property
+    def _last_issued(self) -> int:
+        """The highest key ever given out, even if its version has since been removed."""
+        return self.versions.notes.get("last_issued", 0)
+
+    def _last_issued_after(self, written: DataFrame) -> int:
+        return max(self._last_issued, highest_key(written, "account_key"))
+
+    def _rebuilt(self, log: DataFrame, stored: DataFrame | None) -> DataFrame:
+        history = account_history(log, self.tracked)
+        versions = key_versions(history, stored, "account_id", "account_key", self._last_issued)
+        return versions.withColumn(IS_INFERRED, F.col(VALID_FROM).isNull())
 
     def _date_placeholders(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
         """Start a placeholder when its account's first version will, so that this version inherits its key."""
@@ -62,9 +74,3 @@ class AccountDimension:
         starts = openings.groupBy("account_id").agg(F.min("effective_at").alias("first_start"))
         dated = lookup(stored, starts, "account_id").withColumn(VALID_FROM, F.coalesce(VALID_FROM, "first_start"))
         return dated.drop("first_start")
-
-    def _last_issued(self) -> int:
-        """The highest key ever given out, even if its version has since been removed."""
-        if not self.versions.exists:
-            return 0
-        return max(self.versions.notes["last_issued"], highest_key(self.versions.read(), "account_key"))

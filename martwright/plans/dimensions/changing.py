@@ -7,14 +7,19 @@ from martwright.functions.calendar import month_of
 from martwright.functions.columns import union_all
 from martwright.operators.dimensions import IS_INFERRED, infer_members, scd1, scd3
 from martwright.operators.facts import lookup_keys, stale_facts
-from martwright.operators.load import DELETE, OP, apply_changes, extract_window
+from martwright.operators.load import DELETE, NO_MARK, OP, apply_changes, extract_window
+from martwright.operators.model import Dimension
 from martwright.plans.dimensions.account_dimension import AccountDimension
 from martwright.plans.job import job
 from martwright.sources.tables import Sources
+from martwright.storage.scratch import scratch_scope
 from martwright.storage.sizes import bucket_count
 from martwright.storage.tables import StoredTable
 from martwright.storage.warehouse import Warehouse
 
+# What a stored order keeps of its account's version, besides the key.
+_VERSION = ("valid_from", "segment")
+
 
 @job(
     "account_id bigint, account_key bigint, account_name string, segment string, city string, opened_on string",
@@ -97,29 +102,39 @@ def rekey_facts_after_late_changes(
     """Repoint stored orders at the right account version after backdated changes.
 
     The dimension and the fact are first built from what was logged before ``cutoff``. Then the later
-    account changes are loaded, and the months that hold wrongly keyed orders are rewritten. Returns
-    the record of those orders, which is stored as ``rekeyed_orders``.
+    account changes are loaded, and the months that hold outdated orders are rewritten. Each load adds
+    those orders to the record ``rekeyed_orders``. Returns the ones that now have another version than at first.
     """
-    sources = Sources(spark, source_dir)
-    log = sources.read("account_log")
-    store = Warehouse(spark, warehouse).area("rekeying")
-    accounts = AccountDimension(store, bucket_count(log))
-    fact, record = store.table("fact_order", "month_start"), store.table("rekeyed_orders")
-    version = ["valid_from", "segment"]
+    sources, store = Sources(spark, source_dir), Warehouse(spark, warehouse).area("rekeying")
+    accounts = AccountDimension(store, bucket_count(sources.read("account_log")))
+    fact, record = store.table("fact_order", "month_start"), store.table("rekeyed_orders", "load_no", rebalance=False)
     if not fact.exists:
-        accounts.load(extract_window(log, "logged_at", before=cutoff))
+        mark = sources.next_mark("account_log", NO_MARK, cutoff)
+        accounts.load(sources.increment("account_log", upto=mark))
         headers = extract_window(sources.read("order_headers"), "logged_at", before=cutoff)
         orders = headers.select("order_id", "account_id", "ordered_at", month_of("ordered_at").alias("month_start"))
-        fact.write(lookup_keys(orders.distinct(), accounts.dimension(), ts="ordered_at", carry=version))
-
-    late_changes = extract_window(log, "logged_at", since=cutoff)
-    accounts.load(late_changes)
-    record.write(stale_facts(fact.read(), accounts.dimension(), late_changes, ts="ordered_at", carry=version))
-    stale = record.read()
-    corrected = stale.withColumns({name: F.col(f"new_{name}") for name in ("account_key", *version)})
+        fact.write(lookup_keys(orders.distinct(), accounts.dimension(), ts="ordered_at", carry=_VERSION), mark=mark)
+
+    mark = sources.next_mark("account_log", fact.notes["mark"])
+    if mark != fact.notes["mark"] or not record.exists:
+        late_changes = sources.increment("account_log", fact.notes["mark"], mark)
+        accounts.load(late_changes)
+        _rekey(fact, record, accounts.dimension(), late_changes, mark)
+    first = [F.min_by(name, "load_no").alias(f"old_{name}") for name in _VERSION]
+    last = [F.max_by(f"new_{name}", "load_no").alias(f"new_{name}") for name in _VERSION]
+    moves = record.read().groupBy("order_id", "account_id").agg(*first, *last)
+    return moves.where("NOT old_valid_from <=> new_valid_from")
+
+
+@scratch_scope()
+def _rekey(fact: StoredTable, record: StoredTable, accounts: Dimension, changes: DataFrame, mark: str) -> None:
+    """Record the outdated orders under the fact's version, so that only an unfinished load is ever recorded anew."""
+    stale = stale_facts(fact.read(), accounts, changes, "ordered_at", "effective_at", carry=_VERSION)
+    record.replace(stale.withColumn("load_no", F.lit(fact.version)), [fact.version])
+    stale = record.read([fact.version])
+    corrected = stale.withColumns({name: F.col(f"new_{name}") for name in ("account_key", *_VERSION)})
     months = fact.partitions_of(stale)
-    fact.replace(apply_changes(fact.read(months), corrected, "order_id"), months)
-    return stale.withColumnsRenamed({"valid_from": "old_valid_from", "segment": "old_segment"})
+    fact.replace(apply_changes(fact.read(months), corrected, "order_id"), months, mark=mark)
 
 
 def _load_members(table: StoredTable, batch: DataFrame) -> None:

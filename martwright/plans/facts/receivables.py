@@ -1,13 +1,15 @@
 """Billing and payment, two processes, consolidated into one fact."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.calendar import day_of
 from martwright.functions.columns import union_all
+from martwright.operators.skew import distinct_for
 from martwright.plans.job import job
 from martwright.plans.loading.payments import parse_csv_payments, parse_json_payments, payment_lines
-from martwright.plans.order_star import order_revenue
 from martwright.sources.tables import Sources
 
 
@@ -16,30 +18,27 @@ from martwright.sources.tables import Sources
     overdue_31_90 decimal(38,2), overdue_over_90 decimal(38,2)""",
     key="account_id",
 )
-def receivables_aging(spark: SparkSession, source_dir: str, on: str = "2024-12-31") -> DataFrame:
-    """What each account still owes at the end of a day, by how long it is past the order's due date.
+def receivables_aging(spark: SparkSession, source_dir: str, on: str = "2024-12-31", terms_days: int = 30) -> DataFrame:
+    """What each account still owes at the end of a day, by how long it is overdue.
 
-    An order is open while its standing lines exceed the payments that name it. A payment counts once
-    even if its file was sent twice. Without a due date, an order is due on the day it was placed.
+    An order is billed its freight and the lines booked and not yet voided by then, so later events never
+    change a past day. It falls due ``terms_days`` after it was placed; its ``due_date`` concerns delivery.
+    It is open while that exceeds the payments made for it. A payment counts once even if its file was
+    sent twice. Malformed payment records settle nothing, and their number is logged as a warning.
     """
     sources = Sources(spark, source_dir)
     day = day_of(F.lit(on))
-    parsers = {".csv": parse_csv_payments, ".jsonl": parse_json_payments}
-    paid = (
-        union_all(parse(payment_lines(sources, extension)).rows for extension, parse in parsers.items())
-        .where(day_of("paid_at") <= day)
-        .select("payment_id", "order_id", "paid_at", "amount")
-        .distinct()
-        .groupBy("order_id")
-        .agg(F.sum("amount").alias("paid"))
-    )
+    is_voided = F.coalesce(day_of("voided_at") <= day, F.lit(False))
+    lines = sources.read("order_lines").where((day_of("booked_at") <= day) & ~is_voided)
+    payments = _payments(sources).where(day_of("paid_at") <= day).withColumn("amount", -F.col("amount"))
+    entries = union_all([lines.select("order_id", "line_no", "amount"), payments])
+    balances = distinct_for(entries, "order_id").groupBy("order_id").agg(F.sum("amount").alias("balance"))
     open_orders = (
-        sources.distinct("order_headers", "account_id", "ordered_at", "due_date")
+        sources.distinct("order_headers", "account_id", "ordered_at", "freight")
         .where(day_of("ordered_at") <= day)
-        .join(order_revenue(sources), "order_id")
-        .join(paid, "order_id", "left")
-        .withColumn("owed", F.expr("revenue - coalesce(paid, 0)"))
-        .withColumn("days_overdue", F.date_diff(day, F.coalesce("due_date", day_of("ordered_at"))))
+        .join(balances, "order_id", "left")
+        .withColumn("owed", F.expr("coalesce(balance, 0) + coalesce(freight, 0)"))
+        .withColumn("days_overdue", F.date_diff(day, day_of("ordered_at")) - terms_days)
         .where("owed > 0")
     )
     return open_orders.groupBy("account_id").agg(
@@ -49,3 +48,11 @@ def receivables_aging(spark: SparkSession, source_dir: str, on: str = "2024-12-3
         F.expr("sum(IF(days_overdue BETWEEN 31 AND 90, owed, 0)) AS overdue_31_90"),
         F.expr("sum(IF(days_overdue > 90, owed, 0)) AS overdue_over_90"),
     )
+
+
+def _payments(sources: Sources) -> DataFrame:
+    parsers = {".csv": parse_csv_payments, ".jsonl": parse_json_payments}
+    parsed = [parse(payment_lines(sources, extension)) for extension, parse in parsers.items()]
+    if malformed := union_all(files.rejects for files in parsed).count():
+        logging.getLogger(__name__).warning("%d malformed payment records are not credited to any order.", malformed)
+    return union_all(files.rows for files in parsed).select("payment_id", "order_id", "paid_at", "amount")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.operators.dimensions import assign_keys
-from martwright.operators.facts import lookup_keys
+from martwright.operators.facts import lookup_roles
 from martwright.operators.model import Dimension
 from martwright.plans.core.accounts import account_history
 from martwright.plans.job import job
@@ -26,7 +26,5 @@ def lookup_account_roles(spark: SparkSession, source_dir: str) -> DataFrame:
     versions = account_history(sources.read("account_log"), _TRACKED).select("account_id", "valid_from", "valid_to")
     keyed = assign_keys(versions, ["account_id", "valid_from"], "account_key")
     accounts = Dimension(keyed, "account_key", natural_key="account_id")
-    orders = sources.distinct("order_headers", "account_id", "ship_account_id", "ordered_at")
-    for role, column in (("bill", "account_id"), ("ship", "ship_account_id")):
-        orders = lookup_keys(orders, accounts, on=column, ts="ordered_at", role=role, carry="valid_from")
-    return orders
+    roles = {"bill": "account_id", "ship": "ship_account_id"}
+    return lookup_roles(sources.read("order_headers"), accounts, "order_id", roles, ts="ordered_at", carry="valid_from")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martwright.operators.load import DELETE, OP, extract_window, latest_per_key, merge_changes, snapshot_diff
+from martwright.operators.load import DELETE, OP, extract_window, latest_per_key, snapshot_diff
 from martwright.operators.skew import broadcast_if_fits
 from martwright.plans.job import job
 from martwright.sources.tables import Sources
@@ -14,7 +14,7 @@ from martwright.storage.warehouse import Warehouse
 
 def merge_account_batch(accounts: KeyedTable, batch: DataFrame) -> None:
     """Merge account log rows into the stored table of each account's winning change."""
-    accounts.update(batch, lambda stored: merge_changes(stored, batch, "account_id", ["effective_at", "seq"]))
+    accounts.upsert(batch, lambda changes: latest_per_key(changes, "account_id", ["effective_at", "seq"]))
 
 
 @job("order_id bigint, event_id bigint, milestone string, occurred_at timestamp_ntz, carrier string", key="order_id")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.calendar import Moment, month_of
-from martwright.operators.load import extract_increment, extract_window, load_partitions
+from martwright.operators.load import extract_window, load_partitions
 from martwright.plans.job import job
 from martwright.sources.tables import Sources
 from martwright.storage.files import Folder
@@ -18,15 +18,15 @@ _FIRST_LOAD_DONE = "_first_load_done"
 
 
 class IncrementalLoad:
-    """Copies a source into a table partitioned by ``batch_id``, from a high-water mark on ``ts``.
+    """Copies a source into a table partitioned by ``batch_id``, from a high-water mark on ``logged_at``.
 
     A batch counts as loaded only once ``record`` has noted its mark. Until then, staging it again
     replaces its partition, so a stop at any point neither loses nor doubles rows.
     """
 
-    def __init__(self, source: DataFrame, ts: str, table: StoredTable):
+    def __init__(self, sources: Sources, source: str, table: StoredTable):
+        self.sources = sources
         self.source = source
-        self.ts = ts
         self.table = table
 
     @property
@@ -47,13 +47,13 @@ class IncrementalLoad:
 
     def stage(self, upto: Moment | None = None) -> None:
         """Write the rows past the stored mark, up to and including ``upto``, as the next batch."""
-        rows = extract_increment(self.source, self.ts, after=self.mark, upto=upto)
+        rows = self.sources.increment(self.source, after=self.mark, upto=upto)
         self.table.replace(rows.withColumn("batch_id", F.lit(self.next_batch)), [self.next_batch])
 
     def record(self, upto: Moment | None = None) -> None:
         """Finish the staged batch. Without ``upto``, its mark is its latest row, and no rows make no batch."""
         staged = self.table.read([self.next_batch])
-        row_count, latest = staged.agg(F.count("*"), F.max(self.ts).cast("string")).first()
+        row_count, latest = staged.agg(F.count("*"), F.max("logged_at").cast("string")).first()
         if upto or row_count:
             batch = {"batch_id": self.next_batch, "mark": str(upto or latest), "row_count": row_count}
             self.table.note(batches=[*self.batches, batch])
@@ -76,11 +76,10 @@ def incremental_load_with_restart(
     As a restart drill, the load is abandoned in ``stop_in_batch`` at the worst moment, with the rows
     written but the mark not recorded, and is then taken up again from storage alone.
     """
-    moves = Sources(spark, source_dir).read("stock_moves")
-    store = Warehouse(spark, warehouse)
+    sources, store = Sources(spark, source_dir), Warehouse(spark, warehouse)
 
     def resume(stop_in: int | None) -> StoredTable:
-        load = IncrementalLoad(moves, "logged_at", store.table("staged_stock_moves", "batch_id", rebalance=False))
+        load = IncrementalLoad(sources, "stock_moves", store.table("staged_stock_moves", "batch_id", rebalance=False))
         for mark in [*filterfalse(load.has_reached, marks), None]:
             load.stage(mark)
             if load.next_batch == stop_in:

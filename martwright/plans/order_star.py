@@ -1,5 +1,6 @@
 """The order lines as a star over the source tables, shared by the reports."""
 
+from dataclasses import replace
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.calendar import day_of, month_of, start_of
 from martwright.operators.model import Dimension, Star
+from martwright.operators.skew import partitioned_for
 from martwright.sources.tables import Sources
 
 DimensionName = Literal["order", "branch", "product"]
@@ -18,13 +20,16 @@ def order_star(sources: Sources, line_columns: list[str], *dimensions: Dimension
     With ``booked_at`` among the columns, the fact also has ``booked_date``, ``month_start`` and
     ``booked_year``. The order dimension has ``order_year`` and ``quarter_start``.
     """
-    lines = sources.standing_lines(*line_columns, by_order="order" in dimensions)
-    described = {
-        "order": ("order_id", order_dimension),
-        "branch": ("branch_id", branch_dimension),
-        "product": ("product_id", product_dimension),
-    }
-    wanted = {foreign_key: read(sources) for name, (foreign_key, read) in described.items() if name in dimensions}
+    lines, wanted = sources.standing_copies(*line_columns), {}
+    if "order" in dimensions:
+        orders = order_dimension(sources)
+        lines, headers = partitioned_for("order_id", lines, orders.rows)
+        wanted["order_id"] = replace(orders, rows=headers)
+    if "branch" in dimensions:
+        wanted["branch_id"] = branch_dimension(sources)
+    if "product" in dimensions:
+        wanted["product_id"] = product_dimension(sources)
+    lines = lines.distinct()
     return Star(with_booking_periods(lines) if "booked_at" in line_columns else lines, wanted)
 
 

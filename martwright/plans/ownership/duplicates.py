@@ -1,12 +1,13 @@
 """Accounts that are one business under several ids."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.functions.columns import aliased
 from martwright.functions.text import lower_ascii, stripped
 from martwright.operators.identity import connected_components, link_by_shared_values, within_two_edits
 from martwright.operators.load import latest_per_key
-from martwright.operators.skew import with_totals
+from martwright.operators.skew import broadcast_if_fits, with_totals
 from martwright.plans.core.accounts import SYSTEM_PRIORITY
 from martwright.plans.job import job
 from martwright.sources.tables import Sources
@@ -41,29 +42,46 @@ def merge_duplicate_accounts(spark: SparkSession, source_dir: str, most_holders:
 def golden_account_records(spark: SparkSession, source_dir: str, most_holders: int = MOST_HOLDERS) -> DataFrame:
     """One surviving record for each business, from all the accounts that were merged into it.
 
-    Each attribute is its newest value that is not blank. Within one extract date the more trusted
-    system wins, and then the smaller account id.
+    Each attribute is its newest value that is not blank. An email or phone must also be one that could
+    link accounts, so neither a malformed one nor a placeholder survives. Within one extract date the
+    more trusted system wins, and then the smaller account id.
     """
     extracts = Sources(spark, source_dir).read("account_extracts")
+    holders = _holdings(extracts).distinct().groupBy("kind", "contact").count()
+    placeholders = broadcast_if_fits(holders.where(F.col("count") > most_holders).drop("count"))
+    records = extracts.join(master_ids(extracts, most_holders), "account_id")
+    for kind, contact in _contacts().items():
+        listed = placeholders.where(F.col("kind") == kind).selectExpr("contact AS placeholder")
+        records = records.join(listed, contact == F.col("placeholder"), "left")
+        is_real = contact.isNotNull() & F.col("placeholder").isNull()
+        records = records.withColumn(kind, F.when(is_real, F.col(kind))).drop("placeholder")
+
     trust = F.array_position(F.lit(list(reversed(SYSTEM_PRIORITY))), F.col("source_system"))
     best_first = F.struct(-F.unix_date("extract_date"), -trust, "account_id", "source_system")
     survivors = [
         F.min_by(stripped(name), F.when(stripped(name).isNotNull(), best_first)).alias(name)
         for name in ("account_name", "email", "phone", "city")
     ]
-    records = extracts.join(master_ids(extracts, most_holders), "account_id")
     return records.groupBy("master_id").agg(*survivors, F.max("extract_date").alias("last_seen"))
 
 
 def master_ids(extracts: DataFrame, most_holders: int) -> DataFrame:
     """Each ``account_id`` with the smallest id linked to it, its own included, as ``master_id``."""
-    digits = F.regexp_replace("phone", "[^0-9]+", "")
-    contacts = extracts.select(
-        "account_id",
-        F.when(F.col("email").contains("@"), lower_ascii(F.trim("email"))).alias("email"),
-        F.when(F.length(digits) >= SHORTEST_PHONE, digits).alias("phone"),
-    ).unpivot("account_id", ["email", "phone"], "kind", "contact")
-    links = link_by_shared_values(contacts, "account_id", ["kind", "contact"], most_holders)
+    links = link_by_shared_values(_holdings(extracts), "account_id", ["kind", "contact"], most_holders)
     masters = connected_components(links, "account_id", "first_holder").toDF("account_id", "master_id")
     accounts = extracts.select("account_id").distinct().join(masters, "account_id", "left")
     return accounts.withColumn("master_id", F.coalesce("master_id", "account_id"))
+
+
+def _contacts() -> dict[str, Column]:
+    """An extract's email and phone in the form in which they are compared; null if malformed."""
+    digits = F.regexp_replace("phone", "[^0-9]+", "")
+    return {
+        "email": F.when(F.col("email").contains("@"), lower_ascii(F.trim("email"))),
+        "phone": F.when(F.length(digits) >= SHORTEST_PHONE, digits),
+    }
+
+
+def _holdings(extracts: DataFrame) -> DataFrame:
+    contacts = extracts.select("account_id", *aliased(_contacts()))
+    return contacts.unpivot("account_id", ["email", "phone"], "kind", "contact").dropna()

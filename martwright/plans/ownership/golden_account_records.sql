@@ -19,7 +19,11 @@ reaches AS (
     SELECT account_id, other_id FROM reaches JOIN links ON one_id = member_id
 ),
 records AS (
-    SELECT master_id, extract_date, nullif(trim(COLUMNS(['account_name', 'email', 'phone', 'city']), ' '), ''),
+    SELECT master_id, extract_date, nullif(trim(COLUMNS(['account_name', 'city']), ' '), ''),
+        if(translate(trim(email, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+            IN (SELECT contact FROM real_contacts) AND contains(email, '@'), trim(email, ' '), NULL) AS email,
+        if(regexp_replace(phone, '[^0-9]', '', 'g') IN (SELECT contact FROM real_contacts), trim(phone, ' '), NULL)
+            AS phone,
         row_number() OVER (
             ORDER BY extract_date DESC, list_position(['crm', 'billing', 'shop'], source_system) NULLS LAST,
                 account_id, source_system

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from martwright.functions.calendar import month_of
 from martwright.operators.model import Measure, Star
-from martwright.operators.olap import crosstab, drill_across, named_subtotals, star_query, subtotals, top_n
+from martwright.operators.olap import crosstab, drill_across, star_query, subtotals, subtotals_with_distinct, top_n
 from martwright.operators.summaries import all_grains
 from martwright.plans.job import job
-from martwright.plans.order_star import branch_dimension, order_star
+from martwright.plans.order_star import branch_dimension, order_star, product_dimension
 from martwright.sources.tables import Sources
 
 CHANNELS = ("web", "counter", "phone", "edi", "rep")
@@ -68,9 +68,11 @@ def revenue_cube(spark: SparkSession, source_dir: str) -> DataFrame:
 )
 def product_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lines, distinct orders and revenue at every level of the product hierarchy, and by brand."""
-    star = order_star(Sources(spark, source_dir), ["product_id", "amount"], "product")
-    return named_subtotals(
-        star.select("department_id", "category_id", "product_id", "brand", "order_id", "amount"),
+    sources = Sources(spark, source_dir)
+    lines = sources.standing_lines("product_id", "amount", by_order=True).selectExpr("*", "1L AS line_count", "amount AS revenue")
+    star = Star(lines, {"product_id": product_dimension(sources)})
+    return subtotals_with_distinct(
+        star.select("department_id", "category_id", "product_id", "brand", "order_id", "line_count", "revenue"),
         levels={
             "product": ["department_id", "category_id", "product_id"],
             "category": ["department_id", "category_id"],
@@ -78,7 +80,9 @@ def product_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
             "brand": ["brand"],
             "total": [],
         },
-        measures={"line_count": F.count("*"), "order_count": F.count_distinct("order_id"), "revenue": F.sum("amount")},
+        sums=["line_count", "revenue"],
+        distinct="order_id",
+        count_name="order_count",
     )
 
 

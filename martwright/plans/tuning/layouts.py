@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from martwright.operators.layout import bucket_table, cluster_table
 from martwright.operators.model import Dimension, Measure, Star
 from martwright.operators.olap import star_query
+from martwright.operators.skew import find_hot_keys
 from martwright.operators.workload import measure_query
 from martwright.plans.job import job, small_result
 from martwright.plans.order_star import branch_dimension, product_dimension
@@ -103,21 +104,37 @@ def _clustered(lines: DataFrame, store: Warehouse, rows_per_file: int) -> DataFr
 def _colocated(
     headers: DataFrame, lines: DataFrame, store: Warehouse, prefix: str, buckets: int | None = None
 ) -> list[DataFrame]:
+    """The bucketed headers and lines, and if any order is hot, the totals of those orders in place of their lines.
+
+    One task reads each bucket, so hot orders are totalled beforehand, by many. The files are sorted by
+    order, which lets that task skip their lines.
+    """
+    hot_keys = find_hot_keys(lines, "order_id")
+    is_hot = F.col("order_id").isin([] if hot_keys is None else [row.order_id for row in hot_keys.collect()])
     tables = {f"{prefix}_headers": headers, f"{prefix}_lines": lines}
+    if hot_keys is not None:
+        tables[f"{prefix}_hot_totals"] = _line_totals(lines.where(is_hot))
     buckets = buckets or bucket_count(lines)
     writes = [
         partial(bucket_table, rows, name, store.unused_folder(name), "order_id", buckets)
         for name, rows in tables.items()
     ]
     # A merge join pairs the buckets where they lie; a broadcast would move one of the tables.
-    return [table.hint("merge") for table in side_by_side(*writes)]
+    headers, lines, *hot_totals = (table.hint("merge") for table in side_by_side(*writes))
+    return [headers, lines.where(~is_hot), *hot_totals]
+
+
+def _line_totals(lines: DataFrame) -> DataFrame:
+    standing = lines.where("voided_at IS NULL").groupBy("order_id")
+    return standing.agg(F.expr("struct(count(*) AS line_count, sum(amount) AS revenue) AS totals"))
 
 
-def _order_totals(headers: DataFrame, lines: DataFrame) -> DataFrame:
-    standing = lines.where("voided_at IS NULL")
-    totals = standing.groupBy("order_id").agg(F.count("*").alias("line_count"), F.sum("amount").alias("revenue"))
-    orders = headers.select("order_id", "account_id", "ordered_at")
-    return orders.join(totals, "order_id", "left").fillna(0, "line_count")
+def _order_totals(headers: DataFrame, lines: DataFrame, hot_totals: DataFrame | None = None) -> DataFrame:
+    orders = headers.join(_line_totals(lines), "order_id", "left")
+    if hot_totals is not None:
+        orders = orders.join(hot_totals.withColumnRenamed("totals", "hot_totals"), "order_id", "left")
+        orders = orders.withColumn("totals", F.coalesce("totals", "hot_totals"))
+    return orders.select("order_id", "account_id", "ordered_at", "totals.*").fillna(0, "line_count")
 
 
 def _trial(

@@ -1,16 +1,19 @@
 """Storing, refreshing and using summary tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.calendar import instant, month_of
 from martwright.functions.sketches import distinct_estimate, distinct_sketch
+from martwright.operators.load import NO_MARK, advance_marks
 from martwright.operators.model import Measure, Star
 from martwright.operators.olap import named_subtotals
 from martwright.operators.summaries import ROW_COUNT, build_aggregate, refresh_aggregate, rollup_aggregate
 from martwright.plans.job import job
 from martwright.plans.order_star import branch_dimension, order_star
 from martwright.sources.tables import Sources
+from martwright.storage.scratch import scratch_scope
+from martwright.storage.tables import StoredTable
 from martwright.storage.warehouse import Warehouse
 
 
@@ -39,26 +42,14 @@ def refresh_revenue_summary(
 ) -> DataFrame:
     """Store a summary by product and month as of ``cutoff``, then fold in the lines added and voided since.
 
-    Only months with changes are rewritten. The table notes that it was refreshed in the same commit,
-    so running the job again counts nothing twice.
+    Only months with changes are rewritten. The table notes how far it has read both ``logged_at`` and
+    ``voided_at`` in the same commit, so each further run folds in just what lies past those marks.
     """
-    grain = ["product_id", "month_start"]
-    all_lines = Sources(spark, source_dir).read("order_lines").withColumn("month_start", month_of("booked_at"))
-    was_logged = F.col("logged_at") < instant(cutoff)
-    stands, voided_since = F.col("voided_at").isNull(), F.col("voided_at") >= instant(cutoff)
-    is_inserted, is_deleted = ~was_logged & stands, was_logged & voided_since
-    at_cutoff, inserted, deleted, standing = (
-        all_lines.where(condition).select("order_id", "line_no", *grain, "amount").distinct()
-        for condition in (was_logged & (stands | voided_since), is_inserted, is_deleted, stands)
-    )
-
+    lines = Sources(spark, source_dir).read("order_lines").withColumn("month_start", month_of("booked_at"))
     summary = Warehouse(spark, warehouse).table("revenue_by_product_month", "month_start")
     if not summary.exists:
-        summary.write(build_aggregate(at_cutoff, grain, "amount"), refreshed=False)
-    if not summary.notes["refreshed"]:
-        months = summary.partitions_of(all_lines.where(is_inserted | is_deleted))
-        refreshed = refresh_aggregate(summary.read(months), inserted, deleted, standing, grain, "amount")
-        summary.replace(refreshed, months, refreshed=True)
+        _advance_summary(summary, lines, cutoff)
+    _advance_summary(summary, lines, None)
     return summary.read().withColumnRenamed(ROW_COUNT, "line_count")
 
 
@@ -111,3 +102,28 @@ def distinct_accounts_summary(spark: SparkSession, source_dir: str, warehouse: s
 
 def _with_territory(summary: DataFrame, sources: Sources) -> DataFrame:
     return Star(summary, {"branch_id": branch_dimension(sources)}).select(*summary.columns, "territory")
+
+
+@scratch_scope()
+def _advance_summary(summary: StoredTable, lines: DataFrame, cutoff: str | None) -> None:
+    """Bring the summary by product and month from its own marks up to a cutoff."""
+    grain = ["product_id", "month_start"]
+    old = summary.notes.get("marks", {"logged_at": NO_MARK, "voided_at": NO_MARK})
+    new = advance_marks(lines, old, cutoff)
+    stood, stands = _stands_at(old), _stands_at(new)
+    inserted, deleted, standing = (
+        lines.where(condition).select("order_id", "line_no", *grain, "amount").distinct()
+        for condition in (stands & ~stood, stood & ~stands, stands)
+    )
+    if not summary.exists:
+        summary.write(build_aggregate(standing, grain, "amount"), marks=new)
+    elif new != old:
+        months = summary.partitions_of(lines.where(stood != stands))
+        refreshed = refresh_aggregate(summary.read(months), inserted, deleted, standing, grain, "amount")
+        summary.replace(refreshed, months, marks=new)
+
+
+def _stands_at(marks: dict[str, str]) -> Column:
+    """Whether a line had been logged, and not yet voided, when the source was read up to ``marks``."""
+    is_unvoided = F.col("voided_at").isNull() | (F.col("voided_at") > instant(marks["voided_at"]))
+    return (F.col("logged_at") <= instant(marks["logged_at"])) & is_unvoided

@@ -1,62 +1,78 @@
-"""The whole order warehouse in layers, each built from the one before."""
+"""The whole order warehouse in layers, each brought up to date from the one before."""
 
+import json
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions.calendar import month_of
-from martwright.functions.columns import union_all
+from martwright.functions.calendar import instant, month_of
+from martwright.functions.columns import other_columns, union_all
 from martwright.operators.core import Entity, normalize
-from martwright.operators.dimensions import assign_keys, calendar_of, flatten_dimension
-from martwright.operators.facts import lookup_keys, transaction_fact
-from martwright.operators.model import Dimension, Star
-from martwright.operators.skew import lookup
+from martwright.operators.load import NO_MARK, advance_marks
+from martwright.operators.model import UNKNOWN_KEY, Star
+from martwright.operators.skew import partitioned_for
 from martwright.operators.summaries import build_aggregate
-from martwright.operators.validate import require_unique
 from martwright.plans.core.accounts import account_history
 from martwright.plans.core.catalog import CATALOG_ENTITIES
-from martwright.plans.dimensions.static import FISCAL_START_MONTH
-from martwright.plans.facts.sales import LINE_GRAIN
 from martwright.plans.job import job
+from martwright.plans.warehouse.line_star import LineStar
 from martwright.sources.tables import Sources
 from martwright.storage.files import Folder
+from martwright.storage.scratch import scratch_scope
+from martwright.storage.sizes import bucket_count
+from martwright.storage.tables import StoredTable
 from martwright.storage.warehouse import Warehouse, side_by_side
 
-STAGED_TABLES = ("order_lines", "order_headers", "account_log", "product_catalog", "branches")
 LAYERS = ("staging", "core", "mart", "summary")
 
-_NATURAL_KEYS = {"date": "calendar_date", "account": "account_id", "product": "product_id", "branch": "branch_id"}
+_LOGGED_TABLES = ("order_lines", "order_headers", "account_log")
+_WHOLE_TABLES = ("product_catalog", "branches")
+_NO_MARKS = dict.fromkeys([*_LOGGED_TABLES, "voids"], NO_MARK)
 _PRODUCT_ENTITIES = CATALOG_ENTITIES | {"product": Entity("product_id", ("product_name", "brand", "category_id"))}
+_QUARANTINE = None
 
 
 class OrderWarehouse:
-    """One build of the warehouse under ``store``. Finished layers are recorded and never redone."""
+    """The warehouse under ``store``. Its first load builds it, and each further one folds in what is new.
+
+    A load first records how far it will read each source, and then each layer that it has finished.
+    Any step of an unfinished layer can be repeated, so a load that stops is simply taken up again.
+
+    Staging and the core's orders and lines only ever gain a partition per load. A line that is voided
+    after it was loaded comes again, marked ``is_late_void``. The lines without a ``load_id`` are the
+    quarantine, so one commit both releases them and takes in new ones.
+    """
 
     def __init__(self, sources: Sources, store: Warehouse):
         self.sources = sources
-        self.staging, self.core, self.mart, self.summary = map(store.area, LAYERS)
-        self.quarantine = store.area("quarantine")
-        self.finished = Folder(store.spark, store.folder("finished_layers"))
+        self.staging, self.core, mart, self.summary = map(store.area, LAYERS)
+        self.mart = LineStar(self.core, mart)
+        self.loads = Folder(store.spark, store.folder("loads"))
 
     def build(self, through: str = LAYERS[-1]) -> None:
-        """Build, in order, the unfinished layers up to and including ``through``."""
-        steps = dict(zip(LAYERS, (self._build_staging, self._build_core, self._build_mart, self._build_summary)))
-        for layer in LAYERS[: LAYERS.index(through) + 1]:
-            if not self.finished.has(layer):
-                steps[layer]()
-                self.finished.create_file(layer, b"")
+        """Load all rows unless a load has begun, and finish its layers up to and including ``through``."""
+        if not self._plans():
+            self._begin_load(None)
+        self._finish_load(through)
+
+    def refresh(self, cutoff: str | None = None) -> None:
+        """Take in the rows logged and the lines voided before ``cutoff``, by default all that there are."""
+        if self._plans():
+            self._finish_load()
+        self._begin_load(cutoff)
+        self._finish_load()
 
     def star(self) -> Star:
-        return Star(self.mart.read("fact_order_line"), self._dimensions())
+        return self.mart.star()
 
     def control_totals(self) -> DataFrame:
         """The lines, quantity and amount that each layer holds per month, as read from storage."""
-        areas = {"staging": self.staging, "quarantine": self.quarantine, "core": self.core}
-        detail = {layer: area.read("order_lines") for layer, area in areas.items()}
-        detail["mart"] = self._dated_facts().withColumnRenamed("calendar_date", "booked_at")
+        staged, placed = (area.read("order_lines").where("NOT is_late_void") for area in (self.staging, self.core))
+        facts = self.star().select("calendar_date", "quantity", "amount").withColumnRenamed("calendar_date", "booked_at")
+        detail = {"'staging'": staged, "IF(load_id IS NULL, 'quarantine', 'core')": placed, "'mart'": facts}
         held = [
-            lines.select(F.lit(layer).alias("layer"), month_of("booked_at").alias("month_start"), "quantity", "amount")
+            lines.select(F.expr(layer).alias("layer"), month_of("booked_at").alias("month_start"), "quantity", "amount")
             for layer, lines in detail.items()
         ]
         summarized = self.summary.read("sales_by_month_branch").selectExpr(
@@ -72,67 +88,116 @@ class OrderWarehouse:
             )
         )
 
-    def _build_staging(self) -> None:
-        self.staging.store_all({name: self.sources.read(name) for name in STAGED_TABLES})
-
-    def _build_core(self) -> None:
-        headers, lines = self.staging.read("order_headers"), self.staging.read("order_lines")
-        order_ids = headers.select("order_id").distinct()
-        entities = normalize(self.staging.read("product_catalog"), _PRODUCT_ENTITIES)
-        accepted = {
-            "order_lines": lookup(lines, order_ids, "order_id", "left_semi").distinct(),
-            "orders": headers.distinct(),
-            "account_history": account_history(self.staging.read("account_log")),
-            "branch": self.staging.read("branches"),
-            **{name: table.rows.drop("source_rows") for name, table in entities.items()},
-        }
-        rejected = {
-            "order_lines": lookup(lines, order_ids, "order_id", "left_anti").distinct(),
-            "catalog": union_all(table.rejects.withColumn("entity", F.lit(name)) for name, table in entities.items()),
-        }
-        side_by_side(partial(self.core.store_all, accepted), partial(self.quarantine.store_all, rejected))
-
-    def _build_mart(self) -> None:
-        lines = self.core.read("order_lines").where("voided_at IS NULL")
-        parents = {f"{name}_id": Dimension(self.core.read(name), f"{name}_id") for name in ("category", "department")}
-        products = flatten_dimension(self.core.read("product"), parents)
-        side_by_side(
-            partial(self.mart.store, "dim_date", calendar_of(lines, "booked_at", FISCAL_START_MONTH)),
-            partial(self._store_dimension, "account", self.core.read("account_history"), ["account_id", "valid_from"]),
-            partial(self._store_dimension, "product", products, ["product_id"]),
-            partial(self._store_dimension, "branch", self.core.read("branch"), ["branch_id"]),
+    def totals_by_load(self) -> DataFrame:
+        """The summary as it stood after each load, with the branches' own ids."""
+        summaries = self.summary.read("sales_by_load")
+        return Star(summaries, {"branch_key": self.mart.dimension("branch")}).select(*summaries.columns, "branch_id")
+
+    def _plans(self) -> list[str]:
+        return [name for name in self.loads.names() if name.endswith(".json")]
+
+    def _plan(self, load_id: int) -> dict:
+        """The ``marks`` up to which a load reads, and the ``cutoffs`` of the loads so far."""
+        return json.loads(self.loads.read_text(f"{load_id}.json")) if load_id else {"marks": _NO_MARKS, "cutoffs": []}
+
+    def _begin_load(self, cutoff: str | None) -> None:
+        """Plan the next load, unless this cutoff has been loaded before and no source has anything new."""
+        load_id = len(self._plans()) + 1
+        last = self._plan(load_id - 1)
+        *logged, voided = side_by_side(
+            *(partial(self.sources.next_mark, name, last["marks"][name], cutoff) for name in _LOGGED_TABLES),
+            partial(advance_marks, self.sources.read("order_lines"), {"voided_at": last["marks"]["voids"]}, cutoff),
         )
-
-        # Account and branch are resolved on the orders, which are far fewer than their lines.
-        dimensions = self._dimensions()
-        orders = self.core.read("orders").select("order_id", "account_id", "branch_id", "ordered_at")
-        orders = lookup_keys(lookup_keys(orders, dimensions["account_key"], ts="ordered_at"), dimensions["branch_key"])
-        fact = transaction_fact(
-            lines.join(orders, "order_id", "left"),
-            grain=LINE_GRAIN,
-            dimensions=[dimensions["product_key"]],
-            dates={"date_key": "booked_at"},
-            measures={name: name for name in ("account_key", "branch_key", "quantity", "amount")},
-        )
-        table = self.mart.table("fact_order_line", partition_by="month_key")
-        table.write(fact.withColumn("month_key", F.expr("date_key DIV 100")), partial(require_unique, grain=LINE_GRAIN))
-
-    def _build_summary(self) -> None:
-        facts = self._dated_facts().withColumn("month_start", month_of("calendar_date"))
-        summary = build_aggregate(facts, ["month_start", "branch_key"], ["quantity", "amount"])
-        self.summary.table("sales_by_month_branch").write(summary)
-
-    def _store_dimension(self, name: str, members: DataFrame, natural_key: list[str]) -> None:
-        self.mart.table(f"dim_{name}").write(assign_keys(members, natural_key, f"{name}_key"))
-
-    def _dimensions(self) -> dict[str, Dimension]:
-        return {
-            f"{name}_key": Dimension(self.mart.read(f"dim_{name}"), f"{name}_key", natural_key)
-            for name, natural_key in _NATURAL_KEYS.items()
+        plan = {
+            "marks": dict(zip(_LOGGED_TABLES, logged), voids=voided["voided_at"]),
+            "cutoffs": list(dict.fromkeys([*last["cutoffs"], cutoff])),
         }
+        if plan != last:
+            self.loads.create_file(f"{load_id}.json", json.dumps(plan).encode())
 
-    def _dated_facts(self) -> DataFrame:
-        return self.star().select("calendar_date", "branch_key", "quantity", "amount")
+    def _finish_load(self, through: str = LAYERS[-1]) -> None:
+        load_id = len(self._plans())
+        steps = dict(zip(LAYERS, (self._stage, self._update_core, self._update_mart, self._update_summary)))
+        for layer in LAYERS[: LAYERS.index(through) + 1]:
+            if not self.loads.has(f"{load_id}.{layer}"):
+                with scratch_scope():
+                    steps[layer](load_id)
+                self.loads.create_file(f"{load_id}.{layer}", b"")
+
+    def _stage(self, load_id: int) -> None:
+        old, new = (self._plan(number)["marks"] for number in (load_id - 1, load_id))
+        arrived = {name: self.sources.increment(name, old[name], new[name]) for name in _LOGGED_TABLES}
+        arrived |= {name: self.sources.read(name) for name in _WHOLE_TABLES}
+        is_void = F.col("voided_at") <= instant(new["voids"])
+        arrived["order_lines"] = arrived["order_lines"].withColumns(
+            {"voided_at": F.when(is_void, F.col("voided_at")), "is_late_void": F.lit(False)}
+        )
+        if load_id > 1:
+            earlier = self.sources.increment("order_lines", upto=old["order_lines"])
+            voided = earlier.where(is_void & (F.col("voided_at") > instant(old["voids"])))
+            arrived["order_lines"] = arrived["order_lines"].unionByName(voided.withColumn("is_late_void", F.lit(True)))
+        side_by_side(*(partial(_store_load, self.staging, name, rows, load_id) for name, rows in arrived.items()))
+
+    def _staged(self, name: str, load_id: int) -> DataFrame:
+        return self.staging.table(name).read([load_id]).drop("load_id")
+
+    def _update_core(self, load_id: int) -> None:
+        steps = (self._update_orders, self._update_account_history, self._update_master_data)
+        side_by_side(*(partial(step, load_id) for step in steps))
+
+    def _update_orders(self, load_id: int) -> None:
+        _store_load(self.core, "orders", self._staged("order_headers", load_id).distinct(), load_id)
+        lines = _by_load(self.core, "order_lines")
+        if lines.notes.get("load_id") != load_id:
+            waiting = self._staged("order_lines", load_id)
+            if lines.exists:
+                waiting = waiting.unionByName(lines.read([_QUARANTINE]).drop("load_id"))
+            lines.replace(place_lines(waiting, self.core.read("orders"), load_id), [_QUARANTINE], load_id=load_id)
+
+    def _update_account_history(self, load_id: int) -> None:
+        log, touched = self.staging.read("account_log"), None
+        history = self.core.history_table("account_history", "account_id", bucket_count(log))
+        if history.exists:
+            touched = history.touched_by(self._staged("account_log", load_id))
+            log = log.join(touched.keys, "account_id", "left_semi")
+        history.revise(touched, account_history(log))
+
+    def _update_master_data(self, load_id: int) -> None:
+        entities = normalize(self._staged("product_catalog", load_id), _PRODUCT_ENTITIES)
+        accepted = {name: table.rows.drop("source_rows") for name, table in entities.items()}
+        rejected = union_all(table.rejects.withColumn("entity", F.lit(name)) for name, table in entities.items())
+        self.core.store_all({**accepted, "branch": self._staged("branches", load_id), "catalog_quarantine": rejected})
+
+    def _update_mart(self, load_id: int) -> None:
+        self.mart.update(load_id, self._staged("account_log", load_id))
+
+    def _update_summary(self, load_id: int) -> None:
+        """Summarize again the months of the fact that were rewritten, and keep a copy as this load's totals."""
+        summary, fact = self.summary.table("sales_by_month_branch"), self.mart.fact()
+        months = fact.changed_since(summary.notes.get("fact_version", 0))
+        lines = self.mart.star(months).select("month_key", "calendar_date", "branch_key", "account_key", "quantity", "amount")
+        lacks_account = (F.col("account_key") == UNKNOWN_KEY).cast("int")
+        lines = lines.withColumns({"month_start": month_of("calendar_date"), "lacks_account": lacks_account})
+        fresh = build_aggregate(lines, ["month_key", "month_start", "branch_key"], ["quantity", "amount", "lacks_account"])
+        unchanged = summary.read_or(fresh).where(~F.col("month_key").cast("string").isin(months))
+        summary.write(unchanged.unionByName(fresh), fact_version=fact.version)
+        _store_load(self.summary, "sales_by_load", summary.read(), load_id)
+
+
+def place_lines(lines: DataFrame, orders: DataFrame, load_id: int) -> DataFrame:
+    """Each line once, voided if any copy is, with the ``load_id`` if it has a header. The lines move only once."""
+    (lines,) = partitioned_for("order_id", lines)
+    same_line = lines.groupBy(*other_columns(lines, ["voided_at", "is_late_void"]))
+    once = same_line.agg(F.max("voided_at").alias("voided_at"), F.min("is_late_void").alias("is_late_void"))
+    return once.join(orders.select("order_id", F.lit(load_id).alias("load_id")), "order_id", "left")
+
+
+def _by_load(area: Warehouse, name: str) -> StoredTable:
+    return area.table(name, partition_by="load_id", rebalance=False)
+
+
+def _store_load(area: Warehouse, name: str, rows: DataFrame, load_id: int) -> None:
+    _by_load(area, name).replace(rows.withColumn("load_id", F.lit(load_id)), [load_id])
 
 
 @job(
@@ -150,3 +215,27 @@ def build_warehouse(
     orders = OrderWarehouse(Sources(spark, source_dir), Warehouse(spark, warehouse).area(build))
     orders.build()
     return orders.control_totals()
+
+
+@job(
+    """load_id int, month_start date, branch_id bigint, line_count bigint, quantity bigint, amount decimal(38,2),
+    unknown_account_lines bigint""",
+    key="load_id, month_start, branch_id",
+)
+def refresh_line_mart(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse: str | None = None,
+    build: str = "build",
+    cutoffs: tuple[str | None, ...] = ("2024-01-01", "2024-01-02", "2024-10-01", None),
+) -> DataFrame:
+    """Fold new, late and voided lines into the warehouse, up to each of the ``cutoffs``; None takes in all.
+
+    This continues what ``build_warehouse`` stored, or begins a warehouse. Quarantined lines enter when
+    their header arrives, and late account changes rekey old lines. Returns the summary after each load.
+    """
+    orders = OrderWarehouse(Sources(spark, source_dir), Warehouse(spark, warehouse).area(build))
+    for cutoff in cutoffs:
+        orders.refresh(cutoff)
+    names = {"row_count": "line_count", "quantity_sum": "quantity", "amount_sum": "amount"}
+    return orders.totals_by_load().withColumnsRenamed({**names, "lacks_account_sum": "unknown_account_lines"})

@@ -1,50 +1,58 @@
 """A star of orders that is refreshed in place as new and late rows are logged."""
 
-from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions.calendar import month_of
+from martwright.functions.calendar import Moment, month_of
 from martwright.functions.columns import union_all
-from martwright.operators.dimensions import scd1
-from martwright.operators.facts import lookup_keys
-from martwright.operators.load import apply_changes, extract_window
+from martwright.operators.dimensions import highest_key, scd1
+from martwright.operators.facts import earliest_changes, lookup_keys
+from martwright.operators.load import NO_MARK, apply_changes
 from martwright.operators.model import UNKNOWN_KEY, Dimension, Star
-from martwright.operators.skew import broadcast_if_fits, lookup
 from martwright.operators.validate import require_unique
 from martwright.plans.dimensions.account_dimension import AccountDimension
 from martwright.plans.job import job
 from martwright.sources.tables import Sources
-from martwright.storage.scratch import materialize
+from martwright.storage.scratch import materialize, scratch_scope
 from martwright.storage.sizes import bucket_count
 from martwright.storage.warehouse import Warehouse, side_by_side
 
 _ORDER_COLUMNS = ("order_id", "account_id", "branch_id", "ordered_at", "freight")
+# A member can change under its key, so each order keeps what the summary needs to know of it.
+_CARRIED = ("segment", "is_inferred")
 
 
 class OrderMart:
     """The account and branch dimensions, ``fact_order`` by month, and ``order_summary`` under ``store``.
 
-    Each table notes how far it has been brought in the commit that brings it there. A refresh takes
-    each from its own note, so after a stop it redoes no finished step and skips no unfinished one.
+    Each table notes how far it has read each of its inputs, in the commit that brings it there. A refresh
+    takes each from its own notes, so after a stop it redoes no finished step and skips no unfinished one.
     """
 
     def __init__(self, sources: Sources, store: Warehouse):
         self.sources = sources
-        self.log, self.headers = sources.read("account_log"), sources.read("order_headers")
-        self.accounts = AccountDimension(store, bucket_count(self.log))
+        self.accounts = AccountDimension(store, bucket_count(sources.read("account_log")))
         self.branches = store.table("dim_branch")
         self.fact = store.table("fact_order", partition_by="month_start")
         self.summary = store.table("order_summary")
 
-    def refresh(self, cutoff: datetime | None = None) -> None:
+    @scratch_scope()
+    def refresh(self, cutoff: Moment | None = None) -> None:
         """Take in the rows logged before ``cutoff``, by default all that there are."""
-        cutoff = cutoff or self._after_last_row()
-        side_by_side(self.update_branches, partial(self.update_accounts, cutoff))
-        self.update_fact(cutoff)
-        self.update_summary()
+        if self.fact.exists:
+            self.update_summary()
+        reached = self.fact.notes.get("inputs", {"headers": NO_MARK})
+        headers, accounts, branches = side_by_side(
+            partial(self.sources.next_mark, "order_headers", reached["headers"], cutoff),
+            partial(self.update_accounts, cutoff),
+            self.update_branches,
+        )
+        inputs = {"headers": headers, "accounts": accounts, "branches": branches}
+        if inputs != reached:
+            self.update_fact(reached, inputs)
+            self.update_summary()
 
     def report(self) -> DataFrame:
         """The summary by territory, which is looked up now so that it is always the branch's current one."""
@@ -53,70 +61,73 @@ class OrderMart:
         totals = [F.sum(name).alias(name) for name in ("order_count", "freight")]
         return star.select(*by, "order_count", "freight").groupBy(*by).agg(*totals)
 
-    def update_branches(self) -> None:
+    def update_branches(self) -> int:
+        """Returns the highest branch key."""
         known = self.branches.read() if self.branches.exists else None
         self.branches.write(scd1(known, self.sources.read("branches"), "branch_id", "branch_key"))
-
-    def update_accounts(self, cutoff: datetime) -> None:
-        reached = self.accounts.versions.notes.get("cutoff")
-        if reached is None or datetime.fromisoformat(reached) < cutoff:
-            self.accounts.load(extract_window(self.log, "logged_at", reached, cutoff), cutoff=str(cutoff))
-
-    def update_fact(self, cutoff: datetime) -> None:
-        """Add the new orders and rekey the stored ones, rewriting only the months that hold either."""
-        reached = self.fact.notes.get("cutoff")
-        if reached is not None and datetime.fromisoformat(reached) >= cutoff:
-            return
-        arrived = extract_window(self.headers, "logged_at", reached, cutoff).select(*_ORDER_COLUMNS)
+        return highest_key(self.branches.read(), "branch_key")
+
+    def update_accounts(self, cutoff: Moment | None) -> str:
+        """Returns the mark up to which the account log has now been loaded."""
+        reached = self.accounts.versions.notes.get("mark", NO_MARK)
+        mark = self.sources.next_mark("account_log", reached, cutoff)
+        if mark != reached or not self.accounts.versions.exists:
+            self.accounts.load(self.sources.increment("account_log", reached, mark), mark=mark)
+        return mark
+
+    def update_fact(self, reached: dict, inputs: dict) -> None:
+        """Add the new orders and correct the stored ones, rewriting only the months that hold either."""
+        arrived = self.sources.increment("order_headers", reached["headers"], inputs["headers"])
         self.accounts.add_placeholders(arrived)
-        new_orders = arrived.distinct().withColumn("month_start", month_of("ordered_at"))
+        orders = arrived.select(*_ORDER_COLUMNS).distinct().withColumn("month_start", month_of("ordered_at"))
         one_row_per_order = partial(require_unique, grain="order_id")
-        if reached is None:
-            self.fact.write(self._keyed(new_orders), one_row_per_order, cutoff=str(cutoff))
+        if not self.fact.exists:
+            self.fact.write(self._keyed(orders, self.accounts.versions.read()), one_row_per_order, inputs=inputs)
             return
 
-        keys = F.struct("account_key", "branch_key")
-        suspects = self._open_to_rekeying(since=reached).select(*new_orders.columns, keys.alias("stored_keys"))
-        keyed = self._keyed(union_all([new_orders, suspects]))
-        changed = materialize(keyed.where(~keys.eqNullSafe(F.col("stored_keys"))).drop("stored_keys"))
+        members = F.struct("account_key", "branch_key", *_CARRIED)
+        suspects = self._open_to_change(reached, inputs).select(*orders.columns, members.alias("stored_members"))
+        orders = materialize(union_all([orders, suspects]))
+        keyed = self._keyed(orders, self.accounts.versions.rows_of(self.accounts.versions.touched_by(orders)))
+        changed = materialize(keyed.where(~members.eqNullSafe(F.col("stored_members"))).drop("stored_members"))
         months = self.fact.partitions_of(changed)
-        orders = apply_changes(self.fact.read(months), changed, "order_id")
-        self.fact.replace(orders, months, one_row_per_order, cutoff=str(cutoff))
+        self.fact.replace(apply_changes(self.fact.read(months), changed, "order_id"), months, one_row_per_order, inputs=inputs)
 
     def update_summary(self) -> None:
         """Summarize again the months of the fact that were rewritten since the last time."""
         months = self.fact.changed_since(self.summary.notes.get("fact_version", 0))
         if self.summary.exists and not months:
             return
-        star = Star(self.fact.read(months), {"account_key": self.accounts.dimension()})
         member_state = F.expr("CASE is_inferred WHEN false THEN 'known' WHEN true THEN 'inferred' ELSE 'unknown' END")
         fresh = (
-            star.select("month_start", "branch_key", "segment", "is_inferred", "freight")
+            self.fact.read(months)
             .groupBy("month_start", "branch_key", "segment", member_state.alias("member_state"))
             .agg(F.count("*").alias("order_count"), F.sum("freight").alias("freight"))
         )
         unchanged = self.summary.read_or(fresh).where(~F.col("month_start").cast("string").isin(months))
         self.summary.write(unchanged.unionByName(fresh), fact_version=self.fact.version)
 
-    def _open_to_rekeying(self, since: str) -> DataFrame:
-        """The stored orders whose account has had changes logged ``since``, or whose branch was unknown."""
-        stored = self.fact.read()
-        changed = extract_window(self.log, "logged_at", since, self.accounts.versions.notes["cutoff"])
-        touched = changed.select("account_id", F.lit(True).alias("account_changed")).distinct()
-        return lookup(stored, broadcast_if_fits(touched), "account_id").where(
-            F.col("account_changed") | (F.col("branch_key") == UNKNOWN_KEY) & F.col("branch_id").isNotNull()
-        )
+    def _open_to_change(self, reached: dict, inputs: dict) -> DataFrame:
+        """The stored orders that follow a change to their account, rest on its placeholder, or may have a new branch.
+
+        The summary tells which months can hold any, and no others are read.
+        """
+        changes = self.sources.increment("account_log", reached["accounts"], inputs["accounts"])
+        touched = earliest_changes(changes, "account_id", "effective_at")
+        first_month = touched.agg(month_of(F.min("changed_from"))).scalar()
+        may_gain_branch = (F.col("branch_key") == UNKNOWN_KEY) & F.lit(inputs["branches"] != reached["branches"])
+        is_open = (F.col("month_start") >= first_month) | (F.col("member_state") == "inferred") | may_gain_branch
+        stored = self.fact.read(self.fact.partitions_of(self.summary.read().where(is_open)))
+        is_touched = F.expr("ordered_at >= changed_from OR is_inferred AND changed_from IS NOT NULL")
+        return stored.join(touched, "account_id", "left").where(is_touched | may_gain_branch)
 
-    def _keyed(self, orders: DataFrame) -> DataFrame:
-        return lookup_keys(lookup_keys(orders, self.accounts.dimension(), ts="ordered_at"), self._branch_dimension())
+    def _keyed(self, orders: DataFrame, versions: DataFrame) -> DataFrame:
+        accounts = Dimension(versions, "account_key", natural_key="account_id")
+        return lookup_keys(lookup_keys(orders, accounts, ts="ordered_at", carry=_CARRIED), self._branch_dimension())
 
     def _branch_dimension(self) -> Dimension:
         return Dimension(self.branches.read(), "branch_key", natural_key="branch_id")
 
-    def _after_last_row(self) -> datetime:
-        logged = self.log.select("logged_at").union(self.headers.select("logged_at"))
-        return (logged.agg(F.max("logged_at")).first()[0] or datetime.min) + timedelta(microseconds=1)
-
 
 @job(
     """month_start date, territory string, segment string, member_state string, order_count bigint,
@@ -136,5 +147,5 @@ def refresh_order_mart(
     """
     mart = OrderMart(Sources(spark, source_dir), Warehouse(spark, warehouse).area("order_mart"))
     for cutoff in cutoffs:
-        mart.refresh(datetime.fromisoformat(cutoff) if cutoff else None)
+        mart.refresh(cutoff)
     return mart.report()

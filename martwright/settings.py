@@ -24,5 +24,8 @@ HOT_KEY_ROWS = Setting("spark.martwright.hotKeyRows", 100_000)
 # A side of a join is broadcast only if it was measured to be no larger than this.
 BROADCAST_BYTES = Setting("spark.martwright.broadcastBytes", 32 * MEBIBYTE)
 
-# A new table gets about one bucket, or one partition by time, per this many input bytes.
+# A new table gets about one bucket per this many input bytes.
 BUCKET_BYTES = Setting("spark.martwright.bucketBytes", 32 * MEBIBYTE)
+
+# A stream works off a backlog in batches of about this many input bytes, so a failure repeats no more.
+STREAM_BATCH_BYTES = Setting("spark.martwright.streamBatchBytes", 16 * 1024 * MEBIBYTE)

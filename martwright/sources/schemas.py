@@ -77,4 +77,12 @@ SOURCE_TABLES = {
         l_extendedprice double, l_discount double, l_tax double, l_returnflag string, l_linestatus string,
         l_shipdate timestamp_ntz"""
     ),
+    "events": SourceTable(
+        "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, value double, props string"
+    ),
+    "catalog_extracts": SourceTable(
+        """product_id bigint, extract_date date, product_name string, brand string, category_id bigint,
+        department_id bigint""",
+        key=("product_id", "extract_date"),
+    ),
 }

@@ -1,10 +1,17 @@
 """Reading the source tables from a folder of Parquet extracts."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from martwright.functions.calendar import Moment
+from martwright.operators.load import advance_marks, extract_increment
 from martwright.operators.skew import distinct_for
+from martwright.sources.parquet import read_parquet
 from martwright.sources.schemas import SOURCE_TABLES
 
+# A source folder may be partitioned by the day of ``logged_at`` under this name.
+LOGGED_DATE = "logged_date"
+
 
 class Sources:
     """The source tables in ``folder``, each a file or folder named ``<table>.parquet``."""
@@ -15,7 +22,19 @@ class Sources:
 
     def read(self, table: str) -> DataFrame:
         """All rows as received, copies included."""
-        return self.spark.read.schema(SOURCE_TABLES[table].columns).parquet(f"{self.folder}/{table}.parquet")
+        return self.increment(table)
+
+    def increment(self, table: str, after: Moment | None = None, upto: Moment | None = None) -> DataFrame:
+        """The rows logged after one mark and up to another. Of a partitioned source, only those days are read."""
+        declared = StructType.fromDDL(SOURCE_TABLES[table].columns)
+        rows = read_parquet(self.spark, f"{self.folder}/{table}.parquet", declared)
+        if after is not None or upto is not None:
+            rows = extract_increment(rows, "logged_at", after, upto, LOGGED_DATE if LOGGED_DATE in rows.columns else None)
+        return rows if rows.columns == declared.names else rows.select(*declared.names)
+
+    def next_mark(self, table: str, mark: str, before: Moment | None = None) -> str:
+        """The latest logging time that lies past ``mark`` and before a cutoff; without such rows, ``mark`` itself."""
+        return advance_marks(self.increment(table, mark, before), {"logged_at": mark}, before)["logged_at"]
 
     def distinct(self, table: str, *columns: str) -> DataFrame:
         """Each row once. With ``columns``, only those and the table's key are read and shuffled."""
@@ -27,9 +46,13 @@ class Sources:
 
         Pass ``by_order`` if the lines are next joined or grouped by order; it can save a shuffle.
         """
-        lines = _key_and(self.read("order_lines").where("voided_at IS NULL"), "order_lines", columns)
+        lines = self.standing_copies(*columns)
         return distinct_for(lines, "order_id") if by_order else lines.distinct()
 
+    def standing_copies(self, *columns: str) -> DataFrame:
+        """As ``standing_lines``, but with the copies of a line still there."""
+        return _key_and(self.read("order_lines").where("voided_at IS NULL"), "order_lines", columns)
+
 
 def _key_and(rows: DataFrame, table: str, columns: tuple[str, ...]) -> DataFrame:
     return rows.select(*dict.fromkeys([*SOURCE_TABLES[table].key, *columns]))

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from martwright.functions.columns import other_columns
 from martwright.functions.text import ISO_DATE, ISO_TIMESTAMP, matches, parse_as, parse_json_object
 from martwright.operators.load import Screened
+from martwright.sources.parquet import read_parquet
 from martwright.storage.scratch import materialize
 
 RAW_RECORD = "raw_record"
@@ -26,13 +27,19 @@ _TIME_TYPES = (T.DateType, T.TimestampNTZType, T.TimestampType)
 
 def read_source(spark: SparkSession, path: str, fmt: str, schema: T.StructType) -> Screened:
     """Read ``parquet``, ``csv`` or ``json`` files; rows and rejects both carry their ``file_name``."""
+    records = read_records(spark, path, fmt, schema)
+    return _divide(records if fmt == "parquet" else materialize(records), schema)
+
+
+def read_records(spark: SparkSession, path: str, fmt: str, schema: T.StructType) -> DataFrame:
+    """Rows and rejects together, for a single pass that needs no scratch table. Only rejects have a ``raw_record``."""
     file_name = F.col("_metadata.file_name")
     if fmt == "parquet":
-        rows = spark.read.schema(schema).parquet(path).select(file_name, *schema.names)
-        return Screened(rows, rows.select("file_name", F.lit("").alias(RAW_RECORD)).limit(0))
+        no_text = F.lit(None).cast("string").alias(RAW_RECORD)
+        return read_parquet(spark, path, schema).select(file_name, no_text, *schema.names)
     if fmt not in ("csv", "json"):
         raise ValueError(f"Unknown format {fmt!r}; expected parquet, csv or json.")
-    parse = parse_csv_lines if fmt == "csv" else parse_json_lines
+    parse = _csv_records if fmt == "csv" else _json_records
     return parse(spark.read.text(path).select(file_name, "value"), "value", schema)
 
 
@@ -55,27 +62,35 @@ def parse_csv_lines(lines: DataFrame, text: str, schema: T.StructType) -> Screen
 
     Double quotes may enclose a whole field and are doubled inside it. An empty field is null.
     """
+    return _divide(materialize(_csv_records(lines, text, schema)), schema)
+
+
+def parse_json_lines(lines: DataFrame, text: str, schema: T.StructType) -> Screened:
+    """Parse one JSON object per row. Blank lines are skipped and undeclared fields ignored."""
+    return _divide(materialize(_json_records(lines, text, schema)), schema)
+
+
+def _csv_records(lines: DataFrame, text: str, schema: T.StructType) -> DataFrame:
     line = F.col(text)
     records = lines.where((line != "") & ~line.startswith("#") & (line != ",".join(schema.names)))
     well_formed = matches(line, ",".join([_CSV_FIELD] * len(schema)))
     cells = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CSV_FIELD}),"))
     split = records.withColumn("_fields", F.when(well_formed, cells))
     fields = F.struct(*(_unquoted(F.col("_fields")[place]).alias(name) for place, name in enumerate(schema.names)))
-    return _screen(split.withColumn("_fields", F.when(F.col("_fields").isNotNull(), fields)), text, schema)
+    return _typed(split.withColumn("_fields", F.when(F.col("_fields").isNotNull(), fields)), text, schema)
 
 
-def parse_json_lines(lines: DataFrame, text: str, schema: T.StructType) -> Screened:
-    """Parse one JSON object per row. Blank lines are skipped and undeclared fields ignored."""
+def _json_records(lines: DataFrame, text: str, schema: T.StructType) -> DataFrame:
     records = lines.where(~matches(text, "[ \t]*"))
     carried_as = [
         T.StructField(field.name, T.StringType() if isinstance(field.dataType, _TIME_TYPES) else field.dataType)
         for field in schema
     ]
-    return _screen(records.withColumn("_fields", parse_json_object(text, T.StructType(carried_as))), text, schema)
+    return _typed(records.withColumn("_fields", parse_json_object(text, T.StructType(carried_as))), text, schema)
 
 
-def _screen(records: DataFrame, text: str, schema: T.StructType) -> Screened:
-    """Type the struct ``_fields``, which is null for a malformed record, and divide the records."""
+def _typed(records: DataFrame, text: str, schema: T.StructType) -> DataFrame:
+    """Type the struct ``_fields``, which is null for a malformed record, and keep the text of the rejects."""
     carried = records.schema["_fields"].dataType
     values, checks = [], [F.col("_fields").isNotNull()]
     for field in schema:
@@ -85,13 +100,16 @@ def _screen(records: DataFrame, text: str, schema: T.StructType) -> Screened:
         is_filled = F.col(field.name).isNotNull()
         checks.append(is_filled | given.isNull() if field.nullable else is_filled)
     context = other_columns(records, [text, "_fields"])
-    checked = materialize(
+    return (
         records.select(*context, F.col(text).alias(RAW_RECORD), "_fields", *values)
         .withColumn(RAW_RECORD, F.when(~reduce(and_, checks), F.col(RAW_RECORD)))
         .drop("_fields")
     )
+
+
+def _divide(records: DataFrame, schema: T.StructType) -> Screened:
     accepted = F.col(RAW_RECORD).isNull()
-    return Screened(checked.where(accepted).drop(RAW_RECORD), checked.where(~accepted).select(*context, RAW_RECORD))
+    return Screened(records.where(accepted).drop(RAW_RECORD), records.where(~accepted).drop(*schema.names))
 
 
 def _unquoted(cell: Column) -> Column:

@@ -27,6 +27,17 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 
+    def changed_at(self) -> int | None:
+        """When the path was last modified, in milliseconds; None if it is absent or the store does not say."""
+        found = self._files.exists(self._path) and self._files.getFileStatus(self._path).getModificationTime()
+        return found or None
+
+    def take_in(self, path: str, name: str) -> None:
+        """Move a folder that this very run has written into this one, where it appears all at once."""
+        self._files.mkdirs(self._path)
+        if not self._files.rename(self._path_class(path), self._child(name)):
+            raise OSError(f"{path} could not be moved into {self.uri}.")
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._child(name))
         try:

@@ -1,17 +1,25 @@
 """Stored tables that are updated by key."""
 
 from collections.abc import Callable, Iterable
-from typing import Any
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.columns import Names, as_list
+from martwright.operators.intervals import IS_CURRENT, VALID_FROM
+from martwright.operators.skew import broadcast_if_fits, lookup
+from martwright.storage.scratch import materialize_measured
 from martwright.storage.tables import StoredTable
 
 _BUCKET = "bucket"
-# More buckets would only mean more small files; a large bucket is written and read by many tasks.
-_MOST_BUCKETS = 256
+
+
+class Touched(NamedTuple):
+    """The distinct keys of a batch, and the buckets that they fall in."""
+
+    keys: DataFrame
+    buckets: list[int]
 
 
 class KeyedTable:
@@ -23,7 +31,7 @@ class KeyedTable:
     def __init__(self, spark: SparkSession, path: str, key: Names, buckets: int):
         self.table = StoredTable(spark, path, _BUCKET)
         self.key = as_list(key)
-        self.buckets = self.table.notes.get("buckets", min(buckets, _MOST_BUCKETS))
+        self.buckets = self.table.notes.get("buckets", buckets)
 
     @property
     def exists(self) -> bool:
@@ -36,24 +44,57 @@ class KeyedTable:
     def read(self, buckets: Iterable[int] | None = None) -> DataFrame:
         return self.table.read(buckets).drop(_BUCKET)
 
-    def buckets_of(self, df: DataFrame) -> list[int]:
-        return self.table.partitions_of(self._with_bucket(df))
+    def touched_by(self, batch: DataFrame) -> Touched:
+        keys = broadcast_if_fits(batch.select(*self.key).distinct())
+        return Touched(keys, self._buckets_of(keys))
+
+    def rows_of(self, touched: Touched) -> DataFrame:
+        """The stored rows of some keys. Only their buckets are read."""
+        return lookup(self.read(touched.buckets), touched.keys, self.key, "left_semi")
 
     def append(self, df: DataFrame, **notes: Any) -> None:
-        self.table.append(self._with_bucket(df), **notes, buckets=self.buckets)
+        self._replace(df, [], notes)
+
+    def upsert(self, rows: DataFrame, merge: Callable[[DataFrame], DataFrame], **notes: Any) -> None:
+        """Replace the buckets that ``rows`` fall in with what ``merge`` makes of their stored rows and these."""
+        buckets = self._buckets_of(rows) if self.exists else []
+        self._replace(merge(self.read(buckets).unionByName(rows) if self.exists else rows), buckets, notes)
 
-    def replace(self, df: DataFrame, buckets: Iterable[int], **notes: Any) -> None:
-        """Empty ``buckets`` and add the rows of ``df``."""
-        self.table.replace(self._with_bucket(df), buckets, **notes, buckets=self.buckets)
+    def _buckets_of(self, df: DataFrame) -> list[int]:
+        return self.table.partitions_of(df.withColumn(_BUCKET, self._key_bucket()))
 
-    def update(self, changes: DataFrame, merge: Callable[[DataFrame], DataFrame], **notes: Any) -> None:
-        """Replace the buckets that hold the keys of ``changes`` with what ``merge`` makes of their rows.
+    def _replace(self, df: DataFrame, buckets: Iterable[int], notes: dict[str, Any]) -> None:
+        self.table.replace(df.withColumn(_BUCKET, self._row_bucket()), buckets, **notes, buckets=self.buckets)
 
-        Before the first write, ``merge`` gets no rows with the columns of ``changes``.
-        """
-        touched = self.buckets_of(changes) if self.exists else []
-        stored = self.read(touched) if self.exists else changes.limit(0)
-        self.replace(merge(stored), touched, **notes)
+    def _key_bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.key), F.lit(self.buckets)).cast("int")
+
+    def _row_bucket(self) -> Column:
+        return self._key_bucket()
+
+
+class HistoryTable(KeyedTable):
+    """A keyed table of versions, with each bucket's closed ones kept apart under a negative number.
+
+    Closed versions are most of a history. They are only appended to, unless a backdated change alters one.
+    """
 
-    def _with_bucket(self, df: DataFrame) -> DataFrame:
-        return df.withColumn(_BUCKET, F.pmod(F.xxhash64(*self.key), F.lit(self.buckets)).cast("int"))
+    def rows_of(self, touched: Touched) -> DataFrame:
+        closed = [-1 - bucket for bucket in touched.buckets]
+        return super().rows_of(Touched(touched.keys, [*touched.buckets, *closed]))
+
+    def revise(self, touched: Touched, versions: DataFrame, **notes: Any) -> None:
+        """Make ``versions`` the history of the touched keys, rewriting only buckets in which a row changes or goes."""
+        if not self.exists:
+            self.append(versions, **notes)
+            return
+        signed = versions.withColumn("_sign", F.lit(1)).unionByName(self.rows_of(touched).withColumn("_sign", F.lit(-1)))
+        differences = signed.groupBy(*versions.columns).agg(F.sum("_sign").alias("_sign")).where("_sign != 0")
+        is_outdated = F.col("_sign") < 0
+        differences, found = materialize_measured(differences, stale=F.collect_set(F.when(is_outdated, self._row_bucket())))
+        identity = [*self.key, VALID_FROM]
+        kept = lookup(self.read(found["stale"]), differences.where(is_outdated).select(*identity), identity, "left_anti")
+        self._replace(kept.unionByName(differences.where(~is_outdated).drop("_sign")), found["stale"], notes)
+
+    def _row_bucket(self) -> Column:
+        return F.when(F.col(IS_CURRENT), self._key_bucket()).otherwise(-1 - self._key_bucket())

@@ -4,11 +4,9 @@ import math
 
 from pyspark.sql import DataFrame
 
-from martwright.functions.calendar import Period
 from martwright.settings import BUCKET_BYTES
 
 _FEWEST_BUCKETS = 4
-_MOST_BUCKETS = 2**15
 
 
 def input_bytes(df: DataFrame) -> int:
@@ -24,11 +22,4 @@ def moves_rows(df: DataFrame) -> bool:
 
 def bucket_count(df: DataFrame) -> int:
     """Into how many buckets a table of this size should be divided."""
-    wanted = math.ceil(input_bytes(df) / BUCKET_BYTES.of(df.sparkSession))
-    return min(max(wanted, _FEWEST_BUCKETS), _MOST_BUCKETS)
-
-
-def partition_period(df: DataFrame) -> Period:
-    """By which period a few years of rows of this size can be partitioned without making tiny files."""
-    buckets = bucket_count(df)
-    return "day" if buckets >= 1000 else "month" if buckets >= 36 else "year"
+    return max(math.ceil(input_bytes(df) / BUCKET_BYTES.of(df.sparkSession)), _FEWEST_BUCKETS)

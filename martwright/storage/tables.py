@@ -4,7 +4,7 @@ Plain Parquet has no transactions, and a job cannot overwrite a folder that it i
 write goes to a new folder, and a small numbered JSON file then lists the folders that make up the
 table. Readers see the old rows until that file exists, so a job that stops earlier changes nothing.
 The file also carries the writer's notes, such as a high-water mark, so a table and the record of
-what it holds never disagree. Nothing is deleted, and a table has one writer at a time.
+what it holds never disagree. No write deletes anything, and a table has one writer at a time.
 """
 
 import json
@@ -25,13 +25,13 @@ from martwright.storage.sizes import input_bytes
 
 Audit = Callable[[DataFrame], None]
 
-_COMPACT_AFTER = 64
 # Spark takes these folders for the values of a partition column, which readers then leave out.
 _WRITTEN = "write_id=w"
-_COMPACTED = "write_id=c"
 _UNPARTITIONED = ""
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+_written_in_this_run: set[str] = set()
+
 
 @dataclass(frozen=True)
 class Version:
@@ -81,6 +81,11 @@ class StoredTable:
     def notes(self) -> dict[str, Any]:
         return self._current.notes
 
+    @property
+    def partitions(self) -> list[str]:
+        """The values of the partition column, as text."""
+        return sorted(self._current.folders)
+
     def read(self, partitions: Iterable[object] | None = None, version: int | None = None) -> DataFrame:
         """The table's rows; with ``partitions``, the others are not even listed."""
         state = self._current if version is None else self._load(version)
@@ -102,9 +107,8 @@ class StoredTable:
         self._exchange(self._current.folders_of(), df, audit, notes)
 
     def append(self, df: DataFrame, audit: Audit | None = None, **notes: Any) -> None:
-        """Add rows. Once many appends have gathered in a partition, they are compacted."""
+        """Add rows. Call ``compact`` now and then on a table that takes many small appends."""
         self._exchange([], df, audit, notes)
-        self.compact(_COMPACT_AFTER)
 
     def replace(self, df: DataFrame, partitions: Iterable[object], audit: Audit | None = None, **notes: Any) -> None:
         """Empty ``partitions`` and add the rows of ``df``. All other files stay as they are."""
@@ -130,25 +134,25 @@ class StoredTable:
     def superseded_folders(self) -> list[str]:
         """The written folders that the current version does not use. They can go once no job needs them."""
         in_use = {folder.split("/")[0] for folder in self._current.folders_of()}
-        written = [name for name in Folder(self.spark, self.path).names() if name.startswith((_WRITTEN, _COMPACTED))]
+        written = [name for name in Folder(self.spark, self.path).names() if name.startswith(_WRITTEN)]
         return [f"{self.path}/{name}" for name in written if name not in in_use]
 
-    def compact(self, max_folders: int = 1) -> None:
-        """Join up the writes to each partition that has more than ``max_folders``; no row is compacted twice."""
-        scattered = []
-        for folders in self._current.folders.values():
-            loose = [folder for folder in folders if folder.startswith(_WRITTEN)]
-            if len(loose) > max_folders:
-                scattered += loose
+    def remove_own_superseded(self) -> list[str]:
+        """Remove the superseded folders that this very run wrote, and return those that earlier runs left."""
+        superseded = self.superseded_folders()
+        for path in _written_in_this_run.intersection(superseded):
+            Folder(self.spark, path).remove()
+        return [path for path in superseded if path not in _written_in_this_run]
+
+    def compact(self) -> None:
+        """Rewrite each partition that is made up of several writes."""
+        scattered = [label for label, folders in self._current.folders.items() if len(folders) > 1]
         if scattered:
-            rows = self._read_folders(scattered, StructType.fromJson(self._current.schema))
-            self._exchange(scattered, rows, audit=None, notes={}, prefix=_COMPACTED)
+            self.replace(self.read(scattered), scattered)
 
-    def _exchange(
-        self, old_folders: list[str], df: DataFrame, audit: Audit | None, notes: dict[str, Any], prefix: str = _WRITTEN
-    ) -> None:
+    def _exchange(self, old_folders: list[str], df: DataFrame, audit: Audit | None, notes: dict[str, Any]) -> None:
         """Commit a version in which the rows of ``df`` take the place of ``old_folders``."""
-        added = self._write_files(df, prefix + uuid.uuid4().hex)
+        added = self._write_files(df, _WRITTEN + uuid.uuid4().hex)
         if audit:
             audit(self._read_folders(added.values(), df.schema))
         folders, dropped = defaultdict(list), set(old_folders)
@@ -166,6 +170,7 @@ class StoredTable:
     def _write_files(self, df: DataFrame, batch: str) -> dict[str, str]:
         """Write ``df`` into the new folder ``batch``; returns the folder made for each partition."""
         path = f"{self.path}/{batch}"
+        _written_in_this_run.add(path)
         if self.partition_by is None:
             df.write.parquet(path)
             return {_UNPARTITIONED: batch}

@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import partial
 from typing import TypeVar
 
@@ -10,7 +11,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.functions.columns import Names
-from martwright.storage.keyed import KeyedTable
+from martwright.storage.keyed import HistoryTable, KeyedTable
 from martwright.storage.scratch import new_folder
 from martwright.storage.tables import StoredTable
 
@@ -41,6 +42,9 @@ class Warehouse:
     def keyed_table(self, name: str, key: Names, buckets: int) -> KeyedTable:
         return KeyedTable(self.spark, self.folder(name), key, buckets)
 
+    def history_table(self, name: str, key: Names, buckets: int = 1) -> HistoryTable:
+        return HistoryTable(self.spark, self.folder(name), key, buckets)
+
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 
@@ -60,5 +64,5 @@ def side_by_side(*steps: Callable[[], Result]) -> list[Result]:
     """Run independent Spark actions at once, so that a small one does not leave the cluster idle."""
     with ThreadPoolExecutor(len(steps)) as pool:
         inherit_job_group = inheritable_thread_target(SparkSession.active())
-        running = [pool.submit(inherit_job_group(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inherit_job_group(step)) for step in steps]
         return [step.result() for step in running]

@@ -5,15 +5,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.operators.load import DELETE, OP, latest_per_key
-from martwright.operators.skew import broadcast_if_fits, lookup
+from martwright.operators.load import DELETE, OP
 from martwright.plans.core.accounts import ACCOUNT_ATTRIBUTES, account_history
 from martwright.plans.job import job
+from martwright.plans.loading.changes import merge_account_batch
 from martwright.sources.tables import Sources
 from martwright.storage.sizes import bucket_count
 from martwright.storage.warehouse import Warehouse
 from martwright.streaming.feed import BACKFILL_CUTS, Feed
-from martwright.streaming.sinks import MergedRows
 
 
 class SegmentHistory:
@@ -25,18 +24,12 @@ class SegmentHistory:
 
     def __init__(self, store: Warehouse, buckets: int):
         self.changes = store.keyed_table("segment_changes", "account_id", buckets)
-        self.history = store.keyed_table("segment_history", "account_id", self.changes.buckets)
+        self.history = store.history_table("segment_history", "account_id", self.changes.buckets)
 
     def add(self, batch: DataFrame) -> None:
-        before = self.changes.table.version
         self.changes.append(batch.select("account_id", "effective_at", "seq", OP, "segment"))
-        buckets = self.changes.table.changed_since(before)
-        log = self.changes.read(buckets)
-        touched = broadcast_if_fits(batch.select("account_id").distinct())
-        versions = account_history(lookup(log, touched, "account_id", "left_semi"), ("segment",))
-        if self.history.exists:
-            versions = versions.unionByName(lookup(self.history.read(buckets), touched, "account_id", "left_anti"))
-        self.history.replace(versions, buckets)
+        touched = self.changes.touched_by(batch)
+        self.history.revise(touched, account_history(self.changes.rows_of(touched), ("segment",)))
 
 
 @job(
@@ -45,13 +38,16 @@ class SegmentHistory:
     key="account_id",
 )
 def stream_merge_accounts(
-    spark: SparkSession, source_dir: str, warehouse: str | None = None, cuts: tuple[str, ...] = BACKFILL_CUTS
+    spark: SparkSession,
+    source_dir: str,
+    warehouse: str | None = None,
+    cuts: tuple[str, ...] = BACKFILL_CUTS,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Keep a table of current accounts in step with the change stream, marking the deleted ones."""
     sources, store = Sources(spark, source_dir), Warehouse(spark, warehouse).area("account_stream")
-    winning_change = partial(latest_per_key, key="account_id", order=["effective_at", "seq"])
-    accounts = MergedRows(store, "current_accounts", "account_id", winning_change)
-    Feed(store, "account_log").backfill(sources, accounts.add, cuts)
+    accounts = store.keyed_table("current_accounts", "account_id", buckets or bucket_count(sources.read("account_log")))
+    Feed(store, "account_log").backfill(sources, partial(merge_account_batch, accounts), cuts)
     is_deleted = F.col(OP) == DELETE
     values = {name: F.when(~is_deleted, F.col(name)) for name in ACCOUNT_ATTRIBUTES}
     return accounts.read().withColumns({"is_deleted": is_deleted, **values})
@@ -62,10 +58,14 @@ def stream_merge_accounts(
     key="account_id, valid_from",
 )
 def stream_account_history(
-    spark: SparkSession, source_dir: str, warehouse: str | None = None, cuts: tuple[str, ...] = BACKFILL_CUTS
+    spark: SparkSession,
+    source_dir: str,
+    warehouse: str | None = None,
+    cuts: tuple[str, ...] = BACKFILL_CUTS,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Keep the accounts' segment history up to date from the change stream, backdated changes included."""
     sources, store = Sources(spark, source_dir), Warehouse(spark, warehouse).area("segment_history_stream")
-    segments = SegmentHistory(store, bucket_count(sources.read("account_log")))
+    segments = SegmentHistory(store, buckets or bucket_count(sources.read("account_log")))
     Feed(store, "account_log").backfill(sources, segments.add, cuts)
     return segments.history.read()

@@ -1,16 +1,19 @@
 """Landing folders that are read as streams, and sending whole source tables through them."""
 
+import uuid
 from collections.abc import Callable, Sequence
 from functools import partial
-from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.columns import Names, as_list, union_all
-from martwright.operators.load import extract_window
+from martwright.operators.load import NO_MARK
+from martwright.settings import STREAM_BATCH_BYTES
 from martwright.sources.schemas import SOURCE_TABLES
 from martwright.sources.tables import Sources
+from martwright.storage.files import Folder
+from martwright.storage.scratch import scratch_scope
 from martwright.storage.warehouse import Warehouse, side_by_side
 
 Sink = Callable[[DataFrame], None]
@@ -20,6 +23,8 @@ SOURCE_TABLE = "source_table"
 # The logging times at which a backfill is divided into deliveries.
 BACKFILL_CUTS = ("2023-01-01", "2024-01-01")
 
+_UPTO = "upto-"
+
 
 class Feed:
     """One stream of the Parquet files that arrive in ``landing/<table>`` under ``store``.
@@ -33,30 +38,50 @@ class Feed:
         self.tables = as_list(tables)
         self.transform = transform
 
-    def deliver(self, table: str, rows: DataFrame) -> None:
-        rows.write.mode("append").parquet(self._landing(table))
+    def deliver(self, table: str, rows: DataFrame, name: str | None = None) -> None:
+        """Let ``rows`` arrive all at once, as a folder. A named delivery that has arrived is not sent again."""
+        landing, name = Folder(self.store.spark, self._landing(table)), name or uuid.uuid4().hex
+        if not landing.has(name):
+            draft = self.store.unused_folder("outgoing")
+            rows.write.parquet(draft)
+            landing.take_in(draft, name)
 
     def drain(self, sink: Sink) -> None:
-        """Pass what has arrived since the stored position to ``sink``, then stop.
+        """Pass what has arrived since the stored position to ``sink``, in batches of bounded size, then stop.
 
         After a failure the unfinished batch is passed again, so a sink must tolerate seeing it twice.
+        The scratch tables of a batch are released when it ends.
         """
-        writer = self._stream().writeStream.outputMode("update").foreachBatch(lambda batch, _: sink(batch))
+
+        def pass_on(batch: DataFrame, _: int) -> None:
+            with scratch_scope():
+                sink(batch)
+
+        writer = self._stream().writeStream.outputMode("update").foreachBatch(pass_on)
         query = writer.option("checkpointLocation", self.store.folder("progress")).trigger(availableNow=True).start()
         query.awaitTermination()
 
     def backfill(self, sources: Sources, sink: Sink, cuts: Sequence[str]) -> None:
-        """Deliver the whole tables in logging order, divided at ``cuts``, restarting the stream for each part."""
-        rows = {table: sources.read(table) for table in self.tables}
-        for since, before in pairwise([None, *cuts, None]):
-            parts = {table: extract_window(rows[table], "logged_at", since, before) for table in self.tables}
-            side_by_side(*(partial(self.deliver, table, part) for table, part in parts.items()))
+        """Deliver the tables in logging order, divided at ``cuts``, restarting the stream for each part.
+
+        Rows that an earlier backfill has delivered are not sent again.
+        """
+        for cut in [*cuts, None]:
+            side_by_side(*(partial(self._deliver_before, sources, table, cut) for table in self.tables))
             self.drain(sink)
 
+    def _deliver_before(self, sources: Sources, table: str, cut: str | None) -> None:
+        """Each delivery is named for its latest logging time, so the landing folder itself shows what was sent."""
+        sent = [name for name in Folder(self.store.spark, self._landing(table)).names() if name.startswith(_UPTO)]
+        reached = sent[-1].removeprefix(_UPTO).replace("T", " ").replace("_", ":") if sent else NO_MARK
+        mark = sources.next_mark(table, reached, cut)
+        self.deliver(table, sources.increment(table, reached, mark), _UPTO + mark.replace(" ", "T").replace(":", "_"))
+
     def _stream(self) -> DataFrame:
-        streams = []
+        spark, streams = self.store.spark, []
+        options = {"recursiveFileLookup": True, "maxBytesPerTrigger": STREAM_BATCH_BYTES.of(spark)}
         for table in self.tables:
-            rows = self.store.spark.readStream.schema(SOURCE_TABLES[table].columns).parquet(self._landing(table))
+            rows = spark.readStream.schema(SOURCE_TABLES[table].columns).options(**options).parquet(self._landing(table))
             streams.append(rows.withColumn(SOURCE_TABLE, F.lit(table)) if len(self.tables) > 1 else rows)
         return self.transform(union_all(streams)) if self.transform else union_all(streams)
 

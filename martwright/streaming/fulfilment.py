@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from martwright.functions.calendar import Period
 from martwright.plans.job import job
 from martwright.sources.tables import Sources
-from martwright.storage.sizes import partition_period
+from martwright.storage.sizes import bucket_count
 from martwright.storage.warehouse import Warehouse
 from martwright.streaming.feed import BACKFILL_CUTS, Feed
-from martwright.streaming.sinks import FirstArrivals, MergedRows
+from martwright.streaming.sinks import FirstArrivals
 
 _TRACKED_MILESTONES = ("picked", "shipped", "delivered")
 
@@ -21,9 +21,9 @@ class FulfilmentState:
     the order's earlier events being read again.
     """
 
-    def __init__(self, store: Warehouse, period: Period = "day"):
+    def __init__(self, store: Warehouse, buckets: int, period: Period = "day"):
         self.events = FirstArrivals(store, "counted_events", "event_id", period)
-        self.snapshot = MergedRows(store, "fulfilment_state", "order_id", _merged)
+        self.snapshot = store.keyed_table("fulfilment_state", "order_id", buckets)
 
     def add(self, batch: DataFrame) -> None:
         self.events.add(batch.drop("carrier"))
@@ -33,7 +33,7 @@ class FulfilmentState:
             *(f"IF(milestone = '{name}', occurred_at, NULL) AS {name}_at" for name in _TRACKED_MILESTONES),
             "struct(occurred_at, event_id, milestone) AS last_event",
         )
-        self.snapshot.add(news, load_no=self.events.last_load)
+        self.snapshot.upsert(news, _merged, load_no=self.events.last_load)
 
     def read(self) -> DataFrame:
         return self.snapshot.read().withColumn("status", F.col("last_event.milestone")).drop("last_event")
@@ -45,11 +45,16 @@ class FulfilmentState:
     key="order_id",
 )
 def stream_fulfilment_state(
-    spark: SparkSession, source_dir: str, warehouse: str | None = None, cuts: tuple[str, ...] = BACKFILL_CUTS
+    spark: SparkSession,
+    source_dir: str,
+    warehouse: str | None = None,
+    cuts: tuple[str, ...] = BACKFILL_CUTS,
+    period: Period = "month",
+    buckets: int | None = None,
 ) -> DataFrame:
     """Keep each order's milestones and status up to date as its events arrive, in whatever order."""
     sources, store = Sources(spark, source_dir), Warehouse(spark, warehouse).area("fulfilment_stream")
-    state = FulfilmentState(store, partition_period(sources.read("order_milestones")))
+    state = FulfilmentState(store, buckets or bucket_count(sources.read("order_milestones")), period)
     Feed(store, "order_milestones").backfill(sources, state.add, cuts)
     return state.read()
 

@@ -3,39 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.operators.load import latest_per_key
+from martwright.functions.calendar import day_of
+from martwright.operators.load import merge_changes
 from martwright.plans.job import job
 from martwright.session import session_with
 from martwright.sources.tables import Sources
 from martwright.storage.warehouse import Warehouse
 from martwright.streaming.feed import BACKFILL_CUTS, Feed
-from martwright.streaming.sinks import MergedRows
 
-_MONITOR_SETTINGS = {
-    # Watermarks need zoned timestamps, and day windows are cut in UTC.
-    "spark.sql.session.timeZone": "UTC",
-    # Lines are counted where they are read, and the state is one row per open day.
-    "spark.sql.shuffle.partitions": 4,
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
+# Lines are counted where they are read, and the state is only a row per day.
+_MONITOR_SETTINGS = {"spark.sql.shuffle.partitions": 4}
 
 
 def daily_intake(lines: DataFrame) -> DataFrame:
     """Count a stream of lines by the day on which they were logged.
 
-    Unlike business times, logging times arrive nearly in order, so a watermark can close the days.
+    There is no watermark, so a file counts however late it comes.
     """
-    return (
-        lines.withColumn("logged", F.col("logged_at").cast("timestamp"))
-        .withWatermark("logged", "1 day")
-        .groupBy(F.window("logged", "1 day"))
-        .agg(
-            F.expr("count(*) AS rows_received"),
-            F.expr("count_if(logged_at > booked_at + INTERVAL 1 DAY) AS late_rows"),
-            F.expr("count_if(amount IS NULL) AS rows_without_amount"),
-        )
-        .withColumn("logged_date", F.col("window.start").cast("date"))
-        .drop("window")
+    return lines.groupBy(day_of("logged_at").alias("logged_date")).agg(
+        F.expr("count(*) AS rows_received"),
+        F.expr("count_if(logged_at > booked_at + INTERVAL 1 DAY) AS late_rows"),
+        F.expr("count_if(amount IS NULL) AS rows_without_amount"),
     )
 
 
@@ -45,7 +33,11 @@ def stream_monitor_line_feed(
 ) -> DataFrame:
     """Keep daily counts of the lines received, of those over a day late and of those without an amount."""
     store = Warehouse(spark, warehouse).area("line_monitor_stream")
-    days = MergedRows(store, "intake", "logged_date", lambda rows: latest_per_key(rows, "logged_date", "rows_received"))
+    intake = store.table("intake")
+
+    def store_days(updated: DataFrame) -> None:
+        intake.write(merge_changes(intake.read_or(updated), updated, "logged_date", "rows_received"))
+
     feed = Feed(Warehouse(session_with(spark, _MONITOR_SETTINGS), store.path), "order_lines", daily_intake)
-    feed.backfill(Sources(spark, source_dir), days.add, cuts)
-    return days.read()
+    feed.backfill(Sources(spark, source_dir), store_days, cuts)
+    return intake.read()

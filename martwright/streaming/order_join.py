@@ -12,7 +12,6 @@ from martwright.plans.facts.sales import LINE_GRAIN
 from martwright.plans.job import job
 from martwright.sources.tables import Sources
 from martwright.storage.scratch import materialize
-from martwright.storage.sizes import partition_period
 from martwright.storage.warehouse import Warehouse, side_by_side
 from martwright.streaming.feed import BACKFILL_CUTS, SOURCE_TABLE, Feed
 from martwright.streaming.sinks import FirstArrivals
@@ -78,10 +77,14 @@ class LineMatcher:
     key="order_id, line_no",
 )
 def stream_join_lines_to_orders(
-    spark: SparkSession, source_dir: str, warehouse: str | None = None, cuts: tuple[str, ...] = BACKFILL_CUTS
+    spark: SparkSession,
+    source_dir: str,
+    warehouse: str | None = None,
+    cuts: tuple[str, ...] = BACKFILL_CUTS,
+    period: Period = "month",
 ) -> DataFrame:
     """Join lines to headers as both arrive, holding back lines whose header is not logged within a day."""
     sources, store = Sources(spark, source_dir), Warehouse(spark, warehouse).area("order_join_stream")
-    matcher = LineMatcher(store, partition_period(sources.read("order_lines")))
+    matcher = LineMatcher(store, period)
     Feed(store, ["order_lines", "order_headers"]).backfill(sources, matcher.add, cuts)
     return matcher.read()

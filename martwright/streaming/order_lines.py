@@ -11,7 +11,6 @@ from martwright.plans.job import job
 from martwright.plans.order_star import product_dimension, with_booking_periods
 from martwright.sources.schemas import SOURCE_TABLES
 from martwright.sources.tables import Sources
-from martwright.storage.sizes import partition_period
 from martwright.storage.warehouse import Warehouse
 from martwright.streaming.feed import BACKFILL_CUTS, Feed
 from martwright.streaming.sinks import FirstArrivals
@@ -42,11 +41,15 @@ class DailyRevenue:
 
 @job(SOURCE_TABLES["order_lines"].columns, key="order_id, line_no")
 def stream_stage_order_lines(
-    spark: SparkSession, source_dir: str, warehouse: str | None = None, cuts: tuple[str, ...] = BACKFILL_CUTS
+    spark: SparkSession,
+    source_dir: str,
+    warehouse: str | None = None,
+    cuts: tuple[str, ...] = BACKFILL_CUTS,
+    period: Period = "month",
 ) -> DataFrame:
     """Stream the order lines into a staging table that holds each exactly once, despite redelivery."""
     sources, store = Sources(spark, source_dir), Warehouse(spark, warehouse).area("line_staging_stream")
-    staged = FirstArrivals(store, "staged_order_lines", LINE_GRAIN, partition_period(sources.read("order_lines")))
+    staged = FirstArrivals(store, "staged_order_lines", LINE_GRAIN, period)
     Feed(store, "order_lines").backfill(sources, staged.add, cuts)
     return staged.read()
 
@@ -56,11 +59,15 @@ def stream_stage_order_lines(
     key="booked_date, department_id",
 )
 def stream_daily_revenue(
-    spark: SparkSession, source_dir: str, warehouse: str | None = None, cuts: tuple[str, ...] = BACKFILL_CUTS
+    spark: SparkSession,
+    source_dir: str,
+    warehouse: str | None = None,
+    cuts: tuple[str, ...] = BACKFILL_CUTS,
+    period: Period = "month",
 ) -> DataFrame:
     """Keep revenue by day and department current as lines arrive; a late line updates its own day."""
     sources, store = Sources(spark, source_dir), Warehouse(spark, warehouse).area("daily_revenue_stream")
-    revenue = DailyRevenue(sources, store, partition_period(sources.read("order_lines")))
+    revenue = DailyRevenue(sources, store, period)
     Feed(store, "order_lines").backfill(sources, revenue.add, cuts)
     return revenue.summary.read().selectExpr(
         *revenue.grain, "row_count AS line_count", "quantity_sum AS quantity", "amount_sum AS revenue"

@@ -1,21 +1,15 @@
-"""Stored tables that take in a batch at a cost that follows the batch, not the table."""
+"""A stored table that takes in a batch at a cost that follows the batch, not the table."""
 
-from collections.abc import Callable
 from datetime import timedelta
-from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.calendar import Period, instant, period_number, period_start, seconds_between, start_of
 from martwright.functions.columns import ColumnOrName, Names, as_list
-from martwright.operators.skew import broadcast_if_fits, lookup
-from martwright.storage.sizes import input_bytes
+from martwright.operators.skew import lookup
 from martwright.storage.warehouse import Warehouse
 
-# Pending rows are merged into their table once they reach this share of its size.
-_MERGE_AT_SHARE = 0.1
-
 
 class FirstArrivals:
     """A table that takes in only the rows it does not hold yet, however late or often they come.
@@ -69,53 +63,5 @@ class FirstArrivals:
         return self.table.read(periods).where(F.col("logged_second").between(first, last))
 
 
-class MergedRows:
-    """A table with one row per ``key``, into which batches are upserted by an aggregation, ``merge``.
-
-    Rewriting a large table for each small batch would cost far more than the batch. So small batches
-    gather in a pending table, which ``read`` merges in on the fly, until they are worth a rewrite.
-    Pending rows are filed under the table's version, so the commit that merges them also retires them.
-    """
-
-    def __init__(self, store: Warehouse, name: str, key: Names, merge: Callable[[DataFrame], DataFrame]):
-        self.table = store.table(name)
-        self.pending = store.table(f"{name}_pending", partition_by="table_version", rebalance=False)
-        self.key = as_list(key)
-        self.merge = merge
-
-    @property
-    def notes(self) -> dict[str, Any]:
-        """The notes that were committed with the last batch."""
-        return self.pending.notes if self._has_pending else self.table.notes
-
-    def add(self, rows: DataFrame, **notes: Any) -> None:
-        if not self.table.exists:
-            self.table.write(self.merge(rows), **notes)
-            return
-        stored = self.table.read()
-        waiting = rows.unionByName(self._pending_rows()) if self._has_pending else rows
-        if input_bytes(waiting) >= input_bytes(stored) * _MERGE_AT_SHARE:
-            self.table.write(self.merge(stored.unionByName(waiting)), **notes)
-        else:
-            filed = self.merge(rows).withColumn("table_version", F.lit(self.table.version))
-            self.pending.append(filed, table_version=self.table.version, **notes)
-
-    def read(self) -> DataFrame:
-        stored = self.table.read()
-        if not self._has_pending:
-            return stored
-        pending = self._pending_rows()
-        touched = broadcast_if_fits(pending.select(*self.key).distinct())
-        merged = self.merge(lookup(stored, touched, self.key, "left_semi").unionByName(pending))
-        return lookup(stored, touched, self.key, "left_anti").unionByName(merged)
-
-    @property
-    def _has_pending(self) -> bool:
-        return self.pending.notes.get("table_version") == self.table.version
-
-    def _pending_rows(self) -> DataFrame:
-        return self.pending.read([self.table.version]).drop("table_version")
-
-
 def _second_of(moment: ColumnOrName) -> Column:
     return seconds_between(instant("1970-01-01"), moment)
