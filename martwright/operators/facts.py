@@ -1,6 +1,7 @@
 """Building fact tables: transactions, snapshots, coverage and allocated amounts."""
 
 from collections.abc import Callable, Mapping, Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,10 +16,10 @@ from martwright.functions.calendar import (
     period_start,
     seconds_between,
 )
-from martwright.functions.columns import ColumnOrName, Names, aliased, as_column, as_list
+from martwright.functions.columns import ColumnOrName, Names, aliased, as_column, as_list, other_columns
 from martwright.operators.intervals import IS_NOT_EMPTY, VALID_FROM, VALID_TO, version_at
 from martwright.operators.model import UNKNOWN_KEY, Dimension
-from martwright.operators.ordered import in_order, running_count, running_sum
+from martwright.operators.ordered import in_order, previous, running_count, running_sum
 from martwright.operators.skew import broadcast_if_fits, lookup
 
 PERIOD_START = "period_start"
@@ -112,6 +113,15 @@ def transaction_fact(
     return events.select(*as_list(grain), *keys, *aliased(date_keys), *aliased(measures))
 
 
+def number_sessions(events: DataFrame, key: Names, ts: str, gap: timedelta) -> DataFrame:
+    """Each distinct event with its ``session_no``, from 1. A pause longer than ``gap`` begins a key's next session."""
+    # Ordering by every column makes both scans agree on the order of simultaneous events.
+    order = [ts, *other_columns(events, [*as_list(key), ts])]
+    begins_session = F.coalesce(F.col(ts) - F.col("_before") > F.lit(gap), F.lit(True)).cast("long")
+    numbered = in_order(events, key, order, distinct=True).scan(_before=previous(ts))
+    return numbered.scan(session_no=running_sum(begins_session)).rows().drop("_before")
+
+
 def periodic_snapshot(
     df: DataFrame,
     keys: Names,

@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwright.errors import DataQualityError
 from martwright.functions.calendar import Moment
-from martwright.functions.columns import Names, as_list, union_all
+from martwright.functions.columns import Names, as_list, names_where, union_all
 from martwright.operators.intervals import IS_CURRENT, VALID_FROM, VALID_TO, covers
-from martwright.operators.load import DELETE, OP, latest_per_key
+from martwright.operators.load import DELETE, INSERT, OP, UPDATE, latest_per_key
 from martwright.operators.ordered import (
     OrderedRows,
     following,
@@ -19,6 +20,8 @@ from martwright.operators.ordered import (
     running_min,
 )
 from martwright.operators.skew import lookup
+from martwright.operators.validate import require_unique
+from martwright.storage.scratch import materialize_measured
 
 
 def winning_changes(log: DataFrame, key: Names, tracked: Names, ts: str, seq: str) -> DataFrame:
@@ -60,6 +63,38 @@ def historize(log: DataFrame, key: Names, tracked: Names, ts: str, seq: str) ->
     )
 
 
+def audit_changes(log: DataFrame, key: Names, tracked: Names, ts: str, seq: str, logged: str) -> DataFrame:
+    """Each change's key and ``seq`` with every ``finding`` that applies to it.
+
+    A change is ``redelivered`` if it has copies, ``backdated`` if a later one was ``logged`` before it,
+    and ``outranked`` by a higher ``seq`` at its time. The others judge its operation by the change
+    before it. A log with a null key, or different changes in one place, raises ``DataQualityError``.
+    """
+    key, place = as_list(key), [*as_list(key), ts, seq]
+    copies = log.groupBy(*log.columns).agg(F.count("*").alias("_copies"))
+    changes, nulls = materialize_measured(copies, **{name: F.count_if(F.isnull(name)) for name in place})
+    if any(nulls.values()):
+        raise DataQualityError(f"Changes lack their key, time or number: {nulls}.")
+    require_unique(changes, place)
+
+    op, values = F.col(OP), F.struct(*as_list(tracked))
+    is_present = F.coalesce(F.col("_before")[OP] != DELETE, F.lit(False))
+    findings = {
+        "redelivered": F.col("_copies") > 1,
+        "outranked": F.col("_next_ts") == F.col(ts),
+        "unknown_op": ~op.isin(INSERT, UPDATE, DELETE),
+        "insert_of_present": (op == INSERT) & is_present,
+        "update_of_absent": (op == UPDATE) & ~is_present,
+        "delete_of_absent": (op == DELETE) & ~is_present,
+        "no_change": (op == UPDATE) & is_present & (values == F.col("_before")["values"]),
+    }
+    in_time = in_order(changes, key, [ts, seq])
+    in_time = in_time.scan(_before=previous(F.struct(OP, values.alias("values"))), _next_ts=following(ts)).rows()
+    as_logged = in_order(changes.select(*place, logged), key, [logged, ts, seq]).scan(_latest=running_max(ts)).rows()
+    backdated = as_logged.where(F.col("_latest") > F.col(ts)).select(*key, seq, F.lit("backdated").alias("finding"))
+    return in_time.select(*key, seq, F.explode(names_where(findings)).alias("finding")).unionByName(backdated)
+
+
 def advance_history(current: DataFrame, changes: DataFrame, key: Names, at: Column) -> DataFrame:
     """Apply changes that all take effect ``at`` one moment to the open versions of a history.
 

@@ -1,6 +1,6 @@
 """Getting to know a table: its columns, the dependencies between them, its heavy keys, a sample."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import combinations, permutations
 
 from pyspark.sql import Column, DataFrame
@@ -118,3 +118,36 @@ def _as_text(value: Column, data_type: DataType) -> Column:
         fraction = F.rpad(F.split_part(text, F.lit("."), F.lit(2)), 6, "0")
         return F.concat(F.substring_index(text, ".", 1), F.lit("."), fraction)
     return text
+
+
+def column_overlaps(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Each ``child_column`` and ``parent_column``, named ``table.column``, that share a non-null value.
+
+    A pair has the distinct ``child_values``, ``parent_values`` and ``shared_values``, the child's
+    ``orphan_rows``, and ``parent_unique``. All columns have one type. Values are first totalled by the set
+    of columns that hold them, so pairs of columns are formed from those few totals, not from each value.
+    """
+    cells = union_all(
+        rows.unpivot([], rows.columns, "name", "value").withColumn("name", F.concat(F.lit(f"{table}."), "name"))
+        for table, rows in tables.items()
+    )
+    uses = cells.dropna().groupBy("value", "name").count()
+    holders = uses.groupBy("value").agg(F.array_sort(F.collect_list(F.struct("name", "count"))).alias("holders"))
+    by_holders = holders.selectExpr("holders.name AS parents", "inline(holders) AS (child_column, rows)")
+    totals = by_holders.groupBy("parents", "child_column").agg(F.count("*").alias("values"), F.sum("rows").alias("rows"))
+    pairs = totals.withColumn("parent_column", F.explode("parents")).groupBy("child_column", "parent_column")
+    # A column shares the most with itself, so that pair has its own totals.
+    of_child, of_parent = "OVER (PARTITION BY child_column)", "OVER (PARTITION BY parent_column)"
+    return (
+        pairs.agg(F.sum("values").alias("shared_values"), F.sum("rows").alias("rows"))
+        .selectExpr(
+            "child_column",
+            "parent_column",
+            "shared_values",
+            f"max(shared_values) {of_child} AS child_values",
+            f"max(shared_values) {of_parent} AS parent_values",
+            f"max(rows) {of_child} - rows AS orphan_rows",
+            f"max(child_column = parent_column AND rows = shared_values) {of_parent} AS parent_unique",
+        )
+        .where("child_column != parent_column")
+    )

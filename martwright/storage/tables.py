@@ -81,11 +81,6 @@ class StoredTable:
     def notes(self) -> dict[str, Any]:
         return self._current.notes
 
-    @property
-    def partitions(self) -> list[str]:
-        """The values of the partition column, as text."""
-        return sorted(self._current.folders)
-
     def read(self, partitions: Iterable[object] | None = None, version: int | None = None) -> DataFrame:
         """The table's rows; with ``partitions``, the others are not even listed."""
         state = self._current if version is None else self._load(version)

@@ -291,6 +291,25 @@ class AwkwardSources:
             for _ in range(250)
         )
 
+    def events(self) -> Rows:
+        return self._with_copies(
+            dict(
+                event_id=self.pick(range(4)),
+                ts=self.pick([None, *[self._time(near=EDGES[number % 3]) + timedelta(minutes=30) * (number % 4)] * 9]),
+                user_id=self._hot([1, 2, 3, None, 2**63 - 1]),
+                event_type=self.pick(["purchase", "Purchase", None, *TEXTS[-2:]]),
+                value=self.pick([None, 1.5, float("nan")]),
+            )
+            for number in range(300)
+        )
+
+    def catalog_extracts(self) -> Rows:
+        return self._with_copies(
+            dict(product_id=product, extract_date=date(2024, month, 1), category_id=self.pick([None, 1, 1, 1, 2, month]))
+            for month in (3, 6, 9, 12)
+            for product in self.random.sample(PRODUCTS, 14)
+        )
+
     def _account_record(self, account: int, system: str, month: int) -> dict[str, object]:
         """Mostly the same from month to month, so that extracts have unchanged rows too."""
         pick = random.Random(f"{account}{system}{self.pick([0, 0, month])}").choice

@@ -6,6 +6,7 @@ from datetime import date, datetime, timedelta
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 
 from martwright.operators.dimensions import scd2, scd3
 from martwright.operators.facts import lookup_keys
@@ -151,3 +152,8 @@ def test_resolving_overlaps_gives_each_time_its_winner_and_is_stable(table):
     spelled_out = [(key, at, price) for key, start, end, price in resolved.collect() for at in times(start, end)]
     assert_same_rows(spelled_out, [(*place, price) for place, price in winners.items()])
     assert_same_rows(resolve_overlaps(resolved, "key", "price", "valid_from"), resolved)
+
+
+def test_different_changes_in_one_place_are_refused(log):
+    with pytest.raises(PySparkException, match="Different changes share"):
+        historize(log((1, "A")).union(log((1, "B"))), "key", "value", "ts", "seq").collect()

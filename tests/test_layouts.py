@@ -7,10 +7,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from martwright.operators.workload import measure_query
-from martwright.plans.reports.slices import star_slice
+from martwright.plans.facts.roles import lookup_account_roles
+from martwright.plans.order_star import order_star
+from martwright.plans.reports.slices import product_rollup, star_slice
 from martwright.plans.tuning.layouts import cluster_order_lines, colocate_orders_and_lines, measure_tuning_gains
 from martwright.plans.warehouse.architectures import compare_architectures
+from martwright.plans.warehouse.layers import place_lines
 from martwright.session import session_with
+from martwright.sources.tables import Sources
 from tests.comparison import ask, assert_matches_definition, assert_same_rows, plan_of
 
 
@@ -71,3 +75,21 @@ def test_a_slice_pushes_its_filters_into_narrow_scans(spark, small_sources):
     plan = plan_of(star_slice(session_with(spark, {"spark.sql.maxMetadataStringLength": 1000}), small_sources))
     assert all(pushed in plan for pushed in ("In(channel", "In(department_name", "IsNull(voided_at)"))
     assert "note:string" not in plan and "description:string" not in plan
+
+
+def test_hot_orders_are_totalled_before_the_join_that_moves_nothing(strained, awkward_sources):
+    totals = colocate_orders_and_lines(strained, awkward_sources)
+    assert "Exchange" not in plan_of(totals) and "colocated_hot_totals" in plan_of(totals)
+
+
+def test_lines_and_headers_each_move_once_when_nothing_is_broadcast(spark, small_sources):
+    sources = Sources(session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}), small_sources)
+    staged = sources.read("order_lines").selectExpr("*", "false AS is_late_void")
+    assert plan_of(place_lines(staged, sources.read("order_headers"), load_id=1)).count("Exchange") == 2
+    assert plan_of(order_star(sources, ["amount"], "order").select("amount", "channel")).count("Exchange") == 2
+
+
+@pytest.mark.parametrize("report", [product_rollup, lookup_account_roles])
+def test_detail_rows_are_not_shuffled_once_per_level_or_role(spark, small_sources, report):
+    plan = plan_of(report(spark, small_sources))
+    assert plan.count("Exchange hashpartitioning") == 2

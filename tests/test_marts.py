@@ -8,15 +8,18 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from martwright.errors import DataQualityError
 from martwright.operators import olap
+from martwright.operators.bridges import weighted_bridge
 from martwright.operators.core import Entity, integrate_sources, normalize, rolling_summary
-from martwright.operators.dimensions import date_dimension, flatten_dimension, junk_dimension, scd1
+from martwright.operators.dimensions import assign_keys, date_dimension, flatten_dimension, junk_dimension, scd1
 from martwright.operators.facts import allocate, periodic_snapshot
 from martwright.operators.model import Dimension, Measure, Star
 from martwright.operators.summaries import build_aggregate, refresh_aggregate, rollup_aggregate
 from martwright.operators.validate import ForeignKey, Holds, NotNull, Unique, check_constraints
 from martwright.plans.dimensions.static import flat_customers
 from martwright.plans.facts.receivables import receivables_aging
+from martwright.plans.ownership.duplicates import golden_account_records
 from martwright.sources.tables import Sources
 from tests.awkward_sources import write_tables
 from tests.comparison import assert_same_rows, plan_of
@@ -163,8 +166,8 @@ def test_null_breaks_only_the_not_null_constraint(table):
 
 
 def test_receivables_count_a_resent_payment_once_and_ignore_later_ones(spark, tmp_path):
-    placed = datetime(2024, 9, 1)
-    due_dates = {1: date(2024, 12, 31), 2: date(2024, 12, 1), 3: date(2024, 11, 30), 4: None, 5: None}
+    days_old = {1: 30, 2: 60, 3: 61, 4: 121, 5: 121}
+    placed = {n: datetime(2024, 12, 31) - timedelta(days=days) for n, days in days_old.items()}
     # These payments are made up for the test.
     files = {
         "bank.csv": "1,1,2024-10-01 00:00:00,30.00,",
@@ -173,9 +176,48 @@ def test_receivables_count_a_resent_payment_once_and_ignore_later_ones(spark, tm
         "gateway.jsonl": '{"payment_id": 3, "order_id": 5, "paid_at": "2024-10-01 00:00:00", "amount": 100}',
     }
     tables = {
-        "order_headers": [dict(order_id=n, account_id=7, ordered_at=placed, due_date=d) for n, d in due_dates.items()],
-        "order_lines": [dict(order_id=n, line_no=1, amount=Decimal(100)) for n in due_dates],
+        "order_headers": [dict(order_id=n, account_id=7, ordered_at=at) for n, at in placed.items()],
+        "order_lines": [dict(order_id=n, line_no=1, amount=Decimal(100), booked_at=at) for n, at in placed.items()],
         "payment_files": [dict(file_name=name, line_no=1, body=body) for name, body in files.items()],
     }
     expected = [(7, 4, Decimal(70), Decimal(100), Decimal(100), Decimal(100))]
     assert_same_rows(receivables_aging(spark, write_tables(tmp_path, tables)), expected)
+
+
+def test_receivables_are_as_of_their_day_and_include_freight(spark, tmp_path, caplog):
+    placed = datetime(2024, 12, 20)
+    tables = {
+        "order_headers": [dict(order_id=1, account_id=7, ordered_at=placed, freight=Decimal(5))],
+        "order_lines": [
+            dict(order_id=1, line_no=1, amount=Decimal(100), booked_at=placed, voided_at=datetime(2025, 1, 10)),
+            dict(order_id=1, line_no=2, amount=Decimal(7), booked_at=datetime(2025, 1, 5)),
+        ],
+        # The garbled record is made up for the test.
+        "payment_files": [dict(file_name="bank.csv", line_no=1, body="1,1,cut off")],
+    }
+    assert_same_rows(receivables_aging(spark, write_tables(tmp_path, tables)), [(7, 1, 105, 0, 0, 0)])
+    assert "1 malformed payment" in caplog.text
+
+
+def test_a_real_contact_outlives_a_newer_placeholder_or_malformed_one(spark, tmp_path):
+    # These contacts are made up for the test.
+    contacts = [(1, 1, "ann@firm.example", "+1 555 010 0001"), (1, 3, "n/a", "12")]
+    contacts += [(account, 2, "none@unknown.example", "000-000-0000") for account in (1, 2, 3)]
+    extracts = [
+        dict(account_id=account, source_system="crm", extract_date=date(2024, month, 28), email=email, phone=phone)
+        for account, month, email, phone in contacts
+    ]
+    golden = golden_account_records(spark, write_tables(tmp_path, {"account_extracts": extracts}), most_holders=2)
+    expected = [(1, "ann@firm.example", "+1 555 010 0001"), (2, None, None), (3, None, None)]
+    assert_same_rows(golden.select("master_id", "email", "phone"), expected)
+
+
+def test_bridge_weights_sum_to_one_at_both_ends_of_the_range_of_doubles(table):
+    rows = [(group, member, size) for group, size in enumerate([1e308, 5e-324]) for member in "aaab"]
+    bridge = weighted_bridge(table("group int, member string, size double", rows), "group", "member", "size")
+    assert_same_rows(bridge, [(0, "a", 0.75), (0, "b", 0.25), (1, "a", 0.75), (1, "b", 0.25)])
+
+
+def test_a_member_without_a_natural_key_is_refused(table):
+    with pytest.raises(DataQualityError, match="natural key"):
+        assign_keys(table("code string", [("a",), (None,)]), "code", "member_key")

@@ -1,6 +1,7 @@
 """Jobs that store tables give the same result after a failure, and change nothing when run again."""
 
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -13,10 +14,14 @@ from martwright.plans.job import all_jobs
 from martwright.plans.loading.increments import incremental_load_with_restart, reload_late_partitions
 from martwright.plans.loading.payments import stage_csv_payments
 from martwright.plans.quality.gate import publish_with_quality_gate
+from martwright.plans.retention.archive import archive_finished_orders
+from martwright.plans.retention.erasure import erase_accounts, erase_closed_accounts
+from martwright.plans.tuning.refiling import CategorySummary, restate_summary_after_refiling
 from martwright.plans.warehouse.account_core import load_account_core
-from martwright.plans.warehouse.layers import OrderWarehouse, build_warehouse
+from martwright.plans.warehouse.layers import OrderWarehouse, build_warehouse, refresh_line_mart
 from martwright.plans.warehouse.order_mart import refresh_order_mart
 from martwright.sources.tables import Sources
+from martwright.storage import tables as stored_tables
 from martwright.storage.tables import StoredTable
 from martwright.storage.warehouse import Warehouse
 from tests.awkward_sources import write_tables
@@ -42,6 +47,15 @@ def crashing(monkeypatch):
     return doomed
 
 
+def despite_crashes(crashing: set[str], names: list[str], run):
+    """Crash before the next commit to each of the tables, running again each time, and return the last result."""
+    crashing.update(names)
+    while crashing:
+        with pytest.raises(Crash):
+            run()
+    return run()
+
+
 def files_in(folder: Path) -> set[Path]:
     return set(folder.rglob("*.parquet"))
 
@@ -75,8 +89,8 @@ def test_a_build_resumes_after_its_finished_layers(spark, awkward_sources, tmp_p
     assert files_in(tmp_path / "first" / "core") == core_files
 
     star = layers.star()
-    for member in ("account", "product", "branch"):
-        keys = star.select(f"{member}_key", f"{member}_id").selectExpr(f"{member}_key = -1", f"{member}_id IS NULL")
+    for member, attribute in {"account": "account_id", "product": "product_name", "branch": "branch_id"}.items():
+        keys = star.select(f"{member}_key", attribute).selectExpr(f"{member}_key = -1", f"{attribute} IS NULL")
         assert_same_rows(keys.distinct(), [(True, True), (False, False)])
 
 
@@ -85,11 +99,8 @@ def test_a_refresh_survives_a_crash_before_each_commit_and_keeps_its_keys(spark,
     mart = Warehouse(spark, str(tmp_path / "order_mart"))
     before = {row.account_key: row for row in mart.read("dim_account").collect()}
 
-    crashing.update(["account_changes", "dim_account", "fact_order", "order_summary"])
-    while crashing:
-        with pytest.raises(Crash):
-            refresh_order_mart(spark, awkward_sources, str(tmp_path), cutoffs=[None])
-    report = refresh_order_mart(spark, awkward_sources, str(tmp_path), cutoffs=[None])
+    refresh = partial(refresh_order_mart, spark, awkward_sources, str(tmp_path), cutoffs=[None])
+    report = despite_crashes(crashing, ["account_changes", "dim_account", "fact_order", "order_summary"], refresh)
     assert_matches_definition(refresh_order_mart, report, awkward_sources)
 
     kept = [(before[row.account_key], row) for row in mart.read("dim_account").collect() if row.account_key in before]
@@ -195,3 +206,48 @@ def test_a_crash_before_publishing_leaves_the_previous_version(spark, small_sour
     with pytest.raises(Crash):
         publish_with_quality_gate(spark, small_sources, str(tmp_path), tolerated_share="0")
     assert store.read("published_order_lines").count() == sum(month.published_count for month in audit) > 0
+
+
+def test_a_load_of_the_line_mart_survives_a_crash_in_each_layer(spark, awkward_sources, tmp_path, crashing):
+    refresh = partial(refresh_line_mart, spark, awkward_sources, str(tmp_path))
+    refresh(cutoffs=["2024-01-01"])
+    totals = despite_crashes(crashing, ["order_headers", "account_history", "fact_order_line", "sales_by_load"], refresh)
+    assert_matches_definition(refresh_line_mart, totals, awkward_sources)
+
+
+def test_archiving_loses_and_doubles_nothing_and_a_rerun_moves_nothing(spark, awkward_sources, tmp_path, crashing):
+    archive = partial(archive_finished_orders, spark, awkward_sources, str(tmp_path))
+    archive(cutoffs=["2023-01-01"])
+    despite_crashes(crashing, ["moved_orders", "order_lines"], archive)
+    files = files_in(tmp_path)
+    assert_matches_definition(archive_finished_orders, archive(), awkward_sources)
+    assert files_in(tmp_path) == files
+
+
+def test_a_restatement_that_stopped_moves_nothing_twice(spark, awkward_sources, tmp_path, crashing):
+    CategorySummary(Sources(spark, awkward_sources), Warehouse(spark, str(tmp_path / "refiling"))).apply("2024-03-01")
+    restate = partial(restate_summary_after_refiling, spark, awkward_sources, str(tmp_path))
+    summary = despite_crashes(crashing, ["product_filing"], restate)
+    assert_matches_definition(restate_summary_after_refiling, summary, awkward_sources)
+
+
+def test_an_erasure_finishes_after_a_stop_and_leaves_no_trace_in_any_file(spark, tmp_path, crashing, monkeypatch):
+    # The accounts and notes are made up for the test.
+    tables = {
+        "account_log": [dict(seq=n, account_id=n, op=op, effective_at=datetime(2023, 1, 1)) for n, op in enumerate("DI")],
+        "account_extracts": [dict(account_id=0), dict(account_id=0), dict(account_id=1)],
+        "account_owners": [dict(account_id=0, parent_id=0), dict(account_id=1, parent_id=0)],
+        "order_headers": [dict(account_id=1, ship_account_id=0, note="ring twice"), dict(account_id=1, note="kept")],
+    }
+    folder = tmp_path / "account_copies"
+    erase = partial(erase_closed_accounts, spark, write_tables(tmp_path / "sources", tables), str(tmp_path))
+    despite_crashes(crashing, ["account_owners", "account_log"], erase)
+    erase()
+    everything = f"FROM read_parquet('{folder}/**/*.parquet', union_by_name = true)"
+    assert ask(tmp_path, f"{everything} WHERE 0 IN (account_id, parent_id, ship_account_id) OR note <> 'kept'") == []
+    store = Warehouse(spark, str(folder))
+    assert [tuple(store.table(name).notes.values()) for name in tables] == [(1, 0), (2, 0), (1, 1), (0, 1)]
+
+    monkeypatch.setattr(stored_tables, "_written_in_this_run", set())
+    left_over = erase_accounts(store, spark.range(1, 2).toDF("account_id"))
+    assert len(left_over) == len(tables) and all(Path(path).exists() for path in left_over)

@@ -8,7 +8,8 @@ import pytest
 
 from martwright.errors import ConfigurationError, DataQualityError, LoadOrderError
 from martwright.operators.validate import require_unique
-from martwright.storage.scratch import materialize, shared_folder
+from martwright.storage.files import Folder
+from martwright.storage.scratch import materialize, release, scratch_scope, shared_folder
 from martwright.storage.warehouse import Warehouse
 from tests.comparison import assert_same_rows, plan_of
 
@@ -73,7 +74,7 @@ def test_compaction_keeps_the_rows_in_fewer_files(store, sales):
     stored.compact()
     assert_same_rows(stored.read(), [(JANUARY, amount) for amount in range(3)])
     (compacted,) = stored.read().inputFiles()
-    stored.append(sales((JANUARY, 3)))
+    stored.append(sales((FEBRUARY, 3)))
     stored.compact()
     assert compacted in stored.read().inputFiles()
 
@@ -82,18 +83,28 @@ def test_an_update_rewrites_only_the_buckets_of_its_keys(spark, store):
     stored = store.keyed_table("numbers", "id", buckets=4)
     stored.append(spark.range(100))
     files = set(stored.read().inputFiles())
-    store.keyed_table("numbers", "id", buckets=9).update(spark.range(1), lambda rows: rows.where("id > 0"))
+    store.keyed_table("numbers", "id", buckets=9).upsert(spark.range(1), lambda rows: rows.where("id > 0"))
     updated = store.keyed_table("numbers", "id", buckets=9).read()
     assert_same_rows(updated, spark.range(1, 100))
     assert len(files & set(updated.inputFiles())) == 3
 
 
-def test_materializes_and_new_warehouses_lie_in_the_shared_folder(spark):
+def test_scratch_tables_and_new_warehouses_lie_in_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert all(shared in file for file in materialize(spark.range(3)).inputFiles())
     assert Warehouse(spark).path.startswith(shared)
 
 
+def test_a_step_releases_its_scratch_tables_and_nothing_else(spark, store):
+    shared, stored = Folder(spark, shared_folder(spark)), store.store("numbers", spark.range(3))
+    before = set(shared.names())
+    with scratch_scope() as scope:
+        result = scope.keep(materialize(materialize(stored)))
+    assert result.count() == 3 and len(set(shared.names()) - before) == 1
+    release(result, stored)
+    assert stored.count() == 3 and set(shared.names()) == before
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(ConfigurationError, match="spark.checkpoint.dir"):

@@ -1,26 +1,31 @@
 """Streams give the batch answer whatever the order of arrival, with redelivery and failed batches."""
 
-from collections import Counter
 from datetime import datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
 from martwright.operators.workload import measure_query
 from martwright.plans.job import all_jobs
+from martwright.session import session_with
+from martwright.settings import STREAM_BATCH_BYTES
 from martwright.sources.schemas import SOURCE_TABLES
+from martwright.sources.tables import Sources
+from martwright.storage.files import Folder
+from martwright.storage.scratch import materialize, shared_folder
 from martwright.storage.warehouse import Warehouse
 from martwright.streaming.feed import Feed
+from martwright.streaming.monitor import stream_monitor_line_feed
 from martwright.streaming.order_join import LineMatcher
-from martwright.streaming.sinks import FirstArrivals, MergedRows
+from martwright.streaming.sinks import FirstArrivals
+from tests.awkward_sources import write_tables
 from tests.comparison import assert_matches_definition, assert_same_rows
 
 
-def unruly_backfill(feed, sources, sink, cuts):
+def unruly_backfill(feed, sources, sink, cuts, overlap=1.0):
     """Deliver random, overlapping parts, and fail the second batch after the sink has done its work."""
     (table,) = feed.tables
-    first, both, second = sources.read(table).randomSplit([1.0, 1.0, 1.0], seed=0)
+    first, both, second = sources.read(table).randomSplit([1.0, overlap, 1.0], seed=0)
 
     def fail_afterwards(batch):
         sink(batch)
@@ -62,17 +67,28 @@ def test_a_batch_is_compared_only_with_rows_logged_around_its_own(spark, tmp_pat
     assert measure_query(arrivals.logged_near(logged_in_hour(2))).rows_read == 60
 
 
-def test_small_batches_do_not_rewrite_a_large_table(spark, tmp_path):
-    def counts():
-        store = Warehouse(spark, str(tmp_path))
-        return MergedRows(store, "counts", "id", lambda rows: rows.groupBy("id").agg(F.sum("seen").alias("seen")))
+def test_the_monitor_counts_late_files_and_a_failed_batch_once(spark, awkward_sources, monkeypatch):
+    monkeypatch.setattr(Feed, "backfill", lambda *arguments: unruly_backfill(*arguments, overlap=0.0))
+    assert_matches_definition(stream_monitor_line_feed, stream_monitor_line_feed(spark, awkward_sources), awkward_sources)
 
-    seen = Counter()
-    for batch, (size, versions) in enumerate([(20_000, 1), (3, 1), (5, 1), (30_000, 2), (2, 2)]):
-        counts().add(spark.range(size).withColumn("seen", F.lit(1)), batch=batch)
-        seen.update(range(size))
-        assert (counts().table.version, counts().notes["batch"]) == (versions, batch)
-        assert dict(counts().read().collect()) == seen
+
+def test_a_backfill_sends_only_what_it_has_not_sent_before(spark, tmp_path):
+    for days in (2, 2, 3):
+        logged = [datetime(2024, 1, 1 + day, 10, 30) for day in range(days)]
+        lines = [dict(order_id=1, line_no=n, booked_at=at, logged_at=at) for n, at in enumerate(logged)]
+        folder = write_tables(tmp_path / f"{days}_days", {"order_lines": lines})
+        intake = stream_monitor_line_feed(spark, folder, str(tmp_path), cuts=[])
+        assert_same_rows(intake.select("logged_date", "rows_received"), [(at.date(), 1) for at in logged])
+
+
+def test_a_backlog_is_worked_off_in_bounded_batches_that_leave_no_scratch_data(spark, small_sources, tmp_path):
+    feed = Feed(Warehouse(session_with(spark, {STREAM_BATCH_BYTES.name: 1}), str(tmp_path)), "branches")
+    branches, shared, sizes = Sources(spark, small_sources).read("branches"), Folder(spark, shared_folder(spark)), []
+    for _ in range(3):
+        feed.deliver("branches", branches)
+    before = shared.names()
+    feed.drain(lambda batch: sizes.append(materialize(batch).count()))
+    assert sizes == [branches.count()] * 3 and shared.names() == before
 
 
 def test_a_line_waits_across_a_restart_and_none_is_lost(spark, table, tmp_path):
