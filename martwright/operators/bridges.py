@@ -30,5 +30,5 @@ def weighted_bridge(df: DataFrame, group: Names, member: str, weight: ColumnOrNa
     # Sums are also taken at a smaller scale, for groups whose total is beyond the largest double.
     pairs = df.groupBy(*group, member).agg(F.sum(usable).alias("_weight"), F.sum(usable / 2.0**64).alias("_scaled"))
     totals = with_totals(pairs, group, _total=F.sum("_weight"), _scaled_total=F.sum("_scaled"), _members=F.count("*"))
-    share = "CASE _total WHEN 0 THEN 1 / _members WHEN double('inf') THEN _scaled / _scaled_total ELSE _weight / _total END"
+    share = "IF(_total = 0, 1 / _members, IF(_total < double('inf'), _weight / _total, _scaled / _scaled_total))"
     return totals.select(*group, member, F.expr(share).alias("weight"))

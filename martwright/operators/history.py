@@ -36,7 +36,8 @@ def changes_in_order(log: DataFrame, key: Names, tracked: Names, ts: str, seq: s
     Reading them fails if two different changes share their key, time and ``seq``, as neither could win.
     """
     changes, place = log.select(*as_list(key), ts, seq, OP, *as_list(tracked)), F.struct(ts, seq)
-    tie = F.concat(F.lit("Different changes share the key, time and number "), F.struct(*as_list(key), ts, seq).cast("string"))
+    shared = F.struct(*as_list(key), ts, seq).cast("string")
+    tie = F.concat(F.lit("Different changes share the key, time and number "), shared)
     is_last_of_its_time = F.when(place == F.col("_next"), F.raise_error(tie)).otherwise(
         ~F.col(ts).eqNullSafe(F.col("_next")[ts])
     )

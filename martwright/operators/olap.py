@@ -68,7 +68,10 @@ def subtotals_with_distinct(
     """
     columns = list(dict.fromkeys(name for level in levels.values() for name in as_list(level)))
     cells = [
-        F.struct(F.lit(name).alias("level_name"), *(F.when(F.lit(c in as_list(level)), df[c]).alias(c) for c in columns))
+        F.struct(
+            F.lit(name).alias("level_name"),
+            *(F.when(F.lit(column in as_list(level)), df[column]).alias(column) for column in columns),
+        )
         for name, level in levels.items()
     ]
     totals = [F.sum(name).alias(name) for name in as_list(sums)]

@@ -134,7 +134,9 @@ def column_overlaps(tables: Mapping[str, DataFrame]) -> DataFrame:
     uses = cells.dropna().groupBy("value", "name").count()
     holders = uses.groupBy("value").agg(F.array_sort(F.collect_list(F.struct("name", "count"))).alias("holders"))
     by_holders = holders.selectExpr("holders.name AS parents", "inline(holders) AS (child_column, rows)")
-    totals = by_holders.groupBy("parents", "child_column").agg(F.count("*").alias("values"), F.sum("rows").alias("rows"))
+    totals = by_holders.groupBy("parents", "child_column").agg(
+        F.count("*").alias("values"), F.sum("rows").alias("rows")
+    )
     pairs = totals.withColumn("parent_column", F.explode("parents")).groupBy("child_column", "parent_column")
     # A column shares the most with itself, so that pair has its own totals.
     of_child, of_parent = "OVER (PARTITION BY child_column)", "OVER (PARTITION BY parent_column)"

@@ -22,7 +22,8 @@ class DeliveryStage:
         self.spark = store.spark
         self.declared = StructType.fromDDL(columns)
         self.optional = optional
-        self.staged, self.receipts = (store.table(name, "delivery_id", rebalance=False) for name in ("staged", "receipts"))
+        self.staged = store.table("staged", "delivery_id", rebalance=False)
+        self.receipts = store.table("receipts", "delivery_id", rebalance=False)
         self.staged.declare(f"{columns}, delivery_id int")
 
     def stage(self, delivery_id: int, rows: DataFrame) -> bool:
@@ -36,7 +37,8 @@ class DeliveryStage:
             filled = rows.withColumns(dict.fromkeys(drift.missing, F.lit(None)))
             declared = [F.col(field.name).cast(field.dataType) for field in self.declared]
             self.staged.replace(filled.select(*declared, delivery), [delivery_id])
-        listed = [F.nullif(F.lit(",".join(names)), F.lit("")).alias(f"{kind}_columns") for kind, names in drift._asdict().items()]
+        reasons = {f"{kind}_columns": ",".join(names) or None for kind, names in drift._asdict().items()}
+        listed = [F.lit(names).cast("string").alias(column) for column, names in reasons.items()]
         receipt = rows.agg(delivery, F.lit(accepted).alias("accepted"), *listed, F.count("*").alias("received_rows"))
         self.receipts.replace(receipt, [delivery_id])
         return accepted

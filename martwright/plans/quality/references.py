@@ -37,4 +37,5 @@ def discover_foreign_keys(
         columns = [name for name, data_type in sources.read(table).dtypes if data_type == "bigint"]
         ids[table] = sources.distinct(table, *columns).select(*columns)
     is_candidate = f"parent_unique AND 100 * shared_values >= {least_percent} * child_values"
-    return column_overlaps(ids).selectExpr("*", "shared_values / child_values AS coverage", f"{is_candidate} AS is_candidate")
+    coverage = "shared_values / child_values AS coverage"
+    return column_overlaps(ids).selectExpr("*", coverage, f"{is_candidate} AS is_candidate")

@@ -69,7 +69,8 @@ def revenue_cube(spark: SparkSession, source_dir: str) -> DataFrame:
 def product_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lines, distinct orders and revenue at every level of the product hierarchy, and by brand."""
     sources = Sources(spark, source_dir)
-    lines = sources.standing_lines("product_id", "amount", by_order=True).selectExpr("*", "1L AS line_count", "amount AS revenue")
+    lines = sources.standing_lines("product_id", "amount", by_order=True)
+    lines = lines.selectExpr("*", "1L AS line_count", "amount AS revenue")
     star = Star(lines, {"product_id": product_dimension(sources)})
     return subtotals_with_distinct(
         star.select("department_id", "category_id", "product_id", "brand", "order_id", "line_count", "revenue"),

@@ -30,7 +30,8 @@ class OrderArchive:
 
     def __init__(self, store: Warehouse):
         self.live = {name: store.area("live").table(name, "order_month") for name in ORDER_TABLES}
-        self.archived = {name: store.area("archive").table(name, "archive_run", rebalance=False) for name in ORDER_TABLES}
+        archive = store.area("archive")
+        self.archived = {name: archive.table(name, "archive_run", rebalance=False) for name in ORDER_TABLES}
         self.moved = store.table("moved_orders", "archive_run", rebalance=False)
 
     def load(self, sources: Sources) -> None:
@@ -82,7 +83,8 @@ class OrderArchive:
         run = len(self.moved.notes["cutoffs"])
         orders = self.moved.read([run])
         months = self.live["order_headers"].partitions_of(orders)
-        side_by_side(*(partial(step, self.live[name], self.archived[name], run, orders, months) for name in ORDER_TABLES))
+        tables = zip(self.live.values(), self.archived.values())
+        side_by_side(*(partial(step, live, archived, run, orders, months) for live, archived in tables))
 
     @staticmethod
     def _copy(live: StoredTable, archived: StoredTable, run: int, orders: DataFrame, months: list) -> None:

@@ -78,7 +78,8 @@ def erase_closed_accounts(
     if left_over := erase_accounts(store, closed):
         logging.getLogger(__name__).warning("Remove these older versions to complete the erasure: %s", left_over)
 
-    rows = union_all(store.read(name).withColumn("table_name", F.lit(name)).drop("credit_limit") for name in ACCOUNT_TABLES)
+    copies = (store.read(name).withColumn("table_name", F.lit(name)) for name in ACCOUNT_TABLES)
+    rows = union_all(copy.drop("credit_limit") for copy in copies)
     return rows.groupBy("table_name", "account_id").agg(
         F.expr("count(*) AS row_count"),
         F.expr("count(parent_id) + count(ship_account_id) AS link_count"),
@@ -104,7 +105,8 @@ def _erase_from(table: StoredTable, mentions: Mentions, erased: DataFrame) -> No
         cleared = {name: F.when(F.isnull(f"erased_{name}"), F.col(name)) for name in mentions.links}
         cleared |= {name: F.when(~F.col("is_changed"), F.col(name)) for name in mentions.free_text}
         totals = {name: table.notes.get(name, 0) + count for name, count in counts.asDict().items()}
-        table.write(rows.where("NOT is_deleted").withColumns(cleared).select(*stored.columns), require_no_mention, **totals)
+        remaining = rows.where("NOT is_deleted").withColumns(cleared).select(*stored.columns)
+        table.write(remaining, require_no_mention, **totals)
 
 
 def _flagged(rows: DataFrame, mentions: Mentions, erased: DataFrame) -> DataFrame:

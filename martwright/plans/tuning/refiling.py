@@ -39,7 +39,8 @@ class CategorySummary:
         filed = extract.select("product_id", "category_id").distinct()
         if self.filing.exists:
             known = self.filing.read().withColumnRenamed("category_id", "old_category_id")
-            moves = broadcast_if_fits(filed.join(known, "product_id", "left").where("NOT category_id <=> old_category_id"))
+            compared = filed.join(known, "product_id", "left")
+            moves = broadcast_if_fits(compared.where("NOT category_id <=> old_category_id"))
             if self.summary.notes["extract_date"] < extract_date:
                 self.summary.write(self._restated(moves, extract_date), extract_date=extract_date)
             filed = self.filing.read().join(moves, "product_id", "left_anti").unionByName(moves.drop("old_category_id"))

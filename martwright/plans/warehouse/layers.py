@@ -69,7 +69,7 @@ class OrderWarehouse:
     def control_totals(self) -> DataFrame:
         """The lines, quantity and amount that each layer holds per month, as read from storage."""
         staged, placed = (area.read("order_lines").where("NOT is_late_void") for area in (self.staging, self.core))
-        facts = self.star().select("calendar_date", "quantity", "amount").withColumnRenamed("calendar_date", "booked_at")
+        facts = self.star().select("calendar_date", "quantity", "amount").toDF("booked_at", "quantity", "amount")
         detail = {"'staging'": staged, "IF(load_id IS NULL, 'quarantine', 'core')": placed, "'mart'": facts}
         held = [
             lines.select(F.expr(layer).alias("layer"), month_of("booked_at").alias("month_start"), "quantity", "amount")
@@ -175,10 +175,11 @@ class OrderWarehouse:
         """Summarize again the months of the fact that were rewritten, and keep a copy as this load's totals."""
         summary, fact = self.summary.table("sales_by_month_branch"), self.mart.fact()
         months = fact.changed_since(summary.notes.get("fact_version", 0))
-        lines = self.mart.star(months).select("month_key", "calendar_date", "branch_key", "account_key", "quantity", "amount")
+        measures = ["quantity", "amount"]
+        lines = self.mart.star(months).select("month_key", "calendar_date", "branch_key", "account_key", *measures)
         lacks_account = (F.col("account_key") == UNKNOWN_KEY).cast("int")
         lines = lines.withColumns({"month_start": month_of("calendar_date"), "lacks_account": lacks_account})
-        fresh = build_aggregate(lines, ["month_key", "month_start", "branch_key"], ["quantity", "amount", "lacks_account"])
+        fresh = build_aggregate(lines, ["month_key", "month_start", "branch_key"], [*measures, "lacks_account"])
         unchanged = summary.read_or(fresh).where(~F.col("month_key").cast("string").isin(months))
         summary.write(unchanged.unionByName(fresh), fact_version=fact.version)
         _store_load(self.summary, "sales_by_load", summary.read(), load_id)

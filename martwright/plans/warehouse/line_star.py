@@ -64,7 +64,8 @@ class LineStar:
             suspects = self._open_to_change(lines.where("voided_at IS NOT NULL"), account_changes, load_id)
             changes = self._changes(materialize(union_all([arrived, suspects])), orders)
             months = fact.partitions_of(changes)
-            fact.replace(apply_changes(fact.read(months), changes, LINE_GRAIN), months, one_row_per_line, load_id=load_id)
+            changed_months = apply_changes(fact.read(months), changes, LINE_GRAIN)
+            fact.replace(changed_months, months, one_row_per_line, load_id=load_id)
 
     def _extend_calendar(self, lines: DataFrame) -> None:
         calendar, days = self.mart.table("dim_date"), lines.select(day_of("booked_at").alias("calendar_date"))
@@ -112,7 +113,8 @@ class LineStar:
 
     def _changes(self, lines: DataFrame, orders: DataFrame) -> DataFrame:
         """The lines to add, rekey or delete. Only their own orders and accounts are looked at."""
-        orders = materialize(orders.join(broadcast_if_fits(lines.select("order_id").distinct()), "order_id", "left_semi"))
+        order_ids = broadcast_if_fits(lines.select("order_id").distinct())
+        orders = materialize(orders.join(order_ids, "order_id", "left_semi"))
         accounts, named = self.dimension("account"), broadcast_if_fits(orders.select("account_id").distinct())
         keyed = self._keyed(lines, orders, replace(accounts, rows=accounts.rows.join(named, "account_id", "left_semi")))
         changed = keyed.where(F.col("is_voided") | ~F.struct(*_MEMBER_KEYS).eqNullSafe(F.col("stored_keys")))

@@ -91,7 +91,8 @@ class OrderMart:
         keyed = self._keyed(orders, self.accounts.versions.rows_of(self.accounts.versions.touched_by(orders)))
         changed = materialize(keyed.where(~members.eqNullSafe(F.col("stored_members"))).drop("stored_members"))
         months = self.fact.partitions_of(changed)
-        self.fact.replace(apply_changes(self.fact.read(months), changed, "order_id"), months, one_row_per_order, inputs=inputs)
+        changed_months = apply_changes(self.fact.read(months), changed, "order_id")
+        self.fact.replace(changed_months, months, one_row_per_order, inputs=inputs)
 
     def update_summary(self) -> None:
         """Summarize again the months of the fact that were rewritten since the last time."""

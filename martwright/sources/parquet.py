@@ -1,6 +1,7 @@
 """Reading Parquet against a declared schema. Spark itself would read a column that a file lacks as null."""
 
 from collections.abc import Collection
+from itertools import combinations
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql.types import StructType
 from martwright.errors import DataQualityError
 from martwright.storage.files import Folder
 
-_INTEGERS_BY_WIDTH = ["tinyint", "smallint", "int", "bigint"]
+_WIDENINGS = set(combinations(["tinyint", "smallint", "int", "bigint"], 2))
 
 # Reading a footer takes a job, so each path's schema is kept with the time at which the path last changed.
 _known_schemas: dict[str, tuple[int | None, StructType]] = {}
@@ -29,12 +30,8 @@ class SchemaDrift(NamedTuple):
 def compare_schemas(stored: StructType, declared: StructType) -> SchemaDrift:
     """Match columns by name. An integer that is narrower than declared can be widened, and is not mistyped."""
     have, want = ({field.name: field.dataType.simpleString() for field in schema} for schema in (stored, declared))
-
-    def fits(name: str) -> bool:
-        narrower = _INTEGERS_BY_WIDTH[: _INTEGERS_BY_WIDTH.index(want[name])] if want[name] in _INTEGERS_BY_WIDTH else []
-        return have[name] in (want[name], *narrower)
-
-    mistyped = [name for name in have.keys() & want.keys() if not fits(name)]
+    types = {name: (have[name], want[name]) for name in have.keys() & want.keys()}
+    mistyped = [name for name, (old, new) in types.items() if old != new and (old, new) not in _WIDENINGS]
     return SchemaDrift(sorted(want.keys() - have.keys()), sorted(have.keys() - want.keys()), sorted(mistyped))
 
 

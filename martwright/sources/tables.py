@@ -29,7 +29,8 @@ class Sources:
         declared = StructType.fromDDL(SOURCE_TABLES[table].columns)
         rows = read_parquet(self.spark, f"{self.folder}/{table}.parquet", declared)
         if after is not None or upto is not None:
-            rows = extract_increment(rows, "logged_at", after, upto, LOGGED_DATE if LOGGED_DATE in rows.columns else None)
+            day_column = LOGGED_DATE if LOGGED_DATE in rows.columns else None
+            rows = extract_increment(rows, "logged_at", after, upto, day_column)
         return rows if rows.columns == declared.names else rows.select(*declared.names)
 
     def next_mark(self, table: str, mark: str, before: Moment | None = None) -> str:

@@ -88,12 +88,15 @@ class HistoryTable(KeyedTable):
         if not self.exists:
             self.append(versions, **notes)
             return
-        signed = versions.withColumn("_sign", F.lit(1)).unionByName(self.rows_of(touched).withColumn("_sign", F.lit(-1)))
+        stored = self.rows_of(touched).withColumn("_sign", F.lit(-1))
+        signed = versions.withColumn("_sign", F.lit(1)).unionByName(stored)
         differences = signed.groupBy(*versions.columns).agg(F.sum("_sign").alias("_sign")).where("_sign != 0")
         is_outdated = F.col("_sign") < 0
-        differences, found = materialize_measured(differences, stale=F.collect_set(F.when(is_outdated, self._row_bucket())))
+        stale_buckets = F.collect_set(F.when(is_outdated, self._row_bucket()))
+        differences, found = materialize_measured(differences, stale=stale_buckets)
         identity = [*self.key, VALID_FROM]
-        kept = lookup(self.read(found["stale"]), differences.where(is_outdated).select(*identity), identity, "left_anti")
+        outdated = differences.where(is_outdated).select(*identity)
+        kept = lookup(self.read(found["stale"]), outdated, identity, "left_anti")
         self._replace(kept.unionByName(differences.where(~is_outdated).drop("_sign")), found["stale"], notes)
 
     def _row_bucket(self) -> Column:

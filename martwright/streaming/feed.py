@@ -81,7 +81,8 @@ class Feed:
         spark, streams = self.store.spark, []
         options = {"recursiveFileLookup": True, "maxBytesPerTrigger": STREAM_BATCH_BYTES.of(spark)}
         for table in self.tables:
-            rows = spark.readStream.schema(SOURCE_TABLES[table].columns).options(**options).parquet(self._landing(table))
+            reader = spark.readStream.schema(SOURCE_TABLES[table].columns).options(**options)
+            rows = reader.parquet(self._landing(table))
             streams.append(rows.withColumn(SOURCE_TABLE, F.lit(table)) if len(self.tables) > 1 else rows)
         return self.transform(union_all(streams)) if self.transform else union_all(streams)
 

@@ -305,7 +305,11 @@ class AwkwardSources:
 
     def catalog_extracts(self) -> Rows:
         return self._with_copies(
-            dict(product_id=product, extract_date=date(2024, month, 1), category_id=self.pick([None, 1, 1, 1, 2, month]))
+            dict(
+                product_id=product,
+                extract_date=date(2024, month, 1),
+                category_id=self.pick([None, 1, 1, 1, 2, month]),
+            )
             for month in (3, 6, 9, 12)
             for product in self.random.sample(PRODUCTS, 14)
         )

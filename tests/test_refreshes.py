@@ -25,11 +25,13 @@ def month(number: int) -> datetime:
 
 
 def change(seq, effective, logged, segment, account=1, op="U"):
-    return dict(seq=seq, account_id=account, op=op, effective_at=month(effective), logged_at=month(logged), segment=segment)
+    times = dict(effective_at=month(effective), logged_at=month(logged))
+    return dict(seq=seq, account_id=account, op=op, segment=segment, **times)
 
 
 def order(order_id, placed, logged=None, account=1, **more):
-    return dict(order_id=order_id, account_id=account, ordered_at=month(placed), logged_at=month(logged or placed), **more)
+    times = dict(ordered_at=month(placed), logged_at=month(logged or placed))
+    return dict(order_id=order_id, account_id=account, **times, **more)
 
 
 def line(order_id, line_no, booked, logged=None, voided=None, **more):
@@ -55,7 +57,8 @@ def test_the_order_summary_follows_members_that_change_under_their_key(spark, so
 def test_headers_that_lag_behind_the_log_and_late_branches_are_taken_in(spark, sources, tmp_path):
     log, first = [change(1, 1, 12, "trade")], order(1, 2, branch_id=7)
     refresh_order_mart(spark, sources(account_log=log, order_headers=[first]), str(tmp_path), cutoffs=[None])
-    grown = sources(account_log=log, order_headers=[first, order(2, 3)], branches=[dict(branch_id=7, territory="North")])
+    north = dict(branch_id=7, territory="North")
+    grown = sources(account_log=log, order_headers=[first, order(2, 3)], branches=[north])
     report = refresh_order_mart(spark, grown, str(tmp_path), cutoffs=[None])
     assert_same_rows(report.select("territory", "order_count"), [("North", 1), (None, 1)])
 
@@ -80,7 +83,8 @@ def test_a_sparse_order_mart_equals_a_plain_model_at_every_cutoff(spark, sources
 
     for cutoff in map(month, (3, 5, 7)):
         report = refresh_order_mart(spark, folder, str(tmp_path), cutoffs=[str(cutoff)])
-        expected = [(row["ordered_at"].date(), *state_of(row, cutoff), 1) for row in orders if row["logged_at"] < cutoff]
+        known = [row for row in orders if row["logged_at"] < cutoff]
+        expected = [(row["ordered_at"].date(), *state_of(row, cutoff), 1) for row in known]
         assert_same_rows(report.drop("territory", "freight"), expected)
 
 
@@ -91,7 +95,8 @@ def test_three_refreshes_of_a_summary_with_new_voids_equal_a_rebuild(spark, sour
         [line(1, 1, 1), line(1, 2, 1, voided=20), line(2, 1, 2, voided=22), line(3, 1, 1, logged=20, voided=21)],
     ]
     for folder in (sources(order_lines=lines) for lines in states):
-        assert_matches_definition(refresh_revenue_summary, refresh_revenue_summary(spark, folder, str(tmp_path)), folder)
+        summary = refresh_revenue_summary(spark, folder, str(tmp_path))
+        assert_matches_definition(refresh_revenue_summary, summary, folder)
 
 
 def test_the_record_of_rekeyed_orders_survives_a_rerun_and_carried_columns_are_current(spark, sources, tmp_path):

@@ -211,7 +211,8 @@ def test_a_crash_before_publishing_leaves_the_previous_version(spark, small_sour
 def test_a_load_of_the_line_mart_survives_a_crash_in_each_layer(spark, awkward_sources, tmp_path, crashing):
     refresh = partial(refresh_line_mart, spark, awkward_sources, str(tmp_path))
     refresh(cutoffs=["2024-01-01"])
-    totals = despite_crashes(crashing, ["order_headers", "account_history", "fact_order_line", "sales_by_load"], refresh)
+    one_per_layer = ["order_headers", "account_history", "fact_order_line", "sales_by_load"]
+    totals = despite_crashes(crashing, one_per_layer, refresh)
     assert_matches_definition(refresh_line_mart, totals, awkward_sources)
 
 
@@ -234,7 +235,9 @@ def test_a_restatement_that_stopped_moves_nothing_twice(spark, awkward_sources,
 def test_an_erasure_finishes_after_a_stop_and_leaves_no_trace_in_any_file(spark, tmp_path, crashing, monkeypatch):
     # The accounts and notes are made up for the test.
     tables = {
-        "account_log": [dict(seq=n, account_id=n, op=op, effective_at=datetime(2023, 1, 1)) for n, op in enumerate("DI")],
+        "account_log": [
+            dict(seq=n, account_id=n, op=op, effective_at=datetime(2023, 1, 1)) for n, op in enumerate("DI")
+        ],
         "account_extracts": [dict(account_id=0), dict(account_id=0), dict(account_id=1)],
         "account_owners": [dict(account_id=0, parent_id=0), dict(account_id=1, parent_id=0)],
         "order_headers": [dict(account_id=1, ship_account_id=0, note="ring twice"), dict(account_id=1, note="kept")],

@@ -24,7 +24,8 @@ def test_an_increment_of_a_partitioned_source_reads_only_its_own_days(spark, sma
     dated.write.partitionBy("logged_date").parquet(str(tmp_path / "stock_moves.parquet"))
     marks = ("2023-02-01 12:00:00", "2023-02-20 12:00:00")
     increment = Sources(spark, str(tmp_path)).increment("stock_moves", *marks)
-    assert measure_query(increment).rows_read == dated.where("logged_date BETWEEN '2023-02-01' AND '2023-02-20'").count()
+    on_those_days = dated.where("logged_date BETWEEN '2023-02-01' AND '2023-02-20'")
+    assert measure_query(increment).rows_read == on_those_days.count()
     assert_same_rows(increment, Sources(spark, small_sources).increment("stock_moves", *marks))
 
 

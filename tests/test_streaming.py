@@ -69,7 +69,8 @@ def test_a_batch_is_compared_only_with_rows_logged_around_its_own(spark, tmp_pat
 
 def test_the_monitor_counts_late_files_and_a_failed_batch_once(spark, awkward_sources, monkeypatch):
     monkeypatch.setattr(Feed, "backfill", lambda *arguments: unruly_backfill(*arguments, overlap=0.0))
-    assert_matches_definition(stream_monitor_line_feed, stream_monitor_line_feed(spark, awkward_sources), awkward_sources)
+    intake = stream_monitor_line_feed(spark, awkward_sources)
+    assert_matches_definition(stream_monitor_line_feed, intake, awkward_sources)
 
 
 def test_a_backfill_sends_only_what_it_has_not_sent_before(spark, tmp_path):
