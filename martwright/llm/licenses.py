@@ -78,7 +78,8 @@ def _shingles(texts: DataFrame, width: int) -> DataFrame:
 def _wordings(docs: DataFrame, templates: Sequence[tuple[str, str]], shingle_words: int) -> DataFrame:
     """Each ``template`` with its ``license``, its ``reach``, and the ``size`` distinct shingles of its ``wording``."""
     rows = [{"template": number, "license": name, "text": text} for number, (name, text) in enumerate(templates)]
-    shingles = _shingles(literal_table(docs.sparkSession, rows, "template INT, license STRING, text STRING"), shingle_words)
+    table = literal_table(docs.sparkSession, rows, "template INT, license STRING, text STRING")
+    shingles = _shingles(table, shingle_words)
     reach = F.expr("shiftleft(1, CAST(ceil(log2(1.25 * count(*))) AS INT)) AS reach")
     wordings = shingles.groupBy("template", "license").agg(reach, F.collect_set("shingle").alias("wording"))
     return wordings.withColumn("size", F.size("wording"))

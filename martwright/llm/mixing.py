@@ -243,9 +243,10 @@ def _lay_end_to_end(sized: DataFrame, sources: DataFrame, seed: int) -> DataFram
 
 def _cut_into_blocks(documents: DataFrame, block_words: int) -> DataFrame:
     """A row for each block that a document has words in."""
+    blocks = f"sequence(start DIV {block_words}, (start + size - 1) DIV {block_words})"
     return (
         documents.where("size > 0")
-        .withColumn("block", F.expr(f"explode(sequence(start DIV {block_words}, (start + size - 1) DIV {block_words}))"))
+        .withColumn("block", F.explode(F.expr(blocks)))
         .withColumn("offset", F.expr(f"greatest(start - block * {block_words}, 0)"))
         .withColumn("first_word", F.expr(f"greatest(block * {block_words} - start, 0)"))
         .withColumn("words", F.expr(f"least(size - first_word, {block_words} - offset)"))

@@ -110,7 +110,8 @@ def _shape(max_depth: int) -> Column:
     for pattern, wildcard in _VARIABLE_PARTS.items():
         path = F.regexp_replace(path, pattern, wildcard)
     segments = F.array_remove(F.split(path, "/"), "")
-    return F.when(F.size(segments) > max_depth, F.array_append(F.slice(segments, 1, max_depth), "**")).otherwise(segments)
+    folded = F.array_append(F.slice(segments, 1, max_depth), "**")
+    return F.when(F.size(segments) > max_depth, folded).otherwise(segments)
 
 
 def _grow_level(shapes: DataFrame, level: int, least_pages: int, variable_from: int) -> DataFrame:
@@ -126,10 +127,11 @@ def _grow_level(shapes: DataFrame, level: int, least_pages: int, variable_from:
     kind = f"""CASE
         WHEN pages < {least_pages} AND siblings >= {variable_from} THEN '/variable'
         WHEN labelled < greatest({least_pages}, 1) THEN segment
-        WHEN abs(bad - labelled * pooled) <= {_SIGNIFICANT_ERRORS} * sqrt(labelled * pooled * (1 - pooled)) THEN '/usual'
+        WHEN abs(bad - labelled * pooled) <= {_SIGNIFICANT_ERRORS} * sqrt(labelled * pooled * (1 - pooled))
+            THEN '/usual'
         ELSE '/' || least({_SHARE_RANGES} * bad DIV labelled, {_SHARE_RANGES - 1}) END"""
     kinds = materialize(branches.select(*parent, "segment", F.expr(kind).alias("kind")))
     merged = with_group_totals(kinds, [*parent, "kind"], "segment", first=F.min("segment"), last=F.max("segment"))
-    name = "CASE WHEN kind = '/variable' THEN '*' WHEN first = last THEN first ELSE '{' || first || '..' || last || '}' END"
+    name = "IF(kind = '/variable', '*', IF(first = last, first, '{' || first || '..' || last || '}'))"
     named = lookup(shapes, merged.select(*parent, "segment", F.expr(name).alias("name")), [*parent, "segment"])
     return named.withColumn("template", F.concat_ws("/", "template", "name")).drop("segment", "name")

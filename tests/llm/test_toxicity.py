@@ -8,7 +8,7 @@ from martwright.llm.lexicon import KNOWN_TERMS, Lexicon
 from martwright.llm.toxicity import TOXIC_FROM, ToxicityModel, drop_toxic, fit_toxicity, score_toxicity
 from martwright.llm.transducers import clause_weights
 from tests.comparison import assert_same_rows, plan_of
-from tests.llm.corpus import LONG_TEXT, ODD_DOCUMENTS, edited, prose, words
+from tests.llm.corpus import LONG_TEXT, ODD_DOCUMENTS, edited, words
 
 # These abusive sentences, like all below, are made up for the tests.
 WORKED_SENTENCES = {
