@@ -8,17 +8,14 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from martwright.plans.job import Job, definition_in_sql
-from martwright.sources.schemas import SOURCE_TABLES
 
 
 def duckdb_over(folder: str | Path) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view for each source table in ``folder``."""
     connection = duckdb.connect()
-    for table in SOURCE_TABLES:
-        path = Path(folder) / f"{table}.parquet"
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{files}')")
+    for path in Path(folder).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
     return connection
 
 
