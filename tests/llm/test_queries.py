@@ -29,7 +29,7 @@ def read(medium_sources):
     """Select from one table with DuckDB, in the order of the first column."""
 
     def select(columns: str, table: str) -> list[tuple]:
-        return ask(medium_sources, f"SELECT {columns} FROM '{medium_sources}/{table}.parquet' ORDER BY 1")
+        return ask(medium_sources, f"SELECT {columns} FROM {table} ORDER BY 1")
 
     return select
 
@@ -63,8 +63,7 @@ def test_token_stream(spark, medium_sources, documents, library_ids, tmp_path):
 
 
 def test_exact_duplicates(spark, medium_sources):
-    view = f"CREATE VIEW documents AS FROM '{medium_sources}/documents.parquet';"
-    expected = ask(medium_sources, view + definition_in_sql(queries.exact_duplicates))
+    expected = ask(medium_sources, definition_in_sql(queries.exact_duplicates))
     assert_same_rows(queries.exact_duplicates(spark, medium_sources), expected)
 
 
