@@ -31,7 +31,9 @@ _PADDING_WORDS = 50
 # A learned term occurs in at least this many toxic texts, and no text counts for it more often than this.
 _LEAST_TEXTS = _MOST_USES_PER_TEXT = 3
 # The share of a term's uses that lie in toxic texts, from which it is a mild insult, and a full one.
-_MILD_PURITY, _FULL_PURITY = 0.7, 0.85
+_MILD_PURITY, _FULL_PURITY = 0.6, 0.7
+# A stem is left out if one longer term accounts for this share of its toxic uses.
+_EXPLAINED_SHARE = 0.9
 _NEWTON_STEPS = 200
 
 _CAN_MATCH = re.compile(b"[%b]" % bytes([Symbol.INSULT, Symbol.MILD_INSULT, Symbol.THREAT]))
@@ -132,11 +134,19 @@ def _learn_insults(examples: DataFrame, most: int) -> dict[str, Symbol]:
     divergence = purity * F.log(purity / usual) + F.coalesce((1 - purity) * F.log((1 - purity) / (1 - usual)), F.lit(0))
     insults = (
         counts.where((F.col("toxic_texts") >= _LEAST_TEXTS) & (purity >= max(_MILD_PURITY, usual)))
-        .select("term", purity.alias("purity"), (F.col("uses") * divergence).alias("surprise"))
+        .select("term", "toxic_uses", purity.alias("purity"), (F.col("uses") * divergence).alias("surprise"))
         .where(F.col("surprise") > math.log(totals["terms"]))
     )
     best = insults.orderBy(F.desc("surprise"), "term").limit(most).collect()
-    return {row.term: Symbol.INSULT if row.purity >= _FULL_PURITY else Symbol.MILD_INSULT for row in best}
+    toxic_uses = {row.term: row.toxic_uses for row in best}
+    too_broad = {
+        stem
+        for term, uses in toxic_uses.items()
+        for stem in terms_of(term.removesuffix("*"))[1:]
+        if uses >= _EXPLAINED_SHARE * toxic_uses.get(stem, 0)
+    }
+    graded = {row.term: Symbol.INSULT if row.purity >= _FULL_PURITY else Symbol.MILD_INSULT for row in best}
+    return {term: symbol for term, symbol in graded.items() if term not in too_broad}
 
 
 def _count_terms(examples: pa.RecordBatch) -> Iterator[Columns]:

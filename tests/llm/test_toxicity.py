@@ -56,7 +56,7 @@ def test_invented_insults_are_learned_and_copies_of_a_toxic_text_teach_no_others
     model = fit_toxicity(docs, table("doc_id LONG, toxic INT", [*labels, (None, 1), (300, None), (0, 0)]))
     scores = score_toxicity(docs.where("doc_id BETWEEN 250 AND 499"), model).collect()
     assert [row.score >= TOXIC_FROM for row in scores] == [row.doc_id % 5 == 0 for row in scores]
-    assert all(term.startswith("quaz") for term in model.terms.keys() - KNOWN_TERMS.keys())
+    assert all(term.startswith("quazz") for term in model.terms.keys() - KNOWN_TERMS.keys())
 
 
 def test_odd_documents_are_scored_and_kept_untouched_without_a_shuffle(table, odd_docs):
