@@ -19,7 +19,8 @@ def text_of(name: str = "text") -> Column:
 def row_key() -> Column:
     """``key``, which tells documents apart even where ids repeat or lack: ``doc_id`` and a hash of the row."""
     fingerprint = F.xxhash64(F.struct("*").cast("string"), F.isnull("text"))
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), fingerprint.alias("fingerprint")).alias("key")
+    # This is the type of a key read back from storage. Any other would cost a join on it a second shuffle.
+    return F.struct("doc_id", fingerprint).cast("STRUCT<doc_id LONG, fingerprint LONG>").alias("key")
 
 
 def rows_by_key(docs: DataFrame) -> DataFrame:
