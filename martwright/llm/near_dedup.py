@@ -5,12 +5,12 @@ gaps for all others. It equals their Jaccard similarity while passages keep thei
 they are moved. Classes are the connected components of all similar pairs.
 
 Texts that share a signature form a bucket. Each is aligned only with its bucket's most typical text,
-so a bucket of any size costs one alignment per member. Where that leaves several classes in a bucket,
-an exact prefix filter finds the remaining links between them. No bucket is capped or skipped.
+so a bucket of any size costs one alignment per member. The members of larger buckets may also be
+similar to one another; where they follow different leaders, an exact prefix filter finds those links.
+No bucket is capped or skipped.
 """
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,14 @@ from xxhash import xxh3_128_digest
 from martwright.llm.batches import Columns, map_batches, replace_column
 from martwright.llm.prefix_filter import possible_links
 from martwright.llm.rows import keep_rows, row_key, text_of, with_group_totals
-from martwright.llm.shingles import STORED_SHINGLE, are_similar, order_min_hash, shingle_sequences, tables_needed
+from martwright.llm.shingles import (
+    STORED_SHINGLE,
+    are_similar,
+    order_min_hash,
+    shingle_sequences,
+    tables_needed,
+    unpack_shingles,
+)
 from martwright.operators.identity import connected_components
 from martwright.operators.skew import by_shuffle, lookup
 from martwright.storage.scratch import materialize, materialize_measured, release
@@ -42,18 +49,15 @@ def find_near_duplicates(
     """
     texts = docs.select(row_key(), text_of())
     rows = _sketch(texts, shingle_words, tables_needed(similarity, samples, miss_rate), samples)
-    nodes = rows.where("row = node")
-    members = _bucket_members(nodes)
-    sequences = _sequences(texts, nodes.join(members.select("node").distinct(), "node"), shingle_words)
-
-    followers = members.where("node != leader")
-    first_links = _verify(followers.selectExpr("node", "leader AS other").distinct(), sequences, similarity)
-    classes = connected_components(first_links, "node", "other")
-    classes = _link_remaining(_with_class(followers, classes), classes, sequences, similarity)
-    release(members, sequences)
+    candidates = _candidates(rows.where("row = node"))
+    sequences = _sequences(texts, candidates, shingle_words)
+    to_leaders = materialize(_verify(_pairs_with_leaders(candidates), sequences, similarity))
+    links = to_leaders.drop("company").unionByName(_links_among_followers(to_leaders, sequences, similarity))
+    classes = connected_components(links, "node", "other")
+    release(candidates, sequences, to_leaders)
 
     precedence = F.expr("struct(key.doc_id IS NULL AS lacks_id, key, row)")
-    classed = _with_class(rows.select("key", "row", "node"), classes)
+    classed = lookup(rows, classes, "node").selectExpr("key", "row", "coalesce(component, node) AS class")
     classed = with_group_totals(classed, "class", "row", keeper=F.min(precedence), class_size=F.count("*"))
     return classed.selectExpr(
         "key", "key.doc_id", "keeper.key.doc_id AS class_id", "class_size", "row = keeper.row AS kept"
@@ -82,58 +86,54 @@ def _sketch(texts: DataFrame, shingle_words: int, tables: int, samples: int) ->
     return rows
 
 
-def _bucket_members(nodes: DataFrame) -> DataFrame:
-    """The ``node`` and ``leader`` in each ``bucket`` of several. The leader is the one with the most company in all."""
+def _candidates(nodes: DataFrame) -> DataFrame:
+    """Each ``node`` that shares ``buckets``, with its ``company`` in all of them, and whether any ``is_crowded``."""
     entries = nodes.select("node", F.explode("signatures").alias("bucket"))
-    shared = materialize(with_group_totals(entries, "bucket", "node", company=F.count("*") - 1).where("company > 0"))
-    per_node = shared.groupBy("node").agg(F.sum("company").alias("company"), F.collect_list("bucket").alias("bucket"))
-    entries = per_node.withColumn("bucket", F.explode("bucket"))
-    led = with_group_totals(entries, "bucket", "node", leader=F.max(F.struct("company", "node"))["node"])
-    members = materialize(led.drop("company"))
-    release(shared)
-    return members
+    shared = with_group_totals(entries, "bucket", "node", company=F.count("*") - 1).where("company > 0")
+    per_node = shared.groupBy("node").agg(
+        F.expr("collect_list(bucket) AS buckets"),
+        F.expr("sum(company) AS company"),
+        F.expr("max(company) > 1 AS is_crowded"),
+    )
+    return materialize(per_node.join(nodes.select("node", "key"), "node"))
+
+
+def _pairs_with_leaders(candidates: DataFrame) -> DataFrame:
+    """Each ``node`` with the ``other`` that leads one of its buckets by having the most ``company``."""
+    entries = candidates.select("node", "company", F.explode("buckets").alias("bucket"))
+    led = with_group_totals(entries, "bucket", "node", leader=F.expr("max(struct(company, node AS other))"))
+    return led.select("node", "leader.*").where("node != other").distinct()
 
 
 def _sequences(texts: DataFrame, candidates: DataFrame, shingle_words: int) -> DataFrame:
-    """The packed ``shingles`` of each candidate ``node``. This is the only step that moves texts."""
+    """The packed ``shingles`` of each candidate. This is the only step that moves texts."""
 
     def pack(column: pa.Array) -> Columns:
         sequences = shingle_sequences(column, shingle_words)
         return {"shingles": [shingles.astype(STORED_SHINGLE).tobytes() for shingles in sequences]}
 
-    wanted = texts.dropDuplicates(["key"]).join(by_shuffle(candidates.select("key", "node")), "key")
-    return materialize(replace_column(wanted.select("node", "text"), "text", pack, "shingles BINARY"))
+    wanted = texts.dropDuplicates(["key"]).join(by_shuffle(candidates), "key")
+    return materialize(replace_column(wanted.select("node", "is_crowded", "text"), "text", pack, "shingles BINARY"))
 
 
 def _verify(pairs: DataFrame, sequences: DataFrame, similarity: float) -> DataFrame:
-    """The pairs of ``node`` and ``other`` that align well enough. They end up dealt by ``node``, the follower."""
-    others = sequences.selectExpr("node AS other", "shingles AS other_shingles")
-    loaded = pairs.join(by_shuffle(others), "other").join(by_shuffle(sequences), "node")
-    return map_batches(loaded, partial(_align, similarity=similarity), "node LONG, other LONG")
-
+    """The ``pairs`` whose ``node`` and ``other`` align well enough. The work is dealt by ``node``, the follower."""
 
-def _align(pairs: pa.RecordBatch, similarity: float) -> Iterator[Columns]:
-    def unpacked(name: str) -> list[np.ndarray]:
-        return [np.frombuffer(packed, STORED_SHINGLE) for packed in pairs[name].to_pylist()]
+    def align(batch: pa.RecordBatch) -> Iterator[Columns]:
+        sides = zip(unpack_shingles(batch["shingles"]), unpack_shingles(batch["other_shingles"]))
+        links = batch.filter([are_similar(left, right, similarity) for left, right in sides])
+        yield dict(zip(links.column_names, links.columns))
 
-    sides = zip(unpacked("shingles"), unpacked("other_shingles"))
-    links = pairs.filter([are_similar(left, right, similarity) for left, right in sides])
-    yield {"node": links["node"], "other": links["other"]}
-
-
-def _link_remaining(followers: DataFrame, classes: DataFrame, sequences: DataFrame, similarity: float) -> DataFrame:
-    """Merge the classes that are linked by two followers of one bucket."""
-    buckets = with_group_totals(followers, "bucket", "node", is_mixed=F.min("class") != F.max("class"))
-    undecided = buckets.where("is_mixed").select("node", "class").distinct().join(by_shuffle(sequences), "node")
-    undecided, stored = materialize_measured(undecided, size=F.sum(F.octet_length("shingles")))
-    if stored["size"]:
-        pairs = possible_links(undecided, stored["size"] // STORED_SHINGLE.itemsize, similarity)
-        links = materialize(_verify(pairs, undecided.drop("class"), similarity))
-        if not links.isEmpty():
-            classes = connected_components(links.union(classes), "node", "other")
-    release(undecided)
-    return classes
-
-
-def _with_class(nodes: DataFrame, classes: DataFrame) -> DataFrame:
-    return lookup(nodes, classes, "node").withColumn("class", F.coalesce("component", "node")).drop("component")
+    others = sequences.selectExpr("node AS other", "shingles AS other_shingles")
+    loaded = pairs.join(by_shuffle(others), "other").join(by_shuffle(sequences.select("node", "shingles")), "node")
+    return map_batches(loaded, align, pairs.schema)
+
+
+def _links_among_followers(to_leaders: DataFrame, sequences: DataFrame, similarity: float) -> DataFrame:
+    """The links between members of crowded buckets, but for those that a common leader has made needless."""
+    leaders = to_leaders.groupBy("node").agg(F.expr("max(struct(company, other)).other AS leader"))
+    crowded = sequences.where("is_crowded").join(leaders, "node", "left")
+    crowded = crowded.selectExpr("node", "coalesce(leader, node) AS class", "shingles")
+    crowded, stored = materialize_measured(crowded, size=F.sum(F.octet_length("shingles")))
+    pairs = possible_links(crowded, (stored["size"] or 0) // STORED_SHINGLE.itemsize, similarity)
+    return _verify(pairs, crowded, similarity)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from martwright.llm.arrays import run_starts
 from martwright.llm.batches import Columns, map_groups
-from martwright.llm.shingles import STORED_SHINGLE, label_occurrences
+from martwright.llm.shingles import label_occurrences, unpack_shingles
 from martwright.operators.skew import by_shuffle, lookup
 from martwright.session import shuffle_partitions
 from martwright.storage.scratch import materialize
@@ -102,8 +102,7 @@ def _block_prefixes(block: pa.Table, shared: pa.Table, similarity: float) -> Col
 
 
 def _labelled(block: pa.Table) -> list[np.ndarray]:
-    stored = (np.frombuffer(packed, STORED_SHINGLE) for packed in block["shingles"].to_pylist())
-    return [label_occurrences(shingles).view(np.int64) for shingles in stored]
+    return [label_occurrences(shingles).view(np.int64) for shingles in unpack_shingles(block["shingles"])]
 
 
 def _add_up(*tallies: np.ndarray) -> dict[str, np.ndarray]:

@@ -34,6 +34,10 @@ def _shingles(words: np.ndarray, width: int) -> np.ndarray:
     return scramble(combined)
 
 
+def unpack_shingles(column: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
+    return [np.frombuffer(packed, STORED_SHINGLE) for packed in column.to_pylist()]
+
+
 def label_occurrences(shingles: np.ndarray) -> np.ndarray:
     """Hash each shingle with the number of times it came before, which makes repeats distinct."""
     order = np.argsort(shingles, kind="stable")
