@@ -21,6 +21,8 @@ from martwright.storage.scratch import materialize
 
 # Texts are dealt into blocks of about this many shingles. A block counts each shingle once for all its texts.
 _BLOCK_SHINGLES = 1_000_000
+# The texts that have one shingle in their prefix meet the others in slices of about this many.
+_SLICE_TEXTS = 256
 # Bounds are loosened by this much, so that rounding loses no pair exactly at the threshold.
 _SLACK = 1e-9
 
@@ -36,13 +38,17 @@ def possible_links(texts: DataFrame, total_shingles: int, similarity: float) ->
     prefixes = materialize(_prefixes(texts, total_shingles, similarity))
     per_class = prefixes.groupBy("shingle", "class").agg(F.count("*").alias("texts"), F.min("size").alias("size"))
     per_shingle = per_class.groupBy("shingle").agg(
-        F.max(F.struct("texts", "class"))["class"].alias("main_class"), F.min("size").alias("least_size")
+        F.max(F.struct("texts", "class"))["class"].alias("main_class"),
+        F.min("size").alias("least_size"),
+        F.ceil(F.sum("texts") / _SLICE_TEXTS).alias("slices"),
     )
     overlap = similarity / (1 + similarity)
     holders = lookup(prefixes, per_shingle, "shingle", "inner").where(f"remaining >= {overlap} * (size + least_size)")
-    outsiders = holders.where("class != main_class").select("shingle", F.struct("*").alias("outsider"))
+    every_slice = F.expr("explode(sequence(0, slices - 1)) AS slice")
+    outsiders = holders.where("class != main_class").select("shingle", every_slice, F.struct("*").alias("outsider"))
     return (
-        lookup(holders, by_shuffle(outsiders), "shingle", "inner")
+        holders.withColumn("slice", F.expr("pmod(xxhash64(node), slices)"))
+        .join(by_shuffle(outsiders), ["shingle", "slice"])
         .where("class = main_class OR class > outsider.class")
         .where(f"least(remaining, outsider.remaining) >= {overlap} * (size + outsider.size)")
         .selectExpr("least(node, outsider.node) AS node", "greatest(node, outsider.node) AS other")
