@@ -9,8 +9,7 @@ from xxhash import xxh3_64_intdigest
 
 from martwright.llm.arrays import GOLDEN_GAMMA, positions_in_runs, scramble
 
-# Stored sequences keep this much of each shingle's hash. They are only ever compared with likely copies.
-STORED_SHINGLE = np.dtype("<u4")
+STORED_SHINGLE = np.dtype("<u8")
 
 _FIRST_BAND = 16
 _HASHES_AT_ONCE = 2**20
