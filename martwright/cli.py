@@ -9,8 +9,8 @@ from martwright.plans.job import Job, all_jobs
 from martwright.session import build_session
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    jobs = all_jobs()
+def main(argv: Sequence[str] | None = None, jobs: dict[str, Job] | None = None) -> None:
+    jobs = jobs or all_jobs()
     parser = _parser()
     arguments = parser.parse_args(argv)
     if arguments.command == "list":

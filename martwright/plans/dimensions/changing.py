@@ -37,8 +37,9 @@ def scd1_accounts(spark: SparkSession, source_dir: str, warehouse: str | None =
     extract_dates = sorted(str(row[0]) for row in extracts.select("extract_date").distinct().collect())
     for extract_date in (day for day in extract_dates if day > table.notes.get("extract_date", "")):
         extract = extracts.where(F.col("extract_date") == extract_date).select(*attributes).distinct()
-        loaded = scd1(table.read() if table.exists else None, extract, "account_id", "account_key", fixed="opened_on")
-        table.write(loaded, extract_date=extract_date)
+        known = table.read() if table.exists else None
+        with scratch_scope():
+            table.write(scd1(known, extract, "account_id", "account_key", fixed="opened_on"), extract_date=extract_date)
     return table.read() if table.exists else scd1(None, extracts.select(*attributes), "account_id", "account_key")
 
 
@@ -137,6 +138,7 @@ def _rekey(fact: StoredTable, record: StoredTable, accounts: Dimension, changes:
     fact.replace(apply_changes(fact.read(months), corrected, "order_id"), months, mark=mark)
 
 
+@scratch_scope()
 def _load_members(table: StoredTable, batch: DataFrame) -> None:
     """Upsert log rows. A member keeps the time of its values, so an older change cannot overwrite them."""
     updates = batch.select("account_id", "effective_at", "seq", "account_name", "segment").withColumns(

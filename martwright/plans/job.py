@@ -6,6 +6,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from importlib import resources
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,11 +48,15 @@ def all_jobs() -> dict[str, Job]:
     jobs = {}
     for package in map(importlib.import_module, _JOB_PACKAGES):
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            functions = inspect.getmembers(importlib.import_module(found.name), inspect.isfunction)
-            jobs.update({name: function for name, function in functions if hasattr(function, "columns")})
+            jobs |= jobs_in(importlib.import_module(found.name))
     return dict(sorted(jobs.items()))
 
 
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    functions = inspect.getmembers(module, inspect.isfunction)
+    return {name: function for name, function in functions if hasattr(function, "columns")}
+
+
 def definition_in_sql(declared: Job) -> str | None:
     """The plain DuckDB query, kept beside the job's code, that states what the job must return.
 

@@ -1,5 +1,6 @@
 """Staging the payment files that banks and gateways send."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from martwright.operators.skew import broadcast_if_fits, lookup
 from martwright.plans.job import job
 from martwright.sources.tables import Sources
 from martwright.sources.text import parse_csv_lines, parse_json_lines
+from martwright.storage.scratch import scratch_scope
 from martwright.storage.tables import StoredTable
 from martwright.storage.warehouse import Warehouse, side_by_side
 
@@ -64,7 +66,7 @@ def stage_csv_payments(spark: SparkSession, source_dir: str, warehouse: str | No
     Returns both tables as one. A file that is staged again replaces its earlier rows.
     """
     lines = payment_lines(Sources(spark, source_dir), ".csv")
-    return _stage(Warehouse(spark, warehouse).area("csv_payments"), lines, parse_csv_payments(lines))
+    return _stage(Warehouse(spark, warehouse).area("csv_payments"), lines, parse_csv_payments)
 
 
 @job(
@@ -77,10 +79,12 @@ def stage_json_payments(spark: SparkSession, source_dir: str, warehouse: str | N
     Returns both tables as one. A file that is staged again replaces its earlier rows.
     """
     lines = payment_lines(Sources(spark, source_dir), ".jsonl")
-    return _stage(Warehouse(spark, warehouse).area("json_payments"), lines, parse_json_payments(lines))
+    return _stage(Warehouse(spark, warehouse).area("json_payments"), lines, parse_json_payments)
 
 
-def _stage(area: Warehouse, lines: DataFrame, parsed: Screened) -> DataFrame:
+@scratch_scope()
+def _stage(area: Warehouse, lines: DataFrame, parse: Callable[[DataFrame], Screened]) -> DataFrame:
+    parsed = parse(lines)
     staged, quarantine = (area.table(name, "load_id", rebalance=False) for name in ("staged", "quarantine"))
     files = lines.select("file_name").distinct()
     side_by_side(
