@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from martwright.llm.license_templates import TEMPLATES
 from martwright.llm.rows import literal_table, row_key, text_of
+from martwright.operators.skew import lookup
 
 _BETWEEN_WORDS = r"[^\p{L}\p{N}]+"
 
@@ -53,7 +54,7 @@ def scan_licenses(
     candidates = windows.select("*", _bands("hits.shingle", bands, band_rows)).join(template_bands, "band")
     matches = _verified(candidates.drop("band").distinct(), wordings, containment)
 
-    found = texts.select("key").join(_best_explanations(matches), "key", "left")
+    found = lookup(texts.select("key"), _best_explanations(matches), "key")
     found = found.selectExpr("key.doc_id", "coalesce(matches, array()) AS matches")
     return found.selectExpr("doc_id", "array_sort(array_distinct(matches.license)) AS licenses", "matches")
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from martwright.functions.columns import aliased
 from martwright.llm.rows import text_of, with_group_totals
 from martwright.operators.skew import broadcast_if_fits, lookup
-from martwright.storage.scratch import materialize, materialize_measured, release
+from martwright.storage.scratch import materialize, materialize_measured, release, scratch_scope
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -78,8 +78,10 @@ def judge_urls(
     shapes = urls.groupBy("host", "shape").agg(*aliased(counts)).withColumn("template", F.lit(""))
     shapes, measured = materialize_measured(shapes, depth=F.max(F.size("shape")))
     for level in range(measured["depth"] or 0):
-        parents, shapes = shapes, materialize(_grow_level(shapes, level, least_pages, variable_from))
-        release(parents)
+        with scratch_scope() as scope:
+            grown = scope.keep(materialize(_grow_level(shapes, level, least_pages, variable_from)))
+        release(shapes)
+        shapes = grown
 
     purity = (F.sum("bad") + _PRIOR_PAGES * _PRIOR_SHARE) / (F.sum("labelled") + _PRIOR_PAGES)
     templates = with_group_totals(shapes, ["host", "template"], "shape", purity=purity).drop(*_COUNTS)

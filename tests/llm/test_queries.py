@@ -3,9 +3,9 @@
 import html
 import re
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 from hashlib import sha256
-from itertools import accumulate
+from itertools import accumulate, combinations
 
 import numpy as np
 import pytest
@@ -67,6 +67,21 @@ def test_exact_duplicates(spark, medium_sources):
     assert_same_rows(queries.exact_duplicates(spark, medium_sources), expected)
 
 
+def test_near_duplicates_follow_the_overlap_of_shingle_sets(spark, medium_sources, documents):
+    found = {row.doc_id: row for row in queries.near_duplicates(spark, medium_sources).collect()}
+    holders, sizes = defaultdict(list), {}
+    for doc_id, words in ((doc_id, text.lower().split()) for doc_id, text in documents):
+        shingles = set(zip(*(words[shift:] for shift in range(5)))) or {tuple(words)}
+        sizes[doc_id] = len(shingles)
+        for shingle in shingles:
+            holders[shingle].append(doc_id)
+    shared = Counter(pair for ids in holders.values() for pair in combinations(ids, 2))
+    jaccard = {(one, other): n / (sizes[one] + sizes[other] - n) for (one, other), n in shared.items()}
+    assert all(found[one].class_id == found[other].class_id for (one, other), share in jaccard.items() if share >= 0.85)
+    alike = {doc_id for pair, share in jaccard.items() if share >= 0.75 for doc_id in pair}
+    assert all(found[doc_id].class_size == 1 for doc_id in sizes.keys() - alike)
+
+
 def test_license_scan(spark, medium_sources, documents):
     expected = [
         (doc_id, ",".join(name for wording, name in STATED_LICENSES.items() if wording in text))
