@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.calendar import Period, period_number, start_of
-from martwright.functions.columns import ColumnOrName, Names, aliased, as_list, union_all
+from martwright.functions.columns import Names, aliased, as_list, union_all
 from martwright.operators.model import Measure, Star
-from martwright.operators.ordered import number_rows
-from martwright.operators.skew import with_totals
+from martwright.operators.ordered import in_order, number_rows, running_count
+from martwright.operators.skew import lookup, with_totals
+from martwright.storage.scratch import materialize
 
 TOTAL_MASK = "total_mask"
 
@@ -126,26 +127,23 @@ def semi_additive(
     )
 
 
-def top_n(
-    df: DataFrame,
-    by: Names,
-    order: Sequence[ColumnOrName],
-    n: int,
-    tie_break: Sequence[ColumnOrName] = (),
-    ties: bool = False,
-) -> DataFrame:
-    """The first ``n`` rows of each group, or with ``ties`` all rows whose ``rank`` is at most ``n``.
+def top_n(df: DataFrame, by: Names, measure: str, n: int, tie_break: Names = (), ties: bool = False) -> DataFrame:
+    """The ``n`` rows of each group with the highest ``measure``, or with ``ties`` all whose ``rank`` is at most ``n``.
 
-    ``place`` numbers the rows, using ``tie_break`` among equals. Spark applies the limit in every
-    task before the shuffle, so a large group never meets in one.
+    ``place`` numbers the rows, using ``tie_break`` among equals. Spark applies the limit in every task
+    before the shuffle, so a large group never meets in one. Any number of rows may tie with the last
+    place, so those are found by a join and numbered in slices.
     """
-    by = as_list(by)
-    ranks = {
-        "rank": F.rank().over(Window.partitionBy(*by).orderBy(*order)),
-        "place": F.row_number().over(Window.partitionBy(*by).orderBy(*order, *tie_break)),
-    }
-    limited, other = ("rank", "place") if ties else ("place", "rank")
-    return df.withColumn(limited, ranks[limited]).where(F.col(limited) <= n).withColumn(other, ranks[other])
+    by, tie_break = as_list(by), as_list(tie_break)
+    df, groups = materialize(df) if ties else df, Window.partitionBy(*by)
+    first = df.withColumn("place", F.row_number().over(groups.orderBy(F.desc(measure), *tie_break)))
+    first = first.where(F.col("place") <= n).withColumn("rank", F.rank().over(groups.orderBy(F.desc(measure))))
+    if not ties:
+        return first
+    level = [*by, measure]
+    tied = lookup(df, first.where(F.col("place") == n).select(*level, "rank"), level, "inner")
+    tied = in_order(tied, level, [*tie_break, "rank"]).scan(place=running_count()).rows()
+    return first.unionByName(tied.withColumn("place", F.expr("rank + place - 1")).where(F.col("place") > n))
 
 
 def period_compare(

@@ -70,9 +70,12 @@ def find_hot_keys(df: DataFrame, key: Names) -> DataFrame | None:
     hot_rows = HOT_KEY_ROWS.of(df.sparkSession)
     fraction = min(1.0, _SAMPLE_HITS / hot_rows)
     hits = df.select(*key).sample(fraction, seed=0).groupBy(*key).agg(F.count("*").alias("_hits"))
-    most, sampled = hits.agg(F.max("_hits"), F.sum("_hits")).first()
-    enough = max(hot_rows * fraction, (sampled or 0) / max(_HOT_SHARE, shuffle_partitions(df.sparkSession)))
-    return materialize(hits.where(F.col("_hits") > enough).select(*key)) if (most or 0) > enough else None
+    large = hits.where(F.col("_hits") > hot_rows * fraction)
+    if large.isEmpty():
+        return None
+    share = hits.agg(F.sum("_hits") / max(_HOT_SHARE, shuffle_partitions(df.sparkSession))).scalar()
+    hot_keys, found = materialize_measured(large.where(F.col("_hits") > share).select(*key), keys=F.count("*"))
+    return hot_keys if found["keys"] else None
 
 
 def split_hot(df: DataFrame, key: Names) -> tuple[DataFrame, DataFrame | None]:

@@ -137,5 +137,5 @@ def top_accounts_per_territory(spark: SparkSession, source_dir: str, how_many: i
         measures={"revenue": Measure("sum", "amount")},
         where={"account_id": F.col("account_id").isNotNull(), "amount": F.col("amount").isNotNull()},
     )
-    top = top_n(revenue, ["territory", "booked_year"], [F.desc("revenue")], how_many, ["account_id"], ties=True)
+    top = top_n(revenue, ["territory", "booked_year"], "revenue", how_many, "account_id", ties=True)
     return top.withColumnRenamed("rank", "revenue_rank")

@@ -6,6 +6,7 @@ from pathlib import Path
 from threading import Lock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from martwright.plans.job import all_jobs, definition_in_sql
 from tests.comparison import assert_matches_definition, plan_of
@@ -29,7 +30,21 @@ def check(job, session, folder):
 
 
 @pytest.fixture(scope="module")
-def checks(request, spark, strained, medium_sources, awkward_sources, empty_sources):
+def checked_writes(strained):
+    """Hold what the jobs store along the way to the same standard as their results."""
+    write = DataFrameWriter.parquet
+
+    def check_and_write(writer, *arguments, **options):
+        assert writer._df.sparkSession is not strained or not UNSCALABLE_STEPS.search(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", check_and_write)
+        yield
+
+
+@pytest.fixture(scope="module")
+def checks(request, spark, strained, medium_sources, awkward_sources, empty_sources, checked_writes):
     """The selected checks, started several at a time because small jobs leave most cores idle."""
     inputs = dict(zip(CASES, [(spark, medium_sources), (strained, awkward_sources), (spark, empty_sources)]))
     selected = [item.callspec.params for item in request.session.items if "checks" in item.fixturenames]

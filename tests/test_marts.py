@@ -131,12 +131,19 @@ def test_a_missing_month_is_not_bridged(table):
 
 def test_top_n_keeps_ties_only_on_request_and_limits_before_the_shuffle(table):
     scores = table("team int, name string, score int", [(1, "a", 9), (1, "c", 5), (1, "b", 5), (1, "d", 1)])
-    cut, tied = (olap.top_n(scores, "team", [F.desc("score")], 2, ["name"], ties) for ties in (False, True))
+    cut, tied = (olap.top_n(scores, "team", "score", 2, "name", ties) for ties in (False, True))
     assert "Partial" in plan_of(tied) and "WindowGroupLimit" in plan_of(tied)
     assert_same_rows(cut.select("name", "rank", "place"), [("a", 1, 1), ("b", 2, 2)])
     assert_same_rows(tied.select("name", "rank", "place"), [("a", 1, 1), ("b", 2, 2), ("c", 2, 3)])
 
 
+def test_a_crowd_of_tied_leaders_is_numbered_in_slices(strained):
+    scores = strained.range(50).selectExpr("1 AS team", "id", "IF(id = 0, 9, 5) AS score")
+    tied = olap.top_n(scores, "team", "score", 3, "id", ties=True)
+    assert "_slice" in plan_of(tied)
+    assert_same_rows(tied.select("id", "rank", "place"), [(n, min(n + 1, 2), n + 1) for n in range(50)])
+
+
 def test_refreshing_a_summary_replaces_lost_extremes_and_drops_emptied_groups(table):
     kept = [("lost minimum", 5), ("lost minimum", 9), ("only nulls left", None), ("untouched", 2), (None, 1)]
     deleted = [("lost minimum", 1), ("only nulls left", 4), ("emptied", 3), (None, 8)]
