@@ -48,14 +48,15 @@ _ARTICLE_NAMES = set(
 )
 # Names such as has-sidebar or tag-social describe an element without saying what it is.
 _DESCRIPTIVE_NAME = re.compile(r"(category|has|no|tag|with)[-_]")
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,}")
 _NAME_WORD = re.compile(r"[a-z]+")
 
 
 def read_blocks(html: str) -> list[Block]:
     """The non-empty blocks in page order, with references decoded and white space collapsed."""
     reader = _BlockReader()
-    # Browsers read a marked section as a comment, whereas the parser may refuse it.
-    reader.feed(html.replace("<![", "<!_["))
+    # The parser refuses what browsers read as a comment, a marked section, or as U+FFFD, an endless number.
+    reader.feed(_ENDLESS_REFERENCE.sub("&#0", html.replace("<![", "<!_[")))
     reader.close()
     return reader.blocks
 
@@ -78,7 +79,8 @@ class _BlockReader(HTMLParser):
         self._pieces: list[str] = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        is_block = tag in _BLOCK_TAGS
+        parent = self._open[-1]
+        is_block = tag in _BLOCK_TAGS and not parent.zone == Zone.HIDDEN != self._open[parent.block].zone
         if is_block:
             self._end_block()
             while (inner := self._open[self._open[-1].block]).tag == "p" or inner.tag in _ENDS_OPEN.get(tag, ()):
@@ -87,7 +89,9 @@ class _BlockReader(HTMLParser):
             self.handle_data(" ")
         if tag not in _VOID_TAGS:
             parent = self._open[-1]
-            zone = _zone_of(tag, {name: (value or "").lower() for name, value in attrs}, parent)
+            # In a listing, names such as "comment" colour the code and say nothing about the page.
+            attributes = {} if self._open_tags["pre"] else {name: (value or "").lower() for name, value in attrs}
+            zone = _zone_of(tag, attributes, parent)
             # A header hands its surroundings on, because a heading in it is the title of what it heads.
             outer = parent.zone if tag == "header" else parent.outer if zone == parent.zone else zone
             self._open.append(_Element(tag, zone, len(self._open) if is_block else parent.block, outer))
@@ -130,8 +134,13 @@ def _zone_of(tag: str, attributes: dict[str, str], parent: _Element) -> Zone:
         return Zone.ARTICLE
     if tag in ("html", "body"):
         return parent.zone
-    names = f"{attributes.get('class', '')} {attributes.get('id', '')}".split()
+    if parent.zone == Zone.FURNITURE or tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES:
+        return Zone.FURNITURE
+    # The id of a heading is made from its text.
+    names = {*attributes.get("class", "").split(), "" if tag in _HEADING_TAGS else attributes.get("id", "")}
+    if names & _ARTICLE_NAMES and not names & _FURNITURE_NAMES:
+        return Zone.ARTICLE
     words = {word for name in names if not _DESCRIPTIVE_NAME.match(name) for word in _NAME_WORD.findall(name)}
-    if parent.zone == Zone.FURNITURE or tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES or words & _FURNITURE_NAMES:
+    if words & _FURNITURE_NAMES:
         return Zone.FURNITURE
-    return Zone.ARTICLE if tag == "article" or _ARTICLE_NAMES.intersection(names) else parent.zone
+    return Zone.ARTICLE if tag == "article" else parent.zone

@@ -23,6 +23,8 @@ LONE_PAGES = [
     ("<main><p>c<span class=share>s</span>d<div id=comments><article>r</article></div></main>", "cd"),
     ("<body class=sidebar><div class='has-sidebar'><ul><li class=ad>a<li>c</ul><aside>s</aside>", "c"),
     ("<table><tr><td role=navigation>n<td>c<tr><td>d</table></i></div>", "c\nd"),
+    ("<div class='post comments-open'><h2 id=related-work>T</h2><pre><i class=comment>#c</i></pre></div>x", "T\n#c"),
+    (f"<p>c &#{'9' * 5000};<noscript><p>n</p></noscript>", "c \N{REPLACEMENT CHARACTER}"),
     ("<div>" * 5000 + LONG_TEXT, LONG_TEXT),
 ]
 
