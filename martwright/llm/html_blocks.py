@@ -57,6 +57,8 @@ def read_blocks(html: str) -> list[Block]:
     reader = _BlockReader()
     # The parser refuses what browsers read as a comment, a marked section, or as U+FFFD, an endless number.
     reader.feed(_ENDLESS_REFERENCE.sub("&#0", html.replace("<![", "<!_[")))
+    # This comment also ends any tag or comment that was cut off, which the parser would rescan over and over.
+    reader.feed("""<!--"'-->""")
     reader.close()
     return reader.blocks
 

@@ -25,6 +25,8 @@ LONE_PAGES = [
     ("<table><tr><td role=navigation>n<td>c<tr><td>d</table></i></div>", "c\nd"),
     ("<div class='post comments-open'><h2 id=related-work>T</h2><pre><i class=comment>#c</i></pre></div>x", "T\n#c"),
     (f"<p>c &#{'9' * 5000};<noscript><p>n</p></noscript>", "c \N{REPLACEMENT CHARACTER}"),
+    ('<p>cut <a href="x', "cut"),
+    ("c" + "<a " * 50_000, "c"),
     ("<div>" * 5000 + LONG_TEXT, LONG_TEXT),
 ]
 
