@@ -50,8 +50,9 @@ class AccountDimension:
     @scratch_scope()
     def add_placeholders(self, facts: DataFrame) -> None:
         """Give each account that ``facts`` name and no change has mentioned a member valid at all times."""
-        unheard_of = missing_keys(facts, self.changes.read(), "account_id")
-        added = infer_members(self.versions.read(), unheard_of, "account_id", "account_key", self._last_issued)
+        named = self.changes.touched_by(facts)
+        unheard_of = missing_keys(named.keys, self.changes.rows_of(named), "account_id")
+        added = infer_members(self.versions.rows_of(named), unheard_of, "account_id", "account_key", self._last_issued)
         notes = {"has_placeholders": True, "last_issued": self._last_issued_after(added)}
         self.versions.append(added.withColumn(IS_CURRENT, F.lit(True)), **notes)
 

@@ -149,10 +149,11 @@ class OrderWarehouse:
         _store_load(self.core, "orders", self._staged("order_headers", load_id).distinct(), load_id)
         lines = _by_load(self.core, "order_lines")
         if lines.notes.get("load_id") != load_id:
-            waiting = self._staged("order_lines", load_id)
+            waiting, orders = self._staged("order_lines", load_id), self.core.read("orders")
             if lines.exists:
                 waiting = waiting.unionByName(lines.read([_QUARANTINE]).drop("load_id"))
-            lines.replace(place_lines(waiting, self.core.read("orders"), load_id), [_QUARANTINE], load_id=load_id)
+                orders = orders.join(broadcast_if_fits(waiting.select("order_id").distinct()), "order_id", "left_semi")
+            lines.replace(place_lines(waiting, orders, load_id), [_QUARANTINE], load_id=load_id)
 
     def _update_account_history(self, load_id: int) -> None:
         log, touched = self.staging.read("account_log"), None

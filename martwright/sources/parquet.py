@@ -42,7 +42,12 @@ def read_parquet(spark: SparkSession, path: str, declared: StructType) -> DataFr
     """
     changed_at = Folder(spark, path).changed_at()
     if changed_at is None or _known_schemas.get(path, (None,))[0] != changed_at:
-        _known_schemas[path] = changed_at, spark.read.parquet(path).schema
+        stored = spark.read.parquet(path)
+        # Whether a stored time is taken to have a zone depends on the session, so either kind will do.
+        times = {name for name, data_type in stored.dtypes if data_type.startswith("timestamp")}
+        declared_times = [field for field in declared if field.dataType.simpleString().startswith("timestamp")]
+        as_declared = {f.name: stored[f.name].cast(f.dataType) for f in declared_times if f.name in times}
+        _known_schemas[path] = changed_at, stored.withColumns(as_declared).schema
     drift = compare_schemas(_known_schemas[path][1], declared)
     if not drift.is_harmless():
         raise DataQualityError(f"{path} lacks the columns {drift.missing} and has other types for {drift.mistyped}.")
