@@ -11,7 +11,7 @@ from martwright.functions.columns import other_columns, union_all
 from martwright.operators.core import Entity, normalize
 from martwright.operators.load import NO_MARK, advance_marks
 from martwright.operators.model import UNKNOWN_KEY, Star
-from martwright.operators.skew import partitioned_for
+from martwright.operators.skew import broadcast_if_fits, partitioned_for
 from martwright.operators.summaries import build_aggregate
 from martwright.plans.core.accounts import account_history
 from martwright.plans.core.catalog import CATALOG_ENTITIES
