@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+from xxhash import xxh3_64_intdigest
 
 # Token ids are packed as little-endian unsigned 32-bit integers.
 TOKEN_ID = np.dtype("<u4")
@@ -19,6 +20,21 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def hash_strings(numbered: pa.DictionaryArray) -> np.ndarray:
+    """A 64-bit hash of each string. Each distinct one is hashed only once."""
+    distinct = numbered.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxh3_64_intdigest, distinct), np.uint64)[numbered.indices.to_numpy()]
+
+
+def hash_runs(hashes: np.ndarray, width: int) -> np.ndarray:
+    """A hash of each run of ``width`` neighbouring hashes. Fewer than that make up one run."""
+    width = min(width, len(hashes))
+    combined = np.zeros(len(hashes) - width + 1, np.uint64)
+    for place in range(width):
+        combined = combined * GOLDEN_GAMMA + hashes[place : place + len(combined)]
+    return scramble(combined)
+
+
 def offsets_of(lengths) -> np.ndarray:
     """Where each row begins, and last where all end."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

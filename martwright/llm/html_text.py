@@ -18,25 +18,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from martwright.llm.arrays import offsets_of
+from martwright.llm.arrays import hash_runs, hash_strings, offsets_of
 from martwright.llm.batches import Columns, map_batches, map_groups
 from martwright.llm.html_blocks import Zone, read_blocks
 from martwright.llm.rows import text_of
-from martwright.llm.suffix_array import pages_sharing
+from martwright.llm.suffix_array import repeated_runs
 from martwright.llm.urls import host_of
 from martwright.operators.skew import broadcast_if_fits
+from martwright.session import shuffle_partitions
 from martwright.settings import MEBIBYTE
 
 _SHARD_BYTES = 16 * MEBIBYTE
+_SHARD = ["host", "shard"]
 _PAGE = "page_id LONG, url STRING, copies INT"
+# How common a run is on its host: enough to be boilerplate, or even to be so within an article.
+_REPEATED, _PERVASIVE = 1, 2
 
 
 @dataclass(frozen=True)
 class Repetition:
     """What makes a block boilerplate: the share ``coverage`` of its words lies in repeated runs of ``run_tokens``.
 
-    A run is repeated if it is on ``pages`` distinct pages, and on the share ``page_share`` of them.
-    Inside a marked article it takes the higher ``article_pages`` and ``article_page_share``.
+    A run is repeated if it is on ``pages`` distinct pages of its host, and on the share ``page_share`` of
+    them. Inside a marked article it takes the higher ``article_pages`` and ``article_page_share``.
     """
 
     run_tokens: int = 6
@@ -55,10 +59,11 @@ def extract_main_text(pages: DataFrame, repetition: Repetition = Repetition(), s
     that is mostly repeats is a copy of another, and stays whole.
 
     A large host is dealt at random into shards of about ``shard_pages`` pages, each with its own suffix
-    array. All pages take part, and as repetition is a share of pages, each shard finds the host's template.
-    Pages with the same content count once. Null or empty HTML gives an empty text, and URLs without a
-    host count as one host. Repeated rows each get their result, other columns are ignored, and an empty
-    table gives no rows.
+    array, in which pages with the same content count once. The repeats of all shards are added up, so
+    every page of a host is judged by the same counts.
+
+    Null or empty HTML gives an empty text, and URLs without a host count as one host. Repeated rows each
+    get their result, other columns are ignored, and an empty table gives no rows.
     """
     pages = pages.select(F.col("page_id").cast("long"), F.make_valid_utf8("url").alias("url"), text_of("html"))
     shards = F.ceil(F.greatest(F.count("*") / shard_pages, F.sum(F.octet_length("html")) / _SHARD_BYTES))
@@ -67,10 +72,14 @@ def extract_main_text(pages: DataFrame, repetition: Repetition = Repetition(), s
         map_batches(pages, _read_streams, f"{_PAGE}, content LONG, stream STRING, zones BINARY")
         .withColumn("host", host_of())
         .join(large_hosts, "host", "left")
-        .withColumn("shard", F.expr("pmod(xxhash64(page_id, url, content), coalesce(shards, 1))"))
+        .fillna(1, "shards")
+        .withColumn("shard", F.expr("pmod(xxhash64(page_id, url, content), shards)"))
+        # Finding the repeats and removing them both read this one shuffle.
+        .repartition(*_SHARD)
     )
     columns = f"{_PAGE}, text STRING, repeated_blocks LONG, marked_blocks LONG"
-    extracted = map_groups([streams], ["host", "shard"], partial(_remove_boilerplate, repetition), columns)
+    inputs = [streams, _boilerplate_runs(streams, repetition)]
+    extracted = map_groups(inputs, _SHARD, partial(_remove_boilerplate, repetition), columns)
     return extracted.withColumn("copies", F.expr("explode(sequence(1, copies))")).drop("copies")
 
 
@@ -90,44 +99,90 @@ def _read_streams(batch: pa.RecordBatch) -> Iterator[Columns]:
     }
 
 
-def _remove_boilerplate(repetition: Repetition, shard: pa.Table) -> Columns:
+class _Stream:
+    """The pages of a shard end to end: the ``lines`` with their ``page``, and the ``tokens`` with their ``line``."""
+
+    def __init__(self, shard: pa.Table, run_tokens: int):
+        lines = pc.split_pattern(shard["stream"].combine_chunks(), "\n")
+        self.lines, self.page = lines.flatten(), lines.value_parent_indices().to_numpy()
+        tokens = pc.split_pattern(self.lines, " ")
+        self.tokens, self.line = tokens.flatten().dictionary_encode(), tokens.value_parent_indices().to_numpy()
+        self.tag_positions, self.word_counts = tokens.offsets.to_numpy()[:-1], tokens.value_lengths().to_numpy() - 1
+        self.runs = hash_runs(hash_strings(self.tokens), run_tokens).view(np.int64)
+
+    def per_page(self, per_line: np.ndarray) -> np.ndarray:
+        return np.bincount(self.page, per_line).astype(np.int64)
+
+
+def _boilerplate_runs(streams: DataFrame, repetition: Repetition) -> DataFrame:
+    """For each shard, the ``runs`` that its whole host repeats, each with its ``level``.
+
+    They are on a fixed share of the pages, so their number follows the size of a page, not of the host.
+    """
+    columns = "host STRING, shards LONG, run LONG, pages LONG, share DOUBLE"
+    repeats = map_groups([streams], _SHARD, partial(_find_repeats, repetition.run_tokens), columns)
+    pages, share = F.sum("pages"), F.sum(F.col("share").cast("decimal(18, 17)"))
+    level = F.when((pages >= repetition.article_pages) & (share >= repetition.article_page_share), _PERVASIVE)
+    level = level.when((pages >= repetition.pages) & (share >= repetition.page_share), _REPEATED)
+    runs = repeats.groupBy("host", "shards", "run").agg(level.alias("level")).dropna(subset="level")
+    # A host's list is copied in two steps, so that no one task makes all the copies for a large host.
+    tasks = shuffle_partitions(streams.sparkSession)
+    return (
+        runs.groupBy("host", "shards")
+        .agg(F.collect_list(F.struct("run", "level")).alias("runs"))
+        .withColumn("first", F.expr(f"explode(sequence(0, least(shards, {tasks}) - 1))"))
+        .repartition("host", "first")
+        .selectExpr("host", f"explode(sequence(first, shards - 1, {tasks})) AS shard", "runs")
+    )
+
+
+def _find_repeats(run_tokens: int, shard: pa.Table) -> Columns:
+    """Each ``run`` that is on several ``pages`` of the shard, and what ``share`` of the host those stand for."""
     shard = shard.sort_by("content")
-    lines = pc.split_pattern(shard["stream"].combine_chunks(), "\n")
-    page, zones = lines.value_parent_indices().to_numpy(), np.frombuffer(b"".join(shard["zones"].to_pylist()), np.uint8)
-    contents = np.unique(shard["content"].to_numpy(), return_inverse=True)[1]
-    blocks, in_article = pc.split_pattern(lines.flatten(), " "), zones == Zone.ARTICLE
-    words = blocks.value_lengths().to_numpy() - 1
-
-    def per_page(values: np.ndarray) -> np.ndarray:
-        return np.bincount(page, values).astype(np.int64)
-
-    is_repeated = _repeated_words(repetition, blocks, contents[page], in_article) >= repetition.coverage * words
-    is_copied_article = 2 * per_page(words * (in_article & is_repeated)) > per_page(words * in_article)
-    is_repeated &= (words > 0) & ~(in_article & is_copied_article[page])
-    wanted_zone = np.where(per_page(in_article) > 0, Zone.ARTICLE, Zone.UNMARKED)[page]
+    stream, contents = _Stream(shard, run_tokens), np.unique(shard["content"].to_numpy(), return_inverse=True)[1]
+    tokens, page_ends = stream.tokens.indices.to_numpy().astype(np.int64), stream.tag_positions[stream.word_counts == 0]
+    tokens[page_ends] = len(stream.tokens.dictionary) + np.arange(len(page_ends))
+    positions, pages = repeated_runs(tokens, contents[stream.page][stream.line], run_tokens)
+    host, shards = shard["host"][0], shard["shards"][0]
+    return {
+        "host": pa.repeat(host, len(pages)),
+        "shards": pa.repeat(shards, len(pages)),
+        "run": stream.runs[positions],
+        "pages": pages,
+        "share": pages / ((contents[-1] + 1) * shards.as_py()),
+    }
+
+
+def _remove_boilerplate(repetition: Repetition, shard: pa.Table, boilerplate: pa.Table) -> Columns:
+    pages = {name: shard[name] for name in ("page_id", "url", "copies")}
+    if not shard.num_rows:
+        return {**pages, "text": [], "repeated_blocks": [], "marked_blocks": []}
+    stream, zones = _Stream(shard, repetition.run_tokens), np.frombuffer(b"".join(shard["zones"].to_pylist()), np.uint8)
+    words, in_article = stream.word_counts, zones == Zone.ARTICLE
+
+    levels = _token_levels(stream, boilerplate["runs"].combine_chunks().flatten(), repetition.run_tokens)
+    is_covered = levels >= np.where(in_article, _PERVASIVE, _REPEATED)[stream.line]
+    is_repeated = np.bincount(stream.line, is_covered) >= repetition.coverage * words
+    is_copied_article = 2 * stream.per_page(words * (in_article & is_repeated)) > stream.per_page(words * in_article)
+    is_repeated &= (words > 0) & ~(in_article & is_copied_article[stream.page])
+    wanted_zone = np.where(stream.per_page(in_article) > 0, Zone.ARTICLE, Zone.UNMARKED)[stream.page]
     is_marked = (words > 0) & ~is_repeated & (zones != wanted_zone)
     stays = (words > 0) & ~is_repeated & ~is_marked
 
-    texts = pc.replace_substring_regex(lines.flatten().filter(stays), "^[^ ]* ", "", max_replacements=1)
+    texts = pc.replace_substring_regex(stream.lines.filter(stays), "^[^ ]* ", "", max_replacements=1)
     return {
-        **{name: shard[name] for name in ("page_id", "url", "copies")},
-        "text": pc.binary_join(pa.ListArray.from_arrays(offsets_of(per_page(stays)), texts), "\n"),
-        "repeated_blocks": per_page(is_repeated),
-        "marked_blocks": per_page(is_marked),
+        **pages,
+        "text": pc.binary_join(pa.ListArray.from_arrays(offsets_of(stream.per_page(stays)), texts), "\n"),
+        "repeated_blocks": stream.per_page(is_repeated),
+        "marked_blocks": stream.per_page(is_marked),
     }
 
 
-def _repeated_words(repetition: Repetition, blocks: pa.Array, pages: np.ndarray, in_article: np.ndarray) -> np.ndarray:
-    """How many words of each block, a list of its tag and its words, lie in runs that are on enough ``pages``."""
-    numbered = blocks.flatten().dictionary_encode()
-    tokens, block = numbered.indices.to_numpy().astype(np.int64), blocks.value_parent_indices().to_numpy()
-    tags = blocks.offsets.to_numpy()[:-1]
-    page_ends = tags[blocks.value_lengths().to_numpy() == 1]
-    tokens[page_ends] = len(numbered.dictionary) + np.arange(len(page_ends))
-
-    distinct = pages[-1] + 1
-    usually = max(repetition.pages, repetition.page_share * distinct)
-    needed = np.where(in_article, max(repetition.article_pages, repetition.article_page_share * distinct), usually)
-    is_covered = pages_sharing(tokens, pages[block], repetition.run_tokens) >= needed[block]
-    is_covered[tags] = False
-    return np.bincount(block, is_covered)
+def _token_levels(stream: _Stream, runs: pa.StructArray, run_tokens: int) -> np.ndarray:
+    """For each word, the highest level of the ``runs`` that it lies in; 0 if none, and for tags."""
+    starting_here = runs.field("level").take(pc.index_in(stream.runs, runs.field("run"))).fill_null(0).to_numpy()
+    levels = np.zeros(len(stream.tokens) + run_tokens, starting_here.dtype)
+    for covered in (levels[shift : shift + len(starting_here)] for shift in range(run_tokens)):
+        np.maximum(covered, starting_here, out=covered)
+    levels[stream.tag_positions] = 0
+    return levels[: len(stream.tokens)]

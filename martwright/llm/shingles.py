@@ -5,9 +5,8 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from xxhash import xxh3_64_intdigest
 
-from martwright.llm.arrays import GOLDEN_GAMMA, positions_in_runs, scramble
+from martwright.llm.arrays import GOLDEN_GAMMA, hash_runs, hash_strings, positions_in_runs, scramble
 
 STORED_SHINGLE = np.dtype("<u8")
 
@@ -19,18 +18,8 @@ _ROUNDING = 1e-9
 def shingle_sequences(texts: pa.Array, width: int) -> list[np.ndarray]:
     """For each text, the hashes of all runs of ``width`` lower-cased words. A shorter text is one shingle."""
     words = pc.utf8_split_whitespace(pc.utf8_trim_whitespace(pc.utf8_lower(texts)))
-    numbered = words.flatten().dictionary_encode()
-    distinct = numbered.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxh3_64_intdigest, distinct), np.uint64)[numbered.indices.to_numpy()]
-    return [_shingles(text, width) for text in np.split(hashes, words.offsets.to_numpy()[1:-1])]
-
-
-def _shingles(words: np.ndarray, width: int) -> np.ndarray:
-    width = min(width, len(words))
-    combined = np.zeros(len(words) - width + 1, np.uint64)
-    for place in range(width):
-        combined = combined * GOLDEN_GAMMA + words[place : place + len(combined)]
-    return scramble(combined)
+    hashes = hash_strings(words.flatten().dictionary_encode())
+    return [hash_runs(text, width) for text in np.split(hashes, words.offsets.to_numpy()[1:-1])]
 
 
 def unpack_shingles(column: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:

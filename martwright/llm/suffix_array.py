@@ -22,17 +22,12 @@ def sort_suffixes(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarra
     return suffixes, run_starts(keys[suffixes])
 
 
-def pages_sharing(tokens: np.ndarray, pages: np.ndarray, run_tokens: int) -> np.ndarray:
-    """For each token, the most distinct pages that share a run of ``run_tokens`` or more through it.
+def repeated_runs(tokens: np.ndarray, pages: np.ndarray, run_tokens: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of ``run_tokens`` that several distinct pages share first begins, and how many do.
 
     ``pages`` numbers the page of each token, in ascending order. Each page must end in a token of its
     own, so that no repeat reaches into the next.
     """
     suffixes, is_new_run = sort_suffixes(tokens, run_tokens)
-    run = np.cumsum(is_new_run) - 1
-    from_here = np.empty(len(tokens), np.int64)
-    from_here[suffixes] = np.bincount(run[is_new_run | run_starts(pages[suffixes])])[run]
-    sharing = from_here.copy()
-    for back in range(1, run_tokens):
-        np.maximum(sharing[back:], from_here[:-back], out=sharing[back:])
-    return sharing
+    sharing = np.bincount(np.cumsum(is_new_run)[is_new_run | run_starts(pages[suffixes])])[1:]
+    return suffixes[is_new_run][sharing > 1], sharing[sharing > 1]

@@ -6,9 +6,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from martwright.llm.html_text import extract_main_text
-from martwright.llm.suffix_array import pages_sharing, sort_suffixes
-from tests.comparison import assert_same_rows
+from martwright.llm.html_text import Repetition, extract_main_text
+from martwright.llm.suffix_array import repeated_runs, sort_suffixes
+from tests.comparison import assert_same_rows, plan_of
 from tests.llm.corpus import LONG_TEXT, prose
 
 COLUMNS = "page_id LONG, url STRING, html STRING"
@@ -45,8 +45,8 @@ def test_the_suffix_array_finds_exactly_the_shared_runs(streams, depth):
     runs = [tokens[start : start + depth] for start in range(len(tokens))]
     assert sort_suffixes(np.array(tokens), depth)[0].tolist() == sorted(range(len(tokens)), key=runs.__getitem__)
     sharing = [len({page for page, other in zip(pages, runs) if other == run}) for run in runs]
-    expected = [max(sharing[max(place - depth + 1, 0) : place + 1]) for place in range(len(tokens))]
-    assert pages_sharing(np.array(tokens), np.array(pages), depth).tolist() == expected
+    expected = {runs.index(run): count for run, count in zip(runs, sharing) if count > 1}
+    assert dict(zip(*repeated_runs(np.array(tokens), np.array(pages), depth))) == expected
 
 
 @pytest.mark.parametrize("shard_pages", [512, 20], ids=["one shard", "a large host"])
@@ -59,6 +59,15 @@ def test_repetition_alone_removes_a_template_that_the_markup_does_not_name(site,
     assert_same_rows(extracted, [(n, "\n".join(each), 4, 0) for n, each in enumerate(articles)])
 
 
+def test_all_shards_of_a_host_decide_alike_and_its_pages_are_read_and_moved_once(site):
+    notice, quotation = prose(10, "notice"), prose(10, "quotation")
+    pages = [[prose(20, n), *[notice] * (n % 5 < 3), *[quotation] * (n % 5 >= 3)] for n in range(200)]
+    docs = site([f"<p>{'<p>'.join(page)}" for page in pages])
+    extracted = extract_main_text(docs, Repetition(page_share=0.5), shard_pages=12).select("page_id", "text")
+    assert_same_rows(extracted, [(n, "\n".join(page).removesuffix(f"\n{notice}")) for n, page in enumerate(pages)])
+    assert plan_of(extracted).count("MapInArrow") == 1
+
+
 def test_an_article_loses_what_nearly_all_pages_repeat_but_not_what_some_share(site):
     articles = [[prose(60, n), *([prose(20, "quoted")] if n % 3 == 0 else [])] for n in range(30)]
     values = [f"<article><p>{'<p>'.join(each)}<div>{prose(8, 'follow us')}</div></article>" for each in articles]
