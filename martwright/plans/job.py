@@ -63,6 +63,5 @@ def definition_in_sql(declared: Job) -> str | None:
     It reads the source tables directly and shares no code with the job. Jobs that estimate, learn or
     measure have none.
     """
-    package = declared.__module__.rpartition(".")[0]
-    definition = resources.files(package) / f"{declared.__name__}.sql"
+    definition = resources.files(declared.__module__) / f"{declared.__name__}.sql"
     return definition.read_text(encoding="utf-8") if definition.is_file() else None
