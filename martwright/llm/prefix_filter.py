@@ -4,6 +4,9 @@ Put the shingles of every text in one common order, rarest first. The first shin
 texts share must leave enough after it in both, so only the first few need be joined on (Xiao and
 others, WWW 2008). Shingles that a single class holds count as rarest and are never joined on. So texts
 that merely share a common passage do not meet, and neither do the members of one class.
+
+A text just outside a large class still meets most of it. A bitmap of each text, with the parity of its
+shingles in 256 ranges of hashes, bounds their difference from below and rules out nearly all such pairs.
 """
 
 import numpy as np
@@ -26,6 +29,7 @@ _SLICE_TEXTS = 256
 # Bounds are loosened by this much, so that rounding loses no pair exactly at the threshold.
 _SLACK = 1e-9
 
+_PARITY = [f"parity_{word}" for word in range(4)]
 _TALLY = ("shingle", "first_class", "last_class", "holders")
 
 
@@ -46,18 +50,23 @@ def possible_links(texts: DataFrame, total_shingles: int, similarity: float) ->
     holders = lookup(prefixes, per_shingle, "shingle", "inner").where(f"remaining >= {overlap} * (size + least_size)")
     every_slice = F.expr("explode(sequence(0, slices - 1)) AS slice")
     outsiders = holders.where("class != main_class").select("shingle", every_slice, F.struct("*").alias("outsider"))
+    least_gaps = " + ".join(["own", "outsider.own", *(f"bit_count({word} ^ outsider.{word})" for word in _PARITY)])
     return (
         holders.withColumn("slice", F.expr("pmod(xxhash64(node), slices)"))
         .join(by_shuffle(outsiders), ["shingle", "slice"])
         .where("class = main_class OR class > outsider.class")
         .where(f"least(remaining, outsider.remaining) >= {overlap} * (size + outsider.size)")
+        .where(f"{least_gaps} <= {1 - 2 * overlap} * (size + outsider.size)")
         .selectExpr("least(node, outsider.node) AS node", "greatest(node, outsider.node) AS other")
         .distinct()
     )
 
 
 def _prefixes(texts: DataFrame, total_shingles: int, similarity: float) -> DataFrame:
-    """Each text's rarest shingles that another class holds too, with the number ``remaining`` from there on."""
+    """Each text's rarest shingles that another class holds too, with the number ``remaining`` from there on.
+
+    ``own`` counts the text's shingles that no other class holds, and its parity bitmap covers the rest.
+    """
     blocks = max(shuffle_partitions(texts.sparkSession), -(-total_shingles // _BLOCK_SHINGLES))
     texts = texts.withColumn("block", F.pmod(F.xxhash64("node"), F.lit(blocks)))
 
@@ -74,7 +83,7 @@ def _prefixes(texts: DataFrame, total_shingles: int, similarity: float) -> DataF
     arrays = ", ".join(f"{name} ARRAY<LONG>" for name in _TALLY)
     tallies = map_groups([texts], "block", tally, f"part LONG, block LONG, {arrays}")
     shared = map_groups([tallies], "part", _shared_shingles, "block LONG, shingle ARRAY<LONG>, holders ARRAY<LONG>")
-    columns = "node LONG, class LONG, size LONG, remaining LONG, shingle LONG"
+    columns = ", ".join(f"{name} LONG" for name in ["node", "class", "size", "own", *_PARITY, "remaining", "shingle"])
     return map_groups([texts, shared], "block", prefixes, columns)
 
 
@@ -98,7 +107,11 @@ def _block_prefixes(block: pa.Table, shared: pa.Table, similarity: float) -> Col
     rarest_first = np.lexsort((shingles, holders, text))
     remaining = np.cumsum(sizes)[text] - np.arange(len(text))
     chosen = (holders[rarest_first] > 0) & (remaining >= similarity * sizes[text])
+    parity, hashes = np.zeros((len(_PARITY), len(sizes)), np.int64), shingles[holders > 0]
+    np.bitwise_xor.at(parity, ((hashes >> 6) % len(_PARITY), text[holders > 0]), 1 << (hashes & 63))
     return {
+        **dict(zip(_PARITY, parity[:, text[chosen]])),
+        "own": np.bincount(text[holders == 0], minlength=len(sizes))[text[chosen]],
         "node": block["node"].to_numpy()[text[chosen]],
         "class": block["class"].to_numpy()[text[chosen]],
         "size": sizes[text[chosen]],

@@ -100,6 +100,18 @@ def test_the_prefix_filter_pairs_neither_one_class_nor_texts_that_only_share_a_p
     assert_same_rows(pairs, [(len(family), len(rows) - 1)])
 
 
+def test_a_text_just_outside_a_large_class_is_paired_with_few_but_all_that_are_similar(table):
+    def replaced(*places: int) -> str:
+        return " ".join(f"new{places}{n}".replace(" ", "") if n in places else word for n, word in enumerate(base))
+
+    base = words(150, "base")
+    values = [replaced(30, 70, 110), *(replaced(place) for place in range(10, 140))]
+    rows = [(node, min(node, 1), shingles(text).tobytes()) for node, text in enumerate(values)]
+    pairs = possible_links(table("node LONG, class LONG, shingles BINARY", rows), 20_000, 0.8).collect()
+    similar = {(0, n) for n, text in enumerate(values) if n and align_well(shingles(values[0]), shingles(text))}
+    assert similar and similar <= set(pairs) and len(pairs) < 40
+
+
 def test_odd_documents_keep_one_row_of_each_class_with_all_its_columns(odd_docs):
     kept = drop_near_duplicates(odd_docs).collect()
     assert_same_rows([row[:1] for row in kept], [(doc_id,) for doc_id in (1, 4, 5, 6, 6, None, 8, 7, -9, 2**63 - 1)])
