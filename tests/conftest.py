@@ -36,6 +36,8 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.driver.memory": "8g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
+            # Lets sibling sessions and streams share their compiled code.
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         },
