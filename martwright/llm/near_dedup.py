@@ -30,8 +30,12 @@ from martwright.llm.shingles import (
 )
 from martwright.operators.identity import connected_components
 from martwright.operators.skew import by_shuffle, lookup
+from martwright.session import shuffle_partitions
 from martwright.storage.scratch import materialize, materialize_measured, release
 
+# The pairs of one text are dealt into a slice for each this many of its company.
+_SLICE_COMPANY = 256
+
 
 def find_near_duplicates(
     docs: DataFrame, similarity: float = 0.8, shingle_words: int = 5, samples: int = 4, miss_rate: float = 1e-4
@@ -51,7 +55,7 @@ def find_near_duplicates(
     candidates = _candidates(rows.where("row = node"))
     sequences = _sequences(texts, candidates, shingle_words)
     to_leaders = materialize(_verify(_pairs_with_leaders(candidates), sequences, similarity))
-    links = to_leaders.drop("company").unionByName(_links_among_followers(to_leaders, sequences, similarity))
+    links = to_leaders.unionByName(_links_among_followers(to_leaders, sequences, similarity))
     classes = connected_components(links, "node", "other")
     release(candidates, sequences, to_leaders)
 
@@ -68,6 +72,25 @@ def drop_near_duplicates(docs: DataFrame, similarity: float = 0.8, shingle_words
     return keep_rows(docs, find_near_duplicates(docs, similarity, shingle_words).where("kept"))
 
 
+def load_pairs(pairs: DataFrame, sequences: DataFrame) -> DataFrame:
+    """Add the ``shingles`` of each pair's ``node`` and the ``other_shingles`` of its ``other``.
+
+    An ``other`` may be paired with a whole class, as its ``company`` tells. Its pairs are dealt into up to one
+    ``slice`` per shuffle partition, each with its own copy of the text, so no task holds them all.
+    """
+    slices = F.least(F.ceil(F.col("company") / _SLICE_COMPANY), F.lit(shuffle_partitions(pairs.sparkSession)))
+    # A slice that cannot be null gives Spark no filter to push down, so both uses of the pairs share their shuffles.
+    pairs = pairs.withColumn("slice", F.coalesce(F.pmod(F.xxhash64("node"), slices), F.lit(0)))
+    stored = by_shuffle(sequences.select("node", "shingles"))
+    others = (
+        pairs.groupBy(F.col("other").alias("node"))
+        .agg(F.collect_set("slice").alias("slices"))
+        .join(stored, "node")
+        .selectExpr("node AS other", "explode(slices) AS slice", "shingles AS other_shingles")
+    )
+    return pairs.join(stored, "node").join(by_shuffle(others), ["other", "slice"])
+
+
 def _sketch(texts: DataFrame, shingle_words: int, tables: int, samples: int) -> DataFrame:
     """Number and sketch all rows. Those with the same shingles share a ``node``, the first of their numbers."""
 
@@ -101,7 +124,8 @@ def _pairs_with_leaders(candidates: DataFrame) -> DataFrame:
     """Each ``node`` with the ``other`` that leads one of its buckets by having the most ``company``."""
     entries = candidates.select("node", "company", F.explode("buckets").alias("bucket"))
     led = with_group_totals(entries, "bucket", "node", leader=F.expr("max(struct(company, node AS other))"))
-    return led.select("node", "leader.*").where("node != other").distinct()
+    pairs = led.select("node", "leader.*").where("node != other")
+    return pairs.groupBy("node", "other").agg(F.max("company").alias("company"))
 
 
 def _sequences(texts: DataFrame, candidates: DataFrame, shingle_words: int) -> DataFrame:
@@ -116,16 +140,15 @@ def _sequences(texts: DataFrame, candidates: DataFrame, shingle_words: int) -> D
 
 
 def _verify(pairs: DataFrame, sequences: DataFrame, similarity: float) -> DataFrame:
-    """The ``pairs`` whose ``node`` and ``other`` align well enough. The work is dealt by ``node``, the follower."""
+    """The ``pairs`` whose ``node`` and ``other`` align well enough."""
+    columns = pairs.columns
 
     def align(batch: pa.RecordBatch) -> Iterator[Columns]:
         sides = zip(unpack_shingles(batch["shingles"]), unpack_shingles(batch["other_shingles"]))
-        links = batch.filter([are_similar(left, right, similarity) for left, right in sides])
+        links = batch.select(columns).filter([are_similar(left, right, similarity) for left, right in sides])
         yield dict(zip(links.column_names, links.columns))
 
-    others = sequences.selectExpr("node AS other", "shingles AS other_shingles")
-    loaded = pairs.join(by_shuffle(others), "other").join(by_shuffle(sequences.select("node", "shingles")), "node")
-    return map_batches(loaded, align, pairs.schema)
+    return map_batches(load_pairs(pairs, sequences), align, pairs.schema)
 
 
 def _links_among_followers(to_leaders: DataFrame, sequences: DataFrame, similarity: float) -> DataFrame:

@@ -36,7 +36,8 @@ _TALLY = ("shingle", "first_class", "last_class", "holders")
 def possible_links(texts: DataFrame, total_shingles: int, similarity: float) -> DataFrame:
     """Pairs of ``node`` and ``other`` in different classes, among them all that reach ``similarity``.
 
-    ``texts`` has ``node``, ``class`` and the packed ``shingles``.
+    ``texts`` has ``node``, ``class`` and the packed ``shingles``. Each pair comes once. Its ``other`` is the
+    text outside the larger class, which may have many partners, and ``company`` the most texts it met at once.
     """
     similarity -= _SLACK
     prefixes = materialize(_prefixes(texts, total_shingles, similarity))
@@ -44,6 +45,7 @@ def possible_links(texts: DataFrame, total_shingles: int, similarity: float) ->
     per_shingle = per_class.groupBy("shingle").agg(
         F.max(F.struct("texts", "class"))["class"].alias("main_class"),
         F.min("size").alias("least_size"),
+        F.sum("texts").alias("company"),
         F.ceil(F.sum("texts") / _SLICE_TEXTS).alias("slices"),
     )
     overlap = similarity / (1 + similarity)
@@ -57,8 +59,9 @@ def possible_links(texts: DataFrame, total_shingles: int, similarity: float) ->
         .where("class = main_class OR class > outsider.class")
         .where(f"least(remaining, outsider.remaining) >= {overlap} * (size + outsider.size)")
         .where(f"{least_gaps} <= {1 - 2 * overlap} * (size + outsider.size)")
-        .selectExpr("least(node, outsider.node) AS node", "greatest(node, outsider.node) AS other")
-        .distinct()
+        .groupBy(F.least("node", "outsider.node"), F.greatest("node", "outsider.node"))
+        .agg(F.expr("max(struct(company, outsider.node AS other, node)) AS pair"))
+        .select("pair.node", "pair.other", "pair.company")
     )
 
 

@@ -1,6 +1,7 @@
 """Near-duplicate detection against aligning every pair of texts."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -8,9 +9,10 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from martwright.llm.near_dedup import drop_near_duplicates, find_near_duplicates
+from martwright.llm.near_dedup import drop_near_duplicates, find_near_duplicates, load_pairs
 from martwright.llm.prefix_filter import possible_links
 from martwright.llm.shingles import STORED_SHINGLE, are_similar, banded_gaps, order_min_hash, shingle_sequences
+from martwright.session import session_with
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import LONG_TEXT, edited, prose, words
 
@@ -97,7 +99,7 @@ def test_the_prefix_filter_pairs_neither_one_class_nor_texts_that_only_share_a_p
     stored = [shingles(text).astype(STORED_SHINGLE).tobytes() for text in family + others]
     rows = [(node, node if node >= len(family) else 0, packed) for node, packed in enumerate(stored)]
     pairs = possible_links(table("node LONG, class LONG, shingles BINARY", rows), 60_000, 0.8)
-    assert_same_rows(pairs, [(len(family), len(rows) - 1)])
+    assert [sorted([pair.node, pair.other]) for pair in pairs.collect()] == [[len(family), len(rows) - 1]]
 
 
 def test_a_text_just_outside_a_large_class_is_paired_with_few_but_all_that_are_similar(table):
@@ -107,11 +109,27 @@ def test_a_text_just_outside_a_large_class_is_paired_with_few_but_all_that_are_s
     base = words(150, "base")
     values = [replaced(30, 70, 110), *(replaced(place) for place in range(10, 140))]
     rows = [(node, min(node, 1), shingles(text).tobytes()) for node, text in enumerate(values)]
-    pairs = possible_links(table("node LONG, class LONG, shingles BINARY", rows), 20_000, 0.8).collect()
+    pairs = possible_links(table("node LONG, class LONG, shingles BINARY", rows), 20_000, 0.8)
+    pairs = pairs.select("other", "node").collect()
     similar = {(0, n) for n, text in enumerate(values) if n and align_well(shingles(values[0]), shingles(text))}
     assert similar and similar <= set(pairs) and len(pairs) < 40
 
 
+def test_the_pairs_of_a_large_class_with_its_leader_are_spread_over_tasks(spark, table):
+    session = session_with(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    pairs = [(node, 0, 4000) for node in range(1, 4001)] + [(4002, 4001, 1)]
+    sequences = [(node, str(node).encode()) for node in range(4003)]
+    loaded = load_pairs(
+        table("node LONG, other LONG, company LONG", pairs, session),
+        table("node LONG, shingles BINARY", sequences, session),
+    )
+    rows = loaded.selectExpr("node", "other", "shingles", "other_shingles", "spark_partition_id() AS task").collect()
+    found = sorted((row.node, row.other, int(row.shingles), int(row.other_shingles)) for row in rows)
+    assert found == [(node, other, node, other) for node, other, _ in pairs]
+    assert max(Counter(row.task for row in rows).values()) < len(pairs) / 2
+    assert loaded.groupBy("other", "slice").count().where("count > 600").isEmpty()
+
+
 def test_odd_documents_keep_one_row_of_each_class_with_all_its_columns(odd_docs):
     kept = drop_near_duplicates(odd_docs).collect()
     assert_same_rows([row[:1] for row in kept], [(doc_id,) for doc_id in (1, 4, 5, 6, 6, None, 8, 7, -9, 2**63 - 1)])
