@@ -14,18 +14,17 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from martwright.llm.arrays import hash_runs, hash_strings, offsets_of
+from martwright.llm.arrays import hash_runs, hash_strings, offsets_of, run_starts
 from martwright.llm.batches import Columns, map_batches, map_groups
 from martwright.llm.html_blocks import Zone, read_blocks
 from martwright.llm.rows import text_of
 from martwright.llm.suffix_array import repeated_runs
 from martwright.llm.urls import host_of
-from martwright.operators.skew import broadcast_if_fits
-from martwright.session import shuffle_partitions
+from martwright.operators.skew import broadcast_if_fits, lookup
 from martwright.settings import MEBIBYTE
 
 _SHARD_BYTES = 16 * MEBIBYTE
@@ -50,6 +49,10 @@ class Repetition:
     article_pages: int = 10
     article_page_share: float = 0.8
 
+    def slack(self, pages: int) -> int:
+        """On how many of a shard's ``pages`` a run may be, in every shard, and reach at most half the share needed."""
+        return int(pages * min(self.page_share, self.article_page_share) / 2)
+
 
 def extract_main_text(pages: DataFrame, repetition: Repetition = Repetition(), shard_pages: int = 512) -> DataFrame:
     """Give each row its ``page_id``, ``url``, main ``text``, and how many blocks each test removed.
@@ -59,8 +62,8 @@ def extract_main_text(pages: DataFrame, repetition: Repetition = Repetition(), s
     that is mostly repeats is a copy of another, and stays whole.
 
     A large host is dealt at random into shards of about ``shard_pages`` pages, each with its own suffix
-    array, in which pages with the same content count once. The repeats of all shards are added up, so
-    every page of a host is judged by the same counts.
+    array. Of a host's pages with the same content, one is counted. The counts are exact for the whole
+    host, so the text depends neither on the shards nor on how often a page is copied.
 
     Null or empty HTML gives an empty text, and URLs without a host count as one host. Repeated rows each
     get their result, other columns are ignored, and an empty table gives no rows.
@@ -68,13 +71,17 @@ def extract_main_text(pages: DataFrame, repetition: Repetition = Repetition(), s
     pages = pages.select(F.col("page_id").cast("long"), F.make_valid_utf8("url").alias("url"), text_of("html"))
     shards = F.ceil(F.greatest(F.count("*") / shard_pages, F.sum(F.octet_length("html")) / _SHARD_BYTES))
     large_hosts = broadcast_if_fits(pages.groupBy(host_of()).agg(shards.alias("shards")).where("shards > 1"))
+    # Each task gets its own copy of the empty dictionary.
+    read, parsed = partial(_read_streams, {}), f"{_PAGE}, content LONG, bid LONG, stream STRING, zones BINARY"
+    # All bids for a content meet in one shard. Its other copies, however many, spread over all.
+    dealt_by = "IF(bid IS NULL, xxhash64(page_id, url, content), content)"
     streams = (
-        map_batches(pages, _read_streams, f"{_PAGE}, content LONG, stream STRING, zones BINARY")
+        map_batches(pages.withColumn("host", host_of()), read, parsed)
         .withColumn("host", host_of())
         .join(large_hosts, "host", "left")
         .fillna(1, "shards")
-        .withColumn("shard", F.expr("pmod(xxhash64(page_id, url, content), shards)"))
-        # Finding the repeats and removing them both read this one shuffle.
+        .withColumn("shard", F.expr(f"pmod({dealt_by}, shards)"))
+        # Finding the repeats, counting them and removing them all read this one shuffle.
         .repartition(*_SHARD)
     )
     columns = f"{_PAGE}, text STRING, repeated_blocks LONG, marked_blocks LONG"
@@ -83,73 +90,144 @@ def extract_main_text(pages: DataFrame, repetition: Repetition = Repetition(), s
     return extracted.withColumn("copies", F.expr("explode(sequence(1, copies))")).drop("copies")
 
 
-def _read_streams(batch: pa.RecordBatch) -> Iterator[Columns]:
-    """Each distinct row once. Its ``stream`` has a line per block, tag first, and last an empty line for its end."""
-    rows = Counter(zip(*(batch[name].to_pylist() for name in ("page_id", "url", "html"))))
-    page_ids, urls, sources = zip(*rows)
+def _read_streams(lowest_bids: dict[tuple[str, int], int], batch: pa.RecordBatch) -> Iterator[Columns]:
+    """Each distinct row once. Its ``stream`` has a line per block, tag first, and last an empty line for its end.
+
+    Of the pages with one ``content``, the one with the lowest ``bid``, a hash of its blocks, is to be counted.
+    A page that does not undercut the ``lowest_bids`` of its task so far makes none.
+    """
+    rows = Counter(zip(*(batch[name].to_pylist() for name in ("page_id", "url", "host", "html"))))
+    page_ids, urls, hosts, sources = zip(*rows)
     pages = [read_blocks(html) for html in sources]
-    contents = ("\n".join(block.text for block in page if block.zone != Zone.FURNITURE) for page in pages)
+    texts = ("\n".join(block.text for block in page if block.zone != Zone.FURNITURE) for page in pages)
+    contents = [xxh3_64_intdigest(text.encode()) >> 1 for text in texts]
+    streams = ["".join(f"<{block.tag}> {block.text}\n" for block in page) for page in pages]
+    zones = [bytes([*(block.zone for block in page), Zone.HIDDEN]) for page in pages]
+    bids = [None] * len(pages)
+    for row, content in enumerate(zip(hosts, contents)):
+        bid = xxh3_64_intdigest(streams[row].encode() + zones[row]) >> 1
+        if content not in lowest_bids or bid < lowest_bids[content]:
+            bids[row] = lowest_bids[content] = bid
     yield {
         "page_id": page_ids,
         "url": urls,
         "copies": list(rows.values()),
-        "content": [xxh3_64_intdigest(content.encode()) >> 1 for content in contents],
-        "stream": ["".join(f"<{block.tag}> {block.text}\n" for block in page) for page in pages],
-        "zones": [bytes([*(block.zone for block in page), Zone.HIDDEN]) for page in pages],
+        "content": contents,
+        "bid": bids,
+        "stream": streams,
+        "zones": zones,
     }
 
 
+def _is_counted(shard: pa.Table) -> np.ndarray:
+    """Whether each page is the one that stands for its content on the whole host."""
+    order = pc.sort_indices(shard, [("content", "ascending"), ("bid", "ascending")]).to_numpy()
+    is_first = np.zeros(shard.num_rows, bool)
+    is_first[order] = run_starts(shard["content"].to_numpy()[order])
+    return is_first & shard["bid"].is_valid().to_numpy()
+
+
 class _Stream:
     """The pages of a shard end to end: the ``lines`` with their ``page``, and the ``tokens`` with their ``line``."""
 
-    def __init__(self, shard: pa.Table, run_tokens: int):
+    def __init__(self, shard: pa.Table):
         lines = pc.split_pattern(shard["stream"].combine_chunks(), "\n")
         self.lines, self.page = lines.flatten(), lines.value_parent_indices().to_numpy()
         tokens = pc.split_pattern(self.lines, " ")
         self.tokens, self.line = tokens.flatten().dictionary_encode(), tokens.value_parent_indices().to_numpy()
         self.tag_positions, self.word_counts = tokens.offsets.to_numpy()[:-1], tokens.value_lengths().to_numpy() - 1
-        self.runs = hash_runs(hash_strings(self.tokens), run_tokens).view(np.int64)
+        self.zones = np.frombuffer(b"".join(shard["zones"].to_pylist()), np.uint8)
+        self._hashes = hash_strings(self.tokens)
+
+    def runs(self, run_tokens: int) -> np.ndarray:
+        """A hash of the run that begins at each token."""
+        return hash_runs(self._hashes, run_tokens).view(np.int64)
+
+    def avoids(self, lines: np.ndarray, run_tokens: int) -> np.ndarray:
+        """Whether the run that begins at each token keeps clear of the ``lines``, a mask that includes the last."""
+        met = np.pad(offsets_of(lines[self.line]), (0, run_tokens - 1), "edge")
+        return met[run_tokens:] == met[:-run_tokens]
+
+    def count_pages(self, runs: np.ndarray, starts: np.ndarray, counted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct ``runs`` at the ascending ``starts``, and how many of the ``counted`` pages hold each."""
+        starts = starts[np.argsort(runs[starts], kind="stable")]
+        is_new_run, pages = run_starts(runs[starts]), self.page[self.line[starts]]
+        counts = np.bincount(np.cumsum(is_new_run) - 1, (is_new_run | run_starts(pages)) & counted[pages])
+        return runs[starts[is_new_run]], counts.astype(np.int64)
 
     def per_page(self, per_line: np.ndarray) -> np.ndarray:
         return np.bincount(self.page, per_line).astype(np.int64)
 
 
 def _boilerplate_runs(streams: DataFrame, repetition: Repetition) -> DataFrame:
-    """For each shard, the ``runs`` that its whole host repeats, each with its ``level``.
+    """Each ``run`` that a whole host repeats, with its ``level``, once for each shard that holds it."""
+    columns = "host STRING, shard LONG, run LONG, pages LONG, host_pages LONG"
+    inputs = [streams, _candidate_runs(streams, repetition)]
+    counts = map_groups(inputs, _SHARD, partial(_count_runs, repetition), columns)
+    level = _level_by_share(F.sum("pages"), F.max("host_pages"), repetition)
+    runs = counts.groupBy("host", "run").agg(level.alias("level"), F.collect_list("shard").alias("shard"))
+    return runs.dropna(subset="level").select("host", F.explode("shard").alias("shard"), "run", "level")
 
-    They are on a fixed share of the pages, so their number follows the size of a page, not of the host.
-    """
-    columns = "host STRING, shards LONG, run LONG, pages LONG, share DOUBLE"
-    repeats = map_groups([streams], _SHARD, partial(_find_repeats, repetition.run_tokens), columns)
-    pages, share = F.sum("pages"), F.sum(F.col("share").cast("decimal(18, 17)"))
+
+def _level_by_share(pages: Column, host_pages: Column, repetition: Repetition) -> Column:
+    share = pages / host_pages
     level = F.when((pages >= repetition.article_pages) & (share >= repetition.article_page_share), _PERVASIVE)
-    level = level.when((pages >= repetition.pages) & (share >= repetition.page_share), _REPEATED)
-    runs = repeats.groupBy("host", "shards", "run").agg(level.alias("level")).dropna(subset="level")
-    # A host's list is copied in two steps, so that no one task makes all the copies for a large host.
-    tasks = shuffle_partitions(streams.sparkSession)
+    return level.when((pages >= repetition.pages) & (share >= repetition.page_share), _REPEATED)
+
+
+def _candidate_runs(streams: DataFrame, repetition: Repetition) -> DataFrame:
+    """For each shard, every ``run`` that may be on a large enough share of the ``host_pages``.
+
+    A run is on no more pages than the slack of all shards, plus its excess over the slack where it has one.
+    Testing that bound misses no run, and spares shuffling a row for each word of the host.
+    """
+    sizes = map_groups([streams], _SHARD, partial(_measure_shard, repetition), "host STRING, pages LONG, slack LONG")
+    hosts = sizes.groupBy("host").agg(F.sum("pages").alias("host_pages"), F.sum("slack").alias("slack"))
+    columns = "host STRING, shards LONG, run LONG, excess LONG"
+    repeats = map_groups([streams], _SHARD, partial(_find_repeats, repetition), columns)
     return (
-        runs.groupBy("host", "shards")
-        .agg(F.collect_list(F.struct("run", "level")).alias("runs"))
-        .withColumn("first", F.expr(f"explode(sequence(0, least(shards, {tasks}) - 1))"))
-        .repartition("host", "first")
-        .selectExpr("host", f"explode(sequence(first, shards - 1, {tasks})) AS shard", "runs")
+        lookup(repeats.groupBy("host", "shards", "run").agg(F.sum("excess").alias("excess")), hosts, "host")
+        .where(_level_by_share(F.col("slack") + F.col("excess"), F.col("host_pages"), repetition).isNotNull())
+        # No one task is to make all the copies for a large host.
+        .repartition("host", "run")
+        .selectExpr("host", "explode(sequence(0, shards - 1)) AS shard", "run", "host_pages")
     )
 
 
-def _find_repeats(run_tokens: int, shard: pa.Table) -> Columns:
-    """Each ``run`` that is on several ``pages`` of the shard, and what ``share`` of the host those stand for."""
-    shard = shard.sort_by("content")
-    stream, contents = _Stream(shard, run_tokens), np.unique(shard["content"].to_numpy(), return_inverse=True)[1]
+def _measure_shard(repetition: Repetition, shard: pa.Table) -> Columns:
+    pages = int(_is_counted(shard).sum())
+    return {"host": shard["host"][:1], "pages": [pages], "slack": [repetition.slack(pages)]}
+
+
+def _find_repeats(repetition: Repetition, shard: pa.Table) -> Columns:
+    """Each ``run`` that is on more counted pages of the shard than its slack, and the ``excess``."""
+    shard = shard.filter(_is_counted(shard))
+    if not shard.num_rows:
+        return {"host": [], "shards": [], "run": [], "excess": []}
+    stream, slack, run_tokens = _Stream(shard), repetition.slack(shard.num_rows), repetition.run_tokens
     tokens, page_ends = stream.tokens.indices.to_numpy().astype(np.int64), stream.tag_positions[stream.word_counts == 0]
     tokens[page_ends] = len(stream.tokens.dictionary) + np.arange(len(page_ends))
-    positions, pages = repeated_runs(tokens, contents[stream.page][stream.line], run_tokens)
-    host, shards = shard["host"][0], shard["shards"][0]
+    positions, pages = repeated_runs(tokens, stream.page[stream.line], run_tokens, slack + 1)
+    in_page = stream.avoids(stream.word_counts == 0, run_tokens)[positions]
+    return {
+        **{name: pa.repeat(shard[name][0], in_page.sum()) for name in ("host", "shards")},
+        "run": stream.runs(run_tokens)[positions[in_page]],
+        "excess": pages[in_page] - slack,
+    }
+
+
+def _count_runs(repetition: Repetition, shard: pa.Table, candidates: pa.Table) -> Columns:
+    """Each of the ``candidates`` that the shard holds, and on how many counted ``pages``, be it one or none."""
+    if not shard.num_rows:
+        return {"host": [], "shard": [], "run": [], "pages": [], "host_pages": []}
+    stream, counted = _Stream(shard), _is_counted(shard)
+    runs = stream.runs(repetition.run_tokens)
+    runs, pages = stream.count_pages(runs, np.flatnonzero(pc.is_in(runs, candidates["run"].combine_chunks())), counted)
     return {
-        "host": pa.repeat(host, len(pages)),
-        "shards": pa.repeat(shards, len(pages)),
-        "run": stream.runs[positions],
+        **{name: pa.repeat(shard[name][0], len(runs)) for name in _SHARD},
+        "run": runs,
         "pages": pages,
-        "share": pages / ((contents[-1] + 1) * shards.as_py()),
+        "host_pages": pa.repeat(pc.max(candidates["host_pages"]), len(runs)),
     }
 
 
@@ -157,10 +235,10 @@ def _remove_boilerplate(repetition: Repetition, shard: pa.Table, boilerplate: pa
     pages = {name: shard[name] for name in ("page_id", "url", "copies")}
     if not shard.num_rows:
         return {**pages, "text": [], "repeated_blocks": [], "marked_blocks": []}
-    stream, zones = _Stream(shard, repetition.run_tokens), np.frombuffer(b"".join(shard["zones"].to_pylist()), np.uint8)
-    words, in_article = stream.word_counts, zones == Zone.ARTICLE
+    stream = _Stream(shard)
+    words, zones, in_article = stream.word_counts, stream.zones, stream.zones == Zone.ARTICLE
 
-    levels = _token_levels(stream, boilerplate["runs"].combine_chunks().flatten(), repetition.run_tokens)
+    levels = _token_levels(stream, boilerplate, repetition.run_tokens)
     is_covered = levels >= np.where(in_article, _PERVASIVE, _REPEATED)[stream.line]
     is_repeated = np.bincount(stream.line, is_covered) >= repetition.coverage * words
     is_copied_article = 2 * stream.per_page(words * (in_article & is_repeated)) > stream.per_page(words * in_article)
@@ -178,9 +256,10 @@ def _remove_boilerplate(repetition: Repetition, shard: pa.Table, boilerplate: pa
     }
 
 
-def _token_levels(stream: _Stream, runs: pa.StructArray, run_tokens: int) -> np.ndarray:
+def _token_levels(stream: _Stream, runs: pa.Table, run_tokens: int) -> np.ndarray:
     """For each word, the highest level of the ``runs`` that it lies in; 0 if none, and for tags."""
-    starting_here = runs.field("level").take(pc.index_in(stream.runs, runs.field("run"))).fill_null(0).to_numpy()
+    found = pc.index_in(stream.runs(run_tokens), runs["run"].combine_chunks())
+    starting_here = runs["level"].combine_chunks().take(found).fill_null(0).to_numpy()
     levels = np.zeros(len(stream.tokens) + run_tokens, starting_here.dtype)
     for covered in (levels[shift : shift + len(starting_here)] for shift in range(run_tokens)):
         np.maximum(covered, starting_here, out=covered)

@@ -22,12 +22,14 @@ def sort_suffixes(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarra
     return suffixes, run_starts(keys[suffixes])
 
 
-def repeated_runs(tokens: np.ndarray, pages: np.ndarray, run_tokens: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where each run of ``run_tokens`` that several distinct pages share first begins, and how many do.
+def repeated_runs(
+    tokens: np.ndarray, pages: np.ndarray, run_tokens: int, least_pages: int = 2
+) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of ``run_tokens`` that ``least_pages`` distinct pages or more hold first begins, and how many do.
 
     ``pages`` numbers the page of each token, in ascending order. Each page must end in a token of its
     own, so that no repeat reaches into the next.
     """
     suffixes, is_new_run = sort_suffixes(tokens, run_tokens)
     sharing = np.bincount(np.cumsum(is_new_run)[is_new_run | run_starts(pages[suffixes])])[1:]
-    return suffixes[is_new_run][sharing > 1], sharing[sharing > 1]
+    return suffixes[is_new_run][sharing >= least_pages], sharing[sharing >= least_pages]

@@ -68,6 +68,24 @@ def test_all_shards_of_a_host_decide_alike_and_its_pages_are_read_and_moved_once
     assert plan_of(extracted).count("MapInArrow") == 1
 
 
+@pytest.mark.parametrize("shard_pages", [5000, 512], ids=["one shard", "many shards"])
+def test_heavy_copies_count_once_whatever_their_adverts(site, shard_pages):
+    articles = [[prose(60, n % 2), prose(20, "shared")] for n in range(3000)]
+    values = [f"<aside>ad {n}</aside><article><p>{'<p>'.join(each)}</article>" for n, each in enumerate(articles)]
+    extracted = extract_main_text(site(values).repartition(7), shard_pages=shard_pages).select("page_id", "text")
+    assert_same_rows(extracted, enumerate(map("\n".join, articles)))
+
+
+@pytest.mark.parametrize("shard_bytes", [2**24, 2**15, 2**11], ids=["one shard", "large pages", "a page a shard"])
+def test_a_run_counts_in_shards_where_only_one_page_has_it(site, monkeypatch, shard_bytes):
+    monkeypatch.setattr("martwright.llm.html_text._SHARD_BYTES", shard_bytes)
+    just_enough, one_short = prose(8, "notice"), prose(8, "quotation")
+    pages = [[prose(200, n), *[just_enough] * (n < 10), *[one_short] * (n > 90)] for n in range(100)]
+    extracted = extract_main_text(site([f"<p>{'<p>'.join(page)}" for page in pages]), Repetition(page_share=0.1))
+    expected = [(n, "\n".join(page).removesuffix(f"\n{just_enough}")) for n, page in enumerate(pages)]
+    assert_same_rows(extracted.select("page_id", "text"), expected)
+
+
 def test_an_article_loses_what_nearly_all_pages_repeat_but_not_what_some_share(site):
     articles = [[prose(60, n), *([prose(20, "quoted")] if n % 3 == 0 else [])] for n in range(30)]
     values = [f"<article><p>{'<p>'.join(each)}<div>{prose(8, 'follow us')}</div></article>" for each in articles]
