@@ -30,8 +30,8 @@ from martwright.settings import MEBIBYTE
 _SHARD_BYTES = 16 * MEBIBYTE
 _SHARD = ["host", "shard"]
 _PAGE = "page_id LONG, url STRING, copies INT"
-# How common a run is on its host: enough to be boilerplate, or even to be so within an article.
-_REPEATED, _PERVASIVE = 1, 2
+# How common a run is on its host: enough to be boilerplate except in a near copy, in any page, or even in an article.
+_SHARED, _REPEATED, _PERVASIVE = 1, 2, 3
 
 
 @dataclass(frozen=True)
@@ -40,6 +40,10 @@ class Repetition:
 
     A run is repeated if it is on ``pages`` distinct pages of its host, and on the share ``page_share`` of
     them. Inside a marked article it takes the higher ``article_pages`` and ``article_page_share``.
+
+    ``page_share`` only guards against chance. A run of ``long_run_tokens``, words and tags, outside marked
+    articles needs just ``pages``, on a host of any size. But if such runs, each on fewer than
+    ``article_pages``, make up the share ``coverage`` of a page's text, it is a near copy and keeps them.
     """
 
     run_tokens: int = 6
@@ -48,6 +52,7 @@ class Repetition:
     page_share: float = 0.02
     article_pages: int = 10
     article_page_share: float = 0.8
+    long_run_tokens: int = 13
 
     def slack(self, pages: int) -> int:
         """On how many of a shard's ``pages`` a run may be, in every shard, and reach at most half the share needed."""
@@ -161,11 +166,14 @@ class _Stream:
 
 def _boilerplate_runs(streams: DataFrame, repetition: Repetition) -> DataFrame:
     """Each ``run`` that a whole host repeats, with its ``level``, once for each shard that holds it."""
-    columns = "host STRING, shard LONG, run LONG, pages LONG, host_pages LONG"
+    columns = "host STRING, shard LONG, run LONG, is_long BOOLEAN, pages LONG, host_pages LONG"
     inputs = [streams, _candidate_runs(streams, repetition)]
     counts = map_groups(inputs, _SHARD, partial(_count_runs, repetition), columns)
-    level = _level_by_share(F.sum("pages"), F.max("host_pages"), repetition)
-    runs = counts.groupBy("host", "run").agg(level.alias("level"), F.collect_list("shard").alias("shard"))
+    pages = F.sum("pages")
+    by_count = F.when(pages >= repetition.article_pages, _REPEATED).otherwise(_SHARED)
+    level = F.when(~F.col("is_long"), _level_by_share(pages, F.max("host_pages"), repetition))
+    level = level.when(pages >= repetition.pages, by_count)
+    runs = counts.groupBy("host", "run", "is_long").agg(level.alias("level"), F.collect_list("shard").alias("shard"))
     return runs.dropna(subset="level").select("host", F.explode("shard").alias("shard"), "run", "level")
 
 
@@ -217,16 +225,23 @@ def _find_repeats(repetition: Repetition, shard: pa.Table) -> Columns:
 
 
 def _count_runs(repetition: Repetition, shard: pa.Table, candidates: pa.Table) -> Columns:
-    """Each of the ``candidates`` that the shard holds, and on how many counted ``pages``, be it one or none."""
+    """The shard's ``candidates`` and long runs, each with its number of counted ``pages``, be it one or none."""
     if not shard.num_rows:
-        return {"host": [], "shard": [], "run": [], "pages": [], "host_pages": []}
+        return {"host": [], "shard": [], "run": [], "is_long": [], "pages": [], "host_pages": []}
     stream, counted = _Stream(shard), _is_counted(shard)
-    runs = stream.runs(repetition.run_tokens)
-    runs, pages = stream.count_pages(runs, np.flatnonzero(pc.is_in(runs, candidates["run"].combine_chunks())), counted)
+    short, long = stream.runs(repetition.run_tokens), stream.runs(repetition.long_run_tokens)
+    is_candidate = pc.is_in(short, candidates["run"].combine_chunks())
+    is_outside = stream.avoids((stream.word_counts == 0) | (stream.zones == Zone.ARTICLE), repetition.long_run_tokens)
+    short, short_pages = stream.count_pages(short, np.flatnonzero(is_candidate), counted)
+    long, long_pages = stream.count_pages(long, np.flatnonzero(is_outside), counted)
+    # The counts of a host's only shard are final.
+    may_repeat = (long_pages >= repetition.pages) | (shard["shards"][0].as_py() > 1)
+    runs = np.concatenate([short, long[may_repeat]])
     return {
         **{name: pa.repeat(shard[name][0], len(runs)) for name in _SHARD},
         "run": runs,
-        "pages": pages,
+        "is_long": np.arange(len(runs)) >= len(short),
+        "pages": np.concatenate([short_pages, long_pages[may_repeat]]),
         "host_pages": pa.repeat(pc.max(candidates["host_pages"]), len(runs)),
     }
 
@@ -238,12 +253,17 @@ def _remove_boilerplate(repetition: Repetition, shard: pa.Table, boilerplate: pa
     stream = _Stream(shard)
     words, zones, in_article = stream.word_counts, stream.zones, stream.zones == Zone.ARTICLE
 
-    levels = _token_levels(stream, boilerplate, repetition.run_tokens)
+    lengths = (repetition.run_tokens, repetition.long_run_tokens)
+    levels = np.maximum(*(_token_levels(stream, boilerplate, run_tokens) for run_tokens in lengths))
     is_covered = levels >= np.where(in_article, _PERVASIVE, _REPEATED)[stream.line]
     is_repeated = np.bincount(stream.line, is_covered) >= repetition.coverage * words
     is_copied_article = 2 * stream.per_page(words * (in_article & is_repeated)) > stream.per_page(words * in_article)
     is_repeated &= (words > 0) & ~(in_article & is_copied_article[stream.page])
     wanted_zone = np.where(stream.per_page(in_article) > 0, Zone.ARTICLE, Zone.UNMARKED)[stream.page]
+    is_shared = ~in_article & (np.bincount(stream.line, levels >= _SHARED) >= repetition.coverage * words)
+    text_words = words * (~is_repeated & (zones == wanted_zone))
+    is_near_copy = stream.per_page(text_words * is_shared) >= repetition.coverage * stream.per_page(text_words)
+    is_repeated |= (words > 0) & is_shared & ~((text_words > 0) & is_near_copy[stream.page])
     is_marked = (words > 0) & ~is_repeated & (zones != wanted_zone)
     stays = (words > 0) & ~is_repeated & ~is_marked
 

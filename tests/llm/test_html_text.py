@@ -86,6 +86,22 @@ def test_a_run_counts_in_shards_where_only_one_page_has_it(site, monkeypatch, sh
     assert_same_rows(extracted.select("page_id", "text"), expected)
 
 
+@pytest.mark.parametrize("section_pages, shard_pages", [(2, 512), (2, 5), (20, 512)])
+def test_each_small_section_of_a_host_loses_its_own_menu_and_notice(site, section_pages, shard_pages):
+    menus = ["".join(f"<div>{prose(2, (section, item))}</div>" for item in range(5)) for section in range(60)]
+    articles = [prose(40, n) for n in range(60 * section_pages)]
+    values = [f"{menus[n % 60]}<p>{text}<div>{prose(12, f'notice{n % 60}')}</div>" for n, text in enumerate(articles)]
+    extracted = extract_main_text(site(values * 2), shard_pages=shard_pages).select("page_id", "text")
+    assert_same_rows(extracted, enumerate(articles * 2))
+
+
+def test_a_large_host_keeps_short_chance_repeats_and_unmarked_near_copies(site):
+    pages = [[prose(30, n), *[prose(7, "saying")] * (n < 3)] for n in range(300)]
+    pages += [[f"Issue {n}", prose(50, "reprinted")] for n in range(3)]
+    extracted = extract_main_text(site([f"<p>{'<p>'.join(page)}" for page in pages]), shard_pages=50)
+    assert_same_rows(extracted.select("page_id", "text"), enumerate(map("\n".join, pages)))
+
+
 def test_an_article_loses_what_nearly_all_pages_repeat_but_not_what_some_share(site):
     articles = [[prose(60, n), *([prose(20, "quoted")] if n % 3 == 0 else [])] for n in range(30)]
     values = [f"<article><p>{'<p>'.join(each)}<div>{prose(8, 'follow us')}</div></article>" for each in articles]
