@@ -37,16 +37,20 @@ def scan_licenses(
     of its shingles, ignoring case and punctuation. There are enough bands of ``band_rows`` hashes for
     even the least similar such window to miss with a probability below ``miss_rate``.
 
-    A match has ``license``, ``containment``, ``first_word`` and ``last_word``, counted from 0. Only a
-    template's best occurrence is listed, the first of equals, and not if it lies mostly within a match
-    that explains the passage better, as with two versions of one notice; equally good ones both stay.
+    A match has ``license``, ``containment``, ``first_word`` and ``last_word``, counted from 0. An
+    occurrence is dropped if it lies mostly within one that explains the passage better, as with two
+    versions of one notice; equally good ones both stay. Of a template's remaining occurrences the best
+    is listed, the first of equals.
+
     Null, empty and too short texts match nothing. Repeated rows each get their result, other columns
     are ignored, and an empty table gives no rows.
     """
     texts = docs.select("doc_id", "text").select(row_key(), text_of())
     wordings = _wordings(docs, templates, shingle_words)
     least_similarity = f"min({containment} * size / (1.5 * reach + (1 - {containment}) * size))"
-    bands = bands_needed(float(wordings.selectExpr(least_similarity).first()[0] or 0.5), band_rows, miss_rate)
+    similarity, reach = wordings.selectExpr(least_similarity, "max(reach)").first()
+    bands = bands_needed(float(similarity or 0.5), band_rows, miss_rate)
+    window_words = 3 * (reach or 0) // 2 + shingle_words
 
     # The templates come from the caller's list, so nothing that is broadcast grows with the corpus.
     template_bands = F.broadcast(wordings.select("template", _bands("wording", bands, band_rows)))
@@ -54,7 +58,7 @@ def scan_licenses(
     candidates = windows.select("*", _bands("hits.shingle", bands, band_rows)).join(template_bands, "band")
     matches = _verified(candidates.drop("band").distinct(), wordings, containment)
 
-    found = lookup(texts.select("key"), _best_explanations(matches), "key")
+    found = lookup(texts.select("key"), _best_explanations(matches, window_words), "key")
     found = found.selectExpr("key.doc_id", "coalesce(matches, array()) AS matches")
     return found.selectExpr("doc_id", "array_sort(array_distinct(matches.license)) AS licenses", "matches")
 
@@ -77,13 +81,18 @@ def _shingles(texts: DataFrame, width: int) -> DataFrame:
 
 
 def _wordings(docs: DataFrame, templates: Sequence[tuple[str, str]], shingle_words: int) -> DataFrame:
-    """Each ``template`` with its ``license``, its ``reach``, and the ``size`` distinct shingles of its ``wording``."""
+    """Each ``template`` with its ``license``, its ``reach``, and the ``size`` distinct shingles of its ``wording``.
+
+    It is ``length`` shingles long, and ``places`` has the position of each one that occurs just once.
+    """
     rows = [{"template": number, "license": name, "text": text} for number, (name, text) in enumerate(templates)]
     table = literal_table(docs.sparkSession, rows, "template INT, license STRING, text STRING")
-    shingles = _shingles(table, shingle_words)
-    reach = F.expr("shiftleft(1, CAST(ceil(log2(1.25 * count(*))) AS INT)) AS reach")
-    wordings = shingles.groupBy("template", "license").agg(reach, F.collect_set("shingle").alias("wording"))
-    return wordings.withColumn("size", F.size("wording"))
+    shingles = _shingles(table, shingle_words).groupBy("template", "license", "shingle")
+    shingles = shingles.agg(F.count("*").alias("times"), F.expr("IF(count(*) = 1, min(position), NULL) AS place"))
+    reach = F.expr("shiftleft(1, CAST(ceil(log2(1.25 * sum(times))) AS INT)) AS reach")
+    places = F.map_from_entries(F.collect_list(F.struct("shingle", "place"))).alias("places")
+    wordings = shingles.groupBy("template", "license").agg(reach, places, F.sum("times").alias("length"))
+    return wordings.withColumns({"wording": F.map_keys("places"), "size": F.size("places")})
 
 
 def _windows(shingles: DataFrame, wordings: DataFrame, containment: float) -> DataFrame:
@@ -108,25 +117,54 @@ def _bands(shingles: str, bands: int, band_rows: int) -> Column:
 
 
 def _verified(candidates: DataFrame, wordings: DataFrame, containment: float) -> DataFrame:
-    """The best ``match`` of each template in each text. Its ``fit`` is the shingles found less those missing."""
+    """Every ``match`` of each template in each text. Its ``fit`` is the shingles found less those missing.
+
+    A window may hold several occurrences, so it is cut where the wording starts over, going back by half
+    its length or more. If no passage matches alone, the window does as a whole, and is not ``unbroken``.
+    """
+    placed = "transform(hits, hit -> struct(hit.position, places[hit.shingle] AS place))"
+    restarts = "filter(placed, (hit, i) -> 2 * (get(placed, i - 1).place - hit.place) >= length - 1).position"
+    passage = "filter(hits, hit -> size(filter(restarts, restart -> restart <= hit.position)) = n)"
+    passages = f"transform(sequence(0, size(restarts)), n -> {passage})"
+    is_enough = f"size(array_distinct(passage.shingle)) >= {containment} * size"
     match = """struct(
-        2 * found - size AS fit, -array_min(hits.position) AS earliness, license, found / size AS containment,
+        template, license, size(passages) > 0 AS unbroken, 2 * found - size AS fit, found / size AS containment,
         array_min(hits.position) AS first_word,
         array_max(hits.position) + size(split(wording[0], ' ')) - 1 AS last_word)"""
     return (
         candidates.join(F.broadcast(wordings.drop("reach")), "template")
-        .withColumn("found", F.expr("size(array_intersect(wording, hits.shingle))"))
-        .where(f"found >= {containment} * size")
-        .withColumn("hits", F.expr("filter(hits, hit -> array_contains(wording, hit.shingle))"))
-        .groupBy("key", "template")
-        .agg(F.max(F.expr(match)).alias("match"))
+        .where(f"size(array_intersect(wording, hits.shingle)) >= {containment} * size")
+        .withColumn("hits", F.expr("sort_array(filter(hits, hit -> array_contains(wording, hit.shingle)))"))
+        .withColumn("placed", F.expr(f"filter({placed}, hit -> hit.place IS NOT NULL)"))
+        .withColumn("restarts", F.expr(restarts))
+        .withColumn("passages", F.expr(f"filter({passages}, passage -> {is_enough})"))
+        .withColumn("hits", F.expr("explode(IF(size(passages) > 0, passages, array(hits)))"))
+        .withColumn("found", F.expr("size(array_distinct(hits.shingle))"))
+        .select("key", F.expr(match).alias("match"))
     )
 
 
-def _best_explanations(matches: DataFrame) -> DataFrame:
-    """Each text's ``matches``, at most one per template, without those that a better one mostly covers."""
+def _best_explanations(matches: DataFrame, window_words: int) -> DataFrame:
+    """Each text's ``matches``: for each template, the best of the occurrences that no better one mostly covers.
+
+    Overlaps are resolved within stretches of two windows, beside the matches of the stretches on either
+    side. Those hold the rivals of a match and their own rivals, so no group grows with the text.
+    """
+    stretch_of = f"first_word DIV {2 * window_words}"
     shared_words = "least(m.last_word, other.last_word) - greatest(m.first_word, other.first_word) + 1"
+    # Neighbouring windows see one occurrence with different ends.
+    view = "array(int({0}.unbroken), {0}.fit, -{0}.first_word, {0}.last_word)".format
+    is_better_view = f"other.template = m.template AND {shared_words} > 0 AND {view('other')} > {view('m')}"
     is_beaten = f"exists(found, other -> other.fit > m.fit AND 2 * ({shared_words}) > m.last_word - m.first_word + 1)"
-    described = "struct(m.first_word, m.last_word, m.license, m.containment)"
-    best = f"array_sort(transform(filter(found, m -> NOT {is_beaten}), m -> {described})) AS matches"
-    return matches.groupBy("key").agg(F.collect_list("match").alias("found")).selectExpr("key", best)
+    best = "max_by(struct(m.first_word, m.last_word, m.license, m.containment), array(m.fit, -m.first_word)) AS best"
+    return (
+        matches.withColumn("stretch", F.expr(f"explode(sequence(match.{stretch_of} - 1, match.{stretch_of} + 1))"))
+        .groupBy("key", "stretch")
+        .agg(F.collect_set("match").alias("views"))
+        .withColumn("found", F.expr(f"filter(views, m -> NOT exists(views, other -> {is_better_view}))"))
+        .selectExpr("key", f"explode(filter(found, m -> m.{stretch_of} = stretch AND NOT {is_beaten})) AS m")
+        .groupBy("key", "m.template")
+        .agg(F.expr(best))
+        .groupBy("key")
+        .agg(F.array_sort(F.collect_list("best")).alias("matches"))
+    )

@@ -45,6 +45,28 @@ def test_edited_notices_are_found_exactly_when_enough_of_them_stands_together(te
         assert certain <= set(found[doc_id]) <= possible
 
 
+def test_a_wording_counts_on_its_own_though_a_longer_notice_holds_it_too(texts):
+    two, three = (dict(TEMPLATES)[f"BSD-{clauses}-Clause"] for clauses in (2, 3))
+    both = ["BSD-2-Clause", "BSD-3-Clause"]
+    notices = [([three, two], both), ([two, three], both), ([three, two, three], both), ([three] * 3, both[1:])]
+    cases = [
+        (f"{prose(lead, 'lead')} " + f" {prose(gap, 'gap')} ".join(wordings), licenses)
+        for wordings, licenses in notices
+        for lead in range(0, 400, 23)
+        for gap in (0, 7, 60, 1000)
+    ]
+    cases.append((" ".join([*[three] * 200, two]), both))
+    found = scan_licenses(texts([text for text, _ in cases])).select("doc_id", "licenses", "matches").collect()
+    assert_same_rows([row[:2] for row in found], enumerate(licenses for _, licenses in cases))
+    assert [match.first_word for match in max(found).matches] == [0, 200 * len(re.findall(r"\w+", three))]
+
+
+def test_a_notice_with_its_halves_swapped_is_still_found(texts):
+    first, second = prose(30, "first"), prose(30, "second")
+    found = scan_licenses(texts([f"{second} {first}"]), [("terms", f"{first} {second}")])
+    assert found.first().licenses == ["terms"]
+
+
 def test_odd_documents_each_get_their_result(table, odd_docs):
     both = "All rights reserved. Parts are under the MIT license."
     rows = [(None, both), (5, both), (5, both), (10, f"{LONG_TEXT} CC BY-NC 4.0"), (11, "All rights")]
