@@ -52,7 +52,7 @@ def judge_urls(
     reject_from: float = 0.8,
     least_pages: int = 5,
     variable_from: int = 10,
-    max_depth: int = 8,
+    max_depth: int | None = None,
 ) -> DataFrame:
     """Give each row its ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``template`` and ``purity``.
 
@@ -62,7 +62,8 @@ def judge_urls(
 
     In a template, ``{n}`` is a number and ``{id}`` an identifier. Under a parent with ``variable_from``
     branches or more, ``*`` is any with fewer than ``least_pages`` pages. ``{a..z}`` merges branches with
-    that many labels and a like share of bad ones. ``**`` is whatever lies below ``max_depth`` segments.
+    that many labels and a like share of bad ones. Paths are read to their end, unless the caller gives
+    ``max_depth``: then ``**`` is whatever lies below that many segments.
 
     A null URL, or one without ``://``, has an empty host and path. A template without labels is
     allowed. Repeated rows each count, other columns are ignored, and an empty table gives no rows.
@@ -76,15 +77,20 @@ def judge_urls(
     )
     counts = {"pages": F.count("*"), "labelled": F.count("is_bad"), "bad": F.count_if("is_bad")}
     shapes = urls.groupBy("host", "shape").agg(*aliased(counts)).withColumn("template", F.lit(""))
-    shapes, measured = materialize_measured(shapes, depth=F.max(F.size("shape")))
-    for level in range(measured["depth"] or 0):
+    # ``rest`` has the segments of a shape that its template does not cover yet.
+    growing = F.count_if(F.size("rest") > 0)
+    shapes, measured = materialize_measured(shapes.withColumn("rest", F.col("shape")), growing=growing)
+    while measured["growing"]:
         with scratch_scope() as scope:
-            grown = scope.keep(materialize(_grow_level(shapes, level, least_pages, variable_from)))
+            at_forks = _grow_to_forks(shapes.where("size(rest) > 0"), least_pages, variable_from)
+            grown = _grow_level(at_forks, least_pages, variable_from).unionByName(shapes.where("size(rest) = 0"))
+            grown, measured = materialize_measured(grown, growing=growing)
+            scope.keep(grown)
         release(shapes)
         shapes = grown
 
     purity = (F.sum("bad") + _PRIOR_PAGES * _PRIOR_SHARE) / (F.sum("labelled") + _PRIOR_PAGES)
-    templates = with_group_totals(shapes, ["host", "template"], "shape", purity=purity).drop(*_COUNTS)
+    templates = with_group_totals(shapes, ["host", "template"], "shape", purity=purity).drop("rest", *_COUNTS)
     learned = F.when(F.col("purity") >= reject_from, BLOCK).otherwise(ALLOW)
     return lookup(urls, broadcast_if_fits(templates), ["host", "shape"]).select(
         "page_id",
@@ -106,20 +112,40 @@ def _longest_rule(rules: Sequence[Rule]) -> Column:
     return ruling
 
 
-def _shape(max_depth: int) -> Column:
+def _shape(max_depth: int | None) -> Column:
     """The segments of the path, with wildcards for the parts that vary by their nature."""
     path = F.col("path")
     for pattern, wildcard in _VARIABLE_PARTS.items():
         path = F.regexp_replace(path, pattern, wildcard)
     segments = F.array_remove(F.split(path, "/"), "")
+    if max_depth is None:
+        return segments
     folded = F.array_append(F.slice(segments, 1, max_depth), "**")
     return F.when(F.size(segments) > max_depth, folded).otherwise(segments)
 
 
-def _grow_level(shapes: DataFrame, level: int, least_pages: int, variable_from: int) -> DataFrame:
-    """Extend each shape's template by the name of the branch that its segment at ``level`` falls in."""
+def _grow_to_forks(shapes: DataFrame, least_pages: int, variable_from: int) -> DataFrame:
+    """Extend each template up to the next level at which its shapes differ, or to their ends if there is none.
+
+    An only branch keeps its name, unless it can be variable. So a tree takes a pass per fork, not per level.
+    """
+    parent = ["host", "template"]
+    levels = shapes.select(*parent, "pages", F.posexplode("rest").alias("level", "segment")).groupBy(*parent, "level")
+    is_fork = F.expr(f"min(segment) != max(segment) OR (sum(pages) < {least_pages} AND {variable_from} <= 1)")
+    forks = levels.agg(is_fork.alias("is_fork")).where("is_fork").groupBy(*parent).agg(F.min("level").alias("fork"))
+    template = F.expr("concat_ws('/', template, slice(rest, 1, fork))")
+    return (
+        lookup(shapes, broadcast_if_fits(forks), parent)
+        .withColumn("fork", F.coalesce("fork", F.size("rest")))
+        .withColumns({"template": template, "rest": F.expr("slice(rest, fork + 1, size(rest))")})
+        .drop("fork")
+    )
+
+
+def _grow_level(shapes: DataFrame, least_pages: int, variable_from: int) -> DataFrame:
+    """Extend each shape's template by the name of the branch that its next segment falls in."""
     parent = ["host", "template"]
-    shapes = shapes.withColumn("segment", F.get("shape", level))
+    shapes = shapes.withColumns({"segment": F.get("rest", 0), "rest": F.expr("slice(rest, 2, size(rest))")})
     branches = shapes.dropna(subset="segment").groupBy(*parent, "segment")
     branches = branches.agg(*aliased({name: F.sum(name) for name in _COUNTS}))
     pooled = F.try_divide(F.sum("bad"), F.sum("labelled"))

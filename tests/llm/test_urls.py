@@ -59,5 +59,17 @@ def test_templates_generalize_merge_and_judge_held_out_pages(table):
     assert_same_rows(held_out, [(section, *expected[2:], 60) for section, expected in enumerate(sections)])
 
 
+def test_branches_are_told_apart_at_any_depth(table):
+    stems = ["/a/b/c/d/e/f/g/h", DEEP_PATH]
+    paths = [f"{stem}/{leaf}" for stem in stems for leaf in ("spam", "news")] * 20
+    paths += [DEEP_PATH[: 2 * depth] for depth in range(20, 60)]
+    rows = [(number, f"https://deep.test{path}", path.endswith("spam")) for number, path in enumerate(paths)]
+    labels = F.when(F.col("page_id") < 80, F.col("spam"))
+    judged = judge_urls(table("page_id LONG, url STRING, spam BOOLEAN", rows), is_bad=labels)
+    expected = [(n, "block" if spam else "allow", url.count("/") - 2, url.split("/")[-1]) for n, url, spam in rows]
+    depth, leaf = "size(split(template, '/')) - 1", "substring_index(template, '/', -1)"
+    assert_same_rows(judged.selectExpr("page_id", "verdict", depth, leaf), expected)
+
+
 def test_an_empty_table_gives_no_rows(table):
     assert judge_urls(table("page_id LONG, url STRING", []), URL_RULES).collect() == []
