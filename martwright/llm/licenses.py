@@ -121,16 +121,22 @@ def _verified(candidates: DataFrame, wordings: DataFrame, containment: float) ->
 
     A window may hold several occurrences, so it is cut where the wording starts over, going back by half
     its length or more. If no passage matches alone, the window does as a whole, and is not ``unbroken``.
+    Its ``core`` is the shortest span with all the shingles found, and so leaves out strays from a notice nearby.
     """
     placed = "transform(hits, hit -> struct(hit.position, places[hit.shingle] AS place))"
     restarts = "filter(placed, (hit, i) -> 2 * (get(placed, i - 1).place - hit.place) >= length - 1).position"
     passage = "filter(hits, hit -> size(filter(restarts, restart -> restart <= hit.position)) = n)"
     passages = f"transform(sequence(0, size(restarts)), n -> {passage})"
     is_enough = f"size(array_distinct(passage.shingle)) >= {containment} * size"
-    match = """struct(
+    tails = "transform(sequence(1, size(hits) - found + 1), i -> slice(hits, i, size(hits)))"
+    tails = f"filter({tails}, tail -> size(array_distinct(tail.shingle)) = found)"
+    last_new = "tail[array_position(tail.shingle, element_at(array_distinct(tail.shingle), -1)) - 1].position"
+    width = "size(split(wording[0], ' '))"
+    span = f"struct({last_new} + {width} - tail[0].position AS words, tail[0].position AS start)"
+    match = f"""struct(
         template, license, size(passages) > 0 AS unbroken, 2 * found - size AS fit, found / size AS containment,
-        array_min(hits.position) AS first_word,
-        array_max(hits.position) + size(split(wording[0], ' ')) - 1 AS last_word)"""
+        array_min(hits.position) AS first_word, array_max(hits.position) + {width} - 1 AS last_word,
+        array_min(transform({tails}, tail -> {span})) AS core, found, length + {width} - 1 AS template_words)"""
     return (
         candidates.join(F.broadcast(wordings.drop("reach")), "template")
         .where(f"size(array_intersect(wording, hits.shingle)) >= {containment} * size")
@@ -151,11 +157,15 @@ def _best_explanations(matches: DataFrame, window_words: int) -> DataFrame:
     side. Those hold the rivals of a match and their own rivals, so no group grows with the text.
     """
     stretch_of = f"first_word DIV {2 * window_words}"
-    shared_words = "least(m.last_word, other.last_word) - greatest(m.first_word, other.first_word) + 1"
-    # Neighbouring windows see one occurrence with different ends.
+    end = "least(m.core.start + m.core.words, other.core.start + other.core.words)"
+    shared_words = f"{end} - greatest(m.core.start, other.core.start)"
+    # Windows see one occurrence with different ends, or piece a wording together from a notice and its neighbour.
     view = "array(int({0}.unbroken), {0}.fit, -{0}.first_word, {0}.last_word)".format
-    is_better_view = f"other.template = m.template AND {shared_words} > 0 AND {view('other')} > {view('m')}"
-    is_beaten = f"exists(found, other -> other.fit > m.fit AND 2 * ({shared_words}) > m.last_word - m.first_word + 1)"
+    is_verbatim = "({0}.containment = 1 AND {0}.core.words <= {0}.template_words)".format
+    is_better_view = f"""IF(other.template = m.template,
+        {shared_words} > 0 AND {view("other")} > {view("m")},
+        2 * ({shared_words}) > m.found AND other.fit >= m.fit AND {is_verbatim("other")} AND NOT {is_verbatim("m")})"""
+    is_beaten = f"exists(found, other -> other.fit > m.fit AND 2 * ({shared_words}) > m.core.words)"
     best = "max_by(struct(m.first_word, m.last_word, m.license, m.containment), array(m.fit, -m.first_word)) AS best"
     return (
         matches.withColumn("stretch", F.expr(f"explode(sequence(match.{stretch_of} - 1, match.{stretch_of} + 1))"))

@@ -61,6 +61,12 @@ def test_a_wording_counts_on_its_own_though_a_longer_notice_holds_it_too(texts):
     assert [match.first_word for match in max(found).matches] == [0, 200 * len(re.findall(r"\w+", three))]
 
 
+def test_no_wording_hides_another_that_stands_beside_it(texts):
+    pairs = [(f"{one} and {other}", {first, second}) for first, one in TEMPLATES for second, other in TEMPLATES]
+    found = dict(scan_licenses(texts([text for text, _ in pairs])).select("doc_id", "licenses").collect())
+    assert [(text, found[n]) for n, (text, licenses) in enumerate(pairs) if licenses - set(found[n])] == []
+
+
 def test_a_notice_with_its_halves_swapped_is_still_found(texts):
     first, second = prose(30, "first"), prose(30, "second")
     found = scan_licenses(texts([f"{second} {first}"]), [("terms", f"{first} {second}")])
