@@ -6,8 +6,8 @@ they are moved. Classes are the connected components of all similar pairs.
 
 Texts that share a signature form a bucket. Each is aligned only with its bucket's most typical text,
 so a bucket of any size costs one alignment per member. The members of larger buckets may also be
-similar to one another; where they follow different leaders, an exact prefix filter finds those links.
-No bucket is capped or skipped.
+similar to one another; where no chain of leaders connects them yet, an exact prefix filter finds those
+links. No bucket is capped or skipped.
 """
 
 from collections.abc import Iterator
@@ -54,13 +54,13 @@ def find_near_duplicates(
     rows = _sketch(texts, shingle_words, tables_needed(similarity, samples, miss_rate), samples)
     candidates = _candidates(rows.where("row = node"))
     sequences = _sequences(texts, candidates, shingle_words)
-    to_leaders = materialize(_verify(_pairs_with_leaders(candidates), sequences, similarity))
-    links = to_leaders.unionByName(_links_among_followers(to_leaders, sequences, similarity))
-    classes = connected_components(links, "node", "other")
-    release(candidates, sequences, to_leaders)
+    led = connected_components(_verify(_pairs_with_leaders(candidates), sequences, similarity), "node", "other")
+    merged = connected_components(_links_between_classes(led, sequences, similarity), "class", "other_class")
+    release(candidates, sequences)
 
     precedence = F.expr("struct(key.doc_id IS NULL AS lacks_id, key, row)")
-    classed = lookup(rows, classes, "node").selectExpr("key", "row", "coalesce(component, node) AS class")
+    classed = lookup(rows, led, "node").selectExpr("key", "row", "coalesce(component, node) AS node")
+    classed = lookup(classed, merged, "node").selectExpr("key", "row", "coalesce(component, node) AS class")
     classed = with_group_totals(classed, "class", "row", keeper=F.min(precedence), class_size=F.count("*"))
     return classed.selectExpr(
         "key", "key.doc_id", "keeper.key.doc_id AS class_id", "class_size", "row = keeper.row AS kept"
@@ -151,11 +151,22 @@ def _verify(pairs: DataFrame, sequences: DataFrame, similarity: float) -> DataFr
     return map_batches(load_pairs(pairs, sequences), align, pairs.schema)
 
 
-def _links_among_followers(to_leaders: DataFrame, sequences: DataFrame, similarity: float) -> DataFrame:
-    """The links between members of crowded buckets, but for those that a common leader has made needless."""
-    leaders = to_leaders.groupBy("node").agg(F.expr("max(struct(company, other)).other AS leader"))
-    crowded = sequences.where("is_crowded").join(leaders, "node", "left")
-    crowded = crowded.selectExpr("node", "coalesce(leader, node) AS class", "shingles")
+def _links_between_classes(led: DataFrame, sequences: DataFrame, similarity: float) -> DataFrame:
+    """Each ``class`` and ``other_class`` among the components in ``led`` that members of crowded buckets link.
+
+    Texts of one component are never paired, and a batch aligns those of two only until it has found one link.
+    """
+
+    def align(batch: pa.RecordBatch) -> Iterator[Columns]:
+        linked, classes = set(), zip(batch["class"].to_pylist(), batch["other_class"].to_pylist())
+        sides = unpack_shingles(batch["shingles"]), unpack_shingles(batch["other_shingles"])
+        for ends, left, right in zip(classes, *sides):
+            if ends not in linked and are_similar(left, right, similarity):
+                linked.add(ends)
+        yield {"class": [one for one, _ in linked], "other_class": [other for _, other in linked]}
+
+    crowded = sequences.where("is_crowded").join(led, "node", "left")
+    crowded = crowded.selectExpr("node", "coalesce(component, node) AS class", "shingles")
     crowded, stored = materialize_measured(crowded, size=F.sum(F.octet_length("shingles")))
     pairs = possible_links(crowded, (stored["size"] or 0) // STORED_SHINGLE.itemsize, similarity)
-    return _verify(pairs, crowded, similarity)
+    return map_batches(load_pairs(pairs, crowded), align, "class LONG, other_class LONG")

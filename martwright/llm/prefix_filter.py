@@ -34,7 +34,7 @@ _TALLY = ("shingle", "first_class", "last_class", "holders")
 
 
 def possible_links(texts: DataFrame, total_shingles: int, similarity: float) -> DataFrame:
-    """Pairs of ``node`` and ``other`` in different classes, among them all that reach ``similarity``.
+    """Pairs of ``node`` and ``other`` whose ``class`` and ``other_class`` differ, among them all that are similar.
 
     ``texts`` has ``node``, ``class`` and the packed ``shingles``. Each pair comes once. Its ``other`` is the
     text outside the larger class, which may have many partners, and ``company`` the most texts it met at once.
@@ -60,8 +60,8 @@ def possible_links(texts: DataFrame, total_shingles: int, similarity: float) ->
         .where(f"least(remaining, outsider.remaining) >= {overlap} * (size + outsider.size)")
         .where(f"{least_gaps} <= {1 - 2 * overlap} * (size + outsider.size)")
         .groupBy(F.least("node", "outsider.node"), F.greatest("node", "outsider.node"))
-        .agg(F.expr("max(struct(company, outsider.node AS other, node)) AS pair"))
-        .select("pair.node", "pair.other", "pair.company")
+        .agg(F.expr("max(struct(company, outsider.node AS other, node, class, outsider.class AS other_class)) AS pair"))
+        .select("pair.node", "pair.other", "pair.company", "pair.class", "pair.other_class")
     )
 
 

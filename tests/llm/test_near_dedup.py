@@ -9,6 +9,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from martwright.llm import near_dedup
 from martwright.llm.near_dedup import drop_near_duplicates, find_near_duplicates, load_pairs
 from martwright.llm.prefix_filter import possible_links
 from martwright.llm.shingles import STORED_SHINGLE, are_similar, banded_gaps, order_min_hash, shingle_sequences
@@ -91,6 +92,24 @@ def test_classes_are_the_components_of_all_similar_pairs(texts):
     assert_same_rows(find_near_duplicates(texts(values)).drop("key"), expected)
 
 
+def test_groups_that_a_chain_of_leaders_connects_are_not_paired_text_by_text(texts, monkeypatch):
+    def counted(*arguments):
+        pairs = possible_links(*arguments)
+        paired.append(pairs.count())
+        return pairs
+
+    # Four groups of near copies, each three words away from the next and too far from the others.
+    paired, base, values = [], words(150, "base"), []
+    for group in range(4):
+        values += [" ".join([*base, f"end{group}x{n}"]) for n in range(40)]
+        for place in (10, 20, 30):
+            base[30 * group + place] = f"new{group}x{place}"
+    monkeypatch.setattr(near_dedup, "possible_links", counted)
+    found = find_near_duplicates(texts(values)).drop("key")
+    assert_same_rows(found, [(doc_id, 0, len(values), doc_id == 0) for doc_id in range(len(values))])
+    assert paired == [0]
+
+
 def test_the_prefix_filter_pairs_neither_one_class_nor_texts_that_only_share_a_passage(table):
     base, passage = prose(150, "base"), prose(70, "common")
     family = [edited(base, 1, n) for n in range(200)]
