@@ -8,7 +8,7 @@ from martwright.functions.columns import Names, aliased, as_list, union_all
 from martwright.session import shuffle_partitions
 from martwright.settings import BROADCAST_BYTES, HOT_KEY_ROWS
 from martwright.storage.scratch import materialize, materialize_measured
-from martwright.storage.sizes import moves_rows
+from martwright.storage.sizes import moves_rows, task_count
 
 # A hot key holds more than one in this many rows, or one in the number of shuffle partitions if that is more.
 _HOT_SHARE = 1000
@@ -89,14 +89,18 @@ def split_hot(df: DataFrame, key: Names) -> tuple[DataFrame, DataFrame | None]:
     return lookup(df, hot_keys, key, "left_anti"), lookup(df, hot_keys, key, "left_semi")
 
 
-def partitioned_for(key: Names, *tables: DataFrame) -> list[DataFrame]:
+def partitioned_for(key: Names, *tables: DataFrame, origin: DataFrame | None = None) -> list[DataFrame]:
     """Partition tables by ``key``, so that removing copies and then joining or grouping on it share one shuffle.
 
     If a key is hot, the tables stay as they are. Each step then has its own shuffle, which lets its rows spread.
+    Hot keys are looked for in ``origin``, if the tables were derived row by row from one that is cheaper to read.
+    The steps that share a shuffle also share a task's memory, so the number of partitions grows with the input.
     """
-    key = as_list(key)
-    can_share = find_hot_keys(union_all(table.select(*key) for table in tables), key) is None
-    return [table.repartition(*key) if can_share else table for table in tables]
+    key, sampled = as_list(key), tables if origin is None else [origin]
+    if find_hot_keys(union_all(table.select(*key) for table in sampled), key) is not None:
+        return list(tables)
+    tasks = task_count(*tables)
+    return [table.repartition(tasks, *key) if tasks else table.repartition(*key) for table in tables]
 
 
 def distinct_for(df: DataFrame, key: Names) -> DataFrame:

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.calendar import month_of
-from martwright.operators.model import Measure, Star
+from martwright.operators.model import Dimension, Measure, Star
 from martwright.operators.olap import crosstab, drill_across, star_query, subtotals, subtotals_with_distinct, top_n
+from martwright.operators.skew import broadcast_if_fits, partitioned_for
 from martwright.operators.summaries import all_grains
 from martwright.plans.job import job
 from martwright.plans.order_star import branch_dimension, order_star, product_dimension
@@ -69,11 +70,13 @@ def revenue_cube(spark: SparkSession, source_dir: str) -> DataFrame:
 def product_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lines, distinct orders and revenue at every level of the product hierarchy, and by brand."""
     sources = Sources(spark, source_dir)
-    lines = sources.standing_lines("product_id", "amount", by_order=True)
-    lines = lines.selectExpr("*", "1L AS line_count", "amount AS revenue")
-    star = Star(lines, {"product_id": product_dimension(sources)})
+    copies = sources.standing_copies("product_id", "amount")
+    products = product_dimension(sources).rows.select("product_id", "department_id", "category_id", "brand")
+    star = Star(copies, {"product_id": Dimension(broadcast_if_fits(products), "product_id")})
+    # Joining a large catalog scatters an order's lines, so they are brought together only after that.
+    (lines,) = partitioned_for("order_id", star.select(*copies.columns, *products.columns), origin=copies)
     return subtotals_with_distinct(
-        star.select("department_id", "category_id", "product_id", "brand", "order_id", "line_count", "revenue"),
+        lines.distinct().selectExpr("*", "1L AS line_count", "amount AS revenue"),
         levels={
             "product": ["department_id", "category_id", "product_id"],
             "category": ["department_id", "category_id"],

@@ -27,5 +27,8 @@ BROADCAST_BYTES = Setting("spark.martwright.broadcastBytes", 32 * MEBIBYTE)
 # A new table gets about one bucket per this many input bytes.
 BUCKET_BYTES = Setting("spark.martwright.bucketBytes", 32 * MEBIBYTE)
 
+# A large grouping or join gets about one task per this many compressed bytes. In memory they take many times more.
+TASK_BYTES = Setting("spark.martwright.taskBytes", 6 * MEBIBYTE)
+
 # A stream works off a backlog in batches of about this many input bytes, so a failure repeats no more.
 STREAM_BATCH_BYTES = Setting("spark.martwright.streamBatchBytes", 16 * 1024 * MEBIBYTE)

@@ -4,9 +4,13 @@ import math
 
 from pyspark.sql import DataFrame
 
-from martwright.settings import BUCKET_BYTES
+from martwright.session import shuffle_partitions
+from martwright.settings import BUCKET_BYTES, TASK_BYTES
 
 _FEWEST_BUCKETS = 4
+_UNKNOWN_SIZE = 2**63 - 1
+# Beyond this many tasks, a shuffle's blocks get too small. Only the session's own number of partitions gives more.
+_MOST_TASKS = 20_000
 
 
 def input_bytes(df: DataFrame) -> int:
@@ -23,3 +27,15 @@ def moves_rows(df: DataFrame) -> bool:
 def bucket_count(df: DataFrame) -> int:
     """Into how many buckets a table of this size should be divided."""
     return max(math.ceil(input_bytes(df) / BUCKET_BYTES.of(df.sparkSession)), _FEWEST_BUCKETS)
+
+
+def task_count(*tables: DataFrame) -> int | None:
+    """How many tasks must share the rows of ``tables`` for each to hold a bounded number.
+
+    None if Spark's own choice will do, because one task per core is enough or the size is unknown.
+    """
+    spark, size = tables[0].sparkSession, sum(map(input_bytes, tables))
+    tasks, partitions = math.ceil(size / TASK_BYTES.of(spark)), shuffle_partitions(spark)
+    if size >= _UNKNOWN_SIZE or tasks <= min(spark.sparkContext.defaultParallelism, partitions):
+        return None
+    return min(tasks, max(_MOST_TASKS, partitions))

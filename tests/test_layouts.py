@@ -1,5 +1,6 @@
 """Table layouts and architectures keep the answers and save the work they should."""
 
+import re
 from itertools import pairwise
 from urllib.parse import urlparse
 
@@ -14,6 +15,7 @@ from martwright.plans.tuning.layouts import cluster_order_lines, colocate_orders
 from martwright.plans.warehouse.architectures import compare_architectures
 from martwright.plans.warehouse.layers import place_lines
 from martwright.session import session_with
+from martwright.settings import BROADCAST_BYTES
 from martwright.sources.tables import Sources
 from tests.comparison import ask, assert_matches_definition, assert_same_rows, plan_of
 
@@ -93,3 +95,11 @@ def test_lines_and_headers_each_move_once_when_nothing_is_broadcast(spark, small
 def test_detail_rows_are_not_shuffled_once_per_level_or_role(spark, small_sources, report):
     plan = plan_of(report(spark, small_sources))
     assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_a_catalog_too_large_to_broadcast_does_not_shuffle_the_lines_once_per_level(spark, awkward_sources):
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, BROADCAST_BYTES.name: 0})
+    report = product_rollup(session, awkward_sources)
+    shuffles = re.findall("Exchange hashpartitioning.*", plan_of(report))
+    assert len(shuffles) == 4 and not any("order_id" in keys and "level_name" in keys for keys in shuffles)
+    assert_matches_definition(product_rollup, report, awkward_sources)
