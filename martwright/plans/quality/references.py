@@ -32,7 +32,7 @@ def discover_foreign_keys(
 
     A pair ``is_candidate`` if the parent's values are unique and include ``least_percent`` of the child's.
     """
-    sources, ids = Sources(spark, source_dir), {}
+    sources, ids = Sources(spark, source_dir).sized_for(*tables), {}
     for table in tables:
         columns = [name for name, data_type in sources.read(table).dtypes if data_type == "bigint"]
         ids[table] = sources.distinct(table, *columns).select(*columns)

@@ -8,6 +8,7 @@ from martwright.operators.load import advance_marks, extract_increment
 from martwright.operators.skew import distinct_for
 from martwright.sources.parquet import read_parquet
 from martwright.sources.schemas import SOURCE_TABLES
+from martwright.storage.sizes import session_sized_for
 
 # A source folder may be partitioned by the day of ``logged_at`` under this name.
 LOGGED_DATE = "logged_date"
@@ -20,6 +21,10 @@ class Sources:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
 
+    def sized_for(self, *tables: str) -> "Sources":
+        """The same sources in a session whose tasks stay small however large ``tables`` are."""
+        return Sources(session_sized_for(*map(self.read, tables)), self.folder)
+
     def read(self, table: str) -> DataFrame:
         """All rows as received, copies included."""
         return self.increment(table)

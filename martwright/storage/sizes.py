@@ -2,9 +2,9 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from martwright.session import shuffle_partitions
+from martwright.session import session_with, shuffle_partitions
 from martwright.settings import BUCKET_BYTES, TASK_BYTES
 
 _FEWEST_BUCKETS = 4
@@ -39,3 +39,22 @@ def task_count(*tables: DataFrame) -> int | None:
     if size >= _UNKNOWN_SIZE or tasks <= min(spark.sparkContext.defaultParallelism, partitions):
         return None
     return min(tasks, max(_MOST_TASKS, partitions))
+
+
+def session_sized_for(*tables: DataFrame) -> SparkSession:
+    """A session in which work on ``tables`` takes more tasks as they grow, not larger ones.
+
+    It is for jobs with about as many groups as rows. Spark sizes tasks by compressed bytes, which for narrow rows
+    means millions of hash table entries each. Unlike a repartition, this keeps the totalling ahead of each
+    shuffle and the splitting of hot join keys. The session of ``tables`` is left as it is.
+    """
+    spark, tasks = tables[0].sparkSession, task_count(*tables)
+    if tasks is None:
+        return spark
+    sizes = {
+        "spark.sql.shuffle.partitions": max(tasks, shuffle_partitions(spark)),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": TASK_BYTES.of(spark),
+        # A scan seldom reads all columns.
+        "spark.sql.files.maxPartitionBytes": 2 * TASK_BYTES.of(spark),
+    }
+    return session_with(spark, sizes)

@@ -3,8 +3,16 @@
 import pytest
 
 from martwright.operators.skew import distinct_for
+from martwright.plans.job import all_jobs
 from martwright.session import session_with
 from martwright.settings import TASK_BYTES
+from martwright.sources.tables import Sources
+from martwright.storage.sizes import input_bytes
+from tests.comparison import assert_matches_definition
+
+SIZED_JOBS = [
+    "discover_foreign_keys",
+]
 
 
 @pytest.mark.parametrize("rows", [10_000, 30_000])
@@ -13,3 +21,25 @@ def test_a_shared_shuffle_gives_each_task_a_bounded_number_of_rows(spark, rows):
     tasks = distinct_for(session.range(rows), "id").selectExpr("spark_partition_id() AS task")
     held = [task["count"] for task in tasks.groupBy("task").count().collect()]
     assert sum(held) == rows and max(held) < 1200
+
+
+@pytest.mark.parametrize("name", SIZED_JOBS)
+def test_a_job_spreads_large_tables_over_more_tasks_than_its_session_would(spark, awkward_sources, name):
+    job, tracker, shares = all_jobs()[name], spark.sparkContext.statusTracker(), 12
+    settings = {
+        TASK_BYTES.name: input_bytes(Sources(spark, awkward_sources).read("order_lines")) // shares,
+        "spark.sql.shuffle.partitions": 1,
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": 1,
+    }
+    session = session_with(spark, settings)
+    as_given = session.conf.getAll
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", name)
+    try:
+        assert_matches_definition(job, job(session, awkward_sources), awkward_sources)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+    runs = [tracker.getJobInfo(number).stageIds for number in tracker.getJobIdsForGroup(name)]
+    after_a_shuffle = [tracker.getStageInfo(max(stages)) for stages in runs if len(stages) > 1]
+    assert max(stage.numTasks for stage in after_a_shuffle if stage) >= shares
+    assert session.conf.getAll == as_given
