@@ -194,6 +194,11 @@ def place_lines(lines: DataFrame, orders: DataFrame, load_id: int) -> DataFrame:
     return once.join(orders.select("order_id", F.lit(load_id).alias("load_id")), "order_id", "left")
 
 
+def _open_warehouse(spark: SparkSession, source_dir: str, warehouse: str | None, build: str) -> OrderWarehouse:
+    sources = Sources(spark, source_dir).sized_for(*_LOGGED_TABLES)
+    return OrderWarehouse(sources, Warehouse(sources.spark, warehouse).area(build))
+
+
 def _by_load(area: Warehouse, name: str) -> StoredTable:
     return area.table(name, partition_by="load_id", rebalance=False)
 
@@ -214,7 +219,7 @@ def build_warehouse(
     Lines without a header go to quarantine. Running the same ``build`` again resumes after its last
     finished layer; a new name starts afresh beside it.
     """
-    orders = OrderWarehouse(Sources(spark, source_dir), Warehouse(spark, warehouse).area(build))
+    orders = _open_warehouse(spark, source_dir, warehouse, build)
     orders.build()
     return orders.control_totals()
 
@@ -236,7 +241,7 @@ def refresh_line_mart(
     This continues what ``build_warehouse`` stored, or begins a warehouse. Quarantined lines enter when
     their header arrives, and late account changes rekey old lines. Returns the summary after each load.
     """
-    orders = OrderWarehouse(Sources(spark, source_dir), Warehouse(spark, warehouse).area(build))
+    orders = _open_warehouse(spark, source_dir, warehouse, build)
     for cutoff in cutoffs:
         orders.refresh(cutoff)
     names = {"row_count": "line_count", "quantity_sum": "quantity", "amount_sum": "amount"}
