@@ -63,6 +63,6 @@ def find_skewed_keys(spark: SparkSession, source_dir: str, share: float = 0.015)
 
 
 def _sizes(sources: Sources, dimensions: tuple[str, ...], exact: bool) -> DataFrame:
-    star = order_star(sources, ["product_id", "booked_at"], "order")
+    star = order_star(sources.sized_for("order_lines", "order_headers"), ["product_id", "booked_at"], "order")
     fact = star.select(*(_STAR_COLUMNS[name] for name in dimensions)).toDF(*dimensions)
     return aggregate_sizes(fact, all_grains(dimensions), exact, large=["product", "account"])

@@ -13,6 +13,7 @@ from tests.comparison import assert_matches_definition
 SIZED_JOBS = [
     "discover_foreign_keys",
     "build_warehouse",
+    "summary_sizes",
 ]
 
 
