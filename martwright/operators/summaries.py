@@ -15,6 +15,7 @@ from martwright.functions.sketches import combination_sketch, distinct_estimate,
 from martwright.operators.model import Measure
 from martwright.operators.skew import broadcast_if_fits, lookup
 from martwright.storage.scratch import materialize
+from martwright.storage.sizes import task_count
 
 ROW_COUNT = "row_count"
 
@@ -157,7 +158,9 @@ def _exact_sizes(df: DataFrame, grains: Sequence[Sequence[str]], large: list[str
         if len(rows.columns) < len(dimensions):
             rows = rows.distinct()
         if shared:
-            rows = rows.repartition(*shared)
+            # A task holds each of its rows once per grain.
+            tasks = task_count(*[finest] * len(family))
+            rows = rows.repartition(tasks, *shared) if tasks else rows.repartition(*shared)
         cells = ", ".join(
             ", ".join([str(number), *(f"`{name}`" if name in grain else "NULL" for name in small)])
             for number, grain in family.items()

@@ -14,6 +14,7 @@ SIZED_JOBS = [
     "discover_foreign_keys",
     "build_warehouse",
     "summary_sizes",
+    "choose_summaries",
 ]
 
 
