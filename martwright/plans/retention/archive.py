@@ -119,8 +119,9 @@ def archive_finished_orders(
     As a restart drill, ``stop_in_run`` is abandoned at the worst moment, with its rows in both places,
     and is then taken up again from storage alone. Returns control totals of the live and archived rows.
     """
-    store = Warehouse(spark, warehouse).area("order_archive")
-    OrderArchive(store).load(Sources(spark, source_dir))
+    sources = Sources(spark, source_dir).sized_for(*ORDER_TABLES)
+    store = Warehouse(sources.spark, warehouse).area("order_archive")
+    OrderArchive(store).load(sources)
     for run, cutoff in enumerate(cutoffs, 1):
         if run == stop_in_run:
             OrderArchive(store).copy_out(cutoff)

@@ -15,6 +15,7 @@ SIZED_JOBS = [
     "build_warehouse",
     "summary_sizes",
     "choose_summaries",
+    "archive_finished_orders",
 ]
 
 
