@@ -76,8 +76,8 @@ def restate_summary_after_refiling(spark: SparkSession, source_dir: str, warehou
 
     ``restated_on`` is the last extract that moved a line into or out of a group.
     """
-    sources = Sources(spark, source_dir)
-    categories = CategorySummary(sources, Warehouse(spark, warehouse).area("refiling"))
+    sources = Sources(spark, source_dir).sized_for("order_lines", "order_headers")
+    categories = CategorySummary(sources, Warehouse(sources.spark, warehouse).area("refiling"))
     days = sources.read("catalog_extracts").select(F.col("extract_date").cast("string")).distinct().collect()
     for (extract_date,) in sorted(days) or [("0001-01-01",)]:
         categories.apply(extract_date)

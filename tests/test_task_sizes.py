@@ -16,6 +16,7 @@ SIZED_JOBS = [
     "summary_sizes",
     "choose_summaries",
     "archive_finished_orders",
+    "restate_summary_after_refiling",
 ]
 
 
