@@ -62,9 +62,13 @@ class LineStar:
             fact.write(self._keyed(arrived, orders, self.dimension("account")), one_row_per_line, load_id=load_id)
         elif fact.notes["load_id"] != load_id:
             suspects = self._open_to_change(lines.where("voided_at IS NOT NULL"), account_changes, load_id)
+            orders = self.core.read("orders").selectExpr(*orders.columns, f"load_id = {load_id} AS is_new_order")
             changes = self._changes(materialize(union_all([arrived, suspects])), orders)
             months = fact.partitions_of(changes)
-            changed_months = apply_changes(fact.read(months), changes, LINE_GRAIN)
+            # Most of a load are lines of new orders. They replace nothing, so the stored lines are not joined to them.
+            is_addition = F.expr("is_new_order <=> true AND stored_keys IS NULL")
+            revised = apply_changes(fact.read(months), changes.where(~is_addition), LINE_GRAIN)
+            changed_months = revised.unionByName(changes.where(is_addition).select(*revised.columns))
             fact.replace(changed_months, months, one_row_per_line, load_id=load_id)
 
     def _extend_calendar(self, lines: DataFrame) -> None:
@@ -123,5 +127,5 @@ class LineStar:
     def _keyed(self, lines: DataFrame, orders: DataFrame, accounts: Dimension) -> DataFrame:
         """Account and branch are resolved on the orders, which are far fewer than their lines."""
         orders = lookup_keys(lookup_keys(orders, accounts, ts="ordered_at"), self.dimension("branch"))
-        lines = lines.join(orders.select("order_id", "account_key", "branch_key"), "order_id", "left")
+        lines = lines.join(orders.drop("account_id", "branch_id", "ordered_at"), "order_id", "left")
         return lookup_keys(lines, self.dimension("product"))

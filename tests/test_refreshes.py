@@ -8,9 +8,11 @@ from itertools import count
 
 import pytest
 
+from martwright.operators.load import apply_changes
 from martwright.plans.dimensions.account_dimension import AccountDimension
 from martwright.plans.dimensions.changing import rekey_facts_after_late_changes
 from martwright.plans.tuning.summaries import refresh_revenue_summary
+from martwright.plans.warehouse import line_star
 from martwright.plans.warehouse.layers import OrderWarehouse, build_warehouse, refresh_line_mart
 from martwright.plans.warehouse.order_mart import refresh_order_mart
 from martwright.sources.tables import Sources
@@ -149,3 +151,19 @@ def test_a_built_warehouse_takes_in_the_next_load_and_leaves_other_months_alone(
         + [(4, 1, "trade", None, None), (5, 1, "retail", 7, None), (6, 1, "retail", None, "Bolt")],
     )
     assert_matches_definition(build_warehouse, build_warehouse(spark, grown, str(tmp_path)), grown)
+
+
+def test_stored_lines_are_not_joined_to_the_lines_of_new_orders(spark, sources, tmp_path, monkeypatch):
+    def recorded(stored, changes, key):
+        joined.extend(changes.select(*key).collect())
+        return apply_changes(stored, changes, key)
+
+    joined, lines = [], [line(1, 1, 1), line(1, 2, 1, voided=3), line(1, 3, 1, logged=3), line(2, 1, 1), line(2, 2, 3)]
+    folder = sources(order_headers=[order(1, 1), order(2, 1, logged=3)], order_lines=lines)
+    monkeypatch.setattr(line_star, "apply_changes", recorded)
+    totals = refresh_line_mart(spark, folder, str(tmp_path), cutoffs=["2023-02-01", None])
+    assert_same_rows(joined, [(1, 2), (1, 3)])
+    assert_same_rows(
+        totals.select("load_id", "month_start", "line_count"),
+        [(1, date(2023, 1, 1), 2), (2, date(2023, 1, 1), 3), (2, date(2023, 3, 1), 1)],
+    )
